@@ -9,7 +9,7 @@ reach(wallet, other) AS (
     SELECT r.wallet, n.other FROM reach r JOIN neighbour n ON n.wallet = r.other
 ),
 member AS (
-    SELECT email, wallet, coalesce('wallet ' || root, 'alone ' || email) AS label
+    SELECT email, wallet, coalesce('wallet ' || min(root) OVER (PARTITION BY email), 'alone ' || email) AS label
     FROM tie LEFT JOIN (SELECT wallet, min(other) AS root FROM reach GROUP BY wallet) USING (wallet)
 )
 SELECT DISTINCT email, min(email) OVER linked AS group_email, count(DISTINCT email) OVER linked AS group_size,
