@@ -13,14 +13,19 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(body: Column, fields: Sequence[str]) -> Column:
     """A struct with the named fields of a JSON object as variants; null for any other text.
 
-    Spark stops reading after the first JSON value. Placing the body inside an outer object makes
-    it read to the end, so that text after the value spoils the body as a cut-off end does.
+    Spark stops reading after the first JSON value. Listing the body before an end marker makes it read
+    to the end, so that text after the value spoils the body just as a cut-off end does.
     """
     declared = ", ".join(f"{field}: variant" for field in fields)
-    size = F.octet_length(body)
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"size":'), size.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, f"body struct<{declared}>, size int", _STRICT_JSON)
-    return F.transform(F.array(parsed), lambda outer: F.when(outer["size"] == size, outer["body"]))[0]
+    size = F.octet_length(body).cast("string")
+    listed = F.concat(F.lit("["), body, F.lit(',{"_end":'), size, F.lit("}]"))
+    parsed = F.from_json(listed, f"array<struct<{declared}, _end: string>>", _STRICT_JSON)
+
+    def body_if_whole(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)["_end"] == size), F.get(values, 0))
+
+    # Passing the parsed list through a function names it, so that it is parsed only once.
+    return F.transform(F.array(parsed), body_if_whole)[0]
 
 
 def json_field(value: Column, name: str) -> Column:
