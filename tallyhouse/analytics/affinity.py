@@ -41,7 +41,8 @@ def product_affinity(spark: SparkSession, source: Source, category: str = "Garde
     store = open_store(spark, source)
     pairs = materialize(store["productinorder"].select("order_id", "product_id").distinct())
     members = views.category_links(store).where(F.col("name") == category).select("product_id").distinct()
-    flagged = pairs.select("product_id").distinct().join(members.withColumn("is_seed", F.lit(True)), "product_id", "left")
+    seeds = members.withColumn("is_seed", F.lit(True))
+    flagged = pairs.select("product_id").distinct().join(seeds, "product_id", "left")
     (products, seed_count), orders_of, products_of = run_together(
         spark,
         [

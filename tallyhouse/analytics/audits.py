@@ -105,12 +105,14 @@ def escrow_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Where orders, escrows and the chain disagree: failed payouts and updates lost on the way."""
     store = open_store(spark, source)
     pay, add_courier, payout = (F.col("kind") == kind for kind in (ledger.PAY, ledger.ADD_COURIER, ledger.PAYOUT))
+    # A repeated block would double a payment, but changes nothing about the other calls.
+    payments = ledger.money_moves(store["chain_block"], "kind", "receiver").where(pay)
+    others = ledger.transactions(store["chain_block"], "kind", "receiver", "party").where(add_courier | payout)
     calls = (
-        ledger.transactions(ledger.distinct_blocks(store["chain_block"]))
-        .where(pay | add_courier | payout)
+        union_all([payments, others])
         .groupBy(F.col("receiver").alias("address"))
         .agg(
-            total("wei", pay).alias("paid_wei"),
+            F.sum("wei").alias("paid_wei"),
             F.bool_or(payout).alias("paid_out"),
             F.max(F.when(add_courier, F.struct("block_number", "tx_index", "party"))).alias("last_pickup"),
         )

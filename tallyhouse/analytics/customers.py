@@ -45,7 +45,8 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
 def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """For the customers of each starting month, the share that orders in every month since."""
     store = open_store(spark, source)
-    months = views.orders(store).groupBy("customer").agg(F.collect_set(F.trunc("date_created", "month")).alias("months"))
+    month = F.trunc("date_created", "month")
+    months = views.orders(store).groupBy("customer").agg(F.collect_set(month).alias("months"))
     active = months.select(F.array_min("months").alias("start"), F.explode("months").alias("month"))
     cohorts = (
         active.groupBy("start", F.months_between("month", "start").cast("int").alias("months_later"))

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import computed_once
+from tallyhouse.plans.frames import computed_once, spread
 from tallyhouse.plans.similarity import similar_sets
 from tallyhouse.sources.store import Source, open_store
 
@@ -20,5 +20,5 @@ def similar_product_names(spark: SparkSession, source: Source, threshold: float
     tidy = F.trim(F.regexp_replace(F.lower("name"), " +", " "))
     pieces = F.array_distinct(F.regexp_extract_all(tidy, F.lit("(?s)(?=(...))."), 1))
     tokens = F.transform(pieces, lambda piece: F.xxhash64(piece))
-    names = computed_once(open_store(spark, source)["product"], tokens=tokens).select("id", "tokens")
+    names = computed_once(spread(open_store(spark, source)["product"], "id"), tokens=tokens).select("id", "tokens")
     return similar_sets(names, Fraction(str(threshold))).toDF("product_a", "product_b", "similarity")

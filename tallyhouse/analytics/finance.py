@@ -75,9 +75,9 @@ def open_order_aging(spark: SparkSession, source: Source) -> DataFrame:
 
 def wallet_statements(spark: SparkSession, source: Source) -> DataFrame:
     """A statement per address and day with transactions: its credits, debits and closing balance."""
-    moves = ledger.transactions(ledger.distinct_blocks(open_store(spark, source)["chain_block"]))
+    moves = ledger.money_moves(open_store(spark, source)["chain_block"], "sender", "receiver")
     daily = (
-        ledger.postings(moves.where(F.col("wei") != 0))
+        ledger.postings(moves)
         .groupBy("address", utc_date("mined_at").alias("statement_date"))
         .agg(F.sum("credit").alias("credits"), F.sum("debit").alias("debits"))
     )
@@ -93,7 +93,7 @@ def fulfilment_times(spark: SparkSession, source: Source) -> DataFrame:
     """
     kinds = sorted({kind for calls in STAGES.values() for kind in calls})
     contracts = (
-        ledger.transactions(open_store(spark, source)["chain_block"])
+        ledger.transactions(open_store(spark, source)["chain_block"], "kind", "receiver")
         .where(F.col("receiver").isNotNull() & F.col("kind").isin(kinds))
         .groupBy("receiver")
         .agg(*[F.min(F.when(F.col("kind") == kind, F.col("mined_at"))).alias(kind) for kind in kinds])
@@ -128,7 +128,7 @@ def fund_tracing(spark: SparkSession, source: Source) -> DataFrame:
     issued = (F.col("kind") == ledger.ISSUE) & F.col("receiver").isNotNull()
     transferred = (F.col("kind") == ledger.TRANSFER) & (F.col("wei") > 0) & F.concat("sender", "receiver").isNotNull()
     steps = materialize(
-        ledger.transactions(open_store(spark, source)["chain_block"])
+        ledger.transactions(open_store(spark, source)["chain_block"], "kind", "sender", "receiver", "wei")
         .where(issued | transferred)
         .select(F.when(transferred, F.col("sender")).alias("origin"), F.col("receiver").alias("target"))
         .distinct()

@@ -12,7 +12,7 @@ from tallyhouse.functions.wallets import WEI, as_wei, covers
 from tallyhouse.operators import ledger, views
 from tallyhouse.plans.frames import join_hot
 from tallyhouse.plans.ordered import with_page, with_running_sums
-from tallyhouse.plans.scratch import materialize, materialize_measured
+from tallyhouse.plans.scratch import materialize_measured
 from tallyhouse.sources.schemas import CREATED
 from tallyhouse.sources.store import Source, open_store
 
@@ -49,7 +49,7 @@ def payable_orders(spark: SparkSession, source: Source, orders_per_page: int = O
     An order that is too dear is passed over, and later, smaller ones may still be payable.
     """
     store = open_store(spark, source)
-    unpaid = materialize(
+    unpaid = (
         views.orders(store)
         .where(F.col("status") == CREATED)
         .join(views.escrows(store).where(~F.col("paid")), "order_id")
@@ -60,7 +60,7 @@ def payable_orders(spark: SparkSession, source: Source, orders_per_page: int = O
         .groupBy("wallet", "page")
         .agg(F.sort_array(F.collect_list(F.struct("date_created", "order_id", "amount", "wei"))).alias("orders"))
     )
-    funds = ledger.chain_funds(store["chain_block"]).select(F.col("address").alias("wallet"), "wei")
+    funds = ledger.net_funds(ledger.money_moves(store["chain_block"], "sender", "receiver")).toDF("wallet", "wei")
     pages, last_page = materialize_measured(
         join_hot(queues, funds, "wallet", "left").select(*queues.columns, as_wei(F.col("wei")).alias("funds")),
         F.max("page"),

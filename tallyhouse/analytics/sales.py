@@ -7,7 +7,7 @@ from tallyhouse.functions.aggregates import total
 from tallyhouse.functions.times import month_label
 from tallyhouse.operators import views
 from tallyhouse.plans.calendar import trailing_days
-from tallyhouse.plans.frames import join_hot, union_all
+from tallyhouse.plans.frames import join_hot
 from tallyhouse.plans.ordered import with_running_sums
 from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import Source, Store, open_store
@@ -20,7 +20,8 @@ LAST_REVENUE_CLASS = "C"
 def _sold_products(store: Store) -> DataFrame:
     """(product_id, sold, name, price) for the known products in delivered orders."""
     delivered = views.order_lines(store).where(views.is_complete())
-    return delivered.groupBy("product_id").agg(total("quantity").alias("sold")).join(views.products(store), "product_id")
+    sold = delivered.groupBy("product_id").agg(total("quantity").alias("sold"))
+    return sold.join(views.products(store), "product_id")
 
 
 def daily_order_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,8 @@ SELECT request_id, route,
        caller AS user_id
 FROM (
     SELECT DISTINCT request_id, route, email,
-           (SELECT min(id) FROM app_user u WHERE strip_accents(lower(u.email)) = strip_accents(lower(r.email))) AS caller
+           (SELECT min(id) FROM app_user u
+            WHERE strip_accents(lower(u.email)) = strip_accents(lower(r.email))) AS caller
     FROM api_request r
     WHERE route IN ('search', 'order')
 )

@@ -21,7 +21,7 @@ JOB_PACKAGES = ("jobs", "analytics", "models", "streaming")
 
 # How to read the parameters whose default does not reveal it.
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "source": {"nargs": "+", "required": True, "help": "exports or outputs of jobs; the first with a table supplies it"},
+    "source": {"nargs": "+", "required": True, "help": "exports or job outputs; the first with a table supplies it"},
     "inbox": {"help": "folder in which Parquet files of the log arrive; without it, the source's own log is replayed"},
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "tables": {"nargs": "+"},
@@ -76,7 +76,8 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             if parameter.name == "database":
                 _add_database_options(command)
             elif parameter.name not in ("spark", "target"):
-                plain = {} if parameter.default is None else {"type": type(parameter.default), "help": f"default: {parameter.default}"}
+                default = parameter.default
+                plain = {} if default is None else {"type": type(default), "help": f"default: {default}"}
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS.get(parameter.name, plain))
     return parser

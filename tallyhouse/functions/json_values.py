@@ -7,25 +7,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import integer_digits
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def parse_body(body: Column) -> Column:
+    """A variant that lists the body's JSON value and then its size as an end marker; null if unreadable.
 
-def parse_object(body: Column, fields: Sequence[str]) -> Column:
-    """A struct with the named fields of a JSON object as variants; null for any other text.
-
-    Spark stops reading after the first JSON value. Listing the body before an end marker makes it read
-    to the end, so that text after the value spoils the body just as a cut-off end does.
+    Spark stops reading after the first JSON value. Inside a list it has to read on to the marker, so
+    that text after the value spoils the body just as a cut-off end does.
     """
-    declared = ", ".join(f"{field}: variant" for field in fields)
-    size = F.octet_length(body).cast("string")
-    listed = F.concat(F.lit("["), body, F.lit(',{"_end":'), size, F.lit("}]"))
-    parsed = F.from_json(listed, f"array<struct<{declared}, _end: string>>", _STRICT_JSON)
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.octet_length(body).cast("string"), F.lit("]")))
 
-    def body_if_whole(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & (F.get(values, 1)["_end"] == size), F.get(values, 0))
 
-    # Passing the parsed list through a function names it, so that it is parsed only once.
-    return F.transform(F.array(parsed), body_if_whole)[0]
+def object_fields(parsed: Column, body: Column, fields: Sequence[str]) -> Column:
+    """A struct with the declared fields, as variants, of a `parse_body` that is one whole object; else null."""
+    declared = ", ".join(f"{field}: variant" for field in fields)
+    marker_follows = F.try_variant_get(parsed, "$[1]", "int") == F.octet_length(body)
+    is_whole = marker_follows & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", f"struct<{declared}>"))
 
 
 def json_field(value: Column, name: str) -> Column:
@@ -38,10 +35,13 @@ def json_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
 def json_text(value: Column) -> Column:
     """A non-empty JSON string as text; null for any other value."""
-    written = F.to_json(value)
-    return F.when(written.startswith('"') & (written != '""'), value.try_cast("string"))
+    return F.when(_is_string(value) & ~is_missing(value), value.try_cast("string"))
 
 
 def is_missing(value: Column) -> Column:
@@ -55,10 +55,10 @@ def json_integer(value: Column) -> Column:
     Numbers are cut toward zero and booleans are 1 or 0, but a string must spell an integer.
     """
     from_text = integer_digits(value.try_cast("string")).try_cast("bigint")
-    return F.when(F.to_json(value).startswith('"'), from_text).otherwise(value.try_cast("bigint"))
+    return F.when(_is_string(value), from_text).otherwise(value.try_cast("bigint"))
 
 
 def is_huge_integer(value: Column) -> Column:
-    """Whether a value converts to a positive integer that needs more than 64 bits."""
+    """Whether a value that is no `json_integer` is a positive integer all the same, beyond 64 bits."""
     spelled = F.coalesce(integer_digits(json_text(value)), F.to_json(value), F.lit(""))
-    return json_integer(value).isNull() & spelled.rlike(r"\A\+?[0-9]")
+    return spelled.rlike(r"\A\+?[0-9]")

@@ -10,8 +10,10 @@ from tallyhouse.sources.releases import Release, Target
 
 
 def _by_method(rows: DataFrame, actual: str, methods: Mapping[str, Column]) -> DataFrame:
-    guesses = [F.struct(F.lit(name).alias("method"), guess.cast("double").alias("guess")) for name, guess in methods.items()]
-    return rows.select(F.col(actual).cast("double").alias("actual"), F.inline(F.array(*guesses))).dropna(subset="actual")
+    """(actual, method, guess) per method and row whose actual value is known."""
+    guesses = [guess.cast("double").alias(name) for name, guess in methods.items()]
+    known = rows.select(F.col(actual).cast("double").alias("actual"), *guesses).dropna(subset="actual")
+    return known.unpivot("actual", list(methods), "method", "guess")
 
 
 def measure(rows: DataFrame, metric: str, value: Column) -> DataFrame:
@@ -21,12 +23,14 @@ def measure(rows: DataFrame, metric: str, value: Column) -> DataFrame:
 
 def mean_absolute_error(rows: DataFrame, actual: str, methods: Mapping[str, Column]) -> DataFrame:
     """The `measure` of each method's guesses."""
-    return measure(_by_method(rows, actual, methods), "mean_absolute_error", F.avg(F.abs(F.col("guess") - F.col("actual"))))
+    error = F.abs(F.col("guess") - F.col("actual"))
+    return measure(_by_method(rows, actual, methods), "mean_absolute_error", F.avg(error))
 
 
 def mean_squared_error(rows: DataFrame, actual: str, methods: Mapping[str, Column]) -> DataFrame:
     """The `measure` of each method's guesses."""
-    return measure(_by_method(rows, actual, methods), "mean_squared_error", F.avg((F.col("guess") - F.col("actual")) ** 2))
+    error = (F.col("guess") - F.col("actual")) ** 2
+    return measure(_by_method(rows, actual, methods), "mean_squared_error", F.avg(error))
 
 
 def area_under_roc(rows: DataFrame, actual: str, methods: Mapping[str, Column]) -> DataFrame:

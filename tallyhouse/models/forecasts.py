@@ -86,7 +86,8 @@ def category_demand_forecast(
 
 def _deliveries(blocks: DataFrame) -> DataFrame:
     """(contract, courier, picked_up_at, delivered_at) per contract with a pickup."""
-    calls = ledger.transactions(blocks).withColumnRenamed("receiver", "contract").dropna(subset="contract")
+    calls = ledger.transactions(blocks, "kind", "receiver", "party").dropna(subset="receiver")
+    calls = calls.withColumnRenamed("receiver", "contract")
     first = F.min(F.struct("mined_at", "block_number", "tx_index", "party"))
     pickups = (
         calls.where(F.col("kind") == ledger.ADD_COURIER)

@@ -34,7 +34,8 @@ def _fit_log_odds(training: DataFrame, label: str, features: Sequence[Column]) -
         return F.lit(log((positives + 1) / (negatives + 1)))
     regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
     model = regression.fit(examples.withColumn("features", array_to_vector("values")))
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _probability(log_odds: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import evaluation
 from tallyhouse.operators import views
-from tallyhouse.plans.frames import join_hot
+from tallyhouse.plans.frames import join_hot, union_all
 from tallyhouse.plans.ordered import with_rank
 from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.releases import Target
@@ -29,7 +29,8 @@ def _buyers_by_taste(purchases: DataFrame, customers: DataFrame) -> tuple[DataFr
     """(product_id, buyers) with one count per taste, and the number of purchases per taste."""
     counts = F.array(*[F.count_if(F.col("taste") == taste) for taste in range(TASTES)])
     totals = F.array(*[F.coalesce(F.sum(F.col("buyers")[taste]), F.lit(0)) for taste in range(TASTES)])
-    return materialize_measured(purchases.join(customers, "customer").groupBy("product_id").agg(counts.alias("buyers")), totals)
+    products = purchases.join(customers, "customer").groupBy("product_id").agg(counts.alias("buyers"))
+    return materialize_measured(products, totals)
 
 
 def _regroup(purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def _regroup(purchases: DataFrame, customers: DataFrame) -> DataFrame:
         relative_size = TASTES * (taste_total + 1) / (sum(totals) + TASTES)
         fits.append(F.struct(F.sum(F.log1p(others / relative_size)).alias("fit"), F.lit(taste).alias("taste")))
     judged = purchases.join(customers, "customer").join(products, "product_id").groupBy("customer")
-    return materialize(judged.agg(F.greatest(*fits)["taste"].alias("taste")))
+    return materialize(judged.agg(F.greatest(*fits)["taste"].alias("taste"), F.count("*").alias("purchase_count")))
 
 
 def _rankings(purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def _rankings(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     ]
     scores = F.posexplode(F.array(*shares, F.col("overall"))).alias("taste", "score")
     scored = products.withColumn("overall", overall).select("product_id", scores)
-    return materialize(with_rank(scored, ["taste"], [F.desc("score"), "product_id"], "rank"))
+    return with_rank(scored, ["taste"], [F.desc("score"), "product_id"], "rank")
 
 
 def _best_unbought(purchases: DataFrame, memberships: DataFrame, rankings: DataFrame, top: int) -> DataFrame:
@@ -62,18 +63,26 @@ def _best_unbought(purchases: DataFrame, memberships: DataFrame, rankings: DataF
 
     If their i-th best purchase has rank r, then r - i unbought products come before it. So the j-th
     unbought product has rank j plus the number of purchases with r - i < j, and no list is walked.
+    For a customer with n purchases, nothing beyond rank n + top can matter.
     """
-    member = ["customer", "taste"]
-    ranked = purchases.join(memberships, "customer").join(rankings, ["taste", "product_id"]).select(*member, "rank")
+    member, depth = ["customer", "taste"], F.col("purchase_count") + top
+    deepest = memberships.groupBy("taste").agg(F.max("purchase_count").alias("purchase_count"))
+    leading = materialize(join_hot(rankings, deepest, "taste").where(F.col("rank") <= depth).drop("purchase_count"))
+    in_the_way = materialize(
+        purchases.join(memberships, "customer")
+        .join(leading, ["taste", "product_id"])
+        .where(F.col("rank") < depth)
+        .select(*member, "rank")
+    )
     unbought_before = F.col("rank") - F.col("own_rank")
     free_ranks = F.array(*[F.count_if(unbought_before < place) + place for place in range(1, top + 1)])
     wanted = (
-        with_rank(ranked, member, ["rank"], "own_rank")
+        union_all([memberships, with_rank(in_the_way, member, ["rank"], "own_rank")])
         .groupBy(*member)
         .agg(free_ranks.alias("ranks"))
         .select(*member, F.posexplode("ranks").alias("index", "rank"))
     )
-    return join_hot(wanted, rankings, ["taste", "rank"]).withColumn("position", F.col("index") + 1)
+    return wanted.join(leading, ["taste", "rank"]).withColumn("position", F.col("index") + 1)
 
 
 def product_recommendations(

@@ -30,7 +30,8 @@ def _use_all_segments(points: DataFrame, centres: list[Centre], segments: int) -
     """Replace centres that attract nobody with the worst-served points, as long as any point is off its centre."""
     while True:
         farthest = F.max(F.struct("nearest.distance", "point"))
-        served = dict(points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment").agg(farthest).collect())
+        assigned = points.withColumn("nearest", _nearest(centres))
+        served = dict(assigned.groupBy("nearest.segment").agg(farthest).collect())
         centres = [centres[segment] for segment in sorted(served)]
         distance, point = max(served.values())
         if len(centres) == segments or distance == 0:
@@ -59,6 +60,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 6) ->
         return customers.withColumn("segment", F.lit(0))
     scaled = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
     points = customers.withColumn("point", F.array(*scaled))
-    model = KMeans(k=segments, seed=0, maxIter=100, tol=5e-3).fit(points.select(array_to_vector("point").alias("features")))
+    vectors = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=segments, seed=0, maxIter=100, tol=5e-3).fit(vectors)
     centres = _use_all_segments(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     return points.withColumn("segment", _nearest(sorted(centres))["segment"]).drop("point")

@@ -85,16 +85,14 @@ def delivery_documents(store: Store, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def history_documents(store: Store, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each customer's orders as `{"orders": [...]}` pages, by order id, under the smallest spelling of their email."""
-    owned = views.orders(store).select("order_id", "email", fold("email").alias("owner"))
+    owned = views.orders(store).withColumn("owner", fold("email"))
     spellings = owned.groupBy("owner").agg(F.min("email").alias("email"))
-    pages = with_page(owned.drop("email"), ["owner"], ["order_id"], page_size, "page")
+    respelled = join_hot(owned.select("order_id", "amount", "status", "date_created", "owner"), spellings, "owner")
+    records = with_page(respelled.drop("owner"), ["email"], ["order_id"], page_size, "page")
 
-    whole = F.flatten(F.sort_array(F.collect_list(F.struct("part", "products")))["products"])
-    orders = history.order_history(store).groupBy("order_id", "price", "status", "timestamp")
     entry = F.struct("order_id", F.struct("products", "price", "status", "timestamp").alias("order"))
     documents = (
-        orders.agg(whole.alias("products"))
-        .join(join_hot(pages, spellings, "owner"), "order_id")
+        history.nest_products(store, records, history.order_products(store), ["order_id"])
         .groupBy("email", "page")
         .agg(
             F.count("*").cast("int").alias("order_count"),

@@ -1,5 +1,7 @@
 """Orders as customers and couriers see them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from tallyhouse.operators import views
 from tallyhouse.operators.search import products_with_categories
 from tallyhouse.plans.frames import join_hot
 from tallyhouse.plans.ordered import with_page
-from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.schemas import CREATED
 from tallyhouse.sources.store import Store
 
@@ -37,35 +38,34 @@ def order_products(store: Store) -> DataFrame:
     return distinct.join(views.products(store), "product_id", "left_semi")
 
 
+def nest_products(store: Store, records: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give order `records` the `products`, `price` and `timestamp` that customers see.
+
+    `products` lists (categories, name, price, quantity) for the `order_products` entries with the
+    record's key, by product id. `price` is the order's stored total.
+    """
+    entry = F.struct("product_id", F.struct("categories", "name", "price", "quantity").alias("product"))
+    nested = (
+        join_hot(entries, products_with_categories(store).withColumnRenamed("id", "product_id"), "product_id")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(entry))["product"].alias("products"))
+    )
+    shown = {"products": F.coalesce("products", F.array()), "timestamp": midnight_label("date_created")}
+    return records.join(nested, list(key), "left").withColumns(shown).withColumnRenamed("amount", "price")
+
+
 def order_history(store: Store, email: str | None = None, products_per_record: int = PRODUCTS_PER_RECORD) -> DataFrame:
     """(order_id, part, email, products, price, status, timestamp) for one customer's orders, or for all.
 
-    `products` lists (categories, name, price, quantity) by product id, and `price` is the order's
-    stored total. `part` is 0 except in the further records of a very large order.
+    `part` is 0 except in the further records of a very large order.
     """
     if email is not None:
         own = customer_orders(store, email)
         own_lines = store["productinorder"].join(own.select(F.col("id").alias("order_id")), "order_id", "left_semi")
         store = store.with_tables(store_order=own, productinorder=own_lines)
 
-    paged = with_page(materialize(order_products(store)), ["order_id"], ["product_id"], products_per_record, "part")
-    entry = F.struct("product_id", F.struct("categories", "name", "price", "quantity").alias("product"))
-    nested = (
-        join_hot(paged, products_with_categories(store).withColumnRenamed("id", "product_id"), "product_id")
-        .groupBy("order_id", "part")
-        .agg(F.sort_array(F.collect_list(entry))["product"].alias("products"))
-    )
-    return (
-        views.orders(store)
-        .join(nested.where(F.col("part") == 0), "order_id", "left")
-        .unionByName(views.orders(store).join(nested.where(F.col("part") > 0), "order_id"))
-        .select(
-            "order_id",
-            F.coalesce("part", F.lit(0)).alias("part"),
-            "email",
-            F.coalesce("products", F.array()).alias("products"),
-            F.col("amount").alias("price"),
-            "status",
-            midnight_label("date_created").alias("timestamp"),
-        )
-    )
+    key, orders = ["order_id", "part"], views.orders(store)
+    entries = with_page(order_products(store), ["order_id"], ["product_id"], products_per_record, "part")
+    further_parts = entries.where(F.col("part") > 0).select(*key).distinct()
+    records = orders.withColumn("part", F.lit(0)).unionByName(orders.join(further_parts, "order_id"))
+    return nest_products(store, records, entries, key).select(*key, "email", "products", "price", "status", "timestamp")

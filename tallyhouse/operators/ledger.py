@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.wallets import as_wei
 from tallyhouse.operators import views
 from tallyhouse.operators.lifecycle import split_escrows
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.frames import join_hot, union_all
 from tallyhouse.sources.store import Store
 
 # The kinds of transaction. The last four are calls to an escrow contract.
@@ -29,9 +29,16 @@ def flatten_transactions(blocks: DataFrame) -> DataFrame:
     return listed.select("block_number", "tx_index", "mined_at", "tx.*")
 
 
-def transactions(blocks: DataFrame) -> DataFrame:
-    """`flatten_transactions` with addresses in lower case."""
-    return flatten_transactions(blocks).withColumns({side: F.lower(side) for side in ("sender", "receiver", "party")})
+def transactions(blocks: DataFrame, *fields: str) -> DataFrame:
+    """`flatten_transactions` with only the given fields, which are all that is read, and addresses in lower case."""
+    narrowed = F.arrays_zip(*[F.col("transactions")[field].alias(field) for field in fields])
+    addresses = {field: F.lower(field) for field in fields if field in ("sender", "receiver", "party")}
+    return flatten_transactions(blocks.withColumn("transactions", narrowed)).withColumns(addresses)
+
+
+def money_moves(blocks: DataFrame, *fields: str) -> DataFrame:
+    """The `transactions` with `wei` other than 0, each once. Only these few need a shuffle to drop copies."""
+    return transactions(blocks, "wei", *fields).where(F.col("wei") != 0).distinct()
 
 
 def postings(moves: DataFrame) -> DataFrame:
@@ -49,27 +56,29 @@ def postings(moves: DataFrame) -> DataFrame:
     )
 
 
-def chain_funds(blocks: DataFrame) -> DataFrame:
-    """(address, wei, paid_out) from the transactions alone; `paid_out` marks contracts that had a payout call."""
-    payout_call = (F.col("kind") == PAYOUT) & (F.col("address") == F.col("receiver"))
-    return (
-        postings(transactions(distinct_blocks(blocks)))
-        .groupBy("address")
-        .agg(F.sum(F.col("credit") - F.col("debit")).alias("wei"), F.bool_or(payout_call).alias("paid_out"))
-    )
+def net_funds(moves: DataFrame) -> DataFrame:
+    """(address, wei): credits less debits of every address that some move touches."""
+    return postings(moves).groupBy("address").agg(F.sum(F.col("credit") - F.col("debit")).alias("wei"))
 
 
-def account_balances(store: Store) -> DataFrame:
-    """(address, wei): `chain_funds` plus the shares that payouts release, which are no transactions."""
-    funds = materialize(chain_funds(store["chain_block"]))
-    contracts = views.orders(store).select("order_id", F.lower("address").alias("address"))
-    released = contracts.join(funds.where("paid_out"), "address", "left_semi").join(
-        split_escrows(store["escrow"]), "order_id"
-    )
+def released_shares(store: Store) -> DataFrame:
+    """The moves from a contract to the owner and the courier, once per escrow whose contract had a payout call.
+
+    They happen inside the contract, so the chain does not list them as transactions.
+    """
+    payouts = transactions(store["chain_block"], "kind", "receiver").where(F.col("kind") == PAYOUT)
+    contracts = views.orders(store).select("order_id", F.lower("address").alias("sender"))
+    paid_out = join_hot(contracts, payouts.select(F.col("receiver").alias("sender")).distinct(), "sender", "left_semi")
     shares = [
         F.struct(F.lower(f"{party}_wallet").alias("receiver"), F.col(f"{party}_share").alias("wei"))
         for party in ("owner", "courier")
     ]
-    moves = released.select(F.col("address").alias("sender"), F.inline(F.array(*shares))).dropna(subset="receiver")
-    changes = postings(moves).select("address", (F.col("credit") - F.col("debit")).alias("wei"))
-    return funds.drop("paid_out").unionByName(changes).groupBy("address").agg(F.sum("wei").alias("wei"))
+    released = paid_out.join(split_escrows(store["escrow"]), "order_id").select("sender", F.inline(F.array(*shares)))
+    return released.dropna(subset="receiver")
+
+
+def account_balances(store: Store) -> DataFrame:
+    """`net_funds` of all transactions and `released_shares`. Calls without money still list their addresses."""
+    blocks = store["chain_block"]
+    calls = transactions(blocks, "sender", "receiver", "wei").where(F.col("wei").isNull() | (F.col("wei") == 0))
+    return net_funds(union_all([money_moves(blocks, "sender", "receiver"), calls, released_shares(store)]))

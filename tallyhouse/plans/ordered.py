@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.scratch import materialize_measured
+from tallyhouse.plans.scratch import materialize, materialize_measured
 
 Ordering = Sequence[Column | str]
 
@@ -56,7 +56,8 @@ def _scan(
 
     piece = ["_slice", "_group"]
     in_slice = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, how.last_row)
-    scanned = sliced.withColumns({name: how.over_rows(name).over(in_slice) for name in values})
+    one_per_task = sliced.repartitionById(slice_count, "_slice")
+    scanned = one_per_task.withColumns({name: how.over_rows(name).over(in_slice) for name in values})
     if slice_count == 1:
         return scanned.drop(*piece)
 
@@ -105,13 +106,13 @@ def with_previous(frame: DataFrame, group_by: Sequence[str], order_by: Sequence[
 def with_page(frame: DataFrame, group_by: Sequence[str], order_by: Ordering, size: int, name: str) -> DataFrame:
     """Cut each group, in order, into pages of `size` rows numbered from 0.
 
-    Only groups that exceed one page are sorted. The frame is read more than once, and its group
-    columns must not be null.
+    Only groups that exceed one page are sorted. The group columns must not be null.
     """
     keys = list(group_by)
-    large, large_count = materialize_measured(frame.groupBy(*keys).count().where(F.col("count") > size))
+    rows = materialize(frame.withColumn(name, F.lit(0)))
+    large, large_count = materialize_measured(rows.groupBy(*keys).count().where(F.col("count") > size))
     if large_count == 0:
-        return frame.withColumn(name, F.lit(0))
-    ranked = with_rank(frame.join(large, keys, "left_semi"), keys, order_by, name)
+        return rows
+    ranked = with_rank(rows.join(large, keys, "left_semi"), keys, order_by, name)
     paged = ranked.withColumn(name, F.call_function("div", F.col(name) - 1, F.lit(size)).cast("int"))
-    return frame.join(large, keys, "left_anti").withColumn(name, F.lit(0)).unionByName(paged)
+    return rows.join(large, keys, "left_anti").unionByName(paged)

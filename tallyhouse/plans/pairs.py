@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import join_hot, spread
+from tallyhouse.plans.frames import computed_once, hashed_bit, join_hot, spread, union_all
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
 # A task pairs up at most about this many members with as many others.
@@ -51,9 +51,10 @@ def cooccurrences(memberships: DataFrame, at_least: int, tile_size: int = TILE_S
 
     # Spark applies a limit on a rank before the shuffle too, so a member in every group is no hot key.
     largest_first = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
-    in_large_groups = sized.where(F.col("size") > tile_size).withColumn("rank", largest_first)
+    in_large_groups = sized.where(F.col("size") > tile_size)
+    ranked = in_large_groups.withColumn("rank", largest_first)
     withheld, withheld_count = materialize_measured(
-        in_large_groups.where(F.col("rank") < min(at_least, tile_size)).select("group", "member")
+        ranked.where(F.col("rank") < min(at_least, tile_size)).select("group", "member")
     )
     met = tiled_pairs(join_hot(sized, withheld, ["group", "member"], "left_anti"), tile_size)
     counted = met.groupBy("a", "b").agg(F.count("*").alias("shared"))
@@ -64,14 +65,23 @@ def cooccurrences(memberships: DataFrame, at_least: int, tile_size: int = TILE_S
 
 def _add_withheld(counted: DataFrame, withheld: DataFrame, memberships: DataFrame, at_least: int) -> DataFrame:
     """Add to each pair's count the groups that hold both members but that either was withheld from."""
-    lists = withheld.groupBy("member").agg(F.collect_list("group"))
-    unseen = F.array_union(*[F.coalesce(f"{side}_groups", F.array()) for side in "ab"])
+    inside = join_hot(memberships, withheld.select("group").distinct(), "group", "left_semi")
+    # A bit per group marks where a member might be, which spares most pairs the look-up.
+    profiles = materialize(
+        union_all([inside, withheld.withColumnRenamed("group", "withheld")])
+        .groupBy("member")
+        .agg(F.collect_list("withheld").alias("withheld"), F.bit_or(hashed_bit(F.coalesce("group", "withheld"))))
+    )
+    for side in "ab":
+        counted = counted.join(profiles.toDF(side, f"{side}_withheld", f"{side}_bits"), side, "left")
+    common_bits = F.col("a_bits").bitwiseAND(F.col("b_bits"))
+    either_withheld = F.array_union("a_withheld", "b_withheld")
+    unseen = F.filter(either_withheld, lambda group: common_bits.bitwiseAND(hashed_bit(group)) != 0)
     hopeful = materialize(
-        join_hot(join_hot(counted, lists.toDF("a", "a_groups"), "a", "left"), lists.toDF("b", "b_groups"), "b", "left")
-        .select("a", "b", "shared", unseen.alias("unseen"))
+        computed_once(counted, unseen=F.when(common_bits != 0, unseen).otherwise(F.array()))
         .where(F.col("shared") + F.size("unseen") >= at_least)
+        .select("a", "b", "shared", "unseen")
     )
-    inside = join_hot(memberships, withheld.select("group").distinct(), "group", "left_semi")
     confirmed = (
         hopeful.select("a", "b", F.explode("unseen").alias("group"))
         .join(inside.withColumnRenamed("member", "a"), ["group", "a"], "left_semi")

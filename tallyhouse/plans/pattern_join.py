@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.patterns import is_substring_test, literal_runs, to_regex
-from tallyhouse.plans.frames import join_hot, spread
+from tallyhouse.plans.frames import join_hot, probably_among, spread
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
 # Lengths of the text pieces that patterns are looked up by. Long pieces stay rare as texts multiply;
@@ -43,11 +43,7 @@ def pattern_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     runs = parsed.select("pattern", "usable", F.explode_outer("runs").alias("run")).fillna({"run": ""})
     wanted = _pieces(runs, "run", F.array("usable")).select("pattern", "piece")
     text_pieces = _pieces(spread(texts, "text"), "text", F.lit(sorted(lengths) or [0]))
-    occurrences = (
-        join_hot(text_pieces.select("piece"), wanted.select("piece").distinct(), "piece", "left_semi")
-        .groupBy("piece")
-        .count()
-    )
+    occurrences = probably_among(text_pieces.select("piece"), wanted, "piece").groupBy("piece").count()
     rarest = (
         join_hot(wanted, occurrences, "piece", "left")
         .groupBy("pattern")
@@ -66,4 +62,5 @@ def pattern_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
     first_occurrence = F.instr("text", F.col("piece")) == F.col("start")
     matches = F.coalesce(F.contains("text", "needle"), F.regexp_like("text", "regex"))
-    return text_pieces.where(first_occurrence).join(probes, "piece").where(matches).select("pattern", *texts.columns)
+    candidates = probably_among(text_pieces.where(first_occurrence), probes, "piece").join(probes, "piece")
+    return candidates.where(matches).select("pattern", *texts.columns)

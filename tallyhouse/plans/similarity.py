@@ -2,15 +2,15 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import join_hot, spread, union_all
+from tallyhouse.plans.frames import computed_once, hashed_bit, join_hot, union_all
 from tallyhouse.plans.pairs import tiled_pairs
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
 # A bucket with more sets than this is divided further instead of being paired up.
-BUCKET_SIZE = 48
+BUCKET_SIZE = 256
 
 
 def _by_rarity(sets: DataFrame) -> DataFrame:
@@ -34,14 +34,17 @@ def _candidates(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataF
     spare = F.call_function("div", size * (1 - threshold).numerator, F.lit((1 - threshold).denominator)).cast("int")
     depths = max(1, int(threshold / (1 - threshold)))
 
+    parities = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda bits, token: bits.bitwiseXOR(hashed_bit(token)))
+    sets = computed_once(sets, member=F.struct("set_id", size.alias("tokens"), parities.alias("parities")))
+
     crowded = sets.withColumns({"group": F.lit(0).cast("bigint"), "at": F.lit(0)})
     settled = []
     for depth in range(1, depths + 1):
         next_shared = F.explode(F.sequence(F.col("at") + 1, spare + depth))
         divided = (
-            crowded.select("set_id", "tokens", "group", next_shared.alias("at"))
+            crowded.select("member", "tokens", "group", next_shared.alias("at"))
             .where(F.col("at") <= size)
-            .select("set_id", F.xxhash64("group", F.element_at("tokens", F.col("at"))).alias("group"), "at")
+            .select("member", F.xxhash64("group", F.element_at("tokens", F.col("at"))).alias("group"), "at")
         )
         sizes = divided.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         buckets, largest = materialize_measured(join_hot(divided, sizes, "group"), F.max("size"))
@@ -49,13 +52,15 @@ def _candidates(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataF
             settled.append(buckets)
             break
         settled.append(buckets.where(F.col("size") <= bucket_size))
-        crowded = buckets.where(F.col("size") > bucket_size).join(sets, "set_id")
-    return tiled_pairs(union_all(settled).withColumnRenamed("set_id", "member"))
-
+        crowded = buckets.where(F.col("size") > bucket_size).withColumn("set_id", F.col("member.set_id"))
+        crowded = crowded.join(sets.drop("member"), "set_id")
 
-def _jaccard(left: str, right: str) -> tuple[Column, Column]:
-    shared = F.size(F.array_intersect(left, right))
-    return shared, F.size(left) + F.size(right) - shared
+    # Each token flips one of 64 bits, so two sets differ in at least as many tokens as bits. That
+    # rules out nearly all false candidates in the task that pairs them, before anything is shuffled.
+    differing = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
+    allowed = (1 - threshold) / (1 + threshold)
+    close_enough = differing * allowed.denominator <= (F.col("a.tokens") + F.col("b.tokens")) * allowed.numerator
+    return tiled_pairs(union_all(settled)).where(close_enough).select("a.set_id", "b.set_id").toDF("a", "b")
 
 
 def similar_sets(items: DataFrame, threshold: Fraction, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -67,14 +72,18 @@ def similar_sets(items: DataFrame, threshold: Fraction, bucket_size: int = BUCKE
     items = materialize(items.where(F.size("tokens") > 0).withColumn("tokens", F.sort_array("tokens")))
     distinct = items.groupBy("tokens").agg(F.min("id").alias("set_id"), F.count("*").alias("size"))
     sets = materialize(_by_rarity(distinct))
-    members = join_hot(items, distinct, "tokens").select("set_id", "id", "size")
+    members = materialize(join_hot(items, distinct, "tokens").select("set_id", "id", "size"))
 
-    shared, either = _jaccard("a_tokens", "b_tokens")
-    alike = (
-        spread(_candidates(sets, threshold, bucket_size), "a", "b")
+    compared = (
+        _candidates(sets, threshold, bucket_size)
         .distinct()
         .join(sets.toDF("a", "a_tokens"), "a")
         .join(sets.toDF("b", "b_tokens"), "b")
+    )
+    shared = F.col("shared")
+    either = F.size("a_tokens") + F.size("b_tokens") - shared
+    alike = (
+        computed_once(compared, shared=F.size(F.array_intersect("a_tokens", "b_tokens")))
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("a", "b", (shared / either).alias("similarity"))
     )

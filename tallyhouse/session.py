@@ -12,7 +12,7 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Preferences for sessions that the library starts itself. No result depends on them.
+# Settings for sessions that the library starts itself. No result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

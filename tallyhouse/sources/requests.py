@@ -1,5 +1,7 @@
 """Typed rows from the raw request log. A body that cannot be read never stops a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tallyhouse.functions.json_values import (
     json_field,
     json_integer,
     json_text,
-    parse_object,
+    object_fields,
+    parse_body,
 )
 from tallyhouse.plans.frames import computed_once
 from tallyhouse.sources.schemas import ROLE_CODES
@@ -33,16 +36,21 @@ def on_route(requests: DataFrame, *routes: str) -> DataFrame:
     return requests.where(F.col("route").isin(*routes))
 
 
-def _with_texts(requests: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    parsed = computed_once(requests, body=parse_object(F.col("body"), fields))
-    return computed_once(parsed, **{name: json_text(F.col("body")[name]) for name in fields})
+def _with_fields(requests: DataFrame, body: Column, declared: Sequence[str]) -> DataFrame:
+    """Add the body's declared `fields`: a struct of variants, null unless the body is a JSON object."""
+    parsed = computed_once(requests, fields=parse_body(body))
+    return computed_once(parsed, fields=object_fields(F.col("fields"), body, declared))
+
+
+def _with_texts(requests: DataFrame, declared: Sequence[str]) -> DataFrame:
+    parsed = _with_fields(requests, F.col("body"), declared)
+    return computed_once(parsed, **{name: json_text(F.col("fields")[name]) for name in declared})
 
 
 def searches(requests: DataFrame) -> DataFrame:
     """(request_id, ts, email, name, category) per search. A term that is no non-empty string is null."""
-    return _with_texts(on_route(requests, SEARCH), SEARCH_FIELDS).select(
-        "request_id", "ts", "email", *SEARCH_FIELDS
-    ).distinct()
+    parsed = _with_texts(on_route(requests, SEARCH), SEARCH_FIELDS)
+    return parsed.select("request_id", "ts", "email", *SEARCH_FIELDS).distinct()
 
 
 def sign_ups(requests: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def closures(requests: DataFrame) -> DataFrame:
 def order_requests(requests: DataFrame) -> DataFrame:
     """(request_id, ts, email, body, fields) per order request; `fields` is null for an unreadable body."""
     distinct = on_route(requests, ORDER).select("request_id", "ts", "email", "body").distinct()
-    return computed_once(distinct, fields=parse_object(F.col("body"), ORDER_FIELDS))
+    return _with_fields(distinct, F.col("body"), ORDER_FIELDS)
 
 
 def order_items(orders: DataFrame) -> DataFrame:
@@ -107,7 +115,7 @@ def order_items(orders: DataFrame) -> DataFrame:
 def without_passwords(requests: DataFrame) -> DataFrame:
     """The log with each password replaced by as many stars, for copies of it. Every verdict stays the same."""
     signing_up = F.col("route").isin(*SIGN_UP_ROLES)
-    parsed = computed_once(requests, fields=parse_object(F.when(signing_up, F.col("body")), SIGN_UP_FIELDS))
+    parsed = _with_fields(requests, F.when(signing_up, F.col("body")), SIGN_UP_FIELDS)
     texts = {name: json_text(F.col("fields")[name]) for name in SIGN_UP_FIELDS}
     texts["password"] = F.repeat(F.lit("*"), F.length(texts["password"]))
     masked = F.to_json(F.struct(*[text.alias(name) for name, text in texts.items()]))

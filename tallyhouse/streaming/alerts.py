@@ -22,7 +22,11 @@ WAITING = "waiting"
 def _with_next_pickup(events: DataFrame) -> DataFrame:
     """Add each event's first `pickup` of the same order at or after it: the previous one, going back in time."""
     is_pickup = F.col("kind") == PICKUP
-    backwards = {"ago": F.bitwise_not(F.unix_micros("ts")), "pickups_first": ~is_pickup, "tie": F.bitwise_not("event_id")}
+    backwards = {
+        "ago": F.bitwise_not(F.unix_micros("ts")),
+        "pickups_first": ~is_pickup,
+        "higher_ids_first": F.bitwise_not("event_id"),
+    }
     pickup = F.when(is_pickup, F.struct("event_id", "ts"))
     return with_previous(events.withColumns(backwards), ["order_id"], list(backwards), pickup=pickup).drop(*backwards)
 
@@ -75,10 +79,8 @@ class PickupAlertStream(TimelyStreamJob):
         # A payment is decided once no event can still arrive before its pickup or its deadline.
         deadline = F.timestamp_micros(F.unix_micros("ts") + PICKUP_DEADLINE)
         matters_until = F.when(F.col("kind") == PAY, F.coalesce("pickup.ts", deadline)).otherwise(F.col("ts"))
-        undecided = events.where(matters_until >= frontier)
-        release.replace(
-            "open_events", undecided.select("event_id", "order_id", "ts", "kind", F.col("outcome").alias("last_outcome"))
-        )
+        undecided = events.where(matters_until >= frontier).withColumn("last_outcome", F.col("outcome"))
+        release.replace("open_events", undecided.select("event_id", "order_id", "ts", "kind", "last_outcome"))
 
     def result(self, published: Store) -> DataFrame:
         return published["payments"]

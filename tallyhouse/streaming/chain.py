@@ -24,7 +24,7 @@ class BalanceStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # A block may come again at any time, so there is no watermark and the state keeps every block number.
         return (
-            ledger.postings(ledger.transactions(ledger.distinct_blocks(stream)))
+            ledger.postings(ledger.transactions(ledger.distinct_blocks(stream), "sender", "receiver", "wei"))
             .groupBy("address")
             .agg(
                 F.sum("debit").alias("sent_wei"),

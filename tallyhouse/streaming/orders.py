@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import total
 from tallyhouse.operators import lifecycle
 from tallyhouse.operators import order_intake as intake
 from tallyhouse.operators.verdicts import if_accepted, rejected
@@ -46,7 +47,7 @@ class OrderIntakeStream(StreamJob):
     def apply(self, batch: DataFrame, release: Release) -> None:
         line_count = if_accepted(F.size("items"))
         checked, (orders, lines) = materialize_measured(
-            intake.validate_orders(self.store, batch), F.array(F.count("items"), F.coalesce(F.sum(line_count), F.lit(0)))
+            intake.validate_orders(self.store, batch), F.array(F.count("items"), total(line_count))
         )
         last_order, last_line = (release.previous.notes["last_ids"][name] for name in ("store_order", "productinorder"))
         placed = intake.number_orders(checked, last_order)

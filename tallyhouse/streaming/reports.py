@@ -50,7 +50,8 @@ class CategoryRankingStream(OrderStateStream):
         counted = before["order_states"].dropna(subset="deliver_event_id")
         delivered = self.update_states(batch, release).dropna(subset="deliver_event_id")
         lines = before["undelivered_lines"].join(delivered.join(counted, "order_id", "left_anti"), "order_id")
-        self._rank(release, before["category_ranking"], reports.units_by_category(self.store, lines), F.col("delivered"))
+        added = reports.units_by_category(self.store, lines)
+        self._rank(release, before["category_ranking"], added, F.col("delivered"))
 
     def _rank(self, release: Release, so_far: DataFrame, added: DataFrame, newly_delivered: Column | int) -> None:
         added = added.withColumn("newly_delivered", F.lit(newly_delivered))

@@ -14,7 +14,9 @@ from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, TimelyStreamJob
 # A longer pause than this between two requests of a caller ends their session.
 SESSION_GAP = 30 * MINUTE
 
-_SESSION = "email string, started_at timestamp, ended_at timestamp, requests bigint, searches bigint, order_requests bigint"
+_SESSION = (
+    "email string, started_at timestamp, ended_at timestamp, requests bigint, searches bigint, order_requests bigint"
+)
 
 
 class RequestRateStream(TimelyStreamJob):
@@ -67,7 +69,8 @@ class SessionStream(TimelyStreamJob):
     tables = {"finished_sessions": _SESSION, "open_sessions": _SESSION}
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.without_copies(stream.drop("body").where(F.col("email").isNotNull() & self.is_timely()), "request_id")
+        kept = stream.drop("body").where(F.col("email").isNotNull() & self.is_timely())
+        return self.without_copies(kept, "request_id")
 
     def apply(self, batch: DataFrame, release: Release) -> None:
         _, frontier = self.advance(batch, release)
@@ -92,7 +95,8 @@ class SessionStream(TimelyStreamJob):
             .select(*still_open.columns)
         )
         finished = micros_between("ended_at", frontier) > SESSION_GAP
-        release.append("finished_sessions", sessions.where(finished)).replace("open_sessions", sessions.where(~finished))
+        release.append("finished_sessions", sessions.where(finished))
+        release.replace("open_sessions", sessions.where(~finished))
 
     def result(self, published: Store) -> DataFrame:
         return published["finished_sessions"].unionByName(published["open_sessions"])

@@ -100,7 +100,8 @@ class _Maker:
     def catalog_file(self) -> str | None:
         def line() -> str:
             name = self.mostly(self.pick(["new", "NÉW"]) + str(self.random.randrange(45)), "TEA", "z" * 257, "é" * 256)
-            categories = self.random.choices(["Tea", "TEA", "Fresh", "frésh", "", "Bio ", "bio"], k=self.pick([1, 2, 3]))
+            spellings = ["Tea", "TEA", "Fresh", "frésh", "", "Bio ", "bio"]
+            categories = self.random.choices(spellings, k=self.pick([1, 2, 3]))
             return f"{'|'.join(categories)},{name},{self.pick(PRICES)}"
 
         content = "\n".join(line() for _ in range(self.pick([1, 2, 2, 3])))
@@ -115,7 +116,8 @@ class _Maker:
         return {"requests": items, "address": self.mostly(self.wallet_as_sent(WALLETS[3]), None, int("1" * 40))}
 
     def request(self) -> tuple:
-        route = self.pick(["search"] * 4 + ["order"] * 4 + ["register_customer", "register_courier"] * 2 + ["delete"] * 2)
+        sign_ups = ["register_customer", "register_courier"]
+        route = self.pick(["search"] * 4 + ["order"] * 4 + sign_ups * 2 + ["delete"] * 2)
         if route == "search":
             body = {field: self.pick(TERMS) for field in ("name", "category") if self.random.random() < 0.65}
         elif route == "order":
@@ -124,7 +126,8 @@ class _Maker:
             form = {"forename": "Ana", "surname": " ", "email": self.pick(SIGN_UP_EMAILS), "password": "made-up-1"}
             body = form | self.mostly({}, {"forename": ""}, {"surname": 1}, {"password": None}, {"password": "🎁" * 7})
         text = self.mostly(json.dumps(body, ensure_ascii=self.pick([True, False])), *BROKEN_BODIES)
-        return (self.mostly(route, route, route, "Search"), self.mostly(self.skewed(EMAILS), None, "new@shop.test"), text)
+        logged_route = self.mostly(route, route, route, "Search")
+        return (logged_route, self.mostly(self.skewed(EMAILS), None, "new@shop.test"), text)
 
     def event(self, customers: dict[int, str]) -> tuple:
         order_id = self.mostly(self.skewed(self.orders), None, 9999)

@@ -39,7 +39,8 @@ def test_files_load_whole_or_not_at_all_and_only_once(spark, shop, target):
 def test_files_can_come_from_a_folder(spark, shop, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
-    for age, (name, content) in enumerate([("c.csv", "A,Thé,2\n"), ("b.csv", "A,Thé,2\r\nA,🎁,3"), ("a.csv", "A,the,2")]):
+    oldest_first = {"c.csv": "A,Thé,2\n", "b.csv": "A,Thé,2\r\nA,🎁,3", "a.csv": "A,the,2"}
+    for age, (name, content) in enumerate(oldest_first.items()):
         (folder / name).write_bytes(content.encode())
         os.utime(folder / name, (1000 + age, 1000 + age))
     assert rows(catalog_load(spark, shop(), files=str(folder))) == [
@@ -51,7 +52,8 @@ def test_files_can_come_from_a_folder(spark, shop, tmp_path):
 
 def test_merging_categories_twice_changes_nothing(spark, shop, tmp_path):
     export = shop(
-        category=[(1, "Décor"), (2, "decor"), (3, "decor ")], productcategory=[(1, 1, 2), (2, 1, 1), (3, 1, 3), (4, 1, 9)]
+        category=[(1, "Décor"), (2, "decor"), (3, "decor ")],
+        productcategory=[(1, 1, 2), (2, 1, 1), (3, 1, 3), (4, 1, 9)],
     )
     once, twice = tmp_path / "once", tmp_path / "twice"
     assert rows(merge_duplicate_categories(spark, export, once)) == [(1, 1, "Décor", 1, 2), (1, 3, "decor ", 3, 1)]

@@ -19,7 +19,8 @@ def test_overlapping_exports_add_no_transaction_twice(spark, shop, target):
     blocks = [block(number, *[("transfer", ANA, BO, 2**70)] * 2) for number in range(3)]
     flatten_transactions(spark, shop(chain_block=blocks[:2]), target)
     table = flatten_transactions(spark, shop(chain_block=blocks[1:] + blocks[2:]), target)
-    assert rows(table, "block_number", "tx_index", "wei") == [(number, index, 2**70) for number in range(3) for index in (0, 1)]
+    expected = [(number, index, 2**70) for number in range(3) for index in (0, 1)]
+    assert rows(table, "block_number", "tx_index", "wei") == expected
 
 
 def test_a_payout_releases_its_shares_once(spark, shop):

@@ -1,7 +1,6 @@
 """The column functions against plain Python on generated values."""
 
 import json
-import math
 import re
 import unicodedata
 from decimal import Decimal
@@ -77,7 +76,11 @@ def test_json_values_convert_like_python_ints(spark):
 def test_only_a_whole_json_object_is_a_body(spark):
     # Deliberately corrupted bodies, made up for the test.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},"b":2', '{"a": 1}}', "[{}]", "{'a': 1}", '{"a": 1,}', "null", "", None]
-    readable = on_texts(spark, [" {} ", *broken], lambda it: json_values.parse_object(it, ["a"]).isNotNull())
+
+    def is_readable(body):
+        return json_values.object_fields(json_values.parse_body(body), body, ["a"]).isNotNull()
+
+    readable = on_texts(spark, [" {} ", *broken], is_readable)
     assert readable == [True] + [False] * len(broken)
 
 
@@ -114,9 +117,11 @@ def test_shares_are_exact(spark, amounts):
 
 
 def test_funds_are_compared_exactly(spark):
-    cases = [(12, 12.0), (12, 12.0001), (2**60 - 1, 2.0**60), (2**60, 2.0**60), (10**37, 1e300), (-5, -1e300), (0, -0.5)]
+    cases = [(12, 12.0), (12, 12.0001), (0, -0.5)]
+    cases += [(2**60 - 1, 2.0**60), (2**60, 2.0**60), (10**37, 1e300), (-5, -1e300)]
     records = [(Decimal(funds), price) for funds, price in cases]
-    enough = evaluate(spark, "funds decimal(38,0), price double", records, wallets.covers(F.col("funds"), F.col("price")))
+    covered = wallets.covers(F.col("funds"), F.col("price"))
+    enough = evaluate(spark, "funds decimal(38,0), price double", records, covered)
     assert enough == [funds >= price for funds, price in cases]
 
 

@@ -32,7 +32,8 @@ FACTS = {
         "forecast",
         f"""WITH daily AS (
                 SELECT category_id, age, sum(quantity)::BIGINT AS units
-                FROM (SELECT DISTINCT product_id, category_id FROM productcategory JOIN category c ON c.id = category_id)
+                FROM (SELECT DISTINCT product_id, category_id FROM productcategory)
+                JOIN category c ON c.id = category_id
                 JOIN productinorder USING (product_id) JOIN {AGED_ORDERS} o ON o.id = order_id GROUP BY ALL)
             SELECT category_id, (SELECT max(date_created) FROM store_order) - age::INT, coalesce(units, 0)
             FROM (SELECT DISTINCT category_id, unnest(range(28)) AS age FROM daily WHERE daily.age >= 28 AND units > 0)
@@ -40,13 +41,14 @@ FACTS = {
     ),
     delivery_time_estimates: (
         "predicted_hours",
-        """WITH tx AS (SELECT *, generate_subscripts(transactions, 1) AS place, unnest(transactions) AS t FROM chain_block),
+        """WITH tx AS (
+               SELECT *, generate_subscripts(transactions, 1) AS place, unnest(transactions) AS t FROM chain_block),
            pickup AS (
                SELECT lower(t.receiver) AS contract, min(mined_at) AS made,
                       first(lower(t.party) ORDER BY mined_at, block_number, place) AS courier
                FROM tx WHERE t.kind = 'add_courier' AND t.receiver IS NOT NULL GROUP BY contract)
            SELECT contract, courier, (SELECT epoch_us(min(mined_at)) - epoch_us(made) FROM tx
-                                      WHERE t.kind = 'payout' AND lower(t.receiver) = contract AND mined_at >= made) / 3.6e9
+                WHERE t.kind = 'payout' AND lower(t.receiver) = contract AND mined_at >= made) / 3.6e9
            FROM pickup WHERE made > (SELECT max(mined_at) FROM chain_block) - INTERVAL 90 DAY""",
     ),
 }
@@ -150,7 +152,8 @@ def test_category_suggestions_mostly_agree(spark, sample):
 
 
 def test_a_suggestion_ignores_the_products_own_links(spark, shop):
-    teas, mugs = [(number, f"tea {number}", 1.0) for number in range(10, 30)], [(number, "mug", 1.0) for number in range(30, 40)]
+    teas = [(number, f"tea {number}", 1.0) for number in range(10, 30)]
+    mugs = [(number, "mug", 1.0) for number in range(30, 40)]
     links = [(it[0], it[0], 1) for it in teas] + [(it[0], it[0], 3) for it in mugs] + [(1, 1, 4), (2, 2, 99)]
     export = shop(product=[(1, "misfiled MUG", 1.0), (2, "", 1.0), *teas, *mugs], productcategory=links)
     suggestions = rows(category_suggestions(spark, export).drop("confidence"))
@@ -179,7 +182,8 @@ def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, shop,
 def test_a_prober_stands_out_from_a_busy_courier_and_a_single_slip(spark, shop):
     wallets = {number: f"0x{number:040x}" for number in range(1, 61)}
     attempts = [("pay", number, wallet) for number, wallet in wallets.items()] + [("pay", 2, wallets[1])] * 30
-    attempts += [("pickup", number, COURIER) for number in wallets] + [("deliver", number, STRANGER) for number in range(50, 66)]
+    attempts += [("pickup", number, COURIER) for number in wallets]
+    attempts += [("deliver", number, STRANGER) for number in range(50, 66)]
     export = shop(
         store_order=[(number, 5.0, "CREATED", date(2025, 1, 1), "", None) for number in wallets],
         escrow=[(number, 5, OWNER, wallet, None, False, False) for number, wallet in wallets.items()],

@@ -65,7 +65,8 @@ def test_history_shows_the_first_line_of_a_repeated_product(spark, shop):
 
 
 def test_large_orders_continue_in_further_records(scattered, awkward):
-    assert rows(orders.order_history(scattered, awkward, products_per_record=2)) == rows(orders.order_history(scattered, awkward))
+    in_parts = orders.order_history(scattered, awkward, products_per_record=2)
+    assert rows(in_parts) == rows(orders.order_history(scattered, awkward))
 
 
 def test_history_documents_gather_all_spellings_of_an_email(spark, shop):

@@ -29,7 +29,8 @@ def readings():
     """(key, turn, value) in order; one key has most rows and few values."""
     random = Random(1)
     keys = sorted(random.choices(["a", "b", "hot", "z"], [1, 1, 20, 1], k=300))
-    return [(key, turn, random.randrange(9) if random.random() < 0.02 or key < "c" else None) for turn, key in enumerate(keys)]
+    values = [random.randrange(9) if random.random() < 0.02 or key < "c" else None for key in keys]
+    return list(zip(keys, range(300), values))
 
 
 READINGS = "key string, turn int, value int"
@@ -59,11 +60,13 @@ def test_previous_values_carry_across_slices(frame, readings):
 
 def test_only_large_groups_have_several_pages(frame, readings):
     paged = ordered.with_page(frame(READINGS, readings), ["key"], ["turn"], 40, "page")
-    expected = [(row[1], place // 40) for _, group in groupby(readings, lambda row: row[0]) for place, row in enumerate(group)]
+    groups = groupby(readings, key=lambda row: row[0])
+    expected = [(row[1], place // 40) for _, group in groups for place, row in enumerate(group)]
     assert rows(paged, "turn", "page") == expected
 
 
-def test_claims_are_served_in_order(frame):
+@pytest.mark.parametrize("sweep_limit", [0, 30, 1000])
+def test_claims_are_served_in_order(frame, sweep_limit):
     random = Random(2)
     wishes = {claimant: set(random.sample(range(60), 2)) for claimant in range(50)}
     wishes |= {100 + link: {100 + link, 101 + link} for link in range(11)}
@@ -74,7 +77,7 @@ def test_claims_are_served_in_order(frame):
         else:
             granted |= items
     claims = frame("claimant int, item int", [(claimant, item) for claimant, items in wishes.items() for item in items])
-    assert set(rows(refused_claimants(claims))) == refused
+    assert set(rows(refused_claimants(claims, sweep_limit))) == refused
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(frame):
@@ -111,7 +114,8 @@ def test_cooccurrences_stay_exact_with_large_groups(frame, at_least):
     random = Random(5)
     groups = [sorted(random.sample(range(25), size)) for size in [25, 24, 20, 20, 15, 12, 9, 9] + [3, 4, 5] * 12]
     counts = Counter(pair for group in groups for pair in combinations(group, 2))
-    memberships = frame("`group` int, member int", [(number, it) for number, group in enumerate(groups) for it in group])
+    records = [(number, member) for number, group in enumerate(groups) for member in group]
+    memberships = frame("`group` int, member int", records)
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= at_least)
     assert expected and rows(cooccurrences(memberships, at_least, tile_size=5)) == expected
 

@@ -13,8 +13,18 @@ from tests.support.tables import rows
 def test_each_entry_sees_only_what_happened_before_it(spark, shop, target):
     export = shop(
         catalog_upload=[upload(10, "Cold,Juice,4")],
-        api_request=[order(5, (6, 1)), order(20, (6, 5)), request(21, "delete", "ana@example.com"), sign_up(22, "cy@example.com")],
-        order_event=[event(15, "pay", 4, BO, 99), event(30, "pay", 4, BO, 99), event(31, "pickup", 4, COURIER), event(32, "deliver", 4, BO)],
+        api_request=[
+            order(5, (6, 1)),
+            order(20, (6, 5)),
+            request(21, "delete", "ana@example.com"),
+            sign_up(22, "cy@example.com"),
+        ],
+        order_event=[
+            event(15, "pay", 4, BO, 99),
+            event(30, "pay", 4, BO, 99),
+            event(31, "pickup", 4, COURIER),
+            event(32, "deliver", 4, BO),
+        ],
     )
     assert rows(store_log_replay(spark, export, target), "entry_id", "action", "message", "order_id", "user_id") == [
         (5, "order", "Invalid product for request number 0.", None, None),

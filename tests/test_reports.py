@@ -18,7 +18,8 @@ def test_categories_are_saved_in_rank_order(scattered, shop, target):
     reports.category_statistics(scattered, shop(), target)
     files = sorted(Path(target).glob("*/category_statistics/part-*.json"))
     saved = [tuple(json.loads(line).values()) for file in files for line in file.read_text().splitlines()]
-    assert saved == [(1, "Drinks", 5), (2, "Hot Drinks", 5), (3, "Drinks Gear", 2), (4, "Kitchen", 0), (5, "accessories", 0)]
+    assert saved[:3] == [(1, "Drinks", 5), (2, "Hot Drinks", 5), (3, "Drinks Gear", 2)]
+    assert saved[3:] == [(4, "Kitchen", 0), (5, "accessories", 0)]
 
 
 def test_documents_are_cut_into_pages(spark, shop):

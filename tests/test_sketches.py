@@ -44,7 +44,8 @@ def test_active_customers(spark, export):
 def test_new_days_extend_the_saved_sketches_without_older_orders(spark, awkward, target):
     store, since = open_store(spark, awkward), date(2025, 5, 10)
     orders = store["store_order"]
-    sketches.approx_active_customers(spark, store.with_tables(store_order=orders.where(orders.date_created < since)), target)
+    only_old = store.with_tables(store_order=orders.where(orders.date_created < since))
+    sketches.approx_active_customers(spark, only_old, target)
     only_new = store.with_tables(store_order=orders.where(orders.date_created >= since))
     extended = sketches.approx_active_customers(spark, only_new, target, since)
     assert rows(extended) == rows(sketches.approx_active_customers(spark, store))
@@ -53,7 +54,8 @@ def test_new_days_extend_the_saved_sketches_without_older_orders(spark, awkward,
 def test_amount_quantiles(spark, export):
     exact = "SELECT strftime(date_created, '%Y-%m'), status, list(amount ORDER BY amount) FROM store_order GROUP BY ALL"
     estimates = rows(sketches.approx_amount_quantiles(spark, export))
-    for (*group, amounts), (month, status, count, *quantiles) in zip(rows(run_sql(export, exact)), estimates, strict=True):
+    groups = rows(run_sql(export, exact))
+    for (*group, amounts), (month, status, count, *quantiles) in zip(groups, estimates, strict=True):
         assert [month, status, count] == [*group, len(amounts)]
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
             places = [place for place, amount in enumerate(amounts, start=1) if amount == estimate]

@@ -82,7 +82,8 @@ def test_a_late_copy_stores_no_second_order(spark, arrive, target):
 def test_a_late_payment_changes_which_pickup_counts(arrive):
     first = [event(2, "pickup", 3, STRANGER), event(3, "pay", 3, BO, 50), event(4, "pickup", 3, COURIER)]
     assert arrive(stream_order_state, "order_event", *first) == [(3, "PENDING", 3, 4, None)]
-    assert arrive(stream_order_state, "order_event", event(1, "pay", 3, BO, 50, logged=9000)) == [(3, "PENDING", 1, 2, None)]
+    late = event(1, "pay", 3, BO, 50, logged=9000)
+    assert arrive(stream_order_state, "order_event", late) == [(3, "PENDING", 1, 2, None)]
 
 
 def test_a_late_closure_admits_a_refused_sign_up_and_a_copy_revives_nobody(arrive):
