@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import join_hot, spread, union_all
+from tallyhouse.plans.frames import among, join_hot, spread, union_all
 from tallyhouse.plans.pairs import cooccurrences
 from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import Source, Store, open_store
@@ -72,8 +72,7 @@ def frequent_product_sets(
     level, found = materialize_measured(pairs)
     levels = [level]
 
-    paired = level.select(F.explode("products").alias("member")).distinct()
-    contents = join_hot(baskets, paired, "member", "left_semi").groupBy("group")
+    contents = among(baskets, level.select(F.explode("products").alias("member")), "member").groupBy("group")
     contents = contents.agg(F.sort_array(F.collect_list("member")).alias("rest")).where(F.size("rest") > 2)
     alike = materialize(contents.groupBy("rest").agg(F.count("*").alias("weight")))
     occurrences = spread(alike, "rest").withColumn("prefix", F.explode("rest")).withColumn("prefix", F.array("prefix"))

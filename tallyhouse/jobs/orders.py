@@ -46,7 +46,10 @@ def order_intake(
     checked, placed = _check_and_number(store)
     refused = rejected(checked).select("request_id", "message")
     additions = intake.order_additions(placed, store.last_id("productinorder"), owner_wallet)
-    Release(spark, target).copy_state(store).append_all(additions).replace("rejected_orders", refused).publish()
+    release = Release(spark, target).copy_state(store)
+    # An escrow that lost its order may bear a new order's id, and then gives way.
+    release.upsert("escrow", additions.pop("escrow"), ["order_id"])
+    release.append_all(additions).replace("rejected_orders", refused).publish()
     return union_all([refused, placed.select("request_id", "order_id", "amount", utc_date("ts").alias("date_created"))])
 
 

@@ -16,7 +16,7 @@ from tallyhouse.operators.catalog_load import CatalogLoad
 from tallyhouse.operators.lifecycle import Lifecycle
 from tallyhouse.operators.verdicts import rejected
 from tallyhouse.plans.frames import run_together, union_all
-from tallyhouse.plans.scratch import materialize, scratch_path
+from tallyhouse.plans.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, Store, open_published, open_store
 
@@ -82,6 +82,15 @@ def _apply_accounts(store: Store, release: Release) -> DataFrame:
     return _journal(union_all([merge.added, others]), action, "request_id")
 
 
+def _apply_period(store: Store, target: Target, owner_wallet: str, applied_through: int | None) -> Store:
+    """Apply the store's logs to its tables and publish the outcome."""
+    release = Release(store.spark, target)
+    with scratch_scope(store.spark):
+        parts = [lambda: _apply_sales(store, release, owner_wallet), lambda: _apply_accounts(store, release)]
+        journal = union_all(run_together(store.spark, parts))
+        return release.append("journal", journal).publish(applied_through=applied_through)
+
+
 def _next_period(logs: Store, applied_through: int | None, period_days: int) -> tuple[int, int] | None:
     """The first and last microsecond of the next period that has entries, or None if all are applied."""
     times = union_all(logs[name].select(F.unix_micros(column).alias("at")) for name, column in LOG_TIMES.items())
@@ -119,11 +128,3 @@ def store_log_replay(
         state = _apply_period(state.with_tables(**entries), target, owner_wallet, period and period[1])
         period = period and _next_period(logs, period[1], period_days)
     return state["journal"]
-
-
-def _apply_period(store: Store, target: Target, owner_wallet: str, applied_through: int | None) -> Store:
-    release = Release(store.spark, target)
-    journals = run_together(
-        store.spark, [lambda: _apply_sales(store, release, owner_wallet), lambda: _apply_accounts(store, release)]
-    )
-    return release.append("journal", union_all(journals)).publish(applied_through=applied_through)

@@ -11,7 +11,7 @@ from tallyhouse.operators import documents, reports, views
 from tallyhouse.operators.lifecycle import DELIVER, Lifecycle
 from tallyhouse.operators.order_intake import validate_orders
 from tallyhouse.operators.verdicts import accepted
-from tallyhouse.plans.frames import run_together, union_all
+from tallyhouse.plans.frames import among, run_together, union_all
 from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.sources.releases import Release, Target, write_json_lines
 from tallyhouse.sources.schemas import SALES_TABLES
@@ -72,6 +72,8 @@ def order_line_facts(
     )
     if months is not None:
         facts = facts.where(F.col("month").isin(*months))
+    # Rebalancing gives each month few files, and splits a month that is too large for one task.
+    facts = facts.hint("rebalance", "month")
     release = Release(spark, target).replace_partitions("order_line_facts", facts, "month", months)
     return release.publish()["order_line_facts"]
 
@@ -116,7 +118,7 @@ def product_statistics_refresh(spark: SparkSession, source: Source, target: Targ
         delivered = delivered.join(saved["counted_deliveries"], "order_id", "left_anti")
 
     added = ordered.select(F.inline("items")).select("product_id", F.col("quantity").alias("added"))
-    moved = store["productinorder"].join(delivered, "order_id").select("product_id", F.col("quantity").alias("moved"))
+    moved = among(store["productinorder"], delivered, "order_id").withColumnRenamed("quantity", "moved")
     units = union_all([added, moved]).groupBy("product_id").agg(*[total(it).alias(it) for it in ("added", "moved")])
     changed = (
         reports.by_product_name(store, units)

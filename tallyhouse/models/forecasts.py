@@ -113,14 +113,15 @@ def delivery_time_estimates(
 
     hours = F.col("actual_hours")
     known_hours = F.when(F.col("delivered_at") <= cut, F.greatest(hours, F.lit(MIN_HOURS)))
-    deliveries, usual_hours = materialize_measured(
+    geometric_mean = F.coalesce(F.exp(F.avg(F.log(known_hours))), F.lit(DEFAULT_HOURS))
+    deliveries, (usual_hours, median_hours) = materialize_measured(
         _deliveries(blocks).withColumn("actual_hours", micros_between("picked_up_at", "delivered_at") / HOUR),
-        F.coalesce(F.percentile_approx(known_hours, 0.5), F.lit(DEFAULT_HOURS)),
+        F.array(geometric_mean, F.percentile_approx(known_hours, 0.5)),
     )
     pace = F.exp(total(F.log(known_hours / usual_hours)) / (F.count(known_hours) + PRIOR_DELIVERIES))
     couriers = deliveries.groupBy("courier").agg(pace.alias("pace"))
     estimates = join_hot(deliveries.where(F.col("picked_up_at") > cut), couriers, "courier", "left").select(
         "contract", "courier", hours, (F.coalesce("pace", F.lit(1.0)) * usual_hours).alias("predicted_hours")
     )
-    methods = {"model": F.col("predicted_hours"), "usual_duration": F.lit(usual_hours)}
+    methods = {"model": F.col("predicted_hours"), "median_duration": F.lit(median_hours)}
     return evaluation.publish(estimates, evaluation.mean_absolute_error(estimates, "actual_hours", methods), target)

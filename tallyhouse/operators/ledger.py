@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.wallets import as_wei
 from tallyhouse.operators import views
 from tallyhouse.operators.lifecycle import split_escrows
-from tallyhouse.plans.frames import join_hot, union_all
+from tallyhouse.plans.frames import among, union_all
 from tallyhouse.sources.store import Store
 
 # The kinds of transaction. The last four are calls to an escrow contract.
@@ -68,7 +68,7 @@ def released_shares(store: Store) -> DataFrame:
     """
     payouts = transactions(store["chain_block"], "kind", "receiver").where(F.col("kind") == PAYOUT)
     contracts = views.orders(store).select("order_id", F.lower("address").alias("sender"))
-    paid_out = join_hot(contracts, payouts.select(F.col("receiver").alias("sender")).distinct(), "sender", "left_semi")
+    paid_out = among(contracts, payouts.withColumnRenamed("receiver", "sender"), "sender")
     shares = [
         F.struct(F.lower(f"{party}_wallet").alias("receiver"), F.col(f"{party}_share").alias("wei"))
         for party in ("owner", "courier")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import first_failure
 from tallyhouse.functions.text import fold, is_email
 from tallyhouse.operators.verdicts import accepted
-from tallyhouse.plans.frames import computed_once, join_hot, union_all
+from tallyhouse.plans.frames import among, computed_once, join_hot, union_all
 from tallyhouse.plans.ordered import with_position, with_previous, with_rank
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.requests import closures, sign_ups
@@ -95,7 +95,7 @@ def close_accounts(store: Store, requests: DataFrame) -> DataFrame:
     next, and so on.
     """
     asked = computed_once(closures(requests), email_key=fold("email")).drop("email")
-    affected = join_hot(stored_users(store), asked.select("email_key").distinct(), "email_key", "left_semi")
+    affected = among(stored_users(store), asked, "email_key")
     both = union_all([asked, affected.select("email_key", "user_id")])
     queues = with_rank(
         both.withColumn("is_user", F.col("user_id").isNotNull()), ["email_key", "is_user"], [*_TURN, "user_id"], "place"

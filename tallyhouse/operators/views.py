@@ -47,7 +47,7 @@ def escrows(store: Store) -> DataFrame:
 
 def order_lines(store: Store) -> DataFrame:
     """(line_id, product_id, quantity) with the columns of `orders`, per line of a known order."""
-    return store["productinorder"].withColumnRenamed("id", "line_id").join(orders(store), "order_id")
+    return join_hot(store["productinorder"].withColumnRenamed("id", "line_id"), orders(store), "order_id")
 
 
 def product_lines(store: Store) -> DataFrame:

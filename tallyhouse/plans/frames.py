@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -39,13 +40,18 @@ def join_hot(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: st
     return rows.join(computed_once(other, **{key: F.col(key) for key in keys}), keys, how)
 
 
+def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose value of `on` occurs in `keys`. It may be hot on either side."""
+    return join_hot(rows, keys.select(on).distinct(), on, "left_semi")
+
+
 def hashed_bit(value: Column | str) -> Column:
     """A 64-bit word with the one bit set that the value's hash picks."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(value), F.lit(64)).cast("int"))
 
 
 def probably_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """The rows whose value of `on` occurs in `keys`, and a few others, without shuffling the rows.
+    """The rows that are `among` the keys, and a few others, without shuffling the rows.
 
     This is a Bloom filter held as a table of 64-bit words. However many keys there are, at most
     `FILTER_WORDS` of them are broadcast; more keys only let more other rows through.
@@ -66,5 +72,5 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import computed_once, hashed_bit, join_hot, spread, union_all
+from tallyhouse.plans.frames import among, computed_once, hashed_bit, join_hot, spread, union_all
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
 # A task pairs up at most about this many members with as many others.
@@ -65,7 +65,7 @@ def cooccurrences(memberships: DataFrame, at_least: int, tile_size: int = TILE_S
 
 def _add_withheld(counted: DataFrame, withheld: DataFrame, memberships: DataFrame, at_least: int) -> DataFrame:
     """Add to each pair's count the groups that hold both members but that either was withheld from."""
-    inside = join_hot(memberships, withheld.select("group").distinct(), "group", "left_semi")
+    inside = among(memberships, withheld, "group")
     # A bit per group marks where a member might be, which spares most pairs the look-up.
     profiles = materialize(
         union_all([inside, withheld.withColumnRenamed("group", "withheld")])

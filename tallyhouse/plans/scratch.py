@@ -8,16 +8,21 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-process session may leave it unset."""
@@ -30,13 +35,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return Location(spark, shared).new_temporary_folder("tallyhouse").uri
+def _session_folder(spark: SparkSession, shared: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path that nothing uses yet, inside a folder that lasts as long as this application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """A path that nothing uses yet. It lasts as long as the current `scratch_scope`, or else the application."""
+    folder = _scope_folder.get() or _session_folder(spark, shared_folder(spark))
+    return f"{folder.uri}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a `with` block when it ends, so that endless jobs fill no disk."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -54,9 +54,15 @@ class Location:
         if not self._files.rename(self._path, destination._path):
             raise OSError(f"Could not move {self.uri} to {destination.uri}.")
 
-    def new_temporary_folder(self, prefix: str) -> "Location":
-        """Make a folder with a fresh name in this one, to be removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A newly made folder inside `parent`. It is removed when the application ends, or earlier by `remove`."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tallyhouse-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -158,8 +158,7 @@ class Release:
         return replace(table, key=list(key), changes=[*table.changes, path])
 
     def _write_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str] | None) -> Dataset:
-        # Rebalancing gives each value few files, and splits a value that is too large for one task.
-        path = self._save(name, rows.hint("rebalance", column), partition=column)
+        path = self._save(name, rows, partition=column)
         written = [f"{path}/{entry}" for entry in Location(self._spark, path).names() if entry.startswith(column)]
         kept = []
         if values is not None and name in self._tables:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import HOUR, SECOND, micros_between
-from tallyhouse.plans.scratch import materialize_measured, scratch_path
+from tallyhouse.plans.scratch import materialize_measured, scratch_path, scratch_scope
 from tallyhouse.session import temporary_defaults
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.releases import Release, Target
@@ -93,13 +93,14 @@ class StreamJob(ABC):
         return self.result(self.published)
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch runs its stateful operators exactly once. Reading it back in the job's own
-        # session restores adaptive execution, which Spark turns off inside a stateful stream.
-        rows, row_count = materialize_measured(batch, reader=self.spark)
-        release = Release(self.spark, self.target.uri)
-        if row_count and batch_id > release.previous.notes["batch"]:
-            self.apply(rows, release)
-            release.publish(batch=batch_id)
+        with scratch_scope(self.spark):
+            # Writing the batch runs its stateful operators exactly once. Reading it back in the job's own
+            # session restores adaptive execution, which Spark turns off inside a stateful stream.
+            rows, row_count = materialize_measured(batch, reader=self.spark)
+            release = Release(self.spark, self.target.uri)
+            if row_count and batch_id > release.previous.notes["batch"]:
+                self.apply(rows, release)
+                release.publish(batch=batch_id)
 
     def _deliver_log(self, batches: int) -> Iterator[str]:
         """Move the store's log into the target's own inbox part by part, pausing after each."""

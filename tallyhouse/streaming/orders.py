@@ -8,6 +8,7 @@ from tallyhouse.operators import lifecycle
 from tallyhouse.operators import order_intake as intake
 from tallyhouse.operators.verdicts import if_accepted, rejected
 from tallyhouse.operators.views import is_complete
+from tallyhouse.plans.frames import among
 from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.requests import ORDER, on_route
@@ -92,11 +93,11 @@ class OrderStateStream(StreamJob):
     def update_states(self, batch: DataFrame, release: Release) -> DataFrame:
         """Upsert the states of the orders that a batch touches, and return them."""
         before = release.previous
-        addressed = before["open_orders"].join(batch, "order_id", "left_semi")
+        addressed = among(before["open_orders"], batch, "order_id")
         arrived = materialize(lifecycle.could_succeed(lifecycle.attempts(addressed, batch)))
         tried = arrived
         if "attempts" in before:
-            tried = materialize(arrived.unionByName(before["attempts"].join(arrived, "order_id", "left_semi")))
+            tried = materialize(arrived.unionByName(among(before["attempts"], arrived, "order_id")))
         effective = [F.col(step)["event_id"].alias(f"{step}_event_id") for step in lifecycle.STEPS]
         states = materialize(lifecycle.steps_taken(tried).select("order_id", "status", *effective))
         release.append("attempts", arrived).upsert("order_states", states, ["order_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
 from tallyhouse.operators import reports, views
-from tallyhouse.plans.frames import union_all
+from tallyhouse.plans.frames import join_hot, union_all
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, Store, open_store
 from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, StreamJob
@@ -49,7 +49,7 @@ class CategoryRankingStream(OrderStateStream):
         before = release.previous
         counted = before["order_states"].dropna(subset="deliver_event_id")
         delivered = self.update_states(batch, release).dropna(subset="deliver_event_id")
-        lines = before["undelivered_lines"].join(delivered.join(counted, "order_id", "left_anti"), "order_id")
+        lines = join_hot(before["undelivered_lines"], delivered.join(counted, "order_id", "left_anti"), "order_id")
         added = reports.units_by_category(self.store, lines)
         self._rank(release, before["category_ranking"], added, F.col("delivered"))
 

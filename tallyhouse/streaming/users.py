@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import users
 from tallyhouse.operators.verdicts import accepted
+from tallyhouse.plans.frames import among
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.requests import DELETE, SIGN_UP_ROLES, on_route, without_passwords
@@ -43,9 +44,9 @@ class UserDirectoryStream(StreamJob):
     def apply(self, batch: DataFrame, release: Release) -> None:
         kept = release.previous["account_requests"]
         arrived = materialize(accepted(users.account_requests(batch)).select(*kept.columns))
-        requests = arrived.unionByName(kept.join(arrived, "email_key", "left_semi")).distinct()
+        requests = arrived.unionByName(among(kept, arrived, "email_key")).distinct()
         # A stored user who is gone stays gone, so those still in the directory are all that can remain.
-        affected = materialize(release.previous["users"].join(arrived, "email_key", "left_semi"))
+        affected = materialize(among(release.previous["users"], arrived, "email_key"))
         stored = affected.withColumn("user_id", F.col("origin.user_id")).dropna(subset="user_id")
         remaining = materialize(_directory_rows(users.remaining_users(stored, requests)))
         release.append("account_requests", arrived).upsert("users", remaining, ["origin"], removed=affected)

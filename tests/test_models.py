@@ -111,10 +111,10 @@ def test_demand_forecast_beats_the_recent_mean_without_seeing_its_days(spark, sa
     assert_same_rows(rows(again.drop("actual")), rows(forecasts.drop("actual")))
 
 
-def test_delivery_estimates_beat_the_usual_duration(spark, sample, target):
+def test_delivery_estimates_beat_the_median_duration(spark, sample, target):
     delivery_time_estimates(spark, sample, target)
     report = quality(spark, target)
-    assert report["model", "mean_absolute_error"] <= 0.8 * report["usual_duration", "mean_absolute_error"]
+    assert report["model", "mean_absolute_error"] <= 0.8 * report["median_duration", "mean_absolute_error"]
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import ordered
 from tallyhouse.plans.claims import refused_claimants
-from tallyhouse.plans.frames import join_hot
+from tallyhouse.plans.frames import join_hot, run_together
 from tallyhouse.plans.graphs import connected_components, nearest_sources
 from tallyhouse.plans.pairs import cooccurrences, tiled_pairs
-from tallyhouse.plans.scratch import materialize, shared_folder
+from tallyhouse.plans.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.plans.similarity import similar_sets
 from tallyhouse.session import JOB_SETTINGS
+from tallyhouse.sources.filesystem import Location
 from tests.support.tables import arrow_table, rows
 
 
@@ -157,3 +158,11 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(3))])
+    assert outside.count() == 3
+    assert not any(Location(spark, path).exists() for path in inside.inputFiles())

@@ -1,14 +1,14 @@
 """Streams under late and repeated rows, stops and restarts. All people and passwords are made up for the tests."""
 
 from itertools import count
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.expected import expected_sql
-from tallyhouse.plans.scratch import scratch_path
+from tallyhouse.plans import scratch
+from tallyhouse.sources.filesystem import TemporaryFolder
 from tallyhouse.sources.releases import Release
 from tallyhouse.sources.store import open_store
 from tallyhouse.streaming.alerts import stream_pickup_alerts
@@ -95,10 +95,11 @@ def test_a_late_closure_admits_a_refused_sign_up_and_a_copy_revives_nobody(arriv
     assert names_after(request(3, "delete", "bo@example.com"), sign_up(2, "bo@example.com")) == ["Ana"]
 
 
-def test_no_written_file_holds_a_password(spark, shop):
-    session = spark.newSession()
-    stream_user_directory(session, shop(api_request=[sign_up(1, "cy@example.com", "made-up-secret")]), batches=1)
-    written = Path(scratch_path(session).removeprefix("file:")).parent.rglob("*.parquet")
+def test_no_written_file_holds_a_password(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    monkeypatch.setattr(TemporaryFolder, "remove", lambda _: None)
+    stream_user_directory(spark, shop(api_request=[sign_up(1, "cy@example.com", "made-up-secret")]), batches=1)
+    written = (tmp_path / "shared").rglob("*.parquet")
     contents = " ".join(str(pq.ParquetFile(path).read().to_pylist()) for path in written)
     assert "cy@example.com" in contents and "made-up-secret" not in contents
 
