@@ -37,6 +37,10 @@ def tiled_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
+def _with_size(memberships: DataFrame) -> DataFrame:
+    return join_hot(memberships, memberships.groupBy("group").agg(F.count("*").alias("size")), "group")
+
+
 def cooccurrences(memberships: DataFrame, at_least: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """(a, b, shared) with a < b for the members that share `at_least` groups of distinct `(group, member)` rows.
 
@@ -47,16 +51,14 @@ def cooccurrences(memberships: DataFrame, at_least: int, tile_size: int = TILE_S
     """
     counts = memberships.groupBy("member").count().where(F.col("count") >= at_least)
     frequent = materialize(join_hot(memberships, counts, "member", "left_semi"))
-    sized = join_hot(frequent, frequent.groupBy("group").agg(F.count("*").alias("size")), "group")
 
     # Spark applies a limit on a rank before the shuffle too, so a member in every group is no hot key.
     largest_first = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
-    in_large_groups = sized.where(F.col("size") > tile_size)
-    ranked = in_large_groups.withColumn("rank", largest_first)
+    ranked = _with_size(frequent).where(F.col("size") > tile_size).withColumn("rank", largest_first)
     withheld, withheld_count = materialize_measured(
         ranked.where(F.col("rank") < min(at_least, tile_size)).select("group", "member")
     )
-    met = tiled_pairs(join_hot(sized, withheld, ["group", "member"], "left_anti"), tile_size)
+    met = tiled_pairs(_with_size(frequent.join(withheld, ["group", "member"], "left_anti")), tile_size)
     counted = met.groupBy("a", "b").agg(F.count("*").alias("shared"))
     if withheld_count:
         counted = _add_withheld(counted, withheld, frequent, at_least)

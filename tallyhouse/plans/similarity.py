@@ -2,14 +2,14 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import computed_once, hashed_bit, join_hot, union_all
+from tallyhouse.plans.frames import computed_once, hashed_bit, join_hot, spread, union_all
 from tallyhouse.plans.pairs import tiled_pairs
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
-# A bucket with more sets than this is divided further instead of being paired up.
+# A bucket with more leading sets than this is divided further before its sets are compared.
 BUCKET_SIZE = 256
 
 
@@ -21,46 +21,67 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     return counted.groupBy("set_id").agg(rarest_first.alias("tokens"))
 
 
-def _candidates(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
-    """Pairs (a, b) of different sets that include all pairs at or above the threshold.
+def _within(differences: Column, tokens: Column, threshold: Fraction) -> Column:
+    """Whether two sets with `tokens` between them can differ in that many and still reach the threshold."""
+    allowed = (1 - threshold) / (1 + threshold)
+    return differences * allowed.denominator <= tokens * allowed.numerator
+
+
+def _buckets(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
+    """(bucket, set_id, leads, size), such that any two matching sets share a bucket in which one of them leads.
 
-    A set of n tokens shares at least ceil(threshold * n) with any match, so at most `spare` of its
-    tokens are not shared, and its k-th shared token lies within its first spare + k. Sets go into one
-    bucket per possible first shared token (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). A
-    crowded bucket is divided by the second shared token, then by the third, as far as any two
-    different sets at the threshold must have tokens in common.
+    A set of n tokens shares at least threshold * n with any match, so at most `spare` of its tokens
+    are not shared, and its k-th shared token lies within its first spare + k. Sets go into one bucket
+    per possible first shared token (prefix filtering; Xiao, Wang, Lin and Yu, 2008). A set leads where
+    it has skipped no more than its half of what a pair may differ in. A crowded bucket is divided by
+    the second shared token, then the third, as far as different matching sets must have that many.
     """
-    size = F.size("tokens")
-    spare = F.call_function("div", size * (1 - threshold).numerator, F.lit((1 - threshold).denominator)).cast("int")
+    token_count = F.size("tokens")
+    spare = F.call_function("div", token_count * (1 - threshold).numerator, F.lit((1 - threshold).denominator))
     depths = max(1, int(threshold / (1 - threshold)))
 
-    parities = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda bits, token: bits.bitwiseXOR(hashed_bit(token)))
-    sets = computed_once(sets, member=F.struct("set_id", size.alias("tokens"), parities.alias("parities")))
-
-    crowded = sets.withColumns({"group": F.lit(0).cast("bigint"), "at": F.lit(0)})
-    settled = []
+    crowded, settled = sets.withColumns({"bucket": F.lit(0), "at": F.lit(0)}), []
     for depth in range(1, depths + 1):
-        next_shared = F.explode(F.sequence(F.col("at") + 1, spare + depth))
         divided = (
-            crowded.select("member", "tokens", "group", next_shared.alias("at"))
-            .where(F.col("at") <= size)
-            .select("member", F.xxhash64("group", F.element_at("tokens", F.col("at"))).alias("group"), "at")
+            crowded.withColumn("at", F.explode(F.sequence(F.col("at") + 1, spare.cast("int") + depth)))
+            .where(F.col("at") <= token_count)
+            .withColumn("bucket", F.xxhash64("bucket", F.element_at("tokens", F.col("at"))))
+            .select("bucket", "set_id", "at", _within(F.col("at") - depth, token_count, threshold).alias("leads"))
         )
-        sizes = divided.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        buckets, largest = materialize_measured(join_hot(divided, sizes, "group"), F.max("size"))
-        if depth == depths or (largest or 0) <= bucket_size:
-            settled.append(buckets)
+        counts = divided.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("leads").alias("leaders"))
+        useful = counts.where((F.col("size") > 1) & (F.col("leaders") > 0))
+        buckets, most_leaders = materialize_measured(join_hot(divided, useful, "bucket"), F.max("leaders"))
+        if depth == depths or (most_leaders or 0) <= bucket_size:
             break
-        settled.append(buckets.where(F.col("size") <= bucket_size))
-        crowded = buckets.where(F.col("size") > bucket_size).withColumn("set_id", F.col("member.set_id"))
-        crowded = crowded.join(sets.drop("member"), "set_id")
+        settled.append(buckets.where(F.col("leaders") <= bucket_size))
+        crowded = buckets.where(F.col("leaders") > bucket_size).join(sets, "set_id")
+    return union_all([*settled, buckets])
 
-    # Each token flips one of 64 bits, so two sets differ in at least as many tokens as bits. That
-    # rules out nearly all false candidates in the task that pairs them, before anything is shuffled.
-    differing = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
-    allowed = (1 - threshold) / (1 + threshold)
-    close_enough = differing * allowed.denominator <= (F.col("a.tokens") + F.col("b.tokens")) * allowed.numerator
-    return tiled_pairs(union_all(settled)).where(close_enough).select("a.set_id", "b.set_id").toDF("a", "b")
+
+def _candidates(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
+    """Pairs (a, b) of different sets, with repeats, that include all pairs at or above the threshold.
+
+    Each token flips one of 64 bits, so two sets differ in at least as many tokens as bits. That rules
+    out nearly all of a bucket's false pairs inside the join, before any of them becomes a row.
+    """
+    parities = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda bits, token: bits.bitwiseXOR(hashed_bit(token)))
+    outline = F.struct("set_id", F.size("tokens").alias("tokens"), parities.alias("parities"))
+    members = _buckets(sets, threshold, bucket_size).join(sets.select("set_id", outline.alias("set")), "set_id")
+
+    # A large bucket is salted: each set gets one salt, and the leading sets visit all of them.
+    salts = F.ceil(F.col("size") / bucket_size)
+    salted = members.select("bucket", F.pmod(F.xxhash64("set_id"), salts).alias("salt"), F.col("set").alias("x"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    visitors = members.where("leads").select("bucket", every_salt, F.col("set").alias("y"))
+
+    differences = F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities")))
+    return (
+        spread(salted, "bucket", "salt")
+        .join(visitors, ["bucket", "salt"])
+        .where(_within(differences, F.col("x.tokens") + F.col("y.tokens"), threshold))
+        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+        .where(F.col("a") < F.col("b"))
+    )
 
 
 def similar_sets(items: DataFrame, threshold: Fraction, bucket_size: int = BUCKET_SIZE) -> DataFrame:

@@ -6,10 +6,10 @@ run that stops halfway leaves the previous release in force. Nothing is overwrit
 Rows that a release keeps from earlier are listed where they lie instead of being copied.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, replace
 from functools import partial
 from os import PathLike
 from typing import Any
@@ -105,9 +105,9 @@ class Release:
                 self.replace(name, table)
         tables = self._tables | dict(zip(self._writes, run_together(self._spark, self._writes.values())))
         notes = self._notes | notes
-        manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
+        manifest = {"tables": {name: dataclasses.asdict(table) for name, table in tables.items()}, "notes": notes}
         manifest_of(self._target, self._number).create_text(json.dumps(manifest, indent=1))
-        return replace(self.previous, tables=tables, notes=notes)
+        return dataclasses.replace(self.previous, tables=tables, notes=notes)
 
     def _plan(self, name: str, write: Callable[[], Dataset]) -> "Release":
         if name in self._writes:
@@ -129,10 +129,11 @@ class Release:
         if isinstance(table, DataFrame):
             return self._write_whole(f"{name}.copy", table)
         if table and len(table.paths) >= MAX_FOLDERS:
-            additions = Dataset(table.schema, table.paths[1:], table.format).read(self._spark)
-            table = replace(table, paths=[table.paths[0], self._save(f"{name}.additions", additions, table.format)])
+            first, *additions = table.paths
+            rows = Dataset(table.schema, additions, table.format).read(self._spark)
+            table = dataclasses.replace(table, paths=[first, self._save(f"{name}.additions", rows, table.format)])
         if table and len(table.changes) >= MAX_FOLDERS:
-            table = replace(table, changes=[self._save(f"{name}.changes", table.read_changes(self._spark))])
+            table = dataclasses.replace(table, changes=[self._save(f"{name}.changes", table.read_changes(self._spark))])
         return table
 
     def _write_additions(self, name: str, rows: DataFrame) -> Dataset:
@@ -142,7 +143,7 @@ class Release:
         table = self._current(name)
         if table is None:
             return self._write_whole(name, rows)
-        return replace(table, paths=[*table.paths, self._save(name, rows, table.format)])
+        return dataclasses.replace(table, paths=[*table.paths, self._save(name, rows, table.format)])
 
     def _write_changes(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -155,7 +156,7 @@ class Release:
             gone = removed.select(*key).distinct().join(rows, list(key), "left_anti")
             changes = union_all([changes, gone.withColumn(REMOVED, F.lit(True))])
         path = self._save(name, changes.withColumn(RELEASE, F.lit(self._number).cast("bigint")))
-        return replace(table, key=list(key), changes=[*table.changes, path])
+        return dataclasses.replace(table, key=list(key), changes=[*table.changes, path])
 
     def _write_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str] | None) -> Dataset:
         path = self._save(name, rows, partition=column)

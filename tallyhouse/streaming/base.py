@@ -71,15 +71,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume on any streaming frame with the log's columns, under a Spark trigger if given."""
-        if "batch" not in self.published.notes:
-            release = Release(self.spark, self.target.uri).declare(self.tables)
-            self.prepare(release)
-            release.publish(batch=-1)
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._publish_batch)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        with temporary_defaults(self.spark, STREAM_SETTINGS):
-            return writer.start(checkpointLocation=(self.target / "_checkpoint").uri)
+        return self._start(self.transform(stream), trigger)
 
     def read(self, inbox: str | PathLike, **options: Any) -> DataFrame:
         """The Parquet files that appear in a folder as a stream; options such as `maxBytesPerTrigger` size batches."""
@@ -88,10 +80,22 @@ class StreamJob(ABC):
 
     def catch_up(self, inbox: Inbox = None, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Work through the new files of an inbox, or without one through the store's own log in `batches` parts."""
-        for folder in [inbox] if inbox else self._deliver_log(batches):
-            self.start(self.read(folder), availableNow=True).awaitTermination()
+        transformed = self.transform(self.read(inbox or self._own_inbox().uri))
+        for _ in [inbox] if inbox else self._deliver_log(batches):
+            self._start(transformed, {"availableNow": True}).awaitTermination()
         return self.result(self.published)
 
+    def _start(self, transformed: DataFrame, trigger: Mapping[str, Any]) -> StreamingQuery:
+        if "batch" not in self.published.notes:
+            release = Release(self.spark, self.target.uri).declare(self.tables)
+            self.prepare(release)
+            release.publish(batch=-1)
+        writer = transformed.writeStream.outputMode("update").foreachBatch(self._publish_batch)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with temporary_defaults(self.spark, STREAM_SETTINGS):
+            return writer.start(checkpointLocation=(self.target / "_checkpoint").uri)
+
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             # Writing the batch runs its stateful operators exactly once. Reading it back in the job's own
@@ -102,22 +106,29 @@ class StreamJob(ABC):
                 self.apply(rows, release)
                 release.publish(batch=batch_id)
 
-    def _deliver_log(self, batches: int) -> Iterator[str]:
-        """Move the store's log into the target's own inbox part by part, pausing after each."""
-        backlog, inbox = self.target / "_backlog", self.target / "inbox"
-        staged = open_published(self.spark, backlog.uri)
+    def _own_inbox(self) -> Location:
+        inbox = self.target / "inbox"
+        inbox.make_folder()
+        return inbox
+
+    def _deliver_log(self, batches: int) -> Iterator[None]:
+        """Move a copy of the store's log into the target's own inbox part by part, pausing after each.
+
+        It pauses once even if all parts are there already, as a stop may have left the last one unread.
+        """
+        backlog = (self.target / "_backlog").uri
+        staged = open_published(self.spark, backlog)
         if self.log not in staged:
             parts = _cut(self.store[self.log], self.arrives_by, batches)
             parts = without_passwords(parts) if self.log == "api_request" else parts
-            staged = Release(self.spark, backlog.uri).replace_partitions(self.log, parts, "part").publish()
-        inbox.make_folder()
+            staged = Release(self.spark, backlog).replace_partitions(self.log, parts, "part").publish()
         folders = (Location(self.spark, path) for path in staged.tables[self.log].paths)
         waiting = [folder for folder in folders if folder.exists()]
         for folder in waiting:
-            folder.move_to(inbox / folder.uri.rpartition("=")[2])
-            yield inbox.uri
+            folder.move_to(self._own_inbox() / folder.uri.rpartition("=")[2])
+            yield
         if not waiting:
-            yield inbox.uri
+            yield
 
 
 def _cut(log: DataFrame, arrives_by: str, parts: int) -> DataFrame:

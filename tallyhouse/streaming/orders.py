@@ -8,7 +8,7 @@ from tallyhouse.operators import lifecycle
 from tallyhouse.operators import order_intake as intake
 from tallyhouse.operators.verdicts import if_accepted, rejected
 from tallyhouse.operators.views import is_complete
-from tallyhouse.plans.frames import among
+from tallyhouse.plans.frames import among, union_all
 from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.requests import ORDER, on_route
@@ -88,20 +88,17 @@ class OrderStateStream(StreamJob):
         release.replace("open_orders", changeable.drop("email", "customer", "address", "owner_wallet"))
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        self.update_states(batch, release)
-
-    def update_states(self, batch: DataFrame, release: Release) -> DataFrame:
-        """Upsert the states of the orders that a batch touches, and return them."""
         before = release.previous
-        addressed = among(before["open_orders"], batch, "order_id")
-        arrived = materialize(lifecycle.could_succeed(lifecycle.attempts(addressed, batch)))
-        tried = arrived
-        if "attempts" in before:
-            tried = materialize(arrived.unionByName(among(before["attempts"], arrived, "order_id")))
+        arrived = lifecycle.could_succeed(lifecycle.attempts(among(before["open_orders"], batch, "order_id"), batch))
+        earlier = [among(before["attempts"], batch, "order_id")] if "attempts" in before else []
+        tried = materialize(union_all([arrived.withColumn("is_new", F.lit(True)), *earlier]))
+        release.append("attempts", tried.where("is_new").drop("is_new"))
         effective = [F.col(step)["event_id"].alias(f"{step}_event_id") for step in lifecycle.STEPS]
-        states = materialize(lifecycle.steps_taken(tried).select("order_id", "status", *effective))
-        release.append("attempts", arrived).upsert("order_states", states, ["order_id"])
-        return states
+        self.apply_states(lifecycle.steps_taken(tried).select("order_id", "status", *effective), release)
+
+    def apply_states(self, states: DataFrame, release: Release) -> None:
+        """Add to the release the new states of the orders that a batch touched."""
+        release.upsert("order_states", states, ["order_id"])
 
     def result(self, published: Store) -> DataFrame:
         return published["order_states"]

@@ -1,11 +1,12 @@
 """Streams that keep the owner's two sales reports current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
 from tallyhouse.operators import reports, views
 from tallyhouse.plans.frames import join_hot, union_all
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, Store, open_store
 from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, StreamJob
@@ -33,6 +34,12 @@ class ProductReportStream(StreamJob):
         return reports.in_demand(published["product_report"])
 
 
+def _ranking(so_far: DataFrame, added: DataFrame) -> DataFrame:
+    sums = [total(units).alias(units) for units in ("delivered", "newly_delivered")]
+    ranked = reports.rank_categories(union_all([so_far, added]).groupBy("name").agg(*sums))
+    return ranked.select("name", "position", "delivered", "newly_delivered")
+
+
 class CategoryRankingStream(OrderStateStream):
     """Publishes the category ranking anew as the event stream completes orders.
 
@@ -43,21 +50,17 @@ class CategoryRankingStream(OrderStateStream):
         super().prepare(release)
         undelivered = views.order_lines(self.store).where(~views.is_complete())
         release.replace("undelivered_lines", undelivered.select("order_id", "product_id", "quantity"))
-        self._rank(release, self.store["category"].select("name"), reports.delivered_by_category(self.store), 0)
+        names = self.store["category"].select("name", F.lit(0).alias("newly_delivered"))
+        release.replace("category_ranking", _ranking(names, reports.delivered_by_category(self.store)))
 
-    def apply(self, batch: DataFrame, release: Release) -> None:
-        before = release.previous
+    def apply_states(self, states: DataFrame, release: Release) -> None:
+        before, states = release.previous, materialize(states)
+        super().apply_states(states, release)
         counted = before["order_states"].dropna(subset="deliver_event_id")
-        delivered = self.update_states(batch, release).dropna(subset="deliver_event_id")
-        lines = join_hot(before["undelivered_lines"], delivered.join(counted, "order_id", "left_anti"), "order_id")
-        added = reports.units_by_category(self.store, lines)
-        self._rank(release, before["category_ranking"], added, F.col("delivered"))
-
-    def _rank(self, release: Release, so_far: DataFrame, added: DataFrame, newly_delivered: Column | int) -> None:
-        added = added.withColumn("newly_delivered", F.lit(newly_delivered))
-        sums = [total(units).alias(units) for units in ("delivered", "newly_delivered")]
-        ranking = reports.rank_categories(union_all([so_far, added]).groupBy("name").agg(*sums))
-        release.replace("category_ranking", ranking.select("name", "position", "delivered", "newly_delivered"))
+        completed = states.dropna(subset="deliver_event_id").join(counted, "order_id", "left_anti")
+        added = reports.units_by_category(self.store, join_hot(before["undelivered_lines"], completed, "order_id"))
+        added = added.withColumn("newly_delivered", F.col("delivered"))
+        release.replace("category_ranking", _ranking(before["category_ranking"], added))
 
     def result(self, published: Store) -> DataFrame:
         return published["category_ranking"]

@@ -141,6 +141,14 @@ def test_similar_sets_miss_no_pair(frame, threshold):
     assert rows(similar_sets(items, threshold, bucket_size=6)) == expected
 
 
+def test_sets_that_only_share_a_long_common_part_are_not_paired_up(spark):
+    # 34 common tokens and 6 of its own leave every set just short of matching any other, except for one twin.
+    own = F.sequence(F.col("id") * 6 + 100, F.col("id") * 6 + 105)
+    items = spark.range(30_000).withColumn("tokens", F.concat(F.sequence(F.lit(0), F.lit(33)), own))
+    twin = items.where("id = 7").select(F.lit(-1), F.slice("tokens", 1, 39))
+    assert rows(similar_sets(items.union(twin), Fraction(4, 5))) == [(-1, 7, 39 / 40)]
+
+
 def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
     session = spark.newSession()
     small_limits = {
