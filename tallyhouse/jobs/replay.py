@@ -110,8 +110,8 @@ def store_log_replay(
     """Apply uploads, sign-ups, closures, orders and order events in time order; return the journal of verdicts.
 
     Each period publishes all tables, both sales reports, the payouts and the journal as one release.
-    A rerun with the same target goes on after the last published period. The length of the periods
-    bounds the work that a stop loses, and changes no result.
+    A rerun with the same target goes on after the last published period, so the logs must be complete
+    up to their end. The length of the periods bounds the work that a stop loses, and changes no result.
     """
     if period_days < 1:
         raise ValueError("A period must last at least one day.")

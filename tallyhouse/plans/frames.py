@@ -45,6 +45,11 @@ def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return join_hot(rows, keys.select(on).distinct(), on, "left_semi")
 
 
+def not_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows that are not `among` the keys."""
+    return join_hot(rows, keys.select(on).distinct(), on, "left_anti")
+
+
 def hashed_bit(value: Column | str) -> Column:
     """A 64-bit word with the one bit set that the value's hash picks."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(value), F.lit(64)).cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import HOUR, SECOND, micros_between
 from tallyhouse.plans.scratch import materialize_measured, scratch_path, scratch_scope
-from tallyhouse.session import temporary_defaults
+from tallyhouse.session import is_local, temporary_defaults
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.requests import without_passwords
@@ -93,7 +93,11 @@ class StreamJob(ABC):
         writer = transformed.writeStream.outputMode("update").foreachBatch(self._publish_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with temporary_defaults(self.spark, STREAM_SETTINGS):
+        settings = dict(STREAM_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never merged, and Spark's default number would swamp a single machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with temporary_defaults(self.spark, settings):
             return writer.start(checkpointLocation=(self.target / "_checkpoint").uri)
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
