@@ -17,13 +17,19 @@ from tallyhouse.sources.releases import Release, Target, write_json_lines
 from tallyhouse.sources.schemas import SALES_TABLES
 from tallyhouse.sources.store import Source, Store, open_published, open_store
 
+# Repeated links are counted before they meet the lines, so that they multiply numbers instead of rows.
 UNITS_BY_CATEGORY_AND_STATUS = """
-    SELECT c.name, o.status, count(*) AS line_count, coalesce(sum(l.quantity), 0) AS units,
+    WITH filed AS (
+        SELECT k.product_id, c.name, count(*) AS links
+        FROM productcategory k JOIN category c ON c.id = k.category_id
+        GROUP BY k.product_id, c.name
+    )
+    SELECT f.name, o.status, sum(f.links) AS line_count, coalesce(sum(f.links * l.quantity), 0) AS units,
            count(DISTINCT o.id) AS order_count
     FROM productinorder l
     JOIN store_order o ON o.id = l.order_id
-    JOIN (productcategory k JOIN category c ON c.id = k.category_id) ON k.product_id = l.product_id
-    GROUP BY c.name, o.status
+    JOIN filed f ON f.product_id = l.product_id
+    GROUP BY f.name, o.status
 """
 
 
@@ -49,8 +55,9 @@ def undelivered_categories(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The order lines behind the category report, once per category link, for drilling into a total."""
-    return views.category_lines(open_store(spark, source)).select("line_id", "order_id", "name", "quantity", "status")
+    """The order lines behind the category report, for drilling into a total. Each counts there `links` times."""
+    lines = views.category_lines(open_store(spark, source))
+    return lines.select("line_id", "order_id", "name", "quantity", "status", "links")
 
 
 def order_line_facts(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import documents, search
+from tallyhouse.operators.search_log import answer_searches
 from tallyhouse.plans.frames import union_all
 from tallyhouse.sources import requests
 from tallyhouse.sources.releases import Release, Target, write_json_lines
@@ -49,5 +50,5 @@ def search_documents(
 def catalog_search(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish, for every logged search, how many products and categories it finds and the first of each."""
     store = open_store(spark, source)
-    answers = search.answer_searches(store, requests.searches(store["api_request"]))
+    answers = answer_searches(store, requests.searches(store["api_request"]))
     return Release(spark, target).replace("search_answers", answers).publish()["search_answers"]

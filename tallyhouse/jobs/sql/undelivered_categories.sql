@@ -1,3 +1,3 @@
 SELECT name, 0::BIGINT AS delivered
 FROM category
-WHERE name NOT IN (SELECT name FROM {{category_lines}} WHERE status = 'COMPLETE')
+WHERE name NOT IN (SELECT name FROM {{_category_paths}} WHERE status = 'COMPLETE')

@@ -1,4 +1,4 @@
-"""Catalog search, for one pair of terms or for a whole log of searches.
+"""Catalog search for one pair of terms.
 
 Matching ignores case and accents, and an empty term counts as absent. The terms combine like this:
 
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.patterns import containing, ending_with, to_regex
 from tallyhouse.functions.text import fold
 from tallyhouse.operators import views
-from tallyhouse.plans.frames import join_hot, run_together, union_all
-from tallyhouse.plans.pattern_join import pattern_join
-from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.store import Store
 
 
@@ -80,94 +77,3 @@ def products_with_categories(store: Store, products: DataFrame | None = None) ->
     )
     listed = (store["product"] if products is None else products).join(nested, "id", "left")
     return listed.withColumn("categories", F.coalesce("categories", F.array()))
-
-
-def _summary(kind: str) -> list[Column]:
-    return [F.count("*").alias(f"{kind}_count"), F.min(f"{kind}_id").alias(f"first_{kind}_id")]
-
-
-def _found_by_name(terms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per name pattern, the products found: in all where `category_id` is null, else within that category.
-
-    Products carry their categories into the join, so the matches are counted where they arise and
-    are never shuffled.
-    """
-    found = pattern_join(terms.where(F.col("name") != "").select(F.col("name").alias("pattern")), catalog)
-    overall_and_each = F.array_prepend("category_ids", F.lit(None).cast("bigint"))
-    return materialize(
-        found.select(F.col("pattern").alias("name"), "product_id", F.explode(overall_and_each).alias("category_id"))
-        .groupBy("name", "category_id")
-        .agg(*_summary("product"))
-    )
-
-
-def _found_by_category(terms: DataFrame, store: Store) -> DataFrame:
-    """(pattern, category_id) for both patterns of every category term."""
-    patterns = terms.where(F.col("category") != "").select(F.explode(F.array("category", "suffix")).alias("pattern"))
-    names = views.categories(store).select("category_id", fold("name").alias("text"))
-    return materialize(pattern_join(patterns, names).drop("text"))
-
-
-def answer_searches(store: Store, searches: DataFrame) -> DataFrame:
-    """How many products and categories each `(request_id, name, category)` search finds, and their lowest ids.
-
-    Each distinct pair of terms is answered once, however often it was asked.
-    """
-    patterns = {"name": containing("name"), "category": containing("category"), "suffix": ending_with("category")}
-    category_ids = (
-        views.category_links(store).groupBy("product_id").agg(F.collect_set("category_id").alias("category_ids"))
-    )
-    asked, catalog = run_together(
-        store.spark,
-        [
-            lambda: materialize(searches.withColumns(patterns).select("request_id", *patterns).fillna("")),
-            lambda: materialize(
-                views.products(store)
-                .join(category_ids, "product_id", "left")
-                .select(
-                    "product_id",
-                    fold("name").alias("text"),
-                    F.coalesce("category_ids", F.array()).alias("category_ids"),
-                )
-            ),
-        ],
-    )
-    key = list(patterns)
-    terms = asked.select(*key).distinct()
-    by_name, by_category = run_together(
-        store.spark, [lambda: _found_by_name(asked, catalog), lambda: _found_by_category(asked, store)]
-    )
-    containing_term = by_category.withColumnRenamed("pattern", "category")
-    holding_name = by_name.where(F.col("category_id").isNotNull()).select("name", "category_id")
-
-    # Products with the same categories are found together, so they are counted as one shelf.
-    shelves = catalog.groupBy(F.sort_array("category_ids").alias("shelf")).agg(*_summary("product"))
-    in_category = (
-        shelves.withColumn("category_id", F.explode("shelf"))
-        .join(containing_term, "category_id")
-        .drop("category_id")
-        .distinct()
-        .groupBy("category")
-        .agg(F.sum("product_count").alias("product_count"), F.min("first_product_id").alias("first_product_id"))
-    )
-
-    has_name, has_category = F.col("name") != "", F.col("category") != ""
-    no_terms = {column: F.lit("") for column in key}
-    product_answers = [
-        catalog.agg(*_summary("product")).withColumns(no_terms),
-        terms.where(~has_name).join(in_category, "category"),
-        terms.join(by_name.where(F.col("category_id").isNull()).drop("category_id"), "name"),
-    ]
-    categories_found = [
-        views.categories(store).select("category_id").withColumns(no_terms),
-        terms.where(~has_name).join(by_category.withColumnRenamed("pattern", "suffix"), "suffix"),
-        terms.where(~has_category).join(holding_name, "name"),
-        terms.where(has_name).join(containing_term, "category").join(holding_name, ["name", "category_id"]),
-    ]
-    category_answers = union_all(categories_found).groupBy(*key).agg(*_summary("category"))
-    answers = union_all(product_answers).join(category_answers, key, "full")
-    return (
-        join_hot(asked, answers, key, "left")
-        .fillna(0, ["product_count", "category_count"])
-        .select("request_id", "product_count", "category_count", "first_product_id", "first_category_id")
-    )

@@ -56,8 +56,9 @@ def product_lines(store: Store) -> DataFrame:
 
 
 def category_lines(store: Store) -> DataFrame:
-    """`order_lines` once per category link of their product, with the category's id and name."""
-    return order_lines(store).join(category_links(store), "product_id")
+    """`order_lines` once per category name of their product, with the number of `links` that lead there."""
+    names = category_links(store).groupBy("product_id", "name").agg(F.count("*").alias("links"))
+    return order_lines(store).join(names, "product_id")
 
 
 def latest_order_date(store: Store) -> Column:

@@ -8,6 +8,7 @@ Rows that a release keeps from earlier are listed where they lie instead of bein
 
 import dataclasses
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
@@ -168,6 +169,16 @@ class Release:
         return Dataset(_schema_of(rows), kept + written, partition=column)
 
 
+def superseded_folders(spark: SparkSession, target: str | PathLike) -> list[str]:
+    """The folders of earlier and failed runs that the target's current release does not use, for a retention job."""
+    location = Location(spark, target)
+    current = latest_release(location)
+    tables = open_published(spark, target).tables.values()
+    in_use = {path.removeprefix(f"{location.uri}/").split("/")[0] for it in tables for path in (*it.paths, *it.changes)}
+    written = [name for name in location.names() if re.fullmatch(r"\d{8}-\w{8}", name) and int(name[:8]) <= current]
+    return [f"{location.uri}/{name}" for name in written if name not in in_use]
+
+
 def write_json_lines(report: DataFrame, name: str, target: Target = None) -> DataFrame:
     """Publish a report as one JSON record per line in place of the previous one, and read it back."""
     return Release(report.sparkSession, target).replace(name, report, "json").publish()[name]

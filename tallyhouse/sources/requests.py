@@ -1,6 +1,6 @@
 """Typed rows from the raw request log. A body that cannot be read never stops a job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallyhouse.functions.json_values import (
     object_fields,
     parse_body,
 )
+from tallyhouse.functions.wallets import WEI
 from tallyhouse.plans.frames import computed_once
 from tallyhouse.sources.schemas import ROLE_CODES
 
@@ -25,10 +26,14 @@ DELETE = "delete"
 # The sign-up routes and the role that each grants.
 SIGN_UP_ROLES = {"register_customer": ROLE_CODES["customer"], "register_courier": ROLE_CODES["courier"]}
 
+# The routes that act on an order, and the kind of event that each makes.
+EVENT_KINDS = {"pay": "pay", "pick_up_order": "pickup", "delivered": "deliver"}
+
 # The fields that each kind of body is read for.
 SEARCH_FIELDS = ("name", "category")
 ORDER_FIELDS = ("requests", "address")
 SIGN_UP_FIELDS = ("forename", "surname", "email", "password")
+EVENT_FIELDS = ("id", "address", "keys")
 
 
 def on_route(requests: DataFrame, *routes: str) -> DataFrame:
@@ -36,6 +41,10 @@ def on_route(requests: DataFrame, *routes: str) -> DataFrame:
     return requests.where(F.col("route").isin(*routes))
 
 
+def _by_route(values: Mapping[str, int | str]) -> Column:
+    return F.coalesce(*[F.when(F.col("route") == route, value) for route, value in values.items()])
+
+
 def _with_fields(requests: DataFrame, body: Column, declared: Sequence[str]) -> DataFrame:
     """Add the body's declared `fields`: a struct of variants, null unless the body is a JSON object."""
     parsed = computed_once(requests, fields=parse_body(body))
@@ -59,13 +68,12 @@ def sign_ups(requests: DataFrame) -> DataFrame:
     A field that is no non-empty string is null. Passwords are dropped before the first shuffle, so
     not even temporary files hold them.
     """
-    role_code = F.create_map(*[F.lit(value) for pair in SIGN_UP_ROLES.items() for value in pair])[F.col("route")]
     return (
         _with_texts(on_route(requests, *SIGN_UP_ROLES), SIGN_UP_FIELDS)
         .select(
             "request_id",
             "ts",
-            role_code.alias("role_code"),
+            _by_route(SIGN_UP_ROLES).alias("role_code"),
             "forename",
             "surname",
             "email",
@@ -112,6 +120,27 @@ def order_items(orders: DataFrame) -> DataFrame:
     ).drop("item", "sent_id", "sent_quantity")
 
 
+def order_events(requests: DataFrame, balance: Column) -> DataFrame:
+    """`order_event` rows for a log that holds payments, pickups and deliveries as raw requests.
+
+    An id that is no 64-bit integer becomes 0, which no event can address. Couriers send their address,
+    while customers send a key file that names theirs; nothing else of it is kept. `balance` gives the
+    caller's funds at that moment, which no body holds.
+    """
+    parsed = _with_fields(on_route(requests, *EVENT_KINDS), F.col("body"), EVENT_FIELDS)
+    sent_id, address, keys = (F.col("fields")[name] for name in EVENT_FIELDS)
+    kind, key_holder = _by_route(EVENT_KINDS), F.get_json_object(json_text(keys), "$.address")
+    return parsed.select(
+        F.col("request_id").alias("event_id"),
+        "ts",
+        "logged_at",
+        kind.alias("kind"),
+        F.when(~is_missing(sent_id), F.coalesce(json_integer(sent_id), F.lit(0))).alias("order_id"),
+        F.when(kind == "pickup", json_text(address)).otherwise(key_holder).alias("actor"),
+        balance.cast(WEI).alias("balance"),
+    )
+
+
 def without_passwords(requests: DataFrame) -> DataFrame:
     """The log with each password replaced by as many stars, for copies of it. Every verdict stays the same."""
     signing_up = F.col("route").isin(*SIGN_UP_ROLES)

@@ -1,6 +1,6 @@
 WITH line AS (
     SELECT l.name, quantity, l.status <> 'COMPLETE' AS is_new
-    FROM {{category_lines}} l JOIN {{order_state}} s USING (order_id)
+    FROM {{_category_paths}} l JOIN {{order_state}} s USING (order_id)
     WHERE s.status = 'COMPLETE'
 )
 SELECT name, row_number() OVER (ORDER BY coalesce(sum(quantity), 0) DESC, name) AS position,

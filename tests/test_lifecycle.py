@@ -1,8 +1,13 @@
 """From payment to settlement."""
 
+import json
+
+from pyspark.sql import functions as F
+
 from tallyhouse.jobs import lifecycle
+from tallyhouse.sources.requests import order_events
 from tallyhouse.sources.store import open_store
-from tests.support.shop import BO, COURIER, OWNER, SHOP, STRANGER, event
+from tests.support.shop import BO, COURIER, OWNER, SHOP, STRANGER, event, request
 from tests.support.tables import at, rows
 
 # (kind, actor, balance, the expected message) for order 3, which costs 12 and is unpaid.
@@ -57,6 +62,22 @@ def test_cutting_the_log_in_two_gives_the_same_state(spark, awkward, target):
     assert rows(in_two) == rows(at_once)
 
 
+def test_events_can_be_read_from_raw_requests(spark, shop):
+    keys = json.dumps({"address": BO[2:]})  # A made-up key file without any key.
+    calls = [
+        ("pay", {"id": "", "keys": keys}, "Missing order id."),
+        ("pay", {"id": "three", "keys": keys}, "Invalid order id."),
+        ("pay", {"id": 3}, "Missing keys."),
+        ("pay", {"id": "3", "keys": keys}, None),
+        ("pick_up_order", {"id": 3.9, "address": COURIER}, None),
+        ("delivered", {"id": 3, "keys": keys}, None),
+    ]
+    store = open_store(spark, shop(api_request=[request(n, it[0], None, it[1]) for n, it in enumerate(calls)]))
+    events = order_events(store["api_request"], balance=F.lit(100))
+    verdicts = lifecycle.order_event_verdicts(spark, store.with_tables(order_event=events))
+    assert rows(verdicts) == [(number, it[2]) for number, it in enumerate(calls)]
+
+
 def test_no_order_is_settled_twice(spark, shop, target):
     assert rows(lifecycle.settle_orders(spark, shop(), target)) == [(1, OWNER, COURIER, 15, 3, 1)]
     later = shop(store_order=[(*row[:2], "COMPLETE", *row[3:]) for row in SHOP["store_order"][:2]])

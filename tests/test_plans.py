@@ -81,6 +81,11 @@ def test_claims_are_served_in_order(frame, sweep_limit):
     assert set(rows(refused_claimants(claims, sweep_limit))) == refused
 
 
+def test_a_very_long_chain_of_rivals_takes_few_passes(spark):
+    chain = spark.range(6000).select(F.col("id").alias("claimant"), F.explode(F.array("id", F.col("id") + 1)))
+    assert rows(refused_claimants(chain.toDF("claimant", "item")).distinct()) == [(it,) for it in range(1, 6000, 2)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(frame):
     chain, star, cycle = Random(3).sample(range(500), 500), range(1000, 1200), [2000, 2001, 2002]
     edges = [*zip(chain, chain[1:]), *[(1100, leaf) for leaf in star], *combinations(cycle, 2), (3000, 3000)]

@@ -59,6 +59,13 @@ def test_json_reports_come_back_unchanged(spark, pairs, target):
     assert rows(read_json_lines(spark, "report", target)) == records
 
 
+def test_only_unused_folders_are_offered_for_removal(spark, pairs, target):
+    Release(spark, target).replace("kept", pairs((1, "a"))).publish()
+    for version in ("old", "new"):
+        write_json_lines(pairs((1, version)), "report", target)
+    assert [Path(folder).name[:8] for folder in releases.superseded_folders(spark, target)] == ["00000002"]
+
+
 def test_appending_to_a_copy_leaves_the_source_intact(spark, shop, target):
     export = shop()
     before = {path: path.read_bytes() for path in Path(export).iterdir()}
