@@ -77,6 +77,7 @@ def _add_withheld(counted: DataFrame, withheld: DataFrame, memberships: DataFram
     for side in "ab":
         counted = counted.join(profiles.toDF(side, f"{side}_withheld", f"{side}_bits"), side, "left")
     common_bits = F.col("a_bits").bitwiseAND(F.col("b_bits"))
+    counted = counted.where((F.col("shared") >= at_least) | (common_bits != 0))
     either_withheld = F.array_union("a_withheld", "b_withheld")
     unseen = F.filter(either_withheld, lambda group: common_bits.bitwiseAND(hashed_bit(group)) != 0)
     hopeful = materialize(
