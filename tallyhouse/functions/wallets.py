@@ -1,5 +1,7 @@
 """Wallet addresses, and the money that moves between them."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,8 +51,10 @@ def whole_wei(price: Column) -> Column:
 
 def covers(funds: Column, price: Column) -> Column:
     """Whether whole wei suffice for a fractional price, without squeezing the funds into a double."""
-    # Doubles of this size have no fraction, and those beyond 38 digits exceed any funds.
-    needed = F.when(F.abs(price) < 2.0**63, F.ceil(price).cast(WEI)).otherwise(price.try_cast(WEI))
+    # A double beyond 64 bits is whole, but a direct cast would keep only its leading digits.
+    high, low = (price / 2.0**64).cast("bigint"), (price % 2.0**64 / 4).cast("bigint")
+    huge = high * F.lit(Decimal(2**64)) + low.cast(WEI) * 4
+    needed = F.when(F.abs(price) < 2.0**63, F.ceil(price).cast(WEI)).when(F.abs(price) <= 1e38, huge)
     return F.coalesce(funds >= needed, price < 0)
 
 

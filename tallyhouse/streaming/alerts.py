@@ -48,7 +48,7 @@ class PickupAlertStream(TimelyStreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         kept = stream.drop("actor", "balance").where((F.col("order_id") > 0) & self.is_timely())
-        return self.without_copies(kept, "event_id")
+        return self.without_copies(kept)
 
     def apply(self, batch: DataFrame, release: Release) -> None:
         latest, frontier = self.advance(batch, release)

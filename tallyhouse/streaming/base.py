@@ -161,10 +161,16 @@ class TimelyStreamJob(StreamJob):
         """Whether a row was logged soon enough to count."""
         return micros_between("ts", "logged_at") <= self.max_delay
 
-    def without_copies(self, stream: DataFrame, id_column: str) -> DataFrame:
-        """Each row once. Ids are forgotten as the log moves on, since a copy bears its original's `logged_at`."""
+    def without_copies(self, stream: DataFrame) -> DataFrame:
+        """Each row once. Rows are forgotten as the log moves on, since a copy bears its original's `logged_at`.
+
+        Unlike `dropDuplicates`, an aggregation merges a flood of copies before the shuffle. It passes
+        a row on again when a later batch brings a copy, which the batch times reveal.
+        """
         recent = stream.withWatermark("logged_at", f"{self.max_disorder // SECOND} seconds")
-        return recent.dropDuplicates([id_column, "logged_at"])
+        is_new = F.min("batch_time") == F.max("batch_time")
+        seen = recent.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+        return seen.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
     def advance(self, batch: DataFrame, release: Release) -> tuple[Column, Column]:
         """The latest `ts` so far, and the frontier: no timely row still to come has an earlier `ts` than that."""

@@ -42,13 +42,17 @@ class OrderIntakeStream(StreamJob):
         release.note(last_ids={name: self.store.last_id(name) if name in self.store else 0 for name in numbered})
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A copy may come at any time, so there is no watermark and the state keeps every request id.
-        return on_route(stream, ORDER).dropDuplicates(["request_id"])
+        return on_route(stream, ORDER)
 
     def apply(self, batch: DataFrame, release: Release) -> None:
+        # A copy may come at any time, so all earlier verdicts count. Files of lower ids are skipped unread.
+        lowest_id = batch.agg(F.min("request_id")).first()[0]
+        judged = release.previous["order_verdicts"].where(F.col("request_id") >= lowest_id)
+        fresh = batch.join(judged, "request_id", "left_anti")
+
         line_count = if_accepted(F.size("items"))
         checked, (orders, lines) = materialize_measured(
-            intake.validate_orders(self.store, batch), F.array(F.count("items"), total(line_count))
+            intake.validate_orders(self.store, fresh), F.array(F.count("items"), total(line_count))
         )
         last_order, last_line = (release.previous.notes["last_ids"][name] for name in ("store_order", "productinorder"))
         placed = intake.number_orders(checked, last_order)

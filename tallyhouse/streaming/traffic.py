@@ -33,7 +33,7 @@ class RequestRateStream(TimelyStreamJob):
     }
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.without_copies(stream.drop("body"), "request_id")
+        return self.without_copies(stream.drop("body"))
 
     def apply(self, batch: DataFrame, release: Release) -> None:
         _, frontier = self.advance(batch, release)
@@ -70,7 +70,7 @@ class SessionStream(TimelyStreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         kept = stream.drop("body").where(F.col("email").isNotNull() & self.is_timely())
-        return self.without_copies(kept, "request_id")
+        return self.without_copies(kept)
 
     def apply(self, batch: DataFrame, release: Release) -> None:
         _, frontier = self.advance(batch, release)

@@ -119,6 +119,7 @@ def test_shares_are_exact(spark, amounts):
 def test_funds_are_compared_exactly(spark):
     cases = [(12, 12.0), (12, 12.0001), (0, -0.5)]
     cases += [(2**60 - 1, 2.0**60), (2**60, 2.0**60), (10**37, 1e300), (-5, -1e300)]
+    cases += [(int(price) + offset, price) for price in (2.0**63, 1e19, 1e30, -1e30, 1e38) for offset in (-1, 0)]
     records = [(Decimal(funds), price) for funds, price in cases]
     covered = wallets.covers(F.col("funds"), F.col("price"))
     enough = evaluate(spark, "funds decimal(38,0), price double", records, covered)

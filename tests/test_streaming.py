@@ -1,5 +1,6 @@
 """Streams under late and repeated rows, stops and restarts. All people and passwords are made up for the tests."""
 
+from decimal import Decimal
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -111,8 +112,16 @@ def test_a_request_out_of_order_unites_two_sessions(arrive):
     assert arrive(stream_customer_sessions, "api_request", between) == [("bo@example.com", at(0), at(60), 3, 1, 1)]
 
 
-def test_late_requests_are_set_aside(spark, arrive, target):
-    arrive(stream_request_rates, "api_request", request(1, "search", "bo@example.com"))
+def test_a_block_counts_once_however_late_it_comes_again(arrive):
+    first, second = ((number, at(number), BO, [(BO, COURIER, Decimal(5), "transfer", None)]) for number in (1, 90_000))
+    arrive(stream_account_balances, "chain_block", first, second)
+    totals = arrive(stream_account_balances, "chain_block", first, first)
+    assert totals == [(BO, 10, 0, -10, 2, 90_000), (COURIER, 0, 10, 10, 2, 90_000)]
+
+
+def test_late_requests_are_set_aside_and_copies_count_once(spark, arrive, target):
+    for _ in range(2):
+        arrive(stream_request_rates, "api_request", request(1, "search", "bo@example.com"))
     just_in_time, too_late = request(2, "search", "BO@example.com", logged=62), request(3, "search", None, logged=63.1)
     assert arrive(stream_request_rates, "api_request", just_in_time, too_late, too_late) == [(at(0), "search", 2, 1, 0)]
     assert rows(open_store(spark, target)["late_requests"], "request_id") == [(3,)]
