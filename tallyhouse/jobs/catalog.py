@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import views
-from tallyhouse.operators.catalog_load import CatalogLoad, catalog_feed, validate_catalog
+from tallyhouse.operators.catalog_load import CatalogLoad, validate_catalog
 from tallyhouse.operators.verdicts import if_accepted, rejected
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.sources.catalog_files import read_catalog_files
+from tallyhouse.sources.catalog_files import catalog_feed, read_catalog_feed
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, open_store
 
@@ -15,7 +15,7 @@ from tallyhouse.sources.store import Source, open_store
 def validate_catalog_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Check every line of every upload on its own, so that the owner sees all faults of a file at once."""
     store = open_store(spark, source)
-    checked = validate_catalog(store, catalog_feed(store["catalog_upload"]))
+    checked = validate_catalog(store, catalog_feed(store["catalog_upload"].dropna(subset="content")))
     return checked.select("upload_id", "line_no", "message", *map(if_accepted, ("categories", "name", "price")))
 
 
@@ -25,7 +25,7 @@ def catalog_load(spark: SparkSession, source: Source, target: Target = None, fil
     Uploads come from the `catalog_upload` table, or from the folder `files` if it is given.
     """
     store = open_store(spark, source)
-    load = CatalogLoad(store, read_catalog_files(spark, files) if files else store["catalog_upload"])
+    load = CatalogLoad(store, read_catalog_feed(spark, files) if files else catalog_feed(store["catalog_upload"]))
     additions, verdicts = load.outcome()
     release = Release(spark, target).copy_state(store).append_all(additions)
     release.replace("rejected_uploads", rejected(verdicts).select("upload_id", "message")).publish()
@@ -35,7 +35,7 @@ def catalog_load(spark: SparkSession, source: Source, target: Target = None, fil
 def load_products(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish only the products that the uploads add, and show the line that each comes from."""
     store = open_store(spark, source)
-    load = CatalogLoad(store, store["catalog_upload"])
+    load = CatalogLoad(store, catalog_feed(store["catalog_upload"]))
     Release(spark, target).copy_state(store).append("product", load.products).publish()
     return load.loaded_lines.select("id", "name", "price", "upload_id", "line_no")
 
@@ -43,7 +43,7 @@ def load_products(spark: SparkSession, source: Source, target: Target = None) ->
 def load_categories(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish only the categories that the uploads create, each in the first spelling seen."""
     store = open_store(spark, source)
-    load = CatalogLoad(store, store["catalog_upload"])
+    load = CatalogLoad(store, catalog_feed(store["catalog_upload"]))
     Release(spark, target).copy_state(store).append("category", load.categories).publish()
     return load.created_categories.drop("name_key")
 
@@ -51,7 +51,7 @@ def load_categories(spark: SparkSession, source: Source, target: Target = None)
 def link_categories(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish only the links between the uploads' products and their categories."""
     store = open_store(spark, source)
-    links = CatalogLoad(store, store["catalog_upload"]).links
+    links = CatalogLoad(store, catalog_feed(store["catalog_upload"])).links
     Release(spark, target).copy_state(store).append("productcategory", links).publish()
     return links
 

@@ -17,6 +17,7 @@ from tallyhouse.operators.lifecycle import Lifecycle
 from tallyhouse.operators.verdicts import rejected
 from tallyhouse.plans.frames import run_together, union_all
 from tallyhouse.plans.scratch import materialize, scratch_path, scratch_scope
+from tallyhouse.sources.catalog_files import catalog_feed
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, Store, open_published, open_store
 
@@ -35,69 +36,90 @@ def _overlay(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     return rows.join(changed, key, "left_anti").unionByName(changed)
 
 
-def _apply_sales(store: Store, release: Release, owner_wallet: str) -> DataFrame:
-    """Add the period's uploads, orders and events and both reports to the release; return their journal."""
-    load = CatalogLoad(store, store["catalog_upload"])
-    new_catalog, upload_verdicts = load.outcome()
-    new_products = load.loaded_lines.select("id", "name", "price", F.col("uploaded_at").alias("listed_at"))
-    on_sale = store.with_tables(product=union_all([store["product"], new_products]))
-
-    checked = materialize(intake.validate_orders(on_sale, store["api_request"]))
-    placed = intake.number_orders(checked, store.last_id("store_order"))
-    new = new_catalog | intake.order_additions(placed, store.last_id("productinorder"), owner_wallet)
-
-    timed_orders = new["store_order"].join(placed.select("order_id", "ts").toDF("id", "placed_at"), "id")
-    grown = store.with_tables(**{name: store[name].unionByName(rows) for name, rows in new.items()}).with_tables(
-        store_order=union_all([store["store_order"], timed_orders]),
-        # A stray escrow may already bear the id of a new order, whose own escrow then replaces it.
-        escrow=_overlay(store["escrow"], new["escrow"], "order_id"),
-    )
-    progress = Lifecycle(grown, store["order_event"])
-    final = grown.with_tables(store_order=progress.orders())
-
-    changed_orders = progress.orders(only_changed=True).drop("placed_at")
-    release.append_all(new_catalog).append("productinorder", new["productinorder"]).append("payouts", progress.payouts)
-    release.upsert("store_order", _overlay(new["store_order"], changed_orders, "id"), ["id"])
-    release.upsert("escrow", _overlay(new["escrow"], progress.escrows(only_changed=True), "order_id"), ["order_id"])
-    release.replace("product_statistics", reports.product_statistics(final), "json")
-    release.replace("category_statistics", reports.category_statistics(final).orderBy("position"), "json")
-    return union_all(
-        [
-            _journal(upload_verdicts, F.lit("upload"), "upload_id", "uploaded_at"),
-            _journal(union_all([placed, rejected(checked)]), F.lit("order"), "request_id"),
-            _journal(progress.verdicts, F.col("kind"), "event_id"),
-        ]
-    )
-
-
-def _apply_accounts(store: Store, release: Release) -> DataFrame:
-    """Add the period's sign-ups and closures to the release; return their journal."""
-    merge = users.DirectoryMerge(store, store["api_request"])
-    added = users.user_additions(merge.joined)
-    release.upsert("app_user", added["app_user"], ["id"], removed=merge.departed.toDF("id"))
-    release.upsert("userrole", added["userrole"], ["id"], removed=store["userrole"].join(merge.departed, "user_id"))
-    release.note(last_ids=merge.last_ids)
-    others = merge.verdicts.where(F.col("message").isNotNull() | ~F.col("signs_up"))
-    action = F.when(F.col("signs_up"), "sign_up").otherwise("closure")
-    return _journal(union_all([merge.added, others]), action, "request_id")
-
-
-def _apply_period(store: Store, target: Target, owner_wallet: str, applied_through: int | None) -> Store:
-    """Apply the store's logs to its tables and publish the outcome."""
-    release = Release(store.spark, target)
-    with scratch_scope(store.spark):
-        parts = [lambda: _apply_sales(store, release, owner_wallet), lambda: _apply_accounts(store, release)]
-        journal = union_all(run_together(store.spark, parts))
-        return release.append("journal", journal).publish(applied_through=applied_through)
-
-
-def _next_period(logs: Store, applied_through: int | None, period_days: int) -> tuple[int, int] | None:
-    """The first and last microsecond of the next period that has entries, or None if all are applied."""
-    times = union_all(logs[name].select(F.unix_micros(column).alias("at")) for name, column in LOG_TIMES.items())
-    if applied_through is not None:
-        times = times.where(F.col("at") > applied_through)
-    first, last = times.agg(F.min("at"), F.max("at")).first()
-    return None if first is None else (first, min(last, (first // DAY + period_days) * DAY - 1))
+class _Period:
+    """One period on its way into a release. Each step returns its journal and leaves `store` as it changed it."""
+
+    def __init__(self, store: Store, target: Target, owner_wallet: str):
+        self.store = store
+        self.release = Release(store.spark, target)
+        self.owner_wallet = owner_wallet
+
+    def publish(self, applied_through: int | None) -> Store:
+        """Apply the store's logs to its tables, and publish the outcome."""
+        with scratch_scope(self.store.spark):
+            journals = run_together(self.store.spark, [self._apply_sales, self._apply_accounts])
+            return self.release.append("journal", union_all(journals)).publish(applied_through=applied_through)
+
+    def _apply_sales(self) -> DataFrame:
+        uploads = self._load_uploads()
+        orders, new_orders, new_escrows = self._take_orders()
+        events = self._apply_events(new_orders, new_escrows)
+        self.release.replace("product_statistics", reports.product_statistics(self.store), "json")
+        self.release.replace("category_statistics", reports.category_statistics(self.store).orderBy("position"), "json")
+        return union_all([uploads, orders, events])
+
+    def _grow(self, additions: dict[str, DataFrame]) -> None:
+        grown = {name: union_all([self.store[name], rows]) for name, rows in additions.items()}
+        self.store = self.store.with_tables(**grown)
+
+    def _load_uploads(self) -> DataFrame:
+        load = CatalogLoad(self.store, catalog_feed(self.store["catalog_upload"]))
+        additions, verdicts = load.outcome()
+        self.release.append_all(additions)
+        timed_products = load.loaded_lines.select("id", "name", "price", F.col("uploaded_at").alias("listed_at"))
+        self._grow(additions | {"product": timed_products})
+        return _journal(verdicts, F.lit("upload"), "upload_id", "uploaded_at")
+
+    def _take_orders(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Also returns the new orders and escrows, which events may still change before they are published."""
+        checked = materialize(intake.validate_orders(self.store, self.store["api_request"]))
+        placed = intake.number_orders(checked, self.store.last_id("store_order"))
+        lines = intake.create_lines(placed, self.store.last_id("productinorder"))
+        orders, escrows = intake.create_orders(placed), intake.open_escrows(placed, self.owner_wallet)
+        self.release.append("productinorder", lines)
+        timed_orders = orders.join(placed.select("order_id", "ts").toDF("id", "placed_at"), "id")
+        self._grow({"store_order": timed_orders, "productinorder": lines})
+        # An escrow that lost its order may bear a new order's id, and then gives way.
+        self.store = self.store.with_tables(escrow=_overlay(self.store["escrow"], escrows, "order_id"))
+        return _journal(union_all([placed, rejected(checked)]), F.lit("order"), "request_id"), orders, escrows
+
+    def _apply_events(self, new_orders: DataFrame, new_escrows: DataFrame) -> DataFrame:
+        progress = Lifecycle(self.store, self.store["order_event"])
+        orders = _overlay(new_orders, progress.orders(only_changed=True).drop("placed_at"), "id")
+        escrows = _overlay(new_escrows, progress.escrows(only_changed=True), "order_id")
+        self.release.upsert("store_order", orders, ["id"]).upsert("escrow", escrows, ["order_id"])
+        self.release.append("payouts", progress.payouts)
+        self.store = self.store.with_tables(store_order=progress.orders())
+        return _journal(progress.verdicts, F.col("kind"), "event_id")
+
+    def _apply_accounts(self) -> DataFrame:
+        merge = users.DirectoryMerge(self.store, self.store["api_request"])
+        added, departed = users.user_additions(merge.joined), materialize(merge.departed)
+        self.release.upsert("app_user", added["app_user"], ["id"], removed=departed.toDF("id"))
+        dropped_links = self.store["userrole"].join(departed, "user_id")
+        self.release.upsert("userrole", added["userrole"], ["id"], removed=dropped_links).note(last_ids=merge.last_ids)
+        others = merge.verdicts.where(F.col("message").isNotNull() | ~F.col("signs_up"))
+        action = F.when(F.col("signs_up"), "sign_up").otherwise("closure")
+        return _journal(union_all([merge.added, others]), action, "request_id")
+
+
+def _entries(logs: Store, after: int | None, through: int | None = None) -> dict[str, DataFrame]:
+    """Each log's entries in a span of microseconds; a bound of None leaves that side open."""
+    entries = {}
+    for name, column in LOG_TIMES.items():
+        entries[name] = logs[name]
+        if after is not None:
+            entries[name] = entries[name].where(F.col(column) > F.timestamp_micros(F.lit(after)))
+        if through is not None:
+            entries[name] = entries[name].where(F.col(column) <= F.timestamp_micros(F.lit(through)))
+    return entries
+
+
+def _period_end(logs: Store, after: int | None, period_days: int) -> int | None:
+    """The last microsecond of the next period that has entries, or None if there are no more."""
+    times = [log.select(F.unix_micros(LOG_TIMES[name]).alias("at")) for name, log in _entries(logs, after).items()]
+    first, last = union_all(times).agg(F.min("at"), F.max("at")).first()
+    return None if first is None else min(last, (first // DAY + period_days) * DAY - 1)
 
 
 def store_log_replay(
@@ -121,10 +143,10 @@ def store_log_replay(
     if "applied_through" not in state.notes:
         state = Release(spark, target).copy_state(logs).publish(applied_through=None)
 
-    period = _next_period(logs, state.notes["applied_through"], period_days)
-    while period or "journal" not in state:
-        first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in period or (None, None))
-        entries = {name: logs[name].where(F.col(column).between(first, last)) for name, column in LOG_TIMES.items()}
-        state = _apply_period(state.with_tables(**entries), target, owner_wallet, period and period[1])
-        period = period and _next_period(logs, period[1], period_days)
-    return state["journal"]
+    while True:
+        start = state.notes["applied_through"]
+        end = _period_end(logs, start, period_days)
+        # Even logs without entries get one period, which publishes the reports.
+        if end is None and "journal" in state:
+            return state["journal"]
+        state = _Period(state.with_tables(**_entries(logs, start, end)), target, owner_wallet).publish(end)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.catalog_load import CatalogLoad
 from tallyhouse.operators.verdicts import rejected
 from tallyhouse.plans.ordered import with_running_sums
+from tallyhouse.sources.catalog_files import catalog_feed
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, Store, open_store
 from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, StreamJob
@@ -26,7 +27,7 @@ class CatalogLoadStream(StreamJob):
 
     def apply(self, batch: DataFrame, release: Release) -> None:
         size_before = release.previous.notes["catalog_size"]
-        additions, verdicts = CatalogLoad(release.previous, batch, order_by=["upload_id"]).outcome()
+        additions, verdicts = CatalogLoad(release.previous, catalog_feed(batch), order_by=["upload_id"]).outcome()
         growing = with_running_sums(verdicts, [], ["upload_id"], added_so_far=F.col("products_added"))
         catalog_size = (F.col("added_so_far") + size_before).alias("catalog_size")
         release.append_all(additions).note(catalog_size=size_before + additions["product"].count())

@@ -3,6 +3,7 @@
 import os
 
 from tallyhouse.jobs.catalog import catalog_load, merge_duplicate_categories
+from tallyhouse.sources.catalog_files import read_catalog_feed
 from tallyhouse.sources.store import open_store
 from tests.support.shop import SHOP, upload
 from tests.support.tables import rows
@@ -50,6 +51,21 @@ def test_files_can_come_from_a_folder(spark, shop, tmp_path):
     ]
 
 
+def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    long_file = "".join(f"A,é{number},1\r\n" + "\n" * (number % 3) for number in range(400))
+    contents = [long_file, long_file + "end", "\n", "\ufeffA,marked,1\n", "\ufeffA,marked,1"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        os.utime(tmp_path / f"{number}.csv", (1000, 1000))
+    assert rows(read_catalog_feed(session, tmp_path), "upload_id", "line_no", "line") == [
+        (upload_id, *numbered)
+        for upload_id, content in enumerate(contents, start=1)
+        for numbered in enumerate(content.removeprefix("\ufeff").split("\n"))
+    ]
+
+
 def test_merging_categories_twice_changes_nothing(spark, shop, tmp_path):
     export = shop(
         category=[(1, "Décor"), (2, "decor"), (3, "decor ")],
