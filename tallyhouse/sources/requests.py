@@ -142,10 +142,14 @@ def order_events(requests: DataFrame, balance: Column) -> DataFrame:
 
 
 def without_passwords(requests: DataFrame) -> DataFrame:
-    """The log with each password replaced by as many stars, for copies of it. Every verdict stays the same."""
+    """The log without secrets, for copies of it. The verdicts on sign-ups, searches and orders stay the same.
+
+    A sign-up's password becomes as many stars, and all other bodies but those of searches and orders are dropped.
+    """
     signing_up = F.col("route").isin(*SIGN_UP_ROLES)
     parsed = _with_fields(requests, F.when(signing_up, F.col("body")), SIGN_UP_FIELDS)
     texts = {name: json_text(F.col("fields")[name]) for name in SIGN_UP_FIELDS}
     texts["password"] = F.repeat(F.lit("*"), F.length(texts["password"]))
     masked = F.to_json(F.struct(*[text.alias(name) for name, text in texts.items()]))
-    return parsed.withColumn("body", F.when(signing_up, masked).otherwise(F.col("body"))).drop("fields")
+    body = F.when(signing_up, masked).when(F.col("route").isin(SEARCH, ORDER), F.col("body"))
+    return parsed.withColumn("body", body).drop("fields")

@@ -109,10 +109,15 @@ class OrderStateStream(StreamJob):
 
 
 def stream_order_intake(
-    spark: SparkSession, source: Source, target: Target = None, inbox: Inbox = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    inbox: Inbox = None,
+    batches: int = BACKFILL_BATCHES,
+    owner_wallet: str = intake.DEFAULT_OWNER_WALLET,
 ) -> DataFrame:
     """Validate and price order requests as they arrive, storing each accepted order exactly once."""
-    return OrderIntakeStream(open_store(spark, source), target).catch_up(inbox, batches)
+    return OrderIntakeStream(open_store(spark, source), target, owner_wallet).catch_up(inbox, batches)
 
 
 def stream_order_state(

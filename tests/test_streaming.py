@@ -99,7 +99,8 @@ def test_a_late_closure_admits_a_refused_sign_up_and_a_copy_revives_nobody(arriv
 def test_no_written_file_holds_a_password(spark, shop, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
     monkeypatch.setattr(TemporaryFolder, "remove", lambda _: None)
-    stream_user_directory(spark, shop(api_request=[sign_up(1, "cy@example.com", "made-up-secret")]), batches=1)
+    log = [sign_up(1, "cy@example.com", "made-up-secret"), request(2, "login", None, {"password": "made-up-secret"})]
+    stream_user_directory(spark, shop(api_request=log), batches=1)
     written = (tmp_path / "shared").rglob("*.parquet")
     contents = " ".join(str(pq.ParquetFile(path).read().to_pylist()) for path in written)
     assert "cy@example.com" in contents and "made-up-secret" not in contents
