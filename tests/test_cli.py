@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import all_jobs, build_parser, main
+from tallyhouse.sources.jdbc import Database, append_rows
 from tallyhouse.sources.store import open_store
 from tests.support.tables import rows
 
@@ -25,6 +26,16 @@ def test_without_a_target_the_result_is_shown(shop, capsys):
     assert "Spoon" in capsys.readouterr().out
 
 
+def test_a_snapshot_takes_its_password_from_the_environment(spark, shop, target, monkeypatch):
+    # The embedded database and its credentials are made up for the test.
+    url, categories = "jdbc:derby:memory:command_line;create=true", open_store(spark, shop())["category"]
+    append_rows(categories, Database(url, {"user": "reports"}), "category")
+    monkeypatch.setenv("STORE_PASSWORD", "made-up-secret")
+    login = ["--url", url, "--option", "user=reports", "--password-variable", "STORE_PASSWORD"]
+    main(["database_snapshot", *login, "--tables", "category", "--target", target])
+    assert rows(open_store(spark, target)["category"]) == rows(categories)
+
+
 @pytest.mark.parametrize("name", all_jobs())
 def test_every_job_has_help_and_is_in_the_readme(name, capsys):
     with pytest.raises(SystemExit):

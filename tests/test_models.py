@@ -111,11 +111,17 @@ def test_demand_forecast_beats_the_recent_mean_without_seeing_its_days(spark, sa
     assert_same_rows(rows(again.drop("actual")), rows(forecasts.drop("actual")))
 
 
-def test_delivery_estimates_beat_the_median_duration(spark, sample, target):
-    delivery_time_estimates(spark, sample, target)
+def test_delivery_estimates_beat_the_median_duration_without_seeing_their_payouts(spark, sample, target):
+    estimates = delivery_time_estimates(spark, sample, target)
     report = quality(spark, target)
     assert report["model", "mean_absolute_error"] <= 0.8 * report["median_duration", "mean_absolute_error"]
 
+    store, contracts = open_store(spark, sample), [contract for (contract,) in rows(estimates, "contract")]
+    others = F.filter("transactions", lambda it: (it["kind"] != "payout") | ~it["receiver"].isin(contracts))
+    undelivered = store.with_tables(chain_block=store["chain_block"].withColumn("transactions", others))
+    again = delivery_time_estimates(spark, undelivered)
+    assert_same_rows(rows(again.drop("actual_hours")), rows(estimates.drop("actual_hours")))
+
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_recommendations_are_new_complete_and_better_than_bestsellers(request, scattered, target, tables):
