@@ -66,6 +66,8 @@ def frequent_product_sets(
     time from the frequent pairs. The lists of products involved cannot grow with the data: at most
     `one_in` times the mean basket size products are frequent.
     """
+    if max_size < 2:
+        raise ValueError("A set has at least two products.")
     baskets, basket_count = _baskets(open_store(spark, source))
     needed = max(min_baskets, ceil(basket_count / one_in))
     pairs = cooccurrences(baskets, needed).select(F.array("a", "b").alias("products"), F.col("shared").alias("baskets"))

@@ -80,6 +80,8 @@ class StreamJob(ABC):
 
     def catch_up(self, inbox: Inbox = None, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Work through the new files of an inbox, or without one through the store's own log in `batches` parts."""
+        if batches < 1:
+            raise ValueError("A backfill needs at least one batch.")
         transformed = self.transform(self.read(inbox or self._own_inbox().uri))
         for _ in [inbox] if inbox else self._deliver_log(batches):
             self._start(transformed, {"availableNow": True}).awaitTermination()
