@@ -12,17 +12,19 @@ from tallyhouse.plans.scratch import materialize, materialize_measured
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for undirected `(a, b)` edges; a component is named after one of its nodes.
 
-    In each pass every node moves to its neighbour with the smallest hash, or stays if it has the
-    smallest itself, and the edges are rewritten between those representatives. With a new hash per
-    pass the graph shrinks geometrically whatever its shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). Nodes without an edge to another node are left out.
+    In each pass every node moves to its lowest neighbour, or stays if it is the lowest itself, and
+    the edges are rewritten between those representatives. Ranking nodes by value folds stars and
+    cliques at once. Every third pass ranks them by a new hash, which shrinks the graph geometrically
+    whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Nodes without an edge to another node are left out.
     """
     moves = []
     edges, remaining = materialize_measured(edges.where(F.col("a") != F.col("b")))
     for seed in count():
         if remaining == 0:
             break
-        lower_end = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"])
+        ranks = {end: F.xxhash64(end, F.lit(seed)) if seed % 3 == 2 else F.lit(0) for end in "ab"}
+        lower_end = F.least(*[F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()])
         move = materialize(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
             .groupBy("node")

@@ -35,11 +35,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of the text or no file."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create this file so that readers see all of the content or no file."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
