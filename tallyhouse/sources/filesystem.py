@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -39,12 +40,20 @@ class Location:
 
     def create_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of the content or no file."""
+
+        def write(uri: str) -> None:
+            stream = self._files.create(Location(self._spark, uri)._path, False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
+
+        self.create_with(write)
+
+    def create_with(self, write: Callable[[str], None]) -> None:
+        """Have `write` make a file or folder under another name, and give it this one once it is complete."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        write(draft.uri)
         draft.move_to(self)
 
     def make_folder(self) -> None:
