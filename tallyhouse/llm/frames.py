@@ -1,6 +1,6 @@
 """Adding results to a caller's table without touching its other columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ def with_fields(frame: DataFrame, record: Column, names: Sequence[str]) -> DataF
     return frame.withColumn(holder, record).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def rows_where(frame: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
+    """The rows, exactly as they are, for which a verdict holds on the columns that `judge` adds or replaces."""
+    holder = spare_name(frame, "row")
+    return judge(frame.withColumn(holder, F.struct("*"))).where(verdict).select(f"{holder}.*")
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

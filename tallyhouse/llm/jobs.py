@@ -4,19 +4,47 @@
 by default `$TOKENIZER_DIR`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.chat import ChatTemplate, chat_digests, format_chats
+from tallyhouse.llm.embedding_duplicates import link_embeddings
+from tallyhouse.llm.mixing import Tempered, keyword_topic, mix_to_targets, word_count
 from tallyhouse.llm.packing import cut_pieces, pack_pieces
+from tallyhouse.llm.quality import BASE, fit_references, judge_quality, with_base_measures
+from tallyhouse.llm.text_duplicates import mark_near_duplicates
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.tokenizer import load_tokenizer
+from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tallyhouse.llm.urls import judge_urls
 from tallyhouse.plans.scratch import scratch_path
 
 CONTEXT_TOKENS = 4096
 END_ID = 1
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+CHAT_VOCABULARY = "byte_bpe_50k.json"
+DUPLICATE_COSINE = 0.93
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+# The mix takes half of all tokens. It evens out the sources strongly, and languages and topics a little.
+MIX_SHARE = 0.5
+SOURCE_TARGET = Tempered(0.5, max_boost=3)
+LANGUAGE_TARGET = Tempered(0.8, max_boost=1.4)
+TOPIC_TARGET = Tempered(0.95, max_boost=1.1)
+TOPIC_KEYWORDS = {
+    "legal": ("License", "Copyright", "All rights reserved"),
+    "technical": (" = ", "();", "```"),
+    "contact": ("@", "Phone:", "Tel."),
+}
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -52,3 +80,80 @@ def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into as few training sequences as possible, and report where each piece goes."""
     return packing_plan(read_table(spark, source, "documents"), tokenizers)
+
+
+def export_chats(turns: DataFrame, target: str | None = None, tokenizers: str | None = None) -> DataFrame:
+    """Write conversations as token ids with loss masks, and report each one's digests from what was written."""
+    spark, template = turns.sparkSession, ChatTemplate(load_tokenizer(CHAT_VOCABULARY, tokenizers))
+    folder = target or scratch_path(spark)
+    format_chats(turns, template).write.parquet(folder)
+    return chat_digests(spark.read.parquet(folder), template)
+
+
+def formatted_chats(
+    spark: SparkSession, source: str, target: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Format all conversations for fine-tuning on the assistant's turns."""
+    return export_chats(read_table(spark, source, "conversations"), target, tokenizers)
+
+
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Group the embeddings of each label that point in nearly the same direction, and choose one of each group."""
+    linked = link_embeddings(read_table(spark, source, "embeddings"), DUPLICATE_COSINE)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that are exact or near copies, and choose one of each group."""
+    return mark_near_duplicates(read_table(spark, source, "documents")).select("doc_id", "class_id", "kept")
+
+
+def training_mix(docs: DataFrame) -> DataFrame:
+    """The documents with their topic, their size in words, and their chance and draw in the production mix."""
+    described = docs.withColumns({"topic": keyword_topic("text", TOPIC_KEYWORDS, "general"), "n_tokens": word_count("text")})
+    targets = {"source": SOURCE_TARGET, "lang": LANGUAGE_TARGET, "topic": TOPIC_TARGET}
+    return mix_to_targets(described, targets, MIX_SHARE)
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Decide for every document whether it enters a sample that is balanced by source, language and topic."""
+    mixed = training_mix(read_table(spark, source, "documents"))
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """The classifier for a corpus. It never sees the labels of a fixed fifth of the documents."""
+    labels = read_table(spark, source, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels can test the scores."""
+    scored = score_toxicity(read_table(spark, source, "documents"), toxicity_model(spark, source))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Measure every document, and decide whether it is good enough to train on."""
+    docs = read_table(spark, source, "documents")
+    judged = judge_quality(docs, fit_references(docs))
+    return judged.select("doc_id", *BASE.names, "kept", "closest_lang", "char_distance", "word_distance")
+
+
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """(url, bad): a page is bad if its visible text is thin or repetitive. One without HTML is not labelled."""
+    markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
+    visible = pages.where(F.isnotnull("html")).select("url", F.regexp_replace("html", markup, " ").alias("text"))
+    return with_base_measures(visible).select("url", F.col("base_failed").alias("bad"))
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by the pages that its host has served."""
+    pages = read_table(spark, source, "pages")
+    rules = spark.createDataFrame(URL_RULES.items(), "rule string, verdict string")
+    judged = judge_urls(pages, rules, page_outcomes(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")

@@ -11,6 +11,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 PADDING = 32
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_PUNCTUATION_TO_SPACE = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], "u1")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -80,7 +81,7 @@ class Spans:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each span, read eight at a time."""
         head = self.read("<u8", self.starts) & _LOW_BYTES[np.minimum(self.lengths, 8)]
-        hashes = scramble(head) + self.lengths.astype(np.uint64) * GOLDEN
+        hashes = scramble(head - self.lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(self.lengths > 8)
         if len(longer):
             reads = (self.lengths[longer] - 1) // 8
@@ -102,4 +103,29 @@ def split_words(data: np.ndarray, text_bounds: np.ndarray) -> tuple[Spans, np.nd
 
 
 def lower_case_words(texts: pa.Array) -> tuple[Spans, np.ndarray]:
-    return split_words(*text_bytes(pc.utf8_lower(texts), "\n"))
+    return split_words(*text_bytes(pc.utf8_lower(texts), " "))
+
+
+def plain_words(texts: pa.Array) -> tuple[Spans, np.ndarray]:
+    """Lower-case words, which end at ASCII punctuation too."""
+    data, bounds = text_bytes(pc.utf8_lower(texts), " ")
+    return split_words(_PUNCTUATION_TO_SPACE.take(data), bounds)
+
+
+def window_hashes(words: Spans, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every `width` consecutive words, and each text's bounds among them. A shorter text is one window."""
+    counts = np.diff(bounds)
+    firsts = bounds[:-1] + width * np.arange(len(counts))
+    spaced = np.zeros(len(words) + width * len(bounds), np.uint64)
+    spaced[ranges(firsts, counts)] = words.hashes()
+    rolled = np.zeros(len(spaced) - width, np.uint64)
+    for place in range(width):
+        rolled *= GOLDEN
+        rolled ^= spaced[place : place - width]
+    windows = np.maximum(counts - width + 1, 1)
+    return scramble(rolled[ranges(firsts, windows)]), prefix_sums(windows)
+
+
+def per_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within the same text, given each one's text number."""
+    return hashes + texts.astype(np.uint64) * GOLDEN
