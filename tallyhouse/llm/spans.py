@@ -64,6 +64,12 @@ class Spans:
     starts: np.ndarray
     lengths: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Spans":
+        """Each whole text as one span."""
+        data, bounds = text_bytes(texts)
+        return cls(data, bounds[:-1], np.diff(bounds))
+
     def __len__(self) -> int:
         return len(self.starts)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.piece_table import KEY_BYTES, PieceTable, piece_keys
-from tallyhouse.llm.spans import Spans, run_totals, text_bytes
+from tallyhouse.llm.spans import Spans, run_totals
 from tallyhouse.llm.tokenizer import Tokenizer
 from tallyhouse.llm.workers import byte_sizes, ship_package, text_chunks, with_text_measures
 
@@ -31,8 +31,7 @@ class FrequentLengths:
 
     @classmethod
     def of(cls, pre_tokens: pa.Array, tokenizer: Tokenizer) -> "FrequentLengths":
-        data, bounds = text_bytes(pre_tokens)
-        pieces = Spans(data, bounds[:-1], np.diff(bounds))
+        pieces = Spans.of(pre_tokens)
         table = PieceTable(len(pieces))
         table.add(piece_keys(pieces))
         lengths = np.append(tokenizer.count(pieces), 0)  # The last one answers for entry -1.

@@ -75,8 +75,7 @@ class Tokenizer(ABC):
         """The pre-tokens of non-null texts, and each text's bounds among them."""
         if self._is_cuttable:
             return _cut_before_spaces(self._prepared(texts))
-        data, bounds = text_bytes(texts)
-        return Spans(data, bounds[:-1], np.diff(bounds)), np.arange(len(bounds))
+        return Spans.of(texts), np.arange(len(texts) + 1)
 
     def count(self, pieces: Spans) -> np.ndarray:
         """The number of ids of each pre-token."""

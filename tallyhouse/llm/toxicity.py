@@ -14,7 +14,7 @@ Two choices make the small signal visible, as toxic documents are mostly ordinar
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 
@@ -26,17 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import text_or_empty
-from tallyhouse.llm.spans import (
-    Spans,
-    per_text,
-    plain_words,
-    prefix_sums,
-    ranges,
-    run_numbers,
-    run_totals,
-    scramble,
-    text_bytes,
-)
+from tallyhouse.llm.spans import Spans, per_text, plain_words, prefix_sums, ranges, run_numbers, run_totals, scramble
 from tallyhouse.llm.workers import byte_sizes, chunk_slices, with_text_measures
 from tallyhouse.plans.frames import union_all
 from tallyhouse.plans.scratch import materialize, materialize_measured
@@ -162,9 +152,9 @@ class _Sightings:
         fresh = ~pd.Index(np.concatenate(contexts)).duplicated()
         seen = pa.chunked_array(spellings).filter(fresh).combine_chunks().dictionary_encode()
         self._words, self._rows, self._is_toxic = seen.indices.to_numpy(), np.concatenate(rows)[fresh], is_toxic
-        data, bounds = text_bytes(seen.dictionary)
-        self._vocabulary = Spans(data, bounds[:-1], np.diff(bounds))
-        self._stems, _ = pd.factorize(Spans(data, bounds[:-1], np.minimum(np.diff(bounds), STEM_BYTES)).hashes())
+        self._vocabulary = Spans.of(seen.dictionary)
+        stems = replace(self._vocabulary, lengths=np.minimum(self._vocabulary.lengths, STEM_BYTES))
+        self._stems, _ = pd.factorize(stems.hashes())
 
     def train(self, used: np.ndarray) -> Dictionaries:
         """The dictionaries for the texts that `used` marks."""
