@@ -62,10 +62,9 @@ _WORD, _ALL_WORDS = -1, -2
 
 @dataclass(frozen=True)
 class Limits:
-    """The largest distances that pass, and the lengths from which each histogram is trusted."""
+    """The largest root sum of squares of both distances that passes, and the lengths from which each is trusted."""
 
-    char_distance: float = 0.25
-    word_distance: float = 0.22
+    distance: float = 0.25
     min_chars: int = 200
     min_words: int = 60
 
@@ -170,25 +169,31 @@ def js_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence - noise, 0, 1))
 
 
+def _tally(texts: pa.Array, chars: np.ndarray) -> Iterator[tuple]:
+    """Columns of (what, value, count, texts): texts by their per-mille share of each `Kind`, and words by hash."""
+    per_mille = np.rint(1000 * chars / chars.sum(axis=1, keepdims=True)).astype(np.int64)
+    for kind in Kind:
+        shares, counts = np.unique(per_mille[:, kind], return_counts=True)
+        yield kind, shares, counts, counts
+
+    words, bounds = plain_words(texts)
+    which, hashes = pd.factorize(words.hashes().view(np.int64))
+    counts = np.bincount(which)
+    frequent = counts >= NEGLIGIBLE_SHARE * len(words)
+    sightings = pd.unique((which * len(texts) + run_numbers(bounds))[frequent[which]]) // len(texts)
+    yield _WORD, hashes[frequent], counts[frequent], np.bincount(sightings, minlength=len(hashes))[frequent]
+    yield _ALL_WORDS, [0], [len(words)], [len(texts)]
+
+
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(language, what, value, count): texts by their per-mille share of each `Kind`, and words by their hash."""
     for chunk in text_chunks(batches):
-        chars = char_histograms(*text_bytes(chunk["text"], "\n"))
-        words, bounds = plain_words(chunk["text"])
-        per_mille = np.rint(1000 * chars / np.maximum(chars.sum(axis=1, keepdims=True), 1)).astype(np.int64)
-        languages, hashes = chunk["language"].to_numpy(), words.hashes().view(np.int64)
-        of_words, has_words = np.repeat(languages, np.diff(bounds)), np.diff(bounds) > 0
-        tallies = []
-        for language in np.unique(languages[has_words]):
-            shares = per_mille[has_words & (languages == language)]
-            tallies += [(language, kind, *np.unique(shares[:, kind], return_counts=True)) for kind in Kind]
-            distinct, counts = np.unique(hashes[of_words == language], return_counts=True)
-            frequent = counts >= NEGLIGIBLE_SHARE * counts.sum()
-            tallies += [(language, _WORD, distinct[frequent], counts[frequent])]
-            tallies += [(language, _ALL_WORDS, [0], [counts.sum()])]
-        if tallies:
-            columns = np.hstack([np.broadcast_arrays(*tally) for tally in tallies])
-            yield pa.record_batch(list(columns), names=["language", "what", "value", "count"])
+        base, chars = _measure(chunk["text"])
+        languages, passes = chunk["language"].to_numpy(), ~base["base_failed"]
+        for language in np.unique(languages[passes]):
+            chosen = passes & (languages == language)
+            tallies = _tally(chunk["text"].filter(chosen), chars[chosen])
+            columns = np.hstack([np.broadcast_arrays(language, *tally) for tally in tallies])
+            yield pa.record_batch(list(columns), names=["language", "what", "value", "count", "texts"])
 
 
 def fit_references(
@@ -199,12 +204,12 @@ def fit_references(
     min_documents: int = 10,
     max_languages: int = 200,
 ) -> list[LanguageReference]:
-    """Learn from all documents what each language looks like.
+    """Learn what each language looks like from all documents that pass the base rules.
 
     The `max_languages` most frequent languages with `min_documents` or more each get a reference. All other
-    documents, those with a null language too, share one. Character shares are medians over documents, which
-    junk cannot move far. Words are summed per chunk before any shuffle, so a common word's share may be too
-    low by `NEGLIGIBLE_SHARE` at most.
+    documents, those with a null language too, share one. Character shares are medians over documents, and
+    a common word must occur in half of them, so even a large group of junk cannot move a reference far. Words are
+    summed per chunk before any shuffle, which may leave a common word's share too low by `NEGLIGIBLE_SHARE`.
     """
     ship_package(docs.sparkSession)
     label = F.col(lang).cast("string")
@@ -213,16 +218,17 @@ def fit_references(
     number = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), label), F.lit(0))
     tallies = materialize(
         docs.select(number.alias("language"), text_or_empty(text).alias("text"))
-        .mapInArrow(_tallies, "language bigint, what bigint, value bigint, count bigint")
+        .mapInArrow(_tallies, "language bigint, what bigint, value bigint, count bigint, texts bigint")
         .groupBy("language", "what", "value")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.sum("texts").alias("texts"))
     )
     median = F.percentile("value", 0.5, F.col("count")).alias("count")
     chars = tallies.where(F.col("what") >= 0).groupBy("language", "what").agg(F.lit(0).alias("value"), median)
     rank = F.row_number().over(Window.partitionBy("language", "what").orderBy(F.desc("count"), "value"))
-    # Spark applies this limit in every task before it shuffles.
-    words = tallies.where(F.col("what") < 0).withColumn("rank", rank).where(F.col("rank") <= common_words)
-    summary = chars.unionByName(words.drop("rank")).toArrow().to_pandas().sort_values(["what", "value"])
+    all_texts = tallies.where(F.col("what") == _ALL_WORDS).select("language", F.col("texts").alias("all_texts"))
+    widespread = tallies.join(F.broadcast(all_texts), "language").where(2 * F.col("texts") >= F.col("all_texts"))
+    words = widespread.where(F.col("what") < 0).withColumn("rank", rank).where(F.col("rank") <= common_words)
+    summary = chars.unionByName(words.select(chars.columns)).toArrow().to_pandas().sort_values(["what", "value"])
     return [_reference([None, *names][language], rows) for language, rows in summary.groupby("language")]
 
 
@@ -242,7 +248,8 @@ def _distances(texts: pa.Array, chars: np.ndarray, references: list[LanguageRefe
     for number, reference in enumerate(references):
         common = counts[:, vocabulary.get_indexer(reference.word_hashes)]
         with_others = np.column_stack([common, np.diff(bounds) - common.sum(axis=1)])
-        distances[:, number] = js_distance(chars, reference.char_shares), js_distance(with_others, reference.word_shares)
+        distances[0, number] = js_distance(chars, reference.char_shares)
+        distances[1, number] = js_distance(with_others, reference.word_shares)
     distances[0, :, chars.sum(axis=1) < limits.min_chars] = np.nan
     distances[1, :, np.diff(bounds) < limits.min_words] = np.nan
     return distances
@@ -253,8 +260,8 @@ def judge_quality(
 ) -> DataFrame:
     """Add the base measures, the distances from the closest language, and `kept`.
 
-    A text is kept if it passes the base rules and both its distances from one language are within the
-    limits, so a wrong or null language label costs no document. A histogram that is too short to trust
+    A text is kept if it passes the base rules and its distances from any one language are within the
+    limit, so a wrong or null language label costs no document. A histogram that is too short to trust
     has a null distance and passes; so do both if there are no references. Of equally close languages the
     first counts. A null or empty text fails the base rules. Every row is judged on its own, repeated ones
     too, and an empty table stays empty. Other columns are kept, unless they have the name of a result.
@@ -265,14 +272,14 @@ def judge_quality(
         if not references:
             return base | dict.fromkeys(_DIVERGENCE, [None] * len(texts)) | {"kept": ~base["base_failed"]}
         distances = _distances(texts, chars, references, limits)
-        strain = np.fmax(distances[0] / limits.char_distance, distances[1] / limits.word_distance)
-        closest, rows = np.nan_to_num(strain).argmin(axis=0), np.arange(len(texts))
+        combined = np.hypot(*np.nan_to_num(distances))
+        closest, rows = combined.argmin(axis=0), np.arange(len(texts))
         languages = pa.array([reference.lang for reference in references], pa.string())
         return base | {
-            "closest_lang": languages.take(pa.array(closest, mask=np.isnan(strain[0]))),
+            "closest_lang": languages.take(pa.array(closest, mask=np.isnan(distances[:, 0]).all(axis=0))),
             "char_distance": pa.array(distances[0, closest, rows], from_pandas=True),
             "word_distance": pa.array(distances[1, closest, rows], from_pandas=True),
-            "kept": ~base["base_failed"] & ~(strain[closest, rows] > 1),
+            "kept": ~base["base_failed"] & (combined[closest, rows] <= limits.distance),
         }
 
     return with_text_measures(docs, text, verdicts, VERDICTS)

@@ -48,7 +48,7 @@ def test_junk_goes_and_clean_text_stays_even_if_a_third_of_the_corpus_is_junk(sc
     clean += [(prose(99, 200, GREEK), "xx"), (prose(98, 200), None), (prose(97, 55), "rare")]
     text = prose(100, 300)
     keywords = " ".join(word for word in text.split() if len(word) > 3)
-    junk = [*[text.upper()] * 30, text.replace(" ", "$$$ "), keywords, prose(1, 49), None]
+    junk = [*[text.upper()] * 30, text.replace(" ", "$$$ "), keywords, *["ba buy " * 9000] * 3, prose(1, 49), None]
     labelled = [(*doc, True) for doc in clean] + [(each, "xx", False) for each in junk]
     docs = frame(scattered, "text string, lang string, is_clean boolean", labelled).repartition(3)
     judged = judge_quality(docs, fit_references(docs)).collect()
