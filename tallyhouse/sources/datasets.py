@@ -1,25 +1,31 @@
 """Where the rows of one table lie, and how to read them."""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.frames import union_all
+from tallyhouse.sources.filesystem import Location
 
 # Columns of a folder of changes: the release that wrote a row, and whether the row is a deletion.
 RELEASE = "_release"
 REMOVED = "_removed"
 
 
+class SourceChangedError(RuntimeError):
+    """A published table includes files of an export that are no longer as they were."""
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A table as a list of folders.
 
     `changes` are folders whose rows replace or delete those with the same `key`, the latest release
-    winning. With `partition`, every path is one `column=value` folder.
+    winning. With `partition`, every path is one `column=value` folder. `pins` has the fingerprints of
+    the paths that belong to someone else's export.
     """
 
     schema: str
@@ -28,8 +34,12 @@ class Dataset:
     key: Sequence[str] = ()
     changes: Sequence[str] = ()
     partition: str | None = None
+    pins: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        for path, fingerprint in self.pins.items():
+            if Location(spark, path).fingerprint() != fingerprint:
+                raise SourceChangedError(f"{path} has changed since a release was built on it. Run that job again.")
         rows = self._read_paths(spark)
         if not self.changes:
             return rows
@@ -42,8 +52,8 @@ class Dataset:
         changes = spark.read.schema(f"{self.schema}, {REMOVED} boolean, {RELEASE} bigint").parquet(*self.changes)
         if len(self.changes) == 1:
             return changes
-        latest = F.max_by(F.struct(*changes.columns), RELEASE)
-        return changes.groupBy(*self.key).agg(latest.alias("_latest")).select("_latest.*")
+        latest = F.max_by(F.struct(*changes.drop(*self.key).columns), RELEASE)
+        return changes.groupBy(*self.key).agg(latest.alias("_latest")).select(*self.key, "_latest.*")
 
     def _read_paths(self, spark: SparkSession) -> DataFrame:
         def load(paths: Sequence[str], **options: str) -> DataFrame:

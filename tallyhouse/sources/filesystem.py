@@ -1,11 +1,19 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import hashlib
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    uri: str
+    size: int
+    modified_millis: int
+
+
 class Location:
     """A file or folder, local or remote, addressed through the session's Hadoop configuration."""
 
@@ -28,6 +36,25 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def files(self) -> list[FileEntry]:
+        """This file, or all files below this folder: also the empty and the hidden ones, which Spark's readers skip."""
+        found, folders = [], [self._path] if self.exists() else []
+        while folders:
+            for status in self._files.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    found.append(FileEntry(status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
+    def fingerprint(self) -> str:
+        """A value that changes when any of the `files` is added, removed or rewritten."""
+        return hashlib.sha256(repr([tuple(file) for file in self.files()]).encode()).hexdigest()
+
+    def copy_to(self, destination: "Location") -> None:
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._files, self._path, destination._files, destination._path, False, self._files.getConf())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

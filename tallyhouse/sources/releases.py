@@ -3,7 +3,8 @@
 A job writes its tables into a fresh folder under its target and then creates one small manifest
 that lists them. Readers follow the newest manifest, so they see all of a run or none of it, and a
 run that stops halfway leaves the previous release in force. Nothing is overwritten or deleted.
-Rows that a release keeps from earlier are listed where they lie instead of being copied.
+Rows that a release keeps from earlier are listed where they lie instead of being copied. Where
+they lie in an export, reading them fails once the export has changed, unless `COPY_SOURCES` was set.
 """
 
 import dataclasses
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.frames import run_together, union_all
+from tallyhouse.plans.key_ranges import sorted_by
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.sources.datasets import RELEASE, REMOVED, Dataset
 from tallyhouse.sources.filesystem import Location
@@ -27,14 +29,22 @@ from tallyhouse.sources.store import Store, latest_release, manifest_of, open_pu
 
 Target = str | PathLike | None
 
-# A table that has gathered this many folders of additions or changes has them rewritten as one.
-MAX_FOLDERS = 32
+# The Spark setting that, if true, has a job copy the exported tables it builds on, so that the export may change.
+COPY_SOURCES = "spark.tallyhouse.copySources"
+
+# So many folders of one generation are rewritten as one of the next. A row is thus rewritten once per generation.
+MERGE_FOLDERS = 8
 
 
 def _schema_of(frame: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in frame.dtypes)
 
 
+def _generation(path: str) -> int:
+    merged = re.search(r"\.merged(\d+)$", path)
+    return int(merged[1]) if merged else 0
+
+
 class Release:
     """The next release of a target folder. State what becomes of each table, then `publish`.
 
@@ -55,7 +65,7 @@ class Release:
         """Start from the store's tables rather than the target's, so that a rerun repeats no change."""
         if self._target.uri in store.folders:
             raise ValueError("The target must differ from the source, or a rerun would apply the input twice.")
-        self._tables |= {name: table for name, table in store.tables.items() if name in STATE_TABLES}
+        self._tables |= {name: self._secured(table) for name, table in store.tables.items() if name in STATE_TABLES}
         self._notes["last_ids"] = store.notes.get("last_ids", {})
         return self
 
@@ -99,6 +109,10 @@ class Release:
         self._notes |= notes
         return self
 
+    def note_last_ids(self, **last_ids: int) -> "Release":
+        """Record the largest ids that some tables have given out."""
+        return self.note(last_ids=self._notes.get("last_ids", {}) | last_ids)
+
     def publish(self, **notes: Any) -> Store:
         """Write the tables, make them current together, and return them as read from the target."""
         for name, table in self._tables.items():
@@ -110,6 +124,16 @@ class Release:
         manifest_of(self._target, self._number).create_text(json.dumps(manifest, indent=1))
         return dataclasses.replace(self.previous, tables=tables, notes=notes)
 
+    def _secured(self, table: Dataset | DataFrame) -> Dataset | DataFrame:
+        """The table in a form that a refreshed export cannot alter unnoticed. A frame is copied when published."""
+        if isinstance(table, DataFrame):
+            return table
+        exported = [path for path in table.paths if path.endswith(".parquet")]
+        if exported and self._spark.conf.get(COPY_SOURCES, "false").lower() == "true":
+            return table.read(self._spark)
+        pins = {path: table.pins.get(path) or Location(self._spark, path).fingerprint() for path in exported}
+        return dataclasses.replace(table, pins=pins)
+
     def _plan(self, name: str, write: Callable[[], Dataset]) -> "Release":
         if name in self._writes:
             raise ValueError(f"This release already changes {name!r}.")
@@ -129,13 +153,24 @@ class Release:
         table = self._tables.get(name)
         if isinstance(table, DataFrame):
             return self._write_whole(f"{name}.copy", table)
-        if table and len(table.paths) >= MAX_FOLDERS:
-            first, *additions = table.paths
-            rows = Dataset(table.schema, additions, table.format).read(self._spark)
-            table = dataclasses.replace(table, paths=[first, self._save(f"{name}.additions", rows, table.format)])
-        if table and len(table.changes) >= MAX_FOLDERS:
-            table = dataclasses.replace(table, changes=[self._save(f"{name}.changes", table.read_changes(self._spark))])
-        return table
+        if table is None:
+            return None
+        additions = self._merged(name, table.paths[1:], lambda paths: Dataset(table.schema, paths).read(self._spark))
+        changes = self._merged(
+            f"{name}.changes",
+            table.changes,
+            lambda paths: dataclasses.replace(table, changes=paths).read_changes(self._spark),
+        )
+        return dataclasses.replace(table, paths=[*table.paths[:1], *additions], changes=changes)
+
+    def _merged(self, name: str, paths: Sequence[str], read: Callable[[Sequence[str]], DataFrame]) -> Sequence[str]:
+        """The same rows with the newest folders merged and sorted by their first column, if of one generation."""
+        newest = paths[-MERGE_FOLDERS:]
+        if len(newest) < MERGE_FOLDERS or _generation(newest[0]) != _generation(newest[-1]):
+            return paths
+        rows = read(newest)
+        merged = self._save(f"{name}.merged{_generation(newest[0]) + 1}", sorted_by(rows, rows.columns[0]))
+        return self._merged(name, [*paths[:-MERGE_FOLDERS], merged], read)
 
     def _write_additions(self, name: str, rows: DataFrame) -> Dataset:
         known = self._tables.get(name)
@@ -144,7 +179,9 @@ class Release:
         table = self._current(name)
         if table is None:
             return self._write_whole(name, rows)
-        return dataclasses.replace(table, paths=[*table.paths, self._save(name, rows, table.format)])
+        if table.format != "parquet":
+            raise ValueError(f"{name!r} is a {table.format} report, which can only be replaced.")
+        return dataclasses.replace(table, paths=[*table.paths, self._save(name, rows)])
 
     def _write_changes(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None

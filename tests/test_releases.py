@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import releases
+from tallyhouse.sources.datasets import SourceChangedError
 from tallyhouse.sources.releases import Release, read_json_lines, write_json_lines
 from tallyhouse.sources.store import open_published, open_store
 from tests.support.shop import SHOP
-from tests.support.tables import arrow_table, rows
+from tests.support.tables import arrow_table, rows, write_table
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def test_of_two_overlapping_runs_only_the_first_publishes(spark, pairs, target):
 
 
 def test_changes_and_additions_survive_being_merged(spark, pairs, target, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(releases, "MERGE_FOLDERS", 2)
     expected = {}
     for step in range(7):
         changed = [(step, "added"), (0, f"version {step}")]
@@ -49,7 +50,10 @@ def test_changes_and_additions_survive_being_merged(spark, pairs, target, monkey
     published = open_published(spark, target)
     assert rows(published["state"]) == sorted(expected.items())
     assert rows(published["log"], "id") == [(step,) for step in range(7)]
-    assert len(published.tables["log"].paths) <= 3 and len(published.tables["state"].changes) <= 3
+    # Folders only meet others of their own generation, so the four merged steps are not rewritten for the fifth.
+    log, state = published.tables["log"], published.tables["state"]
+    assert [Path(path).name for path in log.paths] == ["log", "log.merged2", "log", "log"]
+    assert [Path(path).name for path in state.changes] == ["state.changes.merged2", "state", "state"]
 
 
 def test_json_reports_come_back_unchanged(spark, pairs, target):
@@ -75,6 +79,17 @@ def test_appending_to_a_copy_leaves_the_source_intact(spark, shop, target):
     assert {path: path.read_bytes() for path in Path(export).iterdir()} == before
 
 
+def test_a_refreshed_export_cannot_change_a_release_unnoticed(spark, shop, tmp_path):
+    export, copying = shop(), spark.newSession()
+    copying.conf.set(releases.COPY_SOURCES, "true")
+    Release(spark, tmp_path / "listed").copy_state(open_store(spark, export)).publish()
+    Release(copying, tmp_path / "copied").copy_state(open_store(copying, export)).publish()
+    write_table(Path(export, "category.parquet"), "category", [(6, "Refreshed")])
+    with pytest.raises(SourceChangedError):
+        open_store(spark, tmp_path / "listed")["category"]
+    assert rows(open_store(spark, tmp_path / "copied")["category"]) == SHOP["category"]
+
+
 def test_the_first_folder_with_a_table_supplies_it(spark, shop, target):
     store = open_store(spark, shop())
     Release(spark, target).replace("product", store["product"].where("id = 1")).publish()
