@@ -22,14 +22,15 @@ def validate_catalog_lines(spark: SparkSession, source: Source) -> DataFrame:
 def catalog_load(spark: SparkSession, source: Source, target: Target = None, files: str | None = None) -> DataFrame:
     """Load each uploaded catalog file whole or not at all, and say what became of it.
 
-    Uploads come from the `catalog_upload` table, or from the folder `files` if it is given.
+    Uploads come from the `catalog_upload` table, or from the folder `files` if it is given. The
+    published `rejected_uploads` name each refused file.
     """
     store = open_store(spark, source)
     load = CatalogLoad(store, read_catalog_feed(spark, files) if files else catalog_feed(store["catalog_upload"]))
     additions, verdicts = load.outcome()
     release = Release(spark, target).copy_state(store).append_all(additions)
-    release.replace("rejected_uploads", rejected(verdicts).select("upload_id", "message")).publish()
-    return verdicts.drop("uploaded_at")
+    release.replace("rejected_uploads", rejected(verdicts).select("upload_id", "file_name", "message")).publish()
+    return verdicts.drop("uploaded_at", "file_name")
 
 
 def load_products(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from tallyhouse.jobs import catalog
 from tallyhouse.jobs.catalog import catalog_load, merge_duplicate_categories
 from tallyhouse.sources.catalog_files import read_catalog_feed
 from tallyhouse.sources.store import open_store
@@ -34,7 +37,7 @@ def test_files_load_whole_or_not_at_all_and_only_once(spark, shop, target):
     assert rows(after["product"]) == [*SHOP["product"], (6, "Juice", 4.0), (7, "Ice", 10.0), (8, "Straw", 0.5)]
     assert rows(after["category"]) == [*SHOP["category"], (6, "Cold"), (7, "")]
     assert rows(after["productcategory"])[7:] == [(8, 6, 1), (9, 6, 6), (10, 7, 6), (11, 7, 6), (12, 8, 7)]
-    assert rows(after["rejected_uploads"]) == [it for it in messages if it[1]]
+    assert rows(after["rejected_uploads"], "upload_id", "message") == [it for it in messages if it[1]]
 
 
 def test_files_can_come_from_a_folder(spark, shop, tmp_path):
@@ -51,18 +54,46 @@ def test_files_can_come_from_a_folder(spark, shop, tmp_path):
     ]
 
 
+def test_every_file_of_a_folder_gets_a_verdict_that_names_it(spark, shop, tmp_path, target):
+    folder = tmp_path / "my files"
+    (folder / "_more").mkdir(parents=True)
+    files = {"empty.csv": b"", "_b.csv": b"A,Juice,2", "bad +é%20.csv": b"A,Ice,1\nA,Th\xe9,2", "_more/c": b"A,juice,1"}
+    for age, (name, content) in enumerate(files.items()):
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (1000 + age, 1000 + age))
+    assert rows(catalog_load(spark, shop(), target, str(folder)), "products_added") == [(0,), (0,), (0,), (1,)]
+    assert rows(open_store(spark, target)["rejected_uploads"]) == [
+        (1, f"file:{folder}/empty.csv", "Incorrect number of values on line 0."),
+        (3, f"file:{folder}/bad +é%20.csv", "Invalid UTF-8 on line 1."),
+        (4, f"file:{folder}/_more/c", "Product juice already exists."),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "added"),
+    [
+        (catalog.load_products, "product", [(6, "Juice", 4.0), (7, "Ice", 1.0)]),
+        (catalog.load_categories, "category", [(6, "Cold")]),
+        (catalog.link_categories, "productcategory", [(8, 6, 1), (9, 6, 6), (10, 7, 6)]),
+    ],
+)
+def test_each_loader_publishes_its_table_with_the_new_rows(spark, shop, target, job, table, added):
+    job(spark, shop(catalog_upload=[upload(1, "drinks|Cold,Juice,4\nCOLD,Ice,1")]), target)
+    assert rows(open_store(spark, target)[table]) == SHOP[table] + added
+
+
 def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     long_file = "".join(f"A,é{number},1\r\n" + "\n" * (number % 3) for number in range(400))
-    contents = [long_file, long_file + "end", "\n", "\ufeffA,marked,1\n", "\ufeffA,marked,1"]
+    contents = [long_file, long_file + "end", "\n", "\ufeffA,marked,1\n", "\ufeffA,marked,1", "\ufeff", ""]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
         os.utime(tmp_path / f"{number}.csv", (1000, 1000))
     assert rows(read_catalog_feed(session, tmp_path), "upload_id", "line_no", "line") == [
         (upload_id, *numbered)
         for upload_id, content in enumerate(contents, start=1)
-        for numbered in enumerate(content.removeprefix("\ufeff").split("\n"))
+        for numbered in enumerate(content.split("\n"))
     ]
 
 
