@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.patterns import containing
 from tallyhouse.functions.text import fold
 from tallyhouse.functions.times import MINUTE, micros_between, utc_date, week_start
-from tallyhouse.plans.frames import join_hot, union_all
+from tallyhouse.plans.frames import join_hot, not_among, union_all
 from tallyhouse.plans.ordered import with_previous
-from tallyhouse.plans.pattern_join import pattern_join
+from tallyhouse.plans.pattern_join import length_join, pattern_join
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.requests import ORDER, on_route, searches
 from tallyhouse.sources.store import Source, open_store
@@ -57,8 +57,10 @@ def unmatched_search_terms(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("pattern", containing("term"))
     )
-    matched = pattern_join(terms, store["product"].select(fold("name").alias("text"))).select("pattern").distinct()
-    return terms.join(matched, "pattern", "left_anti").drop("pattern")
+    names = store["product"].select(fold("name").alias("text"))
+    lengths = names.select(F.length("text").alias("length")).distinct()
+    matched = union_all([pattern_join(terms, names), length_join(terms, lengths)])
+    return not_among(terms, matched, "pattern").drop("pattern")
 
 
 def approx_frequent_search_terms(spark: SparkSession, source: Source, one_in: int = 200) -> DataFrame:

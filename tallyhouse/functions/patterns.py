@@ -12,14 +12,24 @@ _ESCAPED = r"(?s)\\(.)"
 _LITERAL_RUN = r"(?:\\.|[^%_])++"
 
 
+def has_literal(pattern: Column) -> Column:
+    """Whether the pattern asks for any character. If not, only the length of a name matters."""
+    return pattern.rlike("[^%_]")
+
+
+def _tidy(pattern: Column) -> Column:
+    """One spelling for all patterns that start with `%` and ask for nothing but the same least length."""
+    return F.when(has_literal(pattern), pattern).otherwise(F.concat(F.lit("%"), F.replace(pattern, F.lit("%"))))
+
+
 def containing(term: Column | str) -> Column:
     """The pattern for names that contain a term. Wildcards inside the term stay wildcards."""
-    return F.concat(F.lit("%"), fold(term), F.lit("%"))
+    return _tidy(F.concat(F.lit("%"), fold(term), F.lit("%")))
 
 
 def ending_with(term: Column | str) -> Column:
     """The pattern for names that end with a term."""
-    return F.concat(F.lit("%"), fold(term))
+    return _tidy(F.concat(F.lit("%"), fold(term)))
 
 
 def literal_runs(pattern: Column) -> Column:

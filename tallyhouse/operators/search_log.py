@@ -11,7 +11,7 @@ from tallyhouse.functions.patterns import containing, ending_with
 from tallyhouse.functions.text import fold
 from tallyhouse.operators import views
 from tallyhouse.plans.frames import join_hot, run_together, union_all
-from tallyhouse.plans.pattern_join import pattern_join
+from tallyhouse.plans.pattern_join import length_join, pattern_join
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.store import Store
 
@@ -22,6 +22,10 @@ def _summary(kind: str) -> list[Column]:
     return [F.count("*").alias(f"{kind}_count"), F.min(f"{kind}_id").alias(f"first_{kind}_id")]
 
 
+def _merged_summary() -> list[Column]:
+    return [F.sum("product_count").alias("product_count"), F.min("first_product_id").alias("first_product_id")]
+
+
 def _given(term: str) -> Column:
     return F.col(term) != ""
 
@@ -43,25 +47,32 @@ def _searchable_products(store: Store) -> DataFrame:
     return materialize(filed.select("product_id", fold("name").alias("text"), category_ids))
 
 
-def _found_by_name(asked: DataFrame, products: DataFrame) -> DataFrame:
-    """Per name pattern, the products found: in all where `category_id` is null, else within that category.
+def _matches(asked: DataFrame, products: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """What the name patterns find, and the (pattern, category_id) that both patterns of each category term find.
 
-    Products carry their categories into the join, so matches are counted where they arise and never shuffled.
+    The former counts products: in all where `category_id` is null, else within that category. Products carry
+    their categories into the join, so matches are counted where they arise and never shuffled.
     """
-    found = pattern_join(asked.where(_given("name")).select(F.col("name").alias("pattern")), products)
-    overall_and_each = F.array_prepend("category_ids", F.lit(None).cast("bigint"))
-    return materialize(
-        found.select(F.col("pattern").alias("name"), "product_id", F.explode(overall_and_each).alias("category_id"))
-        .groupBy("name", "category_id")
-        .agg(*_summary("product"))
+    roles = [F.struct(F.lit(term == "name").alias("is_product"), F.col(term).alias("pattern")) for term in _TERMS]
+    patterns = asked.select(F.inline(F.array(*roles))).where(_given("pattern"))
+    categories = views.categories(store).select(fold("name").alias("text"), F.array("category_id").alias("counts_in"))
+    overall_and_each = F.array_prepend("category_ids", F.lit(None).cast("bigint")).alias("counts_in")
+    texts = union_all([products.select("product_id", "text", overall_and_each), categories])
+    texts = texts.withColumn("is_product", F.isnotnull("product_id"))
+
+    def counted(found: DataFrame, key: Column) -> DataFrame:
+        filed = found.withColumn("category_id", F.explode("counts_in"))
+        return filed.groupBy("is_product", key, "category_id").agg(*_summary("product"))
+
+    by_letters = counted(pattern_join(patterns, texts, ["is_product"]), F.col("pattern"))
+    by_length = (
+        length_join(patterns, counted(texts, F.length("text").alias("length")), ["is_product"])
+        .groupBy("is_product", "pattern", "category_id")
+        .agg(*_merged_summary())
     )
-
-
-def _found_by_category(asked: DataFrame, store: Store) -> DataFrame:
-    """(pattern, category_id) for both patterns of every category term."""
-    patterns = asked.where(_given("category")).select(F.explode(F.array("category", "suffix")).alias("pattern"))
-    names = views.categories(store).select("category_id", fold("name").alias("text"))
-    return materialize(pattern_join(patterns, names).drop("text"))
+    found = materialize(by_letters.unionByName(by_length))
+    by_name = found.where("is_product").drop("is_product").withColumnRenamed("pattern", "name")
+    return by_name, found.where(~F.col("is_product")).select("pattern", "category_id")
 
 
 def _product_answers(terms: DataFrame, products: DataFrame, by_name: DataFrame, by_category: DataFrame) -> DataFrame:
@@ -73,7 +84,7 @@ def _product_answers(terms: DataFrame, products: DataFrame, by_name: DataFrame,
         .select(F.col("pattern").alias("category"), "first_product_id", "product_count")
         .distinct()
         .groupBy("category")
-        .agg(F.sum("product_count").alias("product_count"), F.min("first_product_id").alias("first_product_id"))
+        .agg(*_merged_summary())
     )
     return union_all(
         [
@@ -99,9 +110,7 @@ def _category_answers(terms: DataFrame, store: Store, by_name: DataFrame, by_cat
 def answer_searches(store: Store, searches: DataFrame) -> DataFrame:
     """How many products and categories each `(request_id, name, category)` search finds, and their lowest ids."""
     asked, products = run_together(store.spark, [lambda: _with_patterns(searches), lambda: _searchable_products(store)])
-    by_name, by_category = run_together(
-        store.spark, [lambda: _found_by_name(asked, products), lambda: _found_by_category(asked, store)]
-    )
+    by_name, by_category = _matches(asked, products, store)
     terms = asked.select(*_TERMS).distinct()
     answers = _product_answers(terms, products, by_name, by_category).join(
         _category_answers(terms, store, by_name, by_category), _TERMS, "full"

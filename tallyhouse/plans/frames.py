@@ -10,8 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 2**20
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -55,17 +53,6 @@ def hashed_bit(value: Column | str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(value), F.lit(64)).cast("int"))
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """The rows that are `among` the keys, and a few others, without shuffling the rows.
-
-    This is a Bloom filter held as a table of 64-bit words. However many keys there are, at most
-    `FILTER_WORDS` of them are broadcast; more keys only let more other rows through.
-    """
-    word, bit = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(FILTER_WORDS)), hashed_bit(on)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions ahead of a step that multiplies them.
 

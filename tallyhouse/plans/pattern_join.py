@@ -1,66 +1,80 @@
 """Matching many wildcard patterns against many texts without comparing each with each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.patterns import is_substring_test, literal_runs, to_regex
-from tallyhouse.plans.frames import join_hot, probably_among, spread
+from tallyhouse.functions.patterns import has_literal, is_substring_test, literal_runs, to_regex
+from tallyhouse.plans.frames import among, join_hot, spread
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
-# Lengths of the text pieces that patterns are looked up by. Long pieces stay rare as texts multiply;
-# length 0 serves patterns that consist of wildcards only.
-PIECE_LENGTHS = (0, 1, 3, 5, 8, 16)
+# Lengths of the text pieces that patterns are looked up by. Long pieces stay rare as texts multiply.
+PIECE_LENGTHS = (1, 3, 5, 8, 16)
 
 
 def _pieces(frame: DataFrame, text: str, lengths: Column) -> DataFrame:
     """One row per substring of the given lengths, with its `piece` and its `start`."""
     sized = frame.withColumn("length", F.explode(lengths)).where(F.col("length") <= F.length(text))
-    last_start = F.when(F.col("length") == 0, 1).otherwise(F.length(text) - F.col("length") + 1)
     return (
-        sized.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        sized.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("length") + 1)))
         .withColumn("piece", F.substring(text, F.col("start"), F.col("length")))
         .drop("length")
     )
 
 
-def pattern_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pair each distinct `pattern` with the rows of `texts` whose `text` it matches.
+def pattern_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each distinct `pattern` that has a literal with the `texts` that agree `on` it and whose `text` it matches.
 
     A matching text contains every piece of the pattern's literal runs. Each pattern is therefore
     joined only with the texts that contain its rarest piece, and is then checked in full. A pattern
     with a piece that no text contains, as most typos have, meets no text at all. `texts` is read twice.
     """
-    longest_run = F.coalesce(F.array_max(F.transform("runs", lambda run: F.length(run))), F.lit(0))
+    pattern, key = F.col("pattern"), [*on, "piece"]
+    longest_run = F.array_max(F.transform("runs", lambda run: F.length(run)))
     usable = F.array_max(F.filter(F.lit(list(PIECE_LENGTHS)), lambda length: length <= longest_run))
-    parsed, lengths = materialize_measured(
-        patterns.select("pattern")
+    runs = (
+        patterns.select(*on, pattern)
         .distinct()
-        .withColumn("runs", literal_runs(F.col("pattern")))
-        .withColumn("usable", usable),
-        F.collect_set("usable"),
+        .withColumn("runs", literal_runs(pattern))
+        .withColumn("usable", usable)
+        .withColumn("run", F.explode("runs"))
+    )
+    wanted, lengths = materialize_measured(
+        _pieces(runs, "run", F.array("usable")).select(*key, pattern), F.collect_set(F.length("piece"))
     )
 
-    runs = parsed.select("pattern", "usable", F.explode_outer("runs").alias("run")).fillna({"run": ""})
-    wanted = _pieces(runs, "run", F.array("usable")).select("pattern", "piece")
-    text_pieces = _pieces(spread(texts, "text"), "text", F.lit(sorted(lengths) or [0]))
-    occurrences = probably_among(text_pieces.select("piece"), wanted, "piece").groupBy("piece").count()
-    rarest = (
-        join_hot(wanted, occurrences, "piece", "left")
-        .groupBy("pattern")
+    text_pieces = _pieces(spread(texts, "text"), "text", F.lit(sorted(lengths) or [PIECE_LENGTHS[-1]]))
+    occurrences = among(text_pieces.select(*key), wanted, "piece").groupBy(*key).count()
+    plain = is_substring_test(pattern)
+    probes = materialize(
+        join_hot(wanted, occurrences, key, "left")
+        .groupBy(*on, pattern)
         .agg(F.min_by("piece", "count").alias("piece"), F.bool_and(F.col("count").isNotNull()).alias("possible"))
         .where("possible")
-    )
-    plain = is_substring_test(F.col("pattern"))
-    probes = materialize(
-        rarest.select(
-            "pattern",
-            "piece",
-            F.when(plain, F.get(literal_runs(F.col("pattern")), 0)).alias("needle"),
-            F.when(~plain, to_regex(F.col("pattern"))).alias("regex"),
+        .select(
+            *key,
+            pattern,
+            F.when(plain, F.get(literal_runs(pattern), 0)).alias("needle"),
+            F.when(~plain, to_regex(pattern)).alias("regex"),
         )
     )
 
     first_occurrence = F.instr("text", F.col("piece")) == F.col("start")
     matches = F.coalesce(F.contains("text", "needle"), F.regexp_like("text", "regex"))
-    candidates = probably_among(text_pieces.where(first_occurrence), probes, "piece").join(probes, "piece")
-    return candidates.where(matches).select("pattern", *texts.columns)
+    return text_pieces.join(probes, key).where(F.when(first_occurrence, matches)).select(pattern, *texts.columns)
+
+
+def length_join(patterns: DataFrame, summaries: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each distinct `pattern` without a literal with the `summaries` of the texts of each `length` that it fits.
+
+    Such a pattern may match every text, so it must never meet the texts themselves.
+    """
+    pattern = F.col("pattern")
+    asked = patterns.where(~has_literal(pattern)).select(*on, pattern).distinct()
+    return (
+        summaries.withColumn("least", F.explode(F.sequence(F.lit(0), "length")))
+        .join(asked.withColumn("least", F.length(F.replace(pattern, F.lit("%")))), [*on, "least"])
+        .where(pattern.contains("%") | (F.col("least") == F.col("length")))
+        .drop("least", "length")
+    )

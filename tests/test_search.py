@@ -1,14 +1,17 @@
 """The four search modes on the hand-made store."""
 
 import json
+from itertools import product
 
 import pytest
 
+from tallyhouse.functions.patterns import containing
 from tallyhouse.jobs.search import catalog_search, search_documents
 from tallyhouse.operators import search
+from tallyhouse.plans.pattern_join import length_join, pattern_join
 from tallyhouse.sources.store import open_store
 from tests.support.shop import request
-from tests.support.tables import rows
+from tests.support.tables import arrow_table, rows
 
 # (name term, category term, product ids, category ids)
 SEARCHES = [
@@ -19,6 +22,8 @@ SEARCHES = [
     ("t\\_a", "", [], []),
     ("m\\ug", "g%r", [3], [3]),
     ("", "sories", [], [5]),
+    ("%____%_%_", "_%", [1, 2, 4], [1, 2, 4]),
+    ("", "_" * 11, [3], [3, 5]),
 ]
 
 
@@ -37,6 +42,19 @@ def test_the_log_gets_the_same_answers(spark, shop):
     ]
 
 
+def test_terms_of_wildcards_only_meet_lengths_instead_of_products(spark, shop):
+    terms = ["".join(term) for term in product("%_", repeat=10)]
+    patterns = spark.createDataFrame(arrow_table("term string", zip(terms))).select(containing("term").alias("pattern"))
+    names = spark.range(5000).selectExpr("string(id) AS text")
+    assert pattern_join(patterns, names).isEmpty()
+    assert length_join(patterns, names.selectExpr("length(text) AS length").distinct()).count() == 2 + 3 + 4 + 5
+
+    log = [request(number, "search", None, {"name": term}) for number, term in enumerate(terms)]
+    answers = catalog_search(spark, shop(api_request=log, product=[(it, str(it), 1.0) for it in range(5000)]))
+    at_least = [5000, 5000, 4990, 4900, 4000, *[0] * 6]
+    assert rows(answers, "request_id", "product_count") == list(enumerate(at_least[it.count("_")] for it in terms))
+
+
 def test_a_found_product_lists_all_its_categories_once(spark, shop):
     pages = rows(search_documents(spark, shop(), category="drinks", page_size=2))
     assert [page[:3] for page in pages] == [(0, 2, 2), (1, 0, 1)]
