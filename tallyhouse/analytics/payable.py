@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.wallets import WEI, as_wei, covers
 from tallyhouse.operators import ledger, views
-from tallyhouse.plans.frames import join_hot
+from tallyhouse.plans.frames import join_hot, union_all
 from tallyhouse.plans.ordered import with_page, with_running_sums
 from tallyhouse.plans.scratch import materialize_measured
 from tallyhouse.sources.schemas import CREATED
@@ -28,19 +28,25 @@ def _funds_at_page_starts(pages: DataFrame) -> DataFrame:
 
     Every page guesses its start, works out what it would spend, and corrects the guess by what the
     pages before it spend. Each pass makes at least one more page right, and in practice only the few
-    pages around the point where the money runs out need a pass of their own.
+    pages around the point where the money runs out need a pass of their own. The pages before a wallet's
+    first wrong guess are right, and take no part in later passes.
     """
-    starts, changed = pages.select("wallet", "page", F.col("funds").alias("start")), True
-    while changed:
-        spent = (F.col("start") - F.aggregate("orders", "start", _after_turn)).alias("spent")
-        spending = pages.join(starts, ["wallet", "page"]).select("wallet", "page", "funds", "start", spent)
+    guesses, settled, wrong = pages.select("wallet", "page", "funds", F.col("funds").alias("start")), [], True
+    while wrong:
+        spent = F.col("start") - F.aggregate("orders", "start", _after_turn)
+        spending = pages.drop("funds").join(guesses, ["wallet", "page"]).withColumn("spent", spent).drop("orders")
         running = with_running_sums(spending, ["wallet"], ["page"], spent_so_far=F.col("spent"))
         corrected = F.col("funds") - F.col("spent_so_far") + F.col("spent")
-        starts, changed = materialize_measured(
-            running.select("wallet", "page", corrected.alias("start"), (corrected != F.col("start")).alias("changed")),
-            F.count_if("changed"),
+        starts, wrong = materialize_measured(
+            running.select("wallet", "page", corrected.alias("start"), (corrected != F.col("start")).alias("wrong")),
+            F.count_if("wrong"),
         )
-    return starts.drop("changed")
+        first_wrong = starts.where("wrong").groupBy("wallet").agg(F.min(F.struct("page", "start")).alias("resume"))
+        starts = join_hot(starts, first_wrong, "wallet", "left")
+        is_open = (F.col("page") >= F.col("resume.page")).eqNullSafe(True)
+        settled.append(starts.where(~is_open).select("wallet", "page", "start"))
+        guesses = starts.where(is_open).select("wallet", "page", F.col("resume.start").alias("funds"), "start")
+    return union_all(settled)
 
 
 def payable_orders(spark: SparkSession, source: Source, orders_per_page: int = ORDERS_PER_PAGE) -> DataFrame:

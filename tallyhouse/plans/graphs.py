@@ -1,12 +1,15 @@
 """Graph searches as repeated joins. Both shorten long chains instead of walking them step by step."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import join_hot, union_all
-from tallyhouse.plans.scratch import materialize, materialize_measured
+from tallyhouse.plans.frames import among, join_hot, union_all
+from tallyhouse.plans.scratch import materialize, materialize_measured, scan_together
+
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,12 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if remaining == 0:
             break
+        tasks = math.ceil(remaining / EDGES_PER_TASK)  # The graph shrinks quickly, and so should its number of files.
         ranks = {end: F.xxhash64(end, F.lit(seed)) if seed % 3 == 2 else F.lit(0) for end in "ab"}
         lower_end = F.least(*[F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()])
         move = materialize(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
             .groupBy("node")
             .agg(F.min("lower_end")["node"].alias("component"))
+            .coalesce(tasks)
         )
         moves.append(move)
         edges, remaining = materialize_measured(
@@ -37,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
+            .coalesce(tasks)
         )
 
     # Composing from the last pass backwards keeps all but the final join small.
@@ -83,7 +89,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, hops, source) for every node that distinct `(origin, target)` edges connect to a `node` of `sources`.
 
     `hops` is the length of the shortest path and `source` the smallest source at that distance.
-    Distances spread only between junctions, over edges as long as the chains they stand for.
+    Distances spread only between junctions, over edges as long as the chains they stand for. Each pass
+    writes only the junctions whose path it has shortened.
     """
     edges = edges.where(F.col("origin") != F.col("target"))
     junctions = _junctions_above(edges, sources)
@@ -96,14 +103,19 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     extended = F.struct((F.col("path.hops") + F.col("steps")).alias("hops"), "path.source").alias("path")
     start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source"))
-    best, improved = sources.distinct().withColumns({"path": start, "improved": F.lit(True)}), True
+    frontier, improved = materialize_measured(sources.distinct().withColumn("path", start))
+    frontiers, shortest = [frontier], F.min("path").alias("path")
     while improved:
-        offers = best.where("improved").join(shortcuts, "node").select(F.col("target").alias("node"), extended)
-        best, improved = materialize_measured(
-            union_all([best.select("node", "path", F.col("path").alias("known")), offers])
+        offers = join_hot(shortcuts, frontier, "node").select(F.col("target").alias("node"), extended)
+        known = among(scan_together(frontiers), offers, "node").withColumn("known", F.col("path"))
+        frontier, improved = materialize_measured(
+            union_all([known, offers])
             .groupBy("node")
-            .agg(F.min("path").alias("path"), (~F.min("path").eqNullSafe(F.min("known"))).alias("improved")),
-            F.count_if("improved"),
+            .agg(shortest, F.min("known").alias("known"))
+            .where(~F.col("path").eqNullSafe(F.col("known")))
+            .drop("known")
         )
-    reached = junctions.join(best.withColumnRenamed("node", "junction"), "junction")
+        frontiers.append(frontier)
+    best = scan_together(frontiers).groupBy("node").agg(shortest)
+    reached = join_hot(junctions, best.withColumnRenamed("node", "junction"), "junction")
     return reached.select("node", extended).select("node", "path.*")

@@ -7,11 +7,12 @@ optimizer its true size, so that Spark broadcasts it only when it really is smal
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scan_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of materialized tables with equal columns, in one scan, which keeps the plan short."""
+    files = [unquote(file) for table in tables for file in table.inputFiles()]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*files)
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and return a scan of the result, in the `reader` session if given."""
     spark = reader or frame.sparkSession

@@ -12,6 +12,7 @@ from tallyhouse.plans import ordered
 from tallyhouse.plans.claims import refused_claimants
 from tallyhouse.plans.frames import join_hot, run_together
 from tallyhouse.plans.graphs import connected_components, nearest_sources
+from tallyhouse.plans.key_ranges import near_keys, sorted_by
 from tallyhouse.plans.pairs import cooccurrences, tiled_pairs
 from tallyhouse.plans.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.plans.similarity import similar_sets
@@ -66,8 +67,8 @@ def test_only_large_groups_have_several_pages(frame, readings):
     assert rows(paged, "turn", "page") == expected
 
 
-@pytest.mark.parametrize("sweep_limit", [0, 30, 1000])
-def test_claims_are_served_in_order(frame, sweep_limit):
+@pytest.mark.parametrize("slice_claims", [7, 30, 1000])
+def test_claims_are_served_in_order(frame, slice_claims):
     random = Random(2)
     wishes = {claimant: set(random.sample(range(60), 2)) for claimant in range(50)}
     wishes |= {100 + link: {100 + link, 101 + link} for link in range(11)}
@@ -78,7 +79,7 @@ def test_claims_are_served_in_order(frame, sweep_limit):
         else:
             granted |= items
     claims = frame("claimant int, item int", [(claimant, item) for claimant, items in wishes.items() for item in items])
-    assert set(rows(refused_claimants(claims, sweep_limit))) == refused
+    assert set(rows(refused_claimants(claims, slice_claims))) == refused
 
 
 def test_a_very_long_chain_of_rivals_takes_few_passes(spark):
@@ -179,3 +180,21 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
         (inside,) = run_together(spark, [lambda: materialize(spark.range(3))])
     assert outside.count() == 3
     assert not any(Location(spark, path).exists() for path in inside.inputFiles())
+
+
+def test_key_ranges_cover_any_batch(frame):
+    random = Random(6)
+    for keys in ([], [None], [-(2**63), 0, 2**63 - 1], [random.getrandbits(64) - 2**63 for _ in range(3000)]):
+        batch = frame("id bigint", zip(keys))
+        assert rows(batch.where(near_keys(batch, "id"))) == rows(batch.dropna())
+
+
+def test_a_batch_reads_as_much_of_a_long_history_as_of_a_short_one(spark):
+    def rows_read(history):
+        batch = spark.range(history - 500, history).union(spark.range(7, 8))
+        found = materialize(sorted_by(spark.range(history), "id")).where(near_keys(batch, "id"))
+        assert len(found.collect()) == 501
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert max(rows_read(200_000), rows_read(2_000_000)) <= 60_000
