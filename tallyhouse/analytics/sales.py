@@ -7,7 +7,7 @@ from tallyhouse.functions.aggregates import total
 from tallyhouse.functions.times import month_label
 from tallyhouse.operators import views
 from tallyhouse.plans.calendar import trailing_days
-from tallyhouse.plans.frames import join_hot
+from tallyhouse.plans.frames import join_hot, union_all
 from tallyhouse.plans.ordered import with_running_sums
 from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import Source, Store, open_store
@@ -44,26 +44,40 @@ def daily_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _orders_by_name(store: Store, lines: DataFrame, filed: DataFrame) -> DataFrame:
+    """(name, month, order_count), with a null name for all orders.
+
+    Each category name is one bit of a 64-bit word. So a line meets a few words however many categories its
+    product has, and an order's repeats vanish in a bitwise or before any shuffle.
+    """
+    lowest_id = F.min("category_id")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), lowest_id.bitwiseAND(63).cast("int"))
+    names = views.categories(store).groupBy("name").agg(F.shiftright(lowest_id, 6).alias("word"), own_bit.alias("bit"))
+    of_product = join_hot(filed, names, "name").groupBy("product_id", "word").agg(F.bit_or("bit").alias("bits"))
+    of_line = join_hot(lines, of_product, "product_id")
+    of_order = of_line.groupBy("order_id", "month", "word").agg(F.bit_or("bits").alias("bits"))
+    reached = join_hot(of_order, names, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    each_and_none = union_all([reached, lines.select("order_id", "month").distinct()])
+    return each_and_none.groupBy("name", "month").agg(F.count("*").alias("order_count"))
+
+
 def category_month_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered units, revenue and orders by category and month, with subtotals that count no line twice.
 
-    Categories overlap, so their rows cannot be added up. Each line is instead counted once under each
-    of its category names and once under none. Months do add up, as an order lies in only one.
+    Categories overlap, so their rows cannot be added up. Each product's monthly sums are instead counted once
+    under each of its category names and once under none. Months do add up, as an order lies in only one.
     """
     store = open_store(spark, source)
-    names = views.category_links(store).groupBy("product_id").agg(F.collect_set("name").alias("names"))
-    catalog = views.products(store).drop("name").join(names, "product_id", "left")
-    lines = join_hot(views.order_lines(store).where(views.is_complete()), catalog, "product_id")
-    each_and_none = F.array_append(F.coalesce("names", F.array()), F.lit(None).cast("string"))
-    monthly = (
-        lines.withColumn("name", F.explode(each_and_none))
-        .groupBy("name", F.trunc("date_created", "month").alias("month"))
-        .agg(
-            total("quantity").alias("units"),
-            total(F.col("price") * F.col("quantity")).alias("revenue"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
+    lines = materialize(
+        views.product_lines(store)
+        .where(views.is_complete())
+        .select("order_id", "product_id", "quantity", "price", F.trunc("date_created", "month").alias("month"))
+    )
+    filed = views.category_links(store).select("product_id", "name").distinct()
+    per_product = lines.groupBy("product_id", "month").agg(
+        total("quantity").alias("units"), total(F.col("price") * F.col("quantity")).alias("revenue")
     )
+    monthly = union_all([per_product, join_hot(filed, per_product, "product_id"), _orders_by_name(store, lines, filed)])
     has_name, has_month = F.col("name").isNotNull(), F.col("month").isNotNull()
     level = F.when(has_name & has_month, "category_month").when(has_name, "category").when(has_month, "month")
     return (

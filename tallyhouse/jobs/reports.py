@@ -17,19 +17,31 @@ from tallyhouse.sources.releases import Release, Target, write_json_lines
 from tallyhouse.sources.schemas import SALES_TABLES
 from tallyhouse.sources.store import Source, Store, open_published, open_store
 
-# Repeated links are counted before they meet the lines, so that they multiply numbers instead of rows.
+# Lines are summed per product before they meet the links. For counting orders, each category name is one bit of
+# a 64-bit word, so a line meets a few words however many categories its product has.
 UNITS_BY_CATEGORY_AND_STATUS = """
-    WITH filed AS (
-        SELECT k.product_id, c.name, count(*) AS links
-        FROM productcategory k JOIN category c ON c.id = k.category_id
-        GROUP BY k.product_id, c.name
+    WITH names AS (
+        SELECT name, shiftright(min(id), 6) AS word, shiftleft(1L, int(min(id) & 63)) AS bit
+        FROM category GROUP BY name
+    ), filed AS (
+        SELECT k.product_id, n.*
+        FROM productcategory k JOIN category c ON c.id = k.category_id JOIN names n ON n.name = c.name
+    ), lines AS (
+        SELECT l.*, o.status FROM productinorder l JOIN store_order o ON o.id = l.order_id
+    ), per_product AS (
+        SELECT product_id, status, count(*) AS line_count, sum(quantity) AS units FROM lines GROUP BY ALL
+    ), sums AS (
+        SELECT name, status, sum(line_count) AS line_count, coalesce(sum(units), 0) AS units
+        FROM filed JOIN per_product USING (product_id) GROUP BY ALL
+    ), per_order AS (
+        SELECT order_id, status, word, bit_or(bits) AS bits
+        FROM lines JOIN (SELECT product_id, word, bit_or(bit) AS bits FROM filed GROUP BY ALL) USING (product_id)
+        GROUP BY ALL
+    ), counts AS (
+        SELECT name, status, count(*) AS order_count
+        FROM per_order JOIN names USING (word) WHERE bits & bit != 0 GROUP BY ALL
     )
-    SELECT f.name, o.status, sum(f.links) AS line_count, coalesce(sum(f.links * l.quantity), 0) AS units,
-           count(DISTINCT o.id) AS order_count
-    FROM productinorder l
-    JOIN store_order o ON o.id = l.order_id
-    JOIN filed f ON f.product_id = l.product_id
-    GROUP BY f.name, o.status
+    SELECT * FROM sums JOIN counts USING (name, status)
 """
 
 
