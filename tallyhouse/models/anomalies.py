@@ -13,13 +13,14 @@ from tallyhouse.sources.store import Source, open_store
 # About the chance that any of the wallets which err only at the usual rates is flagged.
 FALSE_ALARM_RATE = 0.01
 
-_SIGNALS = ("foreign_orders", "unknown_orders")
+# Each sign of probing, with the number of orders on which a wallet could have shown it.
+_SIGNALS = {"foreign_orders": "orders", "unknown_orders": "orders", "refused_pickups": "pickup_orders"}
 
 
-def _surprise(hits: Column, tries: Column, usual_rate: float) -> Column:
+def _surprise(hits: Column, tries: Column, usual_rate: Column) -> Column:
     """The log-likelihood ratio of a wallet's own rate against the usual one; 0 unless its rate is higher."""
 
-    def part(count: Column, rate: float) -> Column:
+    def part(count: Column, rate: Column) -> Column:
         return F.when(count > 0, count * F.log(count / tries / rate)).otherwise(0.0)
 
     return F.when(hits > tries * usual_rate, part(hits, usual_rate) + part(tries - hits, 1 - usual_rate)).otherwise(0.0)
@@ -28,12 +29,14 @@ def _surprise(hits: Column, tries: Column, usual_rate: float) -> Column:
 def suspicious_actors(spark: SparkSession, source: Source) -> DataFrame:
     """Score each well-formed wallet in the event log by how unlikely its attempts are for an honest caller.
 
-    The signs of probing are trying to pay or confirm other customers' orders, and addressing orders
-    that do not exist. They are counted per distinct order, so that retries and busy couriers do not
-    stand out, and one slip weighs far less than a habit. `suspicious` marks scores beyond chance.
+    The signs of probing are trying to pay or confirm other customers' orders, addressing orders that
+    do not exist, and asking in vain to pick orders up. They are counted per distinct order and held
+    against the rates of all other wallets, so that retries and busy couriers do not stand out, and one
+    slip weighs far less than a habit. `suspicious` marks scores beyond chance.
     """
     store = open_store(spark, source)
     foreign = F.col("known") & (F.col("kind") != PICKUP) & ~F.col("by_customer")
+    pickup_refused = F.when(F.col("known") & (F.col("kind") == PICKUP), F.col("message").isNotNull())
     per_order = (
         Lifecycle(store, store["order_event"])
         .verdicts.where("well_formed")
@@ -43,21 +46,26 @@ def suspicious_actors(spark: SparkSession, source: Source) -> DataFrame:
             F.count("message").alias("refused"),
             F.bool_or(foreign).alias("is_foreign"),
             F.bool_or(~F.col("known") & F.col("order_id").isNotNull()).alias("is_unknown"),
+            F.bool_and(pickup_refused).alias("pickup_refused"),
         )
     )
-    wallets, (wallet_count, order_count, *signal_counts) = materialize_measured(
+    counts = sorted({*_SIGNALS, *_SIGNALS.values()})
+    wallets, (wallet_count, *totals) = materialize_measured(
         per_order.groupBy("wallet").agg(
             F.sum("attempts").alias("attempts"),
             F.sum("refused").alias("refused"),
             F.count("order_id").alias("orders"),
             F.count_if("is_foreign").alias("foreign_orders"),
             F.count_if("is_unknown").alias("unknown_orders"),
+            F.count("pickup_refused").alias("pickup_orders"),
+            F.count_if("pickup_refused").alias("refused_pickups"),
         ),
-        F.array(F.count("*"), total("orders"), *map(total, _SIGNALS)),
+        F.array(F.count("*"), *map(total, counts)),
     )
+    of_others = {name: overall - F.col(name) for name, overall in zip(counts, totals)}
     score = sum(
-        _surprise(F.col(signal), F.col("orders"), (count + 1) / (order_count + 2))
-        for signal, count in zip(_SIGNALS, signal_counts)
+        _surprise(F.col(signal), F.col(tries), (of_others[signal] + 1) / (of_others[tries] + 2))
+        for signal, tries in _SIGNALS.items()
     )
     beyond_chance = log(max(wallet_count, 1) / FALSE_ALARM_RATE)
     return wallets.withColumns({"score": score, "suspicious": score > beyond_chance})

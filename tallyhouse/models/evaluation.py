@@ -27,6 +27,11 @@ def mean_absolute_error(rows: DataFrame, actual: str, methods: Mapping[str, Colu
     return measure(_by_method(rows, actual, methods), "mean_absolute_error", F.avg(error))
 
 
+def bias(rows: DataFrame, actual: str, methods: Mapping[str, Column]) -> DataFrame:
+    """The `measure` of how much too high each method's guesses are on average."""
+    return measure(_by_method(rows, actual, methods), "bias", F.avg(F.col("guess") - F.col("actual")))
+
+
 def mean_squared_error(rows: DataFrame, actual: str, methods: Mapping[str, Column]) -> DataFrame:
     """The `measure` of each method's guesses."""
     error = (F.col("guess") - F.col("actual")) ** 2

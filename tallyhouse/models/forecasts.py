@@ -1,7 +1,6 @@
-"""Forecasts of demand and of delivery times. Both aim at the median, which minimizes the absolute error."""
-
-from statistics import median
+"""Forecasts of demand and of delivery times."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +13,8 @@ from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.releases import Target
 from tallyhouse.sources.store import Source, open_store
 
-# Demand is learned from this many days before the held-out ones.
-HISTORY_DAYS = 26 * 7
+# A day counts as at most so many times a category's median day with sales, so that bulk orders do not recur.
+BULK_FACTOR = 4
 
 # A courier's own record is blended with this many imagined deliveries of the usual duration.
 PRIOR_DELIVERIES = 1.0
@@ -25,51 +24,53 @@ DEFAULT_HOURS = 48.0
 MIN_HOURS = 1 / 60
 
 
-def _store_activity(orders: DataFrame) -> tuple[Column, int]:
-    """The expected number of orders on a `day` as weekday share times linear trend, and the first day learned from.
+def _store_activity(orders: DataFrame, half_life_days: float) -> tuple[Column, float]:
+    """The expected orders on a `day` as weekday pattern times linear trend, and the weight of all earlier days.
 
-    Days count from 0, the first one to be forecast.
+    Days count from 0, the first one to be forecast. Only one count per calendar day is collected.
     """
-    day = F.col("day")
-    counts = dict(orders.where(day.between(-HISTORY_DAYS, -1)).groupBy("day").count().collect())
-    days = range(min(counts, default=-1), 0)
-    # Medians keep a sale day from bending either part.
-    weekdays = [median([counts.get(it, 0) for it in days if it % 7 == weekday] or [0]) + 1 for weekday in range(7)]
-    levels = [(counts.get(it, 0) + 1) / weekdays[it % 7] for it in days]
-    half = len(levels) // 2
-    slope = median([(late - early) / half for early, late in zip(levels[:half], levels[half:])] or [0])
-    level = median(value - slope * it for it, value in zip(days, levels))
-    trend = F.greatest(level + slope * day, F.lit(level / 4))
-    return F.lit([float(weight) for weight in weekdays])[F.pmod(day, F.lit(7))] * trend, days.start
+    counted = dict(orders.where(F.col("day") < 0).groupBy("day").count().collect())
+    days = np.arange(min([*counted, -7]), 0)
+    counts, weights = np.array([counted.get(day, 0) for day in days]), 0.5 ** (-days / half_life_days)
+    for _ in range(2):  # The second fit sees sale days cut down to what the first finds plausible.
+        weekdays = (np.bincount(days % 7, weights * counts) + 1e-9) / np.bincount(days % 7, weights)
+        slope, level = np.polyfit(days, counts / weekdays[days % 7], 1, w=np.sqrt(weights)).tolist()
+        floor = max(level / 4, 0.01)
+        expected = weekdays[days % 7] * np.maximum(level + slope * days, floor)
+        counts = np.minimum(counts, 1.5 * expected + 3 * np.sqrt(expected))
+    trend = F.greatest(level + slope * F.col("day"), F.lit(floor))
+    return F.lit(weekdays.tolist())[F.pmod("day", F.lit(7))] * trend, float(weights.sum())
 
 
 def category_demand_forecast(
-    spark: SparkSession, source: Source, target: Target = None, held_out_days: int = 28
+    spark: SparkSession, source: Source, target: Target = None, held_out_days: int = 28, half_life_days: float = 91.0
 ) -> DataFrame:
-    """Forecast each category's ordered units for every one of the last days, from the days before them.
+    """Forecast each category's ordered units for every one of the last days, from all days before them.
 
-    A forecast is the store's expected activity on that day times the category's median demand per
-    unit of activity, which a few bulk orders do not move.
+    A forecast is the store's expected activity on that day times the category's mean demand per unit of
+    activity. A day weighs half as much as one `half_life_days` later. `quality` reports error and bias.
     """
     store = open_store(spark, source)
     first_day = F.date_sub(views.latest_order_date(store), held_out_days - 1)
     day_number, day, units = F.datediff("date_created", first_day).alias("day"), F.col("day"), F.col("units")
-    activity, history_start = _store_activity(store["store_order"].select(day_number))
+    activity, total_weight = _store_activity(store["store_order"].select(day_number), half_life_days)
 
     links = views.category_links(store).select("product_id", "category_id").distinct()
     per_product = views.order_lines(store).groupBy("product_id", day_number).agg(total("quantity").alias("units"))
     daily = join_hot(per_product, links, "product_id").groupBy("category_id", "day").agg(F.sum(units).alias("units"))
-    # Both collections hold at most one value per day of a fixed period.
+    sale = F.struct((units / activity).alias("rate"), (0.5 ** (-day / half_life_days) / total_weight).alias("weight"))
+    # Both collections hold at most one value per calendar day.
     categories = daily.groupBy("category_id").agg(
-        F.bool_or((day < 0) & (units > 0)).alias("in_demand"),
-        F.collect_list(F.when(day.between(history_start, -1), units / activity)).alias("rates"),
+        F.sort_array(F.collect_list(F.when((day < 0) & (units > 0), sale))).alias("sales"),
         F.map_from_entries(F.collect_list(F.when(day >= 0, F.struct(day, units)))).alias("actuals"),
         (total(units, day.between(-held_out_days, -1)) / held_out_days).alias("recent_mean"),
     )
-    all_rates = F.sort_array(F.concat("rates", F.array_repeat(F.lit(0.0), -history_start - F.size("rates"))))
+    low, high = (F.col("sales")[((F.size("sales") - shift) / 2).cast("int")]["rate"] for shift in (1, 0))
+    mean_rate = F.aggregate("sales", F.lit(0.0), lambda so_far, it: so_far + it["weight"] * F.least(it["rate"], "cap"))
     forecasts = materialize(
-        categories.where("in_demand")
-        .withColumn("rate", F.greatest(all_rates[-history_start // 2], F.lit(0.0)))
+        categories.where(F.size("sales") > 0)
+        .withColumn("cap", BULK_FACTOR * (low + high) / 2)
+        .withColumn("rate", mean_rate)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(held_out_days - 1))))
         .select(
             "category_id",
@@ -80,7 +81,8 @@ def category_demand_forecast(
         )
     )
     methods = {"model": F.col("forecast"), "recent_mean": F.col("recent_mean")}
-    quality = evaluation.mean_absolute_error(forecasts, "actual", methods)
+    error = evaluation.mean_absolute_error(forecasts, "actual", methods)
+    quality = error.union(evaluation.bias(forecasts, "actual", methods))
     return evaluation.publish(forecasts.drop("recent_mean"), quality, target)
 
 

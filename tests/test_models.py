@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -15,6 +15,7 @@ from tallyhouse.models.propensity import customer_return_chance, unpaid_order_ri
 from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.segments import customer_segments
 from tallyhouse.sources.store import open_store
+from tests.support.columns import RESULT_COLUMNS, columns_of
 from tests.support.shop import COURIER, OWNER, STRANGER, event
 from tests.support.tables import assert_same_rows, rows, run_sql
 
@@ -64,6 +65,7 @@ def test_facts_are_right_and_predictions_finite(request, scattered, model, table
     export = request.getfixturevalue(tables)
     predicted, facts = FACTS[model]
     result = model(scattered, export)
+    assert columns_of(result) == RESULT_COLUMNS[model.__name__]
     assert_same_rows(rows(result.drop(predicted)), rows(run_sql(export, facts)))
     assert all(math.isfinite(value) and value >= 0 for (value,) in rows(result, predicted))
 
@@ -197,3 +199,26 @@ def test_a_prober_stands_out_from_a_busy_courier_and_a_single_slip(spark, shop):
     )
     flagged = suspicious_actors(spark, export).where("suspicious")
     assert rows(flagged, "wallet", "foreign_orders", "unknown_orders") == [(STRANGER, 11, 5)]
+
+
+def test_probing_through_refused_pickups_is_flagged_but_losing_a_few_races_is_not(spark, shop):
+    rival = "0x" + "e" * 40
+    attempts = [(number, COURIER if number % 4 else rival) for number in range(1, 201)]
+    attempts += [(number, rival if number % 4 else COURIER) for number in range(1, 201, 19)]
+    attempts += [(number, STRANGER) for number in range(1, 201)]
+    export = shop(
+        store_order=[(number, 5.0, "CREATED", date(2025, 1, 1), "", None) for number in range(1, 201)],
+        escrow=[(number, 5, OWNER, OWNER, None, True, False) for number in range(1, 201)],
+        order_event=[event(number, "pickup", *attempt) for number, attempt in enumerate(attempts)],
+    )
+    assert rows(suspicious_actors(spark, export).where("suspicious"), "wallet", "refused_pickups") == [(STRANGER, 200)]
+
+
+def test_sparse_and_old_demand_both_count_in_the_forecast(spark, shop):
+    days = range(428)
+    export = shop(
+        store_order=[(day, 1.0, "CREATED", date(2024, 1, 1) + timedelta(day), "", None) for day in days],
+        productinorder=[(day, 10, 4, day) for day in days[::5]] + [(1000 + day, 10, 3, day) for day in days[:100]],
+    )
+    forecast = dict(rows(category_demand_forecast(spark, export).groupBy("category_id").avg("forecast")))
+    assert forecast[4] == pytest.approx(2, rel=0.05) and 0.1 < forecast[3] < 1
