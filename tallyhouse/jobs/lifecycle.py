@@ -1,49 +1,69 @@
-"""Applying payments, pickups and deliveries to orders and escrows, and settling delivered orders."""
+"""Applying payments, pickups and deliveries to orders and escrows, and settling delivered orders.
+
+The attempts come from the `order_event` log, or with `log="api_request"` from raw calls in the request log.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.wallets import courier_share, owner_share
-from tallyhouse.operators import lifecycle
+from tallyhouse.functions.wallets import courier_share, normal_wallet, owner_share
+from tallyhouse.operators import ledger, lifecycle
 from tallyhouse.operators.lifecycle import DELIVER, PAY, PICKUP, STEPS, Lifecycle
 from tallyhouse.operators.verdicts import if_accepted, rejected
+from tallyhouse.plans.frames import join_hot
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.releases import Release, Target
-from tallyhouse.sources.store import Source, open_store
+from tallyhouse.sources.requests import order_events
+from tallyhouse.sources.store import Source, Store, open_store
+
+EVENT_LOG = "order_event"
+REQUEST_LOG = "api_request"
+
+
+def _events(store: Store, log: str) -> DataFrame:
+    """The attempts in a log. A raw call does not say what its caller owns, so the chain's last balance stands in."""
+    if log == EVENT_LOG:
+        return store[log]
+    if log != REQUEST_LOG:
+        raise ValueError(f"Attempts come from {EVENT_LOG} or {REQUEST_LOG}, not from {log}.")
+    calls = order_events(store[log], balance=F.lit(None)).withColumn("address", normal_wallet("actor"))
+    funds = ledger.net_funds(ledger.money_moves(store["chain_block"], "sender", "receiver")).toDF("address", "balance")
+    return materialize(join_hot(calls.drop("balance"), funds, "address", "left").drop("address"))
 
 
-def _apply(spark: SparkSession, source: Source, target: Target, kinds: Collection[str]) -> Lifecycle:
+def _apply(spark: SparkSession, source: Source, target: Target, log: str, kinds: Collection[str]) -> Lifecycle:
     """Judge the events of some kinds, and publish the tables that these kinds can change."""
     store = open_store(spark, source)
-    outcome = Lifecycle(store, store["order_event"], kinds)
+    outcome = Lifecycle(store, _events(store, log), kinds)
     refused = rejected(outcome.verdicts).select("event_id", "kind", "order_id", "message")
     release = Release(spark, target).copy_state(store).replace("rejected_events", refused)
     if PAY in kinds or PICKUP in kinds:
-        release.replace("escrow", outcome.escrows())
+        release.upsert("escrow", outcome.escrows(only_changed=True), ["order_id"])
     if PICKUP in kinds or DELIVER in kinds:
-        release.replace("store_order", outcome.orders())
+        release.upsert("store_order", outcome.orders(only_changed=True), ["id"])
     if DELIVER in kinds:
         release.replace("payouts", outcome.payouts)
     release.publish()
     return outcome
 
 
-def apply_payments(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def apply_payments(spark: SparkSession, source: Source, target: Target = None, log: str = EVENT_LOG) -> DataFrame:
     """Accept each order's first funded payment from its customer, and mark the escrow paid."""
-    verdicts = _apply(spark, source, target, [PAY]).verdicts
+    verdicts = _apply(spark, source, target, log, [PAY]).verdicts
     return verdicts.select("event_id", "order_id", "message", if_accepted(F.col("wei")).alias("paid_wei"))
 
 
-def apply_pickups(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def apply_pickups(spark: SparkSession, source: Source, target: Target = None, log: str = EVENT_LOG) -> DataFrame:
     """Give each paid order to the first courier who asks with a valid wallet, and make it PENDING."""
-    verdicts = _apply(spark, source, target, [PICKUP]).verdicts
+    verdicts = _apply(spark, source, target, log, [PICKUP]).verdicts
     return verdicts.select("event_id", "order_id", "message", if_accepted(F.col("wallet")).alias("courier_wallet"))
 
 
-def apply_deliveries(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def apply_deliveries(spark: SparkSession, source: Source, target: Target = None, log: str = EVENT_LOG) -> DataFrame:
     """Complete each PENDING order that its customer confirms, and pay out the owner and the courier."""
-    return _apply(spark, source, target, [DELIVER]).verdicts.select(
+    return _apply(spark, source, target, log, [DELIVER]).verdicts.select(
         "event_id",
         "order_id",
         "message",
@@ -52,15 +72,15 @@ def apply_deliveries(spark: SparkSession, source: Source, target: Target = None)
     )
 
 
-def order_state(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def order_state(spark: SparkSession, source: Source, target: Target = None, log: str = EVENT_LOG) -> DataFrame:
     """Bring all orders and escrows up to date from a mixed log of payments, pickups and deliveries."""
-    return _apply(spark, source, target, STEPS).states
+    return _apply(spark, source, target, log, STEPS).states
 
 
-def order_event_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+def order_event_verdicts(spark: SparkSession, source: Source, log: str = EVENT_LOG) -> DataFrame:
     """The answer that every event of a mixed log would have had at its moment."""
     store = open_store(spark, source)
-    return Lifecycle(store, store["order_event"]).verdicts.select("event_id", "message")
+    return Lifecycle(store, _events(store, log)).verdicts.select("event_id", "message")
 
 
 def settle_orders(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -1,11 +1,9 @@
 """From payment to settlement."""
 
 import json
-
-from pyspark.sql import functions as F
+from decimal import Decimal
 
 from tallyhouse.jobs import lifecycle
-from tallyhouse.sources.requests import order_events
 from tallyhouse.sources.store import open_store
 from tests.support.shop import BO, COURIER, OWNER, SHOP, STRANGER, event, request
 from tests.support.tables import at, rows
@@ -68,13 +66,14 @@ def test_events_can_be_read_from_raw_requests(spark, shop):
         ("pay", {"id": "", "keys": keys}, "Missing order id."),
         ("pay", {"id": "three", "keys": keys}, "Invalid order id."),
         ("pay", {"id": 3}, "Missing keys."),
+        ("pay", {"id": 3, "keys": json.dumps({"address": STRANGER})}, "Insufficient funds."),
         ("pay", {"id": "3", "keys": keys}, None),
         ("pick_up_order", {"id": 3.9, "address": COURIER}, None),
         ("delivered", {"id": 3, "keys": keys}, None),
     ]
-    store = open_store(spark, shop(api_request=[request(n, it[0], None, it[1]) for n, it in enumerate(calls)]))
-    events = order_events(store["api_request"], balance=F.lit(100))
-    verdicts = lifecycle.order_event_verdicts(spark, store.with_tables(order_event=events))
+    log = [request(number, route, None, body) for number, (route, body, _) in enumerate(calls)]
+    funding = (1, at(0), OWNER, [(None, BO, Decimal(100), "issue", None)])
+    verdicts = lifecycle.order_event_verdicts(spark, shop(api_request=log, chain_block=[funding]), log="api_request")
     assert rows(verdicts) == [(number, it[2]) for number, it in enumerate(calls)]
 
 
