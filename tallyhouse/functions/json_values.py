@@ -60,5 +60,5 @@ def json_integer(value: Column) -> Column:
 
 def is_huge_integer(value: Column) -> Column:
     """Whether a value that is no `json_integer` is a positive integer all the same, beyond 64 bits."""
-    spelled = F.coalesce(integer_digits(json_text(value)), F.to_json(value), F.lit(""))
-    return spelled.rlike(r"\A\+?[0-9]")
+    from_text = ~integer_digits(value.try_cast("string")).startswith("-")
+    return F.when(_is_string(value), from_text).otherwise(value.try_cast("double") > 0).eqNullSafe(True)

@@ -27,7 +27,8 @@ def parse_order_items(spark: SparkSession, source: Source, target: Target = None
     return release.publish()["order_items"]
 
 
-def _check_and_number(store: Store) -> tuple[DataFrame, DataFrame]:
+def _check_and_number(store: Store) -> tuple[DataFrame, DataFrame, int]:
+    """All checked requests, the accepted ones with their order ids, and the last id before those."""
     checked, last_id = run_together(
         store.spark,
         [
@@ -35,20 +36,30 @@ def _check_and_number(store: Store) -> tuple[DataFrame, DataFrame]:
             lambda: store.last_id("store_order"),
         ],
     )
-    return checked, intake.number_orders(checked, last_id)
+    return checked, intake.number_orders(checked, last_id), last_id
 
 
 def order_intake(
-    spark: SparkSession, source: Source, target: Target = None, owner_wallet: str = intake.DEFAULT_OWNER_WALLET
+    spark: SparkSession, source: Source, target: Target = None, owner_wallet: str | None = None
 ) -> DataFrame:
-    """Validate and price order requests, and store the good ones as orders with their lines and escrows."""
+    """Validate and price order requests, and store the good ones as orders with their lines and escrows.
+
+    The escrows pay out to `owner_wallet`, by default to that of the store's newest escrow. A stored escrow
+    that has lost its order and bears a new order's id moves to `displaced_escrows`.
+    """
     store = open_store(spark, source)
-    checked, placed = _check_and_number(store)
+    (checked, placed, last_order), last_line, owner = run_together(
+        spark,
+        [
+            lambda: _check_and_number(store),
+            lambda: store.last_id("productinorder"),
+            lambda: intake.payee(store, owner_wallet),
+        ],
+    )
     refused = rejected(checked).select("request_id", "message")
-    additions = intake.order_additions(placed, store.last_id("productinorder"), owner_wallet)
-    release = Release(spark, target).copy_state(store)
-    # An escrow that lost its order may bear a new order's id, and then gives way.
-    release.upsert("escrow", additions.pop("escrow"), ["order_id"])
+    additions = intake.order_additions(placed, last_line, owner)
+    release = Release(spark, target).copy_state(store).upsert("escrow", additions.pop("escrow"), ["order_id"])
+    release.replace("displaced_escrows", intake.displaced_escrows(store, placed, last_order))
     release.append_all(additions).replace("rejected_orders", refused).publish()
     return union_all([refused, placed.select("request_id", "order_id", "amount", utc_date("ts").alias("date_created"))])
 
@@ -56,15 +67,15 @@ def order_intake(
 def create_order_lines(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish only the order lines that the accepted requests add."""
     store = open_store(spark, source)
-    _, placed = _check_and_number(store)
+    _, placed, _ = _check_and_number(store)
     lines = intake.create_lines(placed, store.last_id("productinorder"))
     Release(spark, target).copy_state(store).append("productinorder", lines).publish()
     return lines.select("id", "order_id", "product_id", "quantity")
 
 
-def open_escrows(spark: SparkSession, source: Source, owner_wallet: str = intake.DEFAULT_OWNER_WALLET) -> DataFrame:
+def open_escrows(spark: SparkSession, source: Source, owner_wallet: str) -> DataFrame:
     """The unpaid escrow that each accepted order request opens."""
-    _, placed = _check_and_number(open_store(spark, source))
+    _, placed, _ = _check_and_number(open_store(spark, source))
     return intake.open_escrows(placed, owner_wallet).drop("courier_wallet")
 
 
@@ -78,28 +89,21 @@ def delivery_documents(spark: SparkSession, source: Source, page_size: int = doc
     return documents.delivery_documents(open_store(spark, source), page_size)
 
 
-def customer_orders(spark: SparkSession, source: Source, email: str = "Purchasing@Wholesale.example") -> DataFrame:
+def customer_orders(spark: SparkSession, source: Source, email: str) -> DataFrame:
     """All orders of one customer, whatever the case and accents of their email."""
     return history.customer_orders(open_store(spark, source), email)
 
 
-def order_history(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    email: str | None = None,
-    products_per_record: int = history.PRODUCTS_PER_RECORD,
-) -> DataFrame:
+def order_history(spark: SparkSession, source: Source, target: Target = None, email: str | None = None) -> DataFrame:
     """Publish a nested JSON record per order, of one customer or of all, and return them flattened.
 
     The result has one row per order and product, or one with position 0 for an order without products.
     """
-    records = history.order_history(open_store(spark, source), email, products_per_record)
+    records = history.order_history(history.of_customer(open_store(spark, source), email))
     saved = write_json_lines(records, "order_history", target)
-    position = F.col("part") * products_per_record + F.col("index") + 1
     return saved.select("*", F.posexplode_outer("products").alias("index", "product")).select(
         "order_id",
-        F.coalesce(position, F.lit(0)).alias("position"),
+        F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
         "email",
         "status",
         F.col("price").alias("order_price"),
@@ -112,8 +116,12 @@ def order_history(
 
 
 def order_history_documents(
-    spark: SparkSession, source: Source, target: Target = None, page_size: int = documents.PAGE_SIZE
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    email: str | None = None,
+    page_size: int = documents.PAGE_SIZE,
 ) -> DataFrame:
-    """Publish each customer's order history as the JSON documents that the store shows them."""
-    pages = documents.history_documents(open_store(spark, source), page_size)
+    """Publish the order history of one customer, or of each, as the JSON documents that the store shows them."""
+    pages = documents.history_documents(history.of_customer(open_store(spark, source), email), page_size)
     return Release(spark, target).replace("history_documents", pages).publish()["history_documents"]

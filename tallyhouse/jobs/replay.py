@@ -15,14 +15,15 @@ from tallyhouse.operators import reports, users
 from tallyhouse.operators.catalog_load import CatalogLoad
 from tallyhouse.operators.lifecycle import Lifecycle
 from tallyhouse.operators.verdicts import rejected
-from tallyhouse.plans.frames import run_together, union_all
+from tallyhouse.plans.frames import not_among, run_together, union_all
 from tallyhouse.plans.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.catalog_files import catalog_feed
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, Store, open_published, open_store
 
-# Each log, with the column that says when its entries happened.
+# Each log, with the column that says when its entries happened, and the one that tells them apart.
 LOG_TIMES = {"catalog_upload": "uploaded_at", "api_request": "ts", "order_event": "ts"}
+LOG_IDS = {"catalog_upload": "upload_id", "api_request": "request_id", "order_event": "event_id"}
 
 
 def _journal(verdicts: DataFrame, action: Column, entry_id: str, ts: str = "ts") -> DataFrame:
@@ -39,16 +40,18 @@ def _overlay(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
 class _Period:
     """One period on its way into a release. Each step returns its journal and leaves `store` as it changed it."""
 
-    def __init__(self, store: Store, target: Target, owner_wallet: str):
+    def __init__(self, store: Store, target: Target, owner_wallet: str | None):
         self.store = store
         self.release = Release(store.spark, target)
         self.owner_wallet = owner_wallet
 
-    def publish(self, applied_through: int | None) -> Store:
+    def publish(self, applied_through: int | None, late: bool = False) -> Store:
         """Apply the store's logs to its tables, and publish the outcome."""
         with scratch_scope(self.store.spark):
             journals = run_together(self.store.spark, [self._apply_sales, self._apply_accounts])
-            return self.release.append("journal", union_all(journals)).publish(applied_through=applied_through)
+            self.release.append("journal", union_all(journals).withColumn("late", F.lit(late)))
+            ids = [self.store[log].select(F.lit(log), key).toDF("log", "entry_id") for log, key in LOG_IDS.items()]
+            return self.release.append("read_entries", union_all(ids)).publish(applied_through=applied_through)
 
     def _apply_sales(self) -> DataFrame:
         uploads = self._load_uploads()
@@ -73,13 +76,14 @@ class _Period:
     def _take_orders(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Also returns the new orders and escrows, which events may still change before they are published."""
         checked = materialize(intake.validate_orders(self.store, self.store["api_request"]))
-        placed = intake.number_orders(checked, self.store.last_id("store_order"))
+        last_order = self.store.last_id("store_order")
+        placed = intake.number_orders(checked, last_order)
         lines = intake.create_lines(placed, self.store.last_id("productinorder"))
         orders, escrows = intake.create_orders(placed), intake.open_escrows(placed, self.owner_wallet)
         self.release.append("productinorder", lines)
         timed_orders = orders.join(placed.select("order_id", "ts").toDF("id", "placed_at"), "id")
         self._grow({"store_order": timed_orders, "productinorder": lines})
-        # An escrow that lost its order may bear a new order's id, and then gives way.
+        self.release.append("displaced_escrows", intake.displaced_escrows(self.store, placed, last_order))
         self.store = self.store.with_tables(escrow=_overlay(self.store["escrow"], escrows, "order_id"))
         return _journal(union_all([placed, rejected(checked)]), F.lit("order"), "request_id"), orders, escrows
 
@@ -115,6 +119,15 @@ def _entries(logs: Store, after: int | None, through: int | None = None) -> dict
     return entries
 
 
+def _late_entries(logs: Store, state: Store) -> dict[str, DataFrame]:
+    """Each log's entries that belong to a published period but were not there yet."""
+    late = {}
+    for log, entries in _entries(logs, None, state.notes["applied_through"]).items():
+        read = state["read_entries"].where(F.col("log") == log).withColumnRenamed("entry_id", LOG_IDS[log])
+        late[log] = not_among(entries, read, LOG_IDS[log])
+    return late
+
+
 def _period_end(logs: Store, after: int | None, period_days: int) -> int | None:
     """The last microsecond of the next period that has entries, or None if there are no more."""
     times = [log.select(F.unix_micros(LOG_TIMES[name]).alias("at")) for name, log in _entries(logs, after).items()]
@@ -127,13 +140,14 @@ def store_log_replay(
     source: Source,
     target: Target = None,
     period_days: int = 28,
-    owner_wallet: str = intake.DEFAULT_OWNER_WALLET,
+    owner_wallet: str | None = None,
 ) -> DataFrame:
     """Apply uploads, sign-ups, closures, orders and order events in time order; return the journal of verdicts.
 
     Each period publishes all tables, both sales reports, the payouts and the journal as one release.
-    A rerun with the same target goes on after the last published period, so the logs must be complete
-    up to their end. The length of the periods bounds the work that a stop loses, and changes no result.
+    The length of the periods bounds the work that a stop loses, and changes no result. A rerun with the
+    same target goes on after the last published period. Entries that have reached the logs since, but
+    belong to a published period, are first applied to the store as it stands and marked `late`.
     """
     if period_days < 1:
         raise ValueError("A period must last at least one day.")
@@ -142,6 +156,13 @@ def store_log_replay(
     state = open_published(spark, target)
     if "applied_through" not in state.notes:
         state = Release(spark, target).copy_state(logs).publish(applied_through=None)
+    owner_wallet = intake.payee(state, owner_wallet)
+
+    if state.notes["applied_through"] is not None:
+        late = _late_entries(logs, state)
+        if not all(entries.isEmpty() for entries in late.values()):
+            period = _Period(state.with_tables(**late), target, owner_wallet)
+            state = period.publish(state.notes["applied_through"], late=True)
 
     while True:
         start = state.notes["applied_through"]

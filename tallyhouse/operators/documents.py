@@ -92,7 +92,7 @@ def history_documents(store: Store, page_size: int = PAGE_SIZE) -> DataFrame:
 
     entry = F.struct("order_id", F.struct("products", "price", "status", "timestamp").alias("order"))
     documents = (
-        history.nest_products(store, records, history.order_products(store), ["order_id"])
+        history.nest_products(store, records)
         .groupBy("email", "page")
         .agg(
             F.count("*").cast("int").alias("order_count"),

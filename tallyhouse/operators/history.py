@@ -1,7 +1,5 @@
 """Orders as customers and couriers see them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +8,9 @@ from tallyhouse.functions.times import midnight_label
 from tallyhouse.operators import views
 from tallyhouse.operators.search import products_with_categories
 from tallyhouse.plans.frames import join_hot
-from tallyhouse.plans.ordered import with_page
 from tallyhouse.sources.schemas import CREATED
 from tallyhouse.sources.store import Store
 
-# An order with more distinct products than this continues in further records, so that no row outgrows a task.
-PRODUCTS_PER_RECORD = 50_000
-
 
 def orders_to_deliver(store: Store) -> DataFrame:
     """(id, email) of the orders that no courier has picked up, paid or not."""
@@ -28,44 +22,38 @@ def customer_orders(store: Store, email: str) -> DataFrame:
     return store["store_order"].where(fold("email") == fold(F.lit(email)))
 
 
+def of_customer(store: Store, email: str | None) -> Store:
+    """The store with only the orders and lines of one email; without an email, with all."""
+    if email is None:
+        return store
+    own = customer_orders(store, email)
+    own_lines = store["productinorder"].join(own.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    return store.with_tables(store_order=own, productinorder=own_lines)
+
+
 def order_products(store: Store) -> DataFrame:
-    """(order_id, product_id, quantity) per order and distinct known product.
+    """(order_id, product_id, quantity, categories, name, price) per order and distinct known product.
 
     A product that an order repeats shows the quantity of its first line; the lines are not added up.
     """
     first_lines = store["productinorder"].groupBy("order_id", "product_id")
     distinct = first_lines.agg(F.min_by("quantity", "id").alias("quantity"))
-    return distinct.join(views.products(store), "product_id", "left_semi")
+    return join_hot(distinct, products_with_categories(store).withColumnRenamed("id", "product_id"), "product_id")
 
 
-def nest_products(store: Store, records: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give order `records` the `products`, `price` and `timestamp` that customers see.
+def nest_products(store: Store, orders: DataFrame) -> DataFrame:
+    """Give orders the `products`, `price` and `timestamp` that customers see.
 
-    `products` lists (categories, name, price, quantity) for the `order_products` entries with the
-    record's key, by product id. `price` is the order's stored total.
+    `products` lists (categories, name, price, quantity) by product id. `price` is the order's stored total.
     """
     entry = F.struct("product_id", F.struct("categories", "name", "price", "quantity").alias("product"))
-    nested = (
-        join_hot(entries, products_with_categories(store).withColumnRenamed("id", "product_id"), "product_id")
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(entry))["product"].alias("products"))
-    )
+    listed = F.sort_array(F.collect_list(entry))["product"].alias("products")
+    nested = order_products(store).groupBy("order_id").agg(listed)
     shown = {"products": F.coalesce("products", F.array()), "timestamp": midnight_label("date_created")}
-    return records.join(nested, list(key), "left").withColumns(shown).withColumnRenamed("amount", "price")
-
+    return orders.join(nested, "order_id", "left").withColumns(shown).withColumnRenamed("amount", "price")
 
-def order_history(store: Store, email: str | None = None, products_per_record: int = PRODUCTS_PER_RECORD) -> DataFrame:
-    """(order_id, part, email, products, price, status, timestamp) for one customer's orders, or for all.
 
-    `part` is 0 except in the further records of a very large order.
-    """
-    if email is not None:
-        own = customer_orders(store, email)
-        own_lines = store["productinorder"].join(own.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-        store = store.with_tables(store_order=own, productinorder=own_lines)
-
-    key, orders = ["order_id", "part"], views.orders(store)
-    entries = with_page(order_products(store), ["order_id"], ["product_id"], products_per_record, "part")
-    further_parts = entries.where(F.col("part") > 0).select(*key).distinct()
-    records = orders.withColumn("part", F.lit(0)).unionByName(orders.join(further_parts, "order_id"))
-    return nest_products(store, records, entries, key).select(*key, "email", "products", "price", "status", "timestamp")
+def order_history(store: Store) -> DataFrame:
+    """(order_id, email, products, price, status, timestamp) per order."""
+    nested = nest_products(store, views.orders(store))
+    return nested.select("order_id", "email", "products", "price", "status", "timestamp")

@@ -29,11 +29,15 @@ def flatten_transactions(blocks: DataFrame) -> DataFrame:
     return listed.select("block_number", "tx_index", "mined_at", "tx.*")
 
 
+def with_only(blocks: DataFrame, *fields: str) -> DataFrame:
+    """The blocks with only the given fields of their transactions."""
+    return blocks.withColumn("transactions", F.arrays_zip(*[F.col("transactions")[it].alias(it) for it in fields]))
+
+
 def transactions(blocks: DataFrame, *fields: str) -> DataFrame:
     """`flatten_transactions` with only the given fields, which are all that is read, and addresses in lower case."""
-    narrowed = F.arrays_zip(*[F.col("transactions")[field].alias(field) for field in fields])
     addresses = {field: F.lower(field) for field in fields if field in ("sender", "receiver", "party")}
-    return flatten_transactions(blocks.withColumn("transactions", narrowed)).withColumns(addresses)
+    return flatten_transactions(with_only(blocks, *fields)).withColumns(addresses)
 
 
 def money_moves(blocks: DataFrame, *fields: str) -> DataFrame:

@@ -10,16 +10,15 @@ from tallyhouse.plans.ordered import with_position
 from tallyhouse.sources.store import Store
 
 
+def units_by_product(lines: DataFrame) -> DataFrame:
+    """(product_id, sold, waiting) for lines with a `status`: units in delivered orders and in all others."""
+    sold, waiting = total("quantity", views.is_complete()), total("quantity", ~views.is_complete())
+    return lines.groupBy("product_id").agg(sold.alias("sold"), waiting.alias("waiting"))
+
+
 def product_units(store: Store) -> DataFrame:
-    """(product_id, sold, waiting): units in delivered orders and in all others, paid or not."""
-    return (
-        views.order_lines(store)
-        .groupBy("product_id")
-        .agg(
-            total("quantity", views.is_complete()).alias("sold"),
-            total("quantity", ~views.is_complete()).alias("waiting"),
-        )
-    )
+    """`units_by_product` over the lines of all known orders."""
+    return units_by_product(views.order_lines(store))
 
 
 def by_product_name(store: Store, per_product: DataFrame) -> DataFrame:

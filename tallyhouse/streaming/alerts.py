@@ -1,6 +1,6 @@
 """The stream that flags payments which no courier follows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, SECOND, micros_between, whole_periods
@@ -47,11 +47,9 @@ class PickupAlertStream(TimelyStreamJob):
     }
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        kept = stream.drop("actor", "balance").where((F.col("order_id") > 0) & self.is_timely())
-        return self.without_copies(kept)
+        return stream.drop("actor", "balance").where((F.col("order_id") > 0) & self.is_timely())
 
-    def apply(self, batch: DataFrame, release: Release) -> None:
-        latest, frontier = self.advance(batch, release)
+    def advance(self, batch: DataFrame, release: Release, latest: Column, frontier: Column) -> None:
         arrived = batch.where(F.col("kind").isin(PAY, PICKUP)).drop("logged_at")
         wait = micros_between("ts", "pickup.ts")
         outcome = (

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import HOUR, SECOND, micros_between
+from tallyhouse.functions.times import HOUR, micros_between
+from tallyhouse.plans.frames import not_among, union_all
 from tallyhouse.plans.scratch import materialize_measured, scratch_path, scratch_scope
 from tallyhouse.session import is_local, temporary_defaults
 from tallyhouse.sources.filesystem import Location
@@ -28,8 +29,6 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job waits for the watermark to emit rows, so batches without input have nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -64,6 +63,11 @@ class StreamJob(ABC):
     def result(self, published: Store) -> DataFrame:
         """The job's answer according to a release."""
 
+    @property
+    def row_id(self) -> str:
+        """The column that tells the log's rows apart."""
+        return SCHEMAS[self.log].split()[0]
+
     @property
     def published(self) -> Store:
         """The target's current release."""
@@ -79,7 +83,7 @@ class StreamJob(ABC):
         return reader.parquet(str(inbox))
 
     def catch_up(self, inbox: Inbox = None, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Work through the new files of an inbox, or without one through the store's own log in `batches` parts."""
+        """Work through an inbox's new files, or else through the new rows of the store's log in `batches` parts."""
         if batches < 1:
             raise ValueError("A backfill needs at least one batch.")
         transformed = self.transform(self.read(inbox or self._own_inbox().uri))
@@ -118,23 +122,29 @@ class StreamJob(ABC):
         return inbox
 
     def _deliver_log(self, batches: int) -> Iterator[None]:
-        """Move a copy of the store's log into the target's own inbox part by part, pausing after each.
-
-        It pauses once even if all parts are there already, as a stop may have left the last one unread.
-        """
-        backlog = (self.target / "_backlog").uri
-        staged = open_published(self.spark, backlog)
-        if self.log not in staged:
-            parts = _cut(self.store[self.log], self.arrives_by, batches)
-            parts = without_passwords(parts) if self.log == "api_request" else parts
-            staged = Release(self.spark, backlog).replace_partitions(self.log, parts, "part").publish()
-        folders = (Location(self.spark, path) for path in staged.tables[self.log].paths)
-        waiting = [folder for folder in folders if folder.exists()]
-        for folder in waiting:
-            folder.move_to(self._own_inbox() / folder.uri.rpartition("=")[2])
-            yield
-        if not waiting:
-            yield
+        """Move the log's rows that the target's own inbox lacks into it part by part, pausing after each."""
+        inbox, backlog = self._own_inbox(), (self.target / "_backlog").uri
+        if inbox.names():
+            yield  # A stop may have left the last part unread.
+        yield from self._deliver_parts(open_published(self.spark, backlog))
+
+        new = self.store[self.log]
+        if inbox.names():
+            delivered = self.spark.read.schema(SCHEMAS[self.log]).parquet(inbox.uri, recursiveFileLookup=True)
+            new = not_among(new, delivered, self.row_id).select(*new.columns)
+        parts = _cut(new, self.arrives_by, batches)
+        parts = without_passwords(parts) if self.log == "api_request" else parts
+        staged = Release(self.spark, backlog).replace_partitions(self.log, parts, "part").publish()
+        yield from self._deliver_parts(staged)
+        if not inbox.names():
+            yield  # Even an empty log gets its first release.
+
+    def _deliver_parts(self, staged: Store) -> Iterator[None]:
+        inbox = self._own_inbox()
+        for path in staged.tables[self.log].paths if self.log in staged else ():
+            if (part := Location(self.spark, path)).exists():
+                part.move_to(inbox / f"{len(inbox.names()):08d}")
+                yield
 
 
 def _cut(log: DataFrame, arrives_by: str, parts: int) -> DataFrame:
@@ -149,35 +159,46 @@ def _cut(log: DataFrame, arrives_by: str, parts: int) -> DataFrame:
 class TimelyStreamJob(StreamJob):
     """A job on a log that arrives in `logged_at` order, and in which only promptly logged rows count.
 
-    That bounds how old a row still to come can be, so the job keeps only a recent stretch open.
+    That bounds how old a row still to come can be, so the job keeps only a recent stretch open. A row
+    that turns up behind that stretch, in a delayed file or as a very late copy, goes to `delayed_rows`.
+    Spark's own watermark would drop it without a trace.
     """
 
     arrives_by = "logged_at"
 
     # A row that reached the log later than this after it happened is too late to count.
     max_delay = HOUR
-    # How far the log may stray from `logged_at` order. Older rows are taken for copies.
+    # How far the log may stray from `logged_at` order.
     max_disorder = HOUR
 
     def is_timely(self) -> Column:
         """Whether a row was logged soon enough to count."""
         return micros_between("ts", "logged_at") <= self.max_delay
 
-    def without_copies(self, stream: DataFrame) -> DataFrame:
-        """Each row once. Rows are forgotten as the log moves on, since a copy bears its original's `logged_at`.
+    @abstractmethod
+    def advance(self, batch: DataFrame, release: Release, latest: Column, frontier: Column) -> None:
+        """Add to the release what new, distinct rows change.
 
-        Unlike `dropDuplicates`, an aggregation merges a flood of copies before the shuffle. It passes
-        a row on again when a later batch brings a copy, which the batch times reveal.
+        `latest` is the latest `ts` so far. No timely row still to come has a `ts` before `frontier`.
         """
-        recent = stream.withWatermark("logged_at", f"{self.max_disorder // SECOND} seconds")
-        is_new = F.min("batch_time") == F.max("batch_time")
-        seen = recent.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-        return seen.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
-
-    def advance(self, batch: DataFrame, release: Release) -> tuple[Column, Column]:
-        """The latest `ts` so far, and the frontier: no timely row still to come has an earlier `ts` than that."""
-        seen = batch.agg(*[F.max(F.unix_micros(column)) for column in ("ts", "logged_at")]).first()
-        latest, logged = map(max, seen, release.previous.notes.get("seen", seen))
-        release.note(seen=[latest, logged])
+
+    def apply(self, batch: DataFrame, release: Release) -> None:
+        before, fresh, recent = release.previous, batch.distinct(), []
+        if "seen" in before.notes:
+            is_open, recent = self._is_open(before.notes["seen"][1]), [before["recent_rows"]]
+            release.append("delayed_rows", fresh.where(~is_open))
+            fresh = fresh.where(is_open).join(before["recent_rows"], self.row_id, "left_anti")
+        else:
+            release.append("delayed_rows", batch.limit(0))
+        fresh, seen = materialize_measured(fresh, F.array(*[F.max(F.unix_micros(it)) for it in ("ts", "logged_at")]))
+        if None in seen:
+            return
+        latest, logged = map(max, seen, before.notes.get("seen", seen))
+        # A copy bears its original's `logged_at`, so only the ids of the open stretch need remembering.
+        remembered = union_all([fresh.select(self.row_id, "logged_at"), *recent]).where(self._is_open(logged))
+        release.replace("recent_rows", remembered).note(seen=[latest, logged])
         frontier = logged - self.max_disorder - self.max_delay
-        return F.timestamp_micros(F.lit(latest)), F.timestamp_micros(F.lit(frontier))
+        self.advance(fresh, release, F.timestamp_micros(F.lit(latest)), F.timestamp_micros(F.lit(frontier)))
+
+    def _is_open(self, last_logged: int) -> Column:
+        return F.col("logged_at") >= F.timestamp_micros(F.lit(last_logged - self.max_disorder))

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import total
+from tallyhouse.functions.text import fold
 from tallyhouse.operators.catalog_load import CatalogLoad
 from tallyhouse.operators.verdicts import rejected
+from tallyhouse.plans.key_ranges import near_keys, sorted_by
 from tallyhouse.plans.ordered import with_running_sums
 from tallyhouse.sources.catalog_files import catalog_feed
 from tallyhouse.sources.releases import Release, Target
@@ -12,27 +15,45 @@ from tallyhouse.sources.store import Source, Store, open_store
 from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, StreamJob
 
 
+def _by_name_hash(products: DataFrame) -> DataFrame:
+    return products.select(F.xxhash64(fold("name")).alias("name_hash"), "*")
+
+
 class CatalogLoadStream(StreamJob):
-    """Loads uploads in `upload_id` order, each batch against the catalog that the one before published."""
+    """Loads uploads in `upload_id` order, each batch against the catalog that the one before published.
+
+    The target keeps the last ids and an index of product names, so that a batch need not read the catalog.
+    """
 
     log = "catalog_upload"
     arrives_by = "upload_id"
     tables = {
         "upload_verdicts": "upload_id bigint, message string, products_added bigint, catalog_size bigint",
-        "rejected_uploads": "upload_id bigint, message string",
+        "rejected_uploads": "upload_id bigint, file_name string, message string",
     }
 
     def prepare(self, release: Release) -> None:
+        last_ids = {name: self.store.last_id(name) for name in ("product", "productcategory")}
         release.copy_state(self.store).note(catalog_size=self.store["product"].count())
+        release.note_last_ids(**last_ids)
+        release.replace("product_names", sorted_by(_by_name_hash(self.store["product"].drop("price")), "name_hash"))
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        size_before = release.previous.notes["catalog_size"]
-        additions, verdicts = CatalogLoad(release.previous, catalog_feed(batch), order_by=["upload_id"]).outcome()
+        before, feed = release.previous, catalog_feed(batch)
+        offered = _by_name_hash(feed.select(F.split_part("line", F.lit(","), F.lit(2)).alias("name")))
+        rivals = before["product_names"].where(near_keys(offered, "name_hash"))
+        catalog = before.with_tables(product=rivals, productcategory=before["productcategory"].limit(0))
+        additions, verdicts = CatalogLoad(catalog, feed, order_by=["upload_id"]).outcome()
+        products, links = verdicts.agg(total("products_added"), total("links_added")).first()
+        size_before, last = before.notes["catalog_size"], before.notes["last_ids"]
+        release.note_last_ids(product=last["product"] + products, productcategory=last["productcategory"] + links)
+        release.append_all(additions).note(catalog_size=size_before + products)
+        release.append("product_names", sorted_by(_by_name_hash(additions["product"].drop("price")), "name_hash"))
+
         growing = with_running_sums(verdicts, [], ["upload_id"], added_so_far=F.col("products_added"))
         catalog_size = (F.col("added_so_far") + size_before).alias("catalog_size")
-        release.append_all(additions).note(catalog_size=size_before + additions["product"].count())
         release.append("upload_verdicts", growing.select("upload_id", "message", "products_added", catalog_size))
-        release.append("rejected_uploads", rejected(verdicts).select("upload_id", "message"))
+        release.append("rejected_uploads", rejected(verdicts).select("upload_id", "file_name", "message"))
 
     def result(self, published: Store) -> DataFrame:
         return published["upload_verdicts"]

@@ -23,10 +23,9 @@ class BalanceStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A block may come again at any time, so there is no watermark and the state keeps every block number.
-        # Thinning out each input partition first keeps a flood of copies of one block out of a single task.
-        thinned = stream.withColumn("salt", F.spark_partition_id()).dropDuplicates(["block_number", "salt"])
+        fields = ("sender", "receiver", "wei")
         return (
-            ledger.postings(ledger.transactions(ledger.distinct_blocks(thinned), "sender", "receiver", "wei"))
+            ledger.postings(ledger.transactions(ledger.distinct_blocks(ledger.with_only(stream, *fields)), *fields))
             .groupBy("address")
             .agg(
                 F.sum("debit").alias("sent_wei"),

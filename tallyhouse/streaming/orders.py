@@ -9,6 +9,7 @@ from tallyhouse.operators import order_intake as intake
 from tallyhouse.operators.verdicts import if_accepted, rejected
 from tallyhouse.operators.views import is_complete
 from tallyhouse.plans.frames import among, union_all
+from tallyhouse.plans.key_ranges import near_keys, sorted_by
 from tallyhouse.plans.scratch import materialize, materialize_measured
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.requests import ORDER, on_route
@@ -20,7 +21,7 @@ from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, StreamJob
 class OrderIntakeStream(StreamJob):
     """Validates and prices order requests, and appends each accepted order with its lines and escrow once.
 
-    The published order tables hold the new rows. Their ids go on from the store's, where it has those tables.
+    The published order tables hold the store's rows, where it has those tables, and the new ones after them.
     """
 
     log = "api_request"
@@ -33,37 +34,39 @@ class OrderIntakeStream(StreamJob):
         ),
     }
 
-    def __init__(self, store: Store, target: Target = None, owner_wallet: str = intake.DEFAULT_OWNER_WALLET):
+    def __init__(self, store: Store, target: Target = None, owner_wallet: str | None = None):
         super().__init__(store, target)
         self.owner_wallet = owner_wallet
 
     def prepare(self, release: Release) -> None:
-        numbered = ("store_order", "productinorder")
-        release.note(last_ids={name: self.store.last_id(name) if name in self.store else 0 for name in numbered})
+        last_ids = {it: self.store.last_id(it) if it in self.store else 0 for it in ("store_order", "productinorder")}
+        release.copy_state(self.store).note(owner_wallet=intake.payee(self.store, self.owner_wallet))
+        release.note_last_ids(**last_ids)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return on_route(stream, ORDER)
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        # A copy may come at any time, so all earlier verdicts count. Files of lower ids are skipped unread.
-        lowest_id = batch.agg(F.min("request_id")).first()[0]
-        judged = release.previous["order_verdicts"].where(F.col("request_id") >= lowest_id)
-        fresh = batch.join(judged, "request_id", "left_anti")
+        # A copy may come at any time, so all earlier verdicts count.
+        before = release.previous
+        fresh = batch.join(before["order_verdicts"].where(near_keys(batch, "request_id")), "request_id", "left_anti")
 
         line_count = if_accepted(F.size("items"))
         checked, (orders, lines) = materialize_measured(
             intake.validate_orders(self.store, fresh), F.array(F.count("items"), total(line_count))
         )
-        last_order, last_line = (release.previous.notes["last_ids"][name] for name in ("store_order", "productinorder"))
+        last_order, last_line = (before.notes["last_ids"][name] for name in ("store_order", "productinorder"))
         placed = intake.number_orders(checked, last_order)
-        release.append_all(intake.order_additions(placed, last_line, self.owner_wallet))
-        release.note(last_ids={"store_order": last_order + orders, "productinorder": last_line + lines})
+        additions = intake.order_additions(placed, last_line, self.owner_wallet or before.notes["owner_wallet"])
+        release.upsert("escrow", additions.pop("escrow"), ["order_id"]).append_all(additions)
+        release.append("displaced_escrows", intake.displaced_escrows(before, placed, last_order))
+        release.note_last_ids(store_order=last_order + orders, productinorder=last_line + lines)
 
         units = F.aggregate("items.quantity", F.lit(0).cast("bigint"), lambda so_far, quantity: so_far + quantity)
         verdicts = checked.select(
             "request_id", "message", line_count.alias("line_count"), units.alias("units"), "amount", "customer_wallet"
         )
-        release.append("order_verdicts", verdicts)
+        release.append("order_verdicts", verdicts.sortWithinPartitions("request_id"))
         release.append("rejected_orders", rejected(checked).select("request_id", "message"))
 
     def result(self, published: Store) -> DataFrame:
@@ -89,14 +92,16 @@ class OrderStateStream(StreamJob):
     def prepare(self, release: Release) -> None:
         # Most orders are paid and delivered for good; batches need not scan those again and again.
         changeable = lifecycle.reachable_orders(self.store).where(~(is_complete() & F.col("paid")))
-        release.replace("open_orders", changeable.drop("email", "customer", "address", "owner_wallet"))
+        needed = changeable.drop("email", "customer", "address", "owner_wallet")
+        release.replace("open_orders", sorted_by(needed, "order_id"))
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        before = release.previous
-        arrived = lifecycle.could_succeed(lifecycle.attempts(among(before["open_orders"], batch, "order_id"), batch))
-        earlier = [among(before["attempts"], batch, "order_id")] if "attempts" in before else []
+        before, nearby = release.previous, near_keys(batch, "order_id")
+        kept = [before[name].where(nearby) for name in ("open_orders", "attempts") if name in before]
+        orders, *earlier = (among(rows, batch, "order_id") for rows in kept)
+        arrived = lifecycle.could_succeed(lifecycle.attempts(orders, batch))
         tried = materialize(union_all([arrived.withColumn("is_new", F.lit(True)), *earlier]))
-        release.append("attempts", tried.where("is_new").drop("is_new"))
+        release.append("attempts", tried.where("is_new").drop("is_new").sortWithinPartitions("order_id"))
         effective = [F.col(step)["event_id"].alias(f"{step}_event_id") for step in lifecycle.STEPS]
         self.apply_states(lifecycle.steps_taken(tried).select("order_id", "status", *effective), release)
 
@@ -114,7 +119,7 @@ def stream_order_intake(
     target: Target = None,
     inbox: Inbox = None,
     batches: int = BACKFILL_BATCHES,
-    owner_wallet: str = intake.DEFAULT_OWNER_WALLET,
+    owner_wallet: str | None = None,
 ) -> DataFrame:
     """Validate and price order requests as they arrive, storing each accepted order exactly once."""
     return OrderIntakeStream(open_store(spark, source), target, owner_wallet).catch_up(inbox, batches)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
 from tallyhouse.operators import reports, views
-from tallyhouse.plans.frames import join_hot, union_all
+from tallyhouse.plans.frames import join_hot, not_among, union_all
+from tallyhouse.plans.key_ranges import near_keys, sorted_by
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.store import Source, Store, open_store
@@ -13,25 +14,39 @@ from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, StreamJob
 from tallyhouse.streaming.orders import OrderStateStream
 
 
+def _looked_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows that are cheap to read twice with the parts of a `sorted_by` table that can hold their keys."""
+    return join_hot(rows, table.where(near_keys(rows, key)), key, how)
+
+
 class ProductReportStream(StreamJob):
     """Adds arriving order lines to the product report, rewriting only the products that they name.
 
-    The report itself is the state. The joins run on the finished batch, where Spark knows its size
-    and can broadcast it past the large order table or split its hot keys.
+    The report itself is the state, keyed by the lowest product id of each name. The joins run on the finished
+    batch, where Spark knows its size and can split its hot keys.
     """
 
     log = "productinorder"
     arrives_by = "id"
-    tables = {"product_report": "name string, sold bigint, waiting bigint"}
+    tables = {"product_report": "name_id bigint, name string, sold bigint, waiting bigint"}
+
+    def prepare(self, release: Release) -> None:
+        products = views.products(self.store).drop("price")
+        names = join_hot(products, products.groupBy("name").agg(F.min("product_id").alias("name_id")), "name")
+        release.replace("product_names", sorted_by(names, "product_id"))
+        release.replace("order_statuses", sorted_by(views.orders(self.store).select("order_id", "status"), "order_id"))
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        added = reports.by_product_name(self.store, reports.product_units(self.store.with_tables(productinorder=batch)))
-        before = release.previous["product_report"].toDF("name", "sold_before", "waiting_before")
-        sums = [(F.col(units) + F.col(f"{units}_before")).alias(units) for units in ("sold", "waiting")]
-        release.upsert("product_report", added.join(before, "name", "left").fillna(0).select("name", *sums), ["name"])
+        before = release.previous
+        units = materialize(reports.units_by_product(_looked_up(batch, before["order_statuses"], "order_id")))
+        added = materialize(_looked_up(units, before["product_names"], "product_id").drop("product_id"))
+        so_far = before["product_report"].where(near_keys(added, "name_id")).join(added, "name_id", "left_semi")
+        sums = [F.sum(name).alias(name) for name in ("sold", "waiting")]
+        changed = so_far.unionByName(added).groupBy("name_id", "name").agg(*sums)
+        release.upsert("product_report", changed.sortWithinPartitions("name_id"), ["name_id"])
 
     def result(self, published: Store) -> DataFrame:
-        return reports.in_demand(published["product_report"])
+        return reports.in_demand(published["product_report"]).drop("name_id")
 
 
 def _ranking(so_far: DataFrame, added: DataFrame) -> DataFrame:
@@ -48,17 +63,22 @@ class CategoryRankingStream(OrderStateStream):
 
     def prepare(self, release: Release) -> None:
         super().prepare(release)
-        undelivered = views.order_lines(self.store).where(~views.is_complete())
-        release.replace("undelivered_lines", undelivered.select("order_id", "product_id", "quantity"))
+        lines = views.order_lines(self.store).where(~views.is_complete()).select("order_id", "product_id", "quantity")
+        release.replace("undelivered_lines", sorted_by(lines, "order_id"))
+        release.replace("category_links", sorted_by(views.category_links(self.store), "product_id"))
         names = self.store["category"].select("name", F.lit(0).alias("newly_delivered"))
         release.replace("category_ranking", _ranking(names, reports.delivered_by_category(self.store)))
 
     def apply_states(self, states: DataFrame, release: Release) -> None:
         before, states = release.previous, materialize(states)
         super().apply_states(states, release)
-        counted = before["order_states"].dropna(subset="deliver_event_id")
-        completed = states.dropna(subset="deliver_event_id").join(counted, "order_id", "left_anti")
-        added = reports.units_by_category(self.store, join_hot(before["undelivered_lines"], completed, "order_id"))
+        delivered = states.dropna(subset="deliver_event_id")
+        nearby = near_keys(delivered, "order_id")
+        counted = before["order_states"].where(nearby).dropna(subset="deliver_event_id")
+        completed = not_among(delivered, counted, "order_id")
+        lines = join_hot(before["undelivered_lines"].where(nearby), completed, "order_id")
+        units = materialize(lines.groupBy("product_id").agg(total("quantity").alias("delivered")))
+        added = _looked_up(units, before["category_links"], "product_id")
         added = added.withColumn("newly_delivered", F.col("delivered"))
         release.replace("category_ranking", _ranking(before["category_ranking"], added))
 

@@ -1,6 +1,6 @@
 """Streams that watch the request log: traffic per hour, and callers' visits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
@@ -33,10 +33,9 @@ class RequestRateStream(TimelyStreamJob):
     }
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.without_copies(stream.drop("body"))
+        return stream.drop("body")
 
-    def apply(self, batch: DataFrame, release: Release) -> None:
-        _, frontier = self.advance(batch, release)
+    def advance(self, batch: DataFrame, release: Release, latest: Column, frontier: Column) -> None:
         arrived = batch.where(self.is_timely()).select(
             utc_hour("ts").alias("hour_start"), "route", F.lower("email").alias("caller"), F.lit(1).alias("requests")
         )
@@ -69,11 +68,9 @@ class SessionStream(TimelyStreamJob):
     tables = {"finished_sessions": _SESSION, "open_sessions": _SESSION}
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        kept = stream.drop("body").where(F.col("email").isNotNull() & self.is_timely())
-        return self.without_copies(kept)
+        return stream.drop("body").where(F.col("email").isNotNull() & self.is_timely())
 
-    def apply(self, batch: DataFrame, release: Release) -> None:
-        _, frontier = self.advance(batch, release)
+    def advance(self, batch: DataFrame, release: Release, latest: Column, frontier: Column) -> None:
         still_open = release.previous["open_sessions"]
         stretches = batch.groupBy(F.lower("email").alias("email"), whole_periods(F.unix_micros("ts"), SESSION_GAP)).agg(
             F.min("ts").alias("started_at"),

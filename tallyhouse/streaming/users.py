@@ -5,58 +5,79 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import users
 from tallyhouse.operators.verdicts import accepted
-from tallyhouse.plans.frames import among
+from tallyhouse.plans.frames import among, not_among
+from tallyhouse.plans.key_ranges import near_keys, sorted_by
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.releases import Release, Target
 from tallyhouse.sources.requests import DELETE, SIGN_UP_ROLES, on_route, without_passwords
 from tallyhouse.sources.store import Source, Store, open_store
 from tallyhouse.streaming.base import BACKFILL_BATCHES, Inbox, StreamJob
 
+_MEMBER = ("email_key", "user_id", "request_id")
 
-def _directory_rows(people: DataFrame) -> DataFrame:
-    """Users keyed by their `origin`: a stored user's id, or the request that added them."""
-    return people.select(F.struct("user_id", "request_id").alias("origin"), "email_key", "email", "forename", "surname")
+
+def _by_email(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(F.xxhash64("email_key").alias("email_hash"), *columns)
 
 
 class UserDirectoryStream(StreamJob):
-    """Inserts and deletes users as sign-ups and closures arrive, in whatever order.
+    """Inserts into and deletes from `app_user` and `userrole` as sign-ups and closures arrive, in whatever order.
 
     A late closure can make room for a sign-up that was refused. So all well-formed requests are kept,
-    without passwords, and the emails that a batch touches are decided again from all of theirs.
+    without passwords, and the emails that a batch touches are decided again from all of theirs. A user
+    who remains keeps their id. `members` and `member_links` find an email's users and their role links.
     """
 
     log = "api_request"
     arrives_by = "logged_at"
     tables = {
         "account_requests": (
-            "request_id bigint, ts timestamp, signs_up boolean, email_key string, email string, "
-            "forename string, surname string"
+            "email_hash bigint, email_key string, request_id bigint, ts timestamp, signs_up boolean, "
+            "role_code int, email string, forename string, surname string"
         )
     }
 
     def prepare(self, release: Release) -> None:
         stored = users.stored_users(self.store).withColumn("request_id", F.lit(None).cast("bigint"))
-        release.replace("users", _directory_rows(stored))
+        links = _by_email(self.store["userrole"].join(stored, "user_id"), "user_id", "id")
+        release.copy_state(self.store).note_last_ids(**users.last_user_ids(self.store))
+        release.replace("members", sorted_by(_by_email(stored, *_MEMBER), "email_hash"))
+        release.replace("member_links", sorted_by(links, "email_hash"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return without_passwords(on_route(stream, DELETE, *SIGN_UP_ROLES))
 
     def apply(self, batch: DataFrame, release: Release) -> None:
-        kept = release.previous["account_requests"]
-        arrived = materialize(accepted(users.account_requests(batch)).select(*kept.columns))
-        requests = arrived.unionByName(among(kept, arrived, "email_key")).distinct()
+        before, last_ids = release.previous, release.previous.notes["last_ids"]
+        kept = before["account_requests"]
+        arrived = materialize(_by_email(accepted(users.account_requests(batch)), *kept.columns[1:]))
+        nearby = near_keys(arrived, "email_hash")
+        earlier, members = (among(rows.where(nearby), arrived, "email_key") for rows in (kept, before["members"]))
+        members = materialize(members)
         # A stored user who is gone stays gone, so those still in the directory are all that can remain.
-        affected = materialize(among(release.previous["users"], arrived, "email_key"))
-        stored = affected.withColumn("user_id", F.col("origin.user_id")).dropna(subset="user_id")
-        remaining = materialize(_directory_rows(users.remaining_users(stored, requests)))
-        release.append("account_requests", arrived).upsert("users", remaining, ["origin"], removed=affected)
+        stored = members.where(F.isnull("request_id"))
+        remaining = materialize(users.remaining_users(stored, arrived.unionByName(earlier).distinct()))
+        gone = materialize(not_among(not_among(members, remaining, "user_id"), remaining, "request_id"))
+        joined = users.number_users(not_among(remaining.where(F.isnull("user_id")), members, "request_id"), last_ids)
+
+        added, count = users.user_additions(joined), joined.count()
+        release.upsert("app_user", added["app_user"], ["id"], removed=gone.withColumnRenamed("user_id", "id"))
+        dropped_links = among(before["member_links"].where(nearby), gone, "user_id")
+        release.upsert("userrole", added["userrole"], ["id"], removed=dropped_links)
+        release.note_last_ids(**{name: last_ids[name] + count for name in added})
+        release.upsert("members", _by_email(joined, *_MEMBER), ["email_hash", "user_id"], removed=gone)
+        release.append("member_links", _by_email(joined, "user_id", "link_id").withColumnRenamed("link_id", "id"))
+        release.append("account_requests", arrived.sortWithinPartitions("email_hash"))
 
     def result(self, published: Store) -> DataFrame:
-        return published["users"].select("email", "forename", "surname", "origin.request_id")
+        stored_id = F.when(F.isnull("request_id"), F.col("user_id")).alias("stored_id")
+        roles = F.array_join("roles", "|").alias("roles")
+        people = users.user_profiles(published).join(published["members"], "user_id")
+        return people.select("email", "forename", "surname", "request_id", stored_id, roles)
 
 
 def stream_user_directory(
     spark: SparkSession, source: Source, target: Target = None, inbox: Inbox = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Keep the user table current from a stream of sign-ups and account closures."""
+    """Keep the user and role link tables current from a stream of sign-ups and account closures."""
     return UserDirectoryStream(open_store(spark, source), target).catch_up(inbox, batches)

@@ -5,7 +5,7 @@ from datetime import date
 
 from tallyhouse.jobs import orders
 from tallyhouse.sources.store import open_store
-from tests.support.shop import BO, OWNER, SHOP, order, request
+from tests.support.shop import ANA, BO, OWNER, SHOP, STRANGER, order, request
 from tests.support.tables import rows
 
 # (the JSON of the item list, the address, the expected message)
@@ -19,6 +19,8 @@ REQUESTS = [
     ('[{"id": 1, "quantity": 2147483648}]', BO, "Invalid product quantity for request number 0."),
     ('[{"id": 99, "quantity": 1}, {}]', "", "Invalid product for request number 0."),
     ('[{"id": 1e30, "quantity": 1}]', BO, "Invalid product for request number 0."),
+    ('[{"id": 1e400, "quantity": 1}]', BO, "Invalid product for request number 0."),
+    ('[{"id": -1e400, "quantity": 1}]', BO, "Invalid product id for request number 0."),
     ('[{"id": 1, "quantity": 1}]', "", "Field address is missing."),
     ('[{"id": 1, "quantity": 1}]', f"{BO} ", "Invalid address."),
 ]
@@ -44,7 +46,7 @@ def test_good_requests_become_orders_lines_and_escrows_once(spark, shop, target)
 def test_the_order_of_the_items_decides_the_escrow_amount(spark, shop):
     products = [(1, "a", 0.1), (2, "b", 0.2), (3, "c", 0.7), (4, "d", 1e19)]
     log = [order(1, (1, 1), (2, 1), (3, 1)), order(2, (3, 1), (2, 1), (1, 1)), order(3, (4, 1))]
-    escrows = orders.open_escrows(spark, shop(product=products, api_request=log))
+    escrows = orders.open_escrows(spark, shop(product=products, api_request=log), OWNER)
     assert rows(escrows, "order_id", "amount") == [(4, int(0.1 + 0.2 + 0.7)), (5, int(0.7 + 0.2 + 0.1)), (6, None)]
 
 
@@ -64,9 +66,31 @@ def test_history_shows_the_first_line_of_a_repeated_product(spark, shop):
     ]
 
 
-def test_large_orders_continue_in_further_records(scattered, awkward):
-    in_parts = orders.order_history(scattered, awkward, products_per_record=2)
-    assert rows(in_parts) == rows(orders.order_history(scattered, awkward))
+def test_a_huge_order_is_one_record(spark, shop, target):
+    products = [(number, f"part {number}", 1.0) for number in range(50_001)]
+    export = shop(product=products, productinorder=[(number, 1, number, 1) for number, _, _ in products])
+    orders.order_history(spark, export, target)
+    saved = open_store(spark, target)["order_history"].selectExpr("order_id", "price", "size(products)")
+    assert rows(saved) == [(1, 19.75, 50_001), (2, 32.5, 0), (3, 12.0, 0)]
+
+
+def test_new_escrows_pay_the_stores_owner_and_a_displaced_one_is_kept(spark, shop, target):
+    orphan = (4, 999, STRANGER, ANA, None, True, False)
+    orders.order_intake(spark, shop(escrow=[orphan], api_request=[order(1, (1, 2))]), target)
+    after = open_store(spark, target)
+    assert rows(after["escrow"]) == [(4, 5, STRANGER, BO, None, False, False)]
+    assert rows(after["displaced_escrows"]) == [orphan]
+
+
+def test_new_lines_follow_the_stored_ones_in_the_order_of_their_requests(scattered, shop, target):
+    log = [order(1, (5, 1), minute=9), order(2, (3, 7), (3, 8)), order(3, (9, 1)), order(4, (2, 2))]
+    orders.create_order_lines(scattered, shop(api_request=log), target)
+    added = [(7, 7, 3, 4), (8, 8, 3, 4), (9, 2, 2, 5), (10, 1, 5, 6)]
+    assert rows(open_store(scattered, target)["productinorder"]) == SHOP["productinorder"] + added
+
+
+def test_one_customer_gets_only_their_own_document(spark, shop):
+    assert rows(orders.order_history_documents(spark, shop(), email="BÓ@example.com"), "first_order_id") == [(3,)]
 
 
 def test_history_documents_gather_all_spellings_of_an_email(spark, shop):

@@ -71,3 +71,12 @@ def test_short_periods_and_a_stop_between_them_change_nothing(spark, awkward, tm
 def test_without_log_entries_the_reports_are_still_published(spark, shop, target):
     assert store_log_replay(spark, shop(), target).isEmpty()
     assert open_store(spark, target)["product_statistics"].count() == 4
+
+
+def test_an_entry_that_arrives_after_its_period_is_applied_once_and_marked(spark, shop, target):
+    store_log_replay(spark, shop(api_request=[order(10, (1, 1))]), target)
+    grown = shop(api_request=[order(10, (1, 1)), order(8, (2, 1), logged=12)])
+    for _ in range(2):
+        journal = store_log_replay(spark, grown, target)
+    assert rows(journal, "entry_id", "order_id", "late") == [(8, 5, True), (10, 4, False)]
+    assert rows(open_store(spark, target)["store_order"], "id", "amount")[3:] == [(4, 2.5), (5, 3.0)]

@@ -1,5 +1,6 @@
 """Streams under late and repeated rows, stops and restarts. All people and passwords are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from itertools import count
 
@@ -7,18 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.cli import all_jobs
 from tallyhouse.expected import expected_sql
+from tallyhouse.jobs.orders import order_intake
+from tallyhouse.jobs.reports import product_statistics
+from tallyhouse.jobs.users import user_profiles
 from tallyhouse.plans import scratch
 from tallyhouse.sources.filesystem import TemporaryFolder
 from tallyhouse.sources.releases import Release
 from tallyhouse.sources.store import open_store
 from tallyhouse.streaming.alerts import stream_pickup_alerts
+from tallyhouse.streaming.catalog import stream_catalog_load
 from tallyhouse.streaming.chain import stream_account_balances
 from tallyhouse.streaming.orders import stream_order_intake, stream_order_state
-from tallyhouse.streaming.reports import ProductReportStream, stream_product_statistics
+from tallyhouse.streaming.reports import ProductReportStream, stream_category_statistics
 from tallyhouse.streaming.traffic import stream_customer_sessions, stream_request_rates
 from tallyhouse.streaming.users import stream_user_directory
-from tests.support.shop import BO, COURIER, SHOP, STRANGER, event, order, request, sign_up
+from tests.support.shop import BO, COURIER, SHOP, STRANGER, event, order, request, sign_up, upload
 from tests.support.tables import assert_same_rows, at, rows, run_sql, write_table
 
 
@@ -34,24 +40,88 @@ def arrive(spark, shop, target, tmp_path):
     return deliver
 
 
-@pytest.mark.parametrize(
-    ("job", "stops_after_publishing"),
-    [(stream_product_statistics, True), (stream_account_balances, False), (stream_customer_sessions, True)],
-)
-def test_a_stop_loses_and_repeats_nothing(spark, awkward, target, monkeypatch, job, stops_after_publishing):
-    publish = Release.publish
+def test_a_stop_loses_and_repeats_nothing_in_any_stream(spark, awkward, tmp_path, monkeypatch):
+    streams = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+    publish, to_stop = Release.publish, {name: number % 2 == 0 for number, name in enumerate(streams)}
 
-    def stop_in_second_batch(release, **notes):
-        if notes.get("batch") != 1:
+    def stop_once_in_second_batch(release, **notes):
+        name = release.previous.folders[0].rpartition("/")[2]
+        if notes.get("batch") != 1 or name not in to_stop:
             return publish(release, **notes)
+        stops_after_publishing = to_stop.pop(name)
         if stops_after_publishing:
             publish(release, **notes)
         raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Release, "publish", stop_in_second_batch)
-        job(spark, awkward, target)
-    assert_same_rows(rows(job(spark, awkward, target)), rows(run_sql(awkward, expected_sql()[job.__name__])))
+    def stop_and_resume(name):
+        session = spark.newSession()
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            streams[name](session, awkward, tmp_path / name)
+        return rows(streams[name](session, awkward, tmp_path / name))
+
+    monkeypatch.setattr(Release, "publish", stop_once_in_second_batch)
+    first, *others = streams
+    resumed = [stop_and_resume(first)]  # The first stream of a process sets up Spark's calls back into Python.
+    with ThreadPoolExecutor(5) as pool:
+        resumed += pool.map(stop_and_resume, others)
+    for name, result in zip(streams, resumed, strict=True):
+        assert_same_rows(result, rows(run_sql(awkward, expected_sql()[name])))
+
+
+def test_a_backfill_takes_up_what_the_log_has_gained(spark, shop, target):
+    stream = all_jobs()["stream_product_statistics"]
+    assert rows(stream(spark, shop(productinorder=SHOP["productinorder"][3:4]), target)) == [("Green tea", 0, 1)]
+    assert rows(stream(spark, shop(), target, batches=1)) == rows(product_statistics(spark, shop()))
+
+
+def test_streamed_orders_join_the_stored_ones(spark, shop, tmp_path):
+    export = shop(api_request=[order(1, (1, 2), (5, 1)), order(2, (3, 4))])
+    stream_order_intake(spark, export, tmp_path / "streamed", batches=2)
+    order_intake(spark, export, tmp_path / "batched")
+    streamed, batched = (open_store(spark, tmp_path / name) for name in ("streamed", "batched"))
+    assert rows(product_statistics(spark, streamed)) == rows(product_statistics(spark, batched))
+    assert rows(streamed["escrow"]) == rows(batched["escrow"])
+
+
+def test_streamed_users_have_ids_and_roles(spark, arrive, target):
+    arrive(stream_user_directory, "api_request", sign_up(2, "cy@example.com"), request(3, "delete", "bo@example.com"))
+    arrive(stream_user_directory, "api_request", sign_up(4, "CY@example.com"), sign_up(5, "bo@example.com"))
+    assert rows(user_profiles(spark, target), "user_id", "forename", "roles") == [
+        (1, "Ana", "customer"),
+        (8, "Name2", "customer"),
+        (9, "Name5", "customer"),
+    ]
+    assert rows(open_store(spark, target)["userrole"]) == [(1, 1, 1), (4, 8, 1), (5, 9, 1)]
+
+
+def test_an_upload_is_checked_against_the_earlier_batches(spark, arrive, target):
+    arrive(stream_catalog_load, "catalog_upload", upload(1, "Cold,Juice,4"), upload(2, "Cold,MUG,1"))
+    assert arrive(stream_catalog_load, "catalog_upload", upload(3, "A,juïce,1"), upload(4, "cold|Drinks,Ice,1")) == [
+        (1, None, 1, 6),
+        (2, "Product MUG already exists.", 0, 6),
+        (3, "Product juïce already exists.", 0, 6),
+        (4, None, 1, 7),
+    ]
+    assert rows(open_store(spark, target)["productcategory"])[7:] == [(8, 6, 6), (9, 7, 6), (10, 7, 1)]
+
+
+def test_an_order_moves_the_ranking_once_however_often_it_is_confirmed(arrive):
+    customer = SHOP["escrow"][1][3]
+    arrive(stream_category_statistics, "order_event", event(5, "deliver", 2, customer))
+    assert arrive(stream_category_statistics, "order_event", event(1, "deliver", 2, customer, logged=99)) == [
+        ("Drinks", 1, 6, 1),
+        ("Drinks Gear", 3, 2, 0),
+        ("Hot Drinks", 2, 6, 1),
+        ("Kitchen", 4, 1, 1),
+        ("accessories", 5, 0, 0),
+    ]
+
+
+def test_the_rows_of_a_delayed_file_are_set_aside(spark, arrive, target):
+    arrive(stream_request_rates, "api_request", request(600, "search", None))
+    delayed = [request(1, "search", None), request(2, "order", None, logged=99)]
+    assert arrive(stream_request_rates, "api_request", *delayed) == [(at(600), "search", 1, 0, 1)]
+    assert rows(open_store(spark, target)["delayed_rows"], "request_id") == [(1,), (2,)]
 
 
 def test_a_running_stream_publishes_after_each_batch(spark, shop, target, tmp_path):
@@ -75,8 +145,8 @@ def test_a_late_copy_stores_no_second_order(spark, arrive, target):
     verdicts = arrive(stream_order_intake, "api_request", order(1, (1, 2), (2, 1)), order(3, (3, 1), minute=90_000))
     assert [verdict[:3] for verdict in verdicts if not verdict[1]] == [(1, None, 2), (3, None, 1)]
     published = open_store(spark, target)
-    assert rows(published["store_order"], "id", "amount") == [(4, 8.0), (5, 7.25)]
-    assert rows(published["productinorder"], "id", "order_id") == [(7, 4), (8, 4), (9, 5)]
+    assert rows(published["store_order"], "id", "amount")[3:] == [(4, 8.0), (5, 7.25)]
+    assert rows(published["productinorder"], "id", "order_id")[6:] == [(7, 4), (8, 4), (9, 5)]
     assert rows(published["rejected_orders"], "request_id") == [(2,)]
 
 
