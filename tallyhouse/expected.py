@@ -9,9 +9,10 @@ import re
 from pathlib import Path
 
 
-def expected_sql(root: Path = Path(__file__).parent) -> dict[str, str]:
-    """The complete statements under a folder of packages, by job name."""
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(root.glob("*/sql/*.sql"))}
+def expected_sql(*more_roots: Path) -> dict[str, str]:
+    """The complete statements of this library and of any further folders of packages, by job name."""
+    paths = [path for root in (Path(__file__).parent, *more_roots) for path in sorted(root.glob("*/sql/*.sql"))]
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     def complete(name: str) -> str:
         return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{complete(used[1])})", texts[name])
