@@ -51,7 +51,8 @@ def shingle_sets(texts: pa.Array, words: int) -> WeightedSets:
         elements.append(distinct & (2**_SHINGLE_BITS - 1))
         counts.append(occurrences)
         sizes.append(np.bincount((distinct >> _SHINGLE_BITS).astype(np.int64)))
-    return WeightedSets(np.concatenate(elements), 1 + np.log(np.concatenate(counts)), prefix_sums(np.concatenate(sizes)))
+    weights = 1 + np.log(np.concatenate(counts))
+    return WeightedSets(np.concatenate(elements), weights, prefix_sums(np.concatenate(sizes)))
 
 
 def _children(parents: np.ndarray, first: np.ndarray | int, counts: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,8 +1,8 @@
-"""Adding results to a caller's table without touching its other columns."""
+"""Reading tables, and adding results to a caller's table without touching its other columns."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.scratch import materialize_measured
@@ -11,6 +11,11 @@ from tallyhouse.session import JOB_SETTINGS, apply_defaults
 BROADCAST_BYTES = 32 * 2**20
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    apply_defaults(spark, JOB_SETTINGS)
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A column name that the frame does not use."""
     taken = {name.lower() for name in frame.columns}

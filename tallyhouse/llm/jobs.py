@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import ChatTemplate, chat_digests, format_chats
 from tallyhouse.llm.embedding_duplicates import link_embeddings
+from tallyhouse.llm.frames import read_table
 from tallyhouse.llm.mixing import Tempered, keyword_topic, mix_to_targets, word_count
 from tallyhouse.llm.packing import cut_pieces, pack_pieces
 from tallyhouse.llm.quality import BASE, fit_references, judge_quality, with_base_measures
@@ -47,10 +48,6 @@ TOPIC_KEYWORDS = {
 }
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source}/{name}.parquet")
-
-
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -110,7 +107,8 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def training_mix(docs: DataFrame) -> DataFrame:
     """The documents with their topic, their size in words, and their chance and draw in the production mix."""
-    described = docs.withColumns({"topic": keyword_topic("text", TOPIC_KEYWORDS, "general"), "n_tokens": word_count("text")})
+    topic = keyword_topic("text", TOPIC_KEYWORDS, "general")
+    described = docs.withColumns({"topic": topic, "n_tokens": word_count("text")})
     targets = {"source": SOURCE_TARGET, "lang": LANGUAGE_TARGET, "topic": TOPIC_TARGET}
     return mix_to_targets(described, targets, MIX_SHARE)
 

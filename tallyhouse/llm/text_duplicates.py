@@ -10,6 +10,7 @@ So every pair that shares a bucket is either compared or already in one class, a
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.classes import merge_roots, with_classes
 from tallyhouse.llm.dart_minhash import dart_signatures, shingle_sets
@@ -163,15 +165,18 @@ def _remaining_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
+def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    return spread(rows, *_TILE).groupBy(*_TILE).applyInArrow(lambda tile: work(tile), schema)
+
+
 def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """Screen the tiles by signature, then send them only the texts that they still need."""
-    signed = tiles.select(*_TILE, "earlier_bands", "block", "node", "component").join(
-        nodes.select("node", "digest", "signature"), "node"
-    )
-    screened = materialize(spread(signed, *_TILE).groupBy(*_TILE).applyInArrow(lambda t: matcher.screen(t), signed.schema))
+    places = tiles.select(*_TILE, "earlier_bands", "block", "node", "component")
+    signed = places.join(nodes.select("node", "digest", "signature"), "node")
+    screened = materialize(_per_tile(signed, matcher.screen, signed.schema))
     wanted = lookup_table(screened.select("digest").distinct())
     filled = screened.join(texts.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "digest")
-    return spread(filled, *_TILE).groupBy(*_TILE).applyInArrow(lambda t: matcher.link(t), "a bigint, b bigint")
+    return _per_tile(filled, matcher.link, "a bigint, b bigint")
 
 
 def _classes(docs: DataFrame, text: str, matcher: Matcher) -> DataFrame:
@@ -196,7 +201,7 @@ def _classes(docs: DataFrame, text: str, matcher: Matcher) -> DataFrame:
 
 
 def _with_class(docs: DataFrame, text: str, matcher: Matcher) -> tuple[DataFrame, str]:
-    """The documents with a struct of `component` and `class_id` that is null for those without copies, and its name."""
+    """The documents with a struct of `component` and `class_id`, null for those without copies, and its name."""
     key, holder = spare_name(docs, "digest"), spare_name(docs, "class")
     classes = _classes(docs, text, matcher).select("digest", F.struct("component", "class_id")).toDF(key, holder)
     return docs.join(lookup_table(classes), _digest(text) == F.col(key), "left").drop(key), holder

@@ -92,13 +92,9 @@ class Dictionaries:
             search_log=5,
             write_content_size=False,
         )
-        return [
-            zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(b"\1" * 8 + content + b"\1" * 8, zstandard.DICT_TYPE_RAWCONTENT),
-                compression_params=settings,
-            )
-            for content in (self.toxic, self.ordinary)
-        ]
+        contents = (b"\1" * 8 + content + b"\1" * 8 for content in (self.toxic, self.ordinary))
+        dictionaries = (zstandard.ZstdCompressionDict(it, zstandard.DICT_TYPE_RAWCONTENT) for it in contents)
+        return [zstandard.ZstdCompressor(dict_data=it, compression_params=settings) for it in dictionaries]
 
     def gains(self, windows: list[bytes]) -> np.ndarray:
         toxic, ordinary = (np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in self._compressors)

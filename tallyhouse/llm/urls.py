@@ -84,7 +84,8 @@ def host_reputation(
     tighter of Cantelli's inequality and the sub-Gaussian bound of the beta distribution.
     """
     bad = F.col("bad").cast("boolean")
-    counted = outcomes.groupBy(url_host("url").alias("host")).agg(F.count(bad).alias("pages"), F.count_if(bad).alias("bad"))
+    by_host = outcomes.groupBy(url_host("url").alias("host"))
+    counted = by_host.agg(F.count(bad).alias("pages"), F.count_if(bad).alias("bad"))
     totals = F.array(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("pages", "bad")])
     hosts, (pages, bad_pages) = materialize_measured(_with_lineage(counted, public_suffixes), totals)
 
@@ -107,7 +108,7 @@ def host_reputation(
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """(host, rules): the rules of each host and of the domains above it, strongest first."""
     host, path = F.col("rule_host"), F.col("rule_path")
-    parsed = rules.dropna(subset=["rule", "verdict"]).select("rule", "verdict", F.concat(F.lit("://"), "rule").alias("url"))
+    parsed = rules.select("rule", "verdict", F.concat(F.lit("://"), "rule").alias("url")).dropna()
     parsed, (depth, unknown) = materialize_measured(
         parsed.withColumns({"rule_host": url_host("url"), "rule_path": url_path("url")}),
         F.array(F.max(F.size(F.split(host, r"\."))), F.count_if(~F.col("verdict").isin("allow", "block"))),

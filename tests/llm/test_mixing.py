@@ -32,7 +32,8 @@ def test_correlated_margins_get_the_weights_of_plain_raking(scattered):
 
 def test_odd_rows_and_targets_that_cannot_be_met(spark):
     docs = [(1, "big", 900), (2, None, 90), (3, "tiny", 10), (4, "unnamed", 0), (None, "big", None), (5, "big", -7)]
-    table = frame(spark, "doc_id bigint, source string, n_tokens int, sampled int, _cell int", [(*it, 1, 2) for it in docs * 2])
+    schema = "doc_id bigint, source string, n_tokens int, sampled int, _cell int"
+    table = frame(spark, schema, [(*it, 1, 2) for it in docs * 2])
     mixed = mix_to_targets(table, {"source": {"big": 2, None: 1, "tiny": 1, "absent": 5}}, 0.18)
     decided = rows(mixed, "doc_id", "probability", "sampled", "_cell")
     assert decided[0::2] == decided[1::2]

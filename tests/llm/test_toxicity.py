@@ -18,8 +18,8 @@ INSULTS = ["zork", "blarghead", "snivvel", "wumpish"]
 
 
 def insulting(seed, words):
-    draw = random.Random(seed)
-    return " ".join(word if place % 40 else draw.choice(INSULTS) for place, word in enumerate(prose(seed, words).split()))
+    draw, plain = random.Random(seed), prose(seed, words).split()
+    return " ".join(word if place % 40 else draw.choice(INSULTS) for place, word in enumerate(plain))
 
 
 TRAINING = [(seed, (prose if seed % 4 else insulting)(seed, 60 + seed)) for seed in range(400)]
