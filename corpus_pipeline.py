@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import build_session
-from tallyhouse.llm.frames import rows_where
-from tallyhouse.llm.jobs import packing_plan, read_table, toxicity_model, training_mix
+from tallyhouse.llm.frames import read_table, rows_where
+from tallyhouse.llm.jobs import packing_plan, toxicity_model, training_mix
 from tallyhouse.llm.quality import fit_references, judge_quality
 from tallyhouse.llm.text_duplicates import drop_near_duplicates
 from tallyhouse.llm.toxicity import score_toxicity
@@ -27,7 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the labelled documents in `sf_dir`, finds toxic. Texts without words stay."""
+    """Drop what a classifier learned from the labels in `sf_dir` finds toxic. Null and empty texts stay."""
     model = toxicity_model(spark, sf_dir)
     return rows_where(docs, lambda rows: score_toxicity(rows, model), F.col("predicted") == 0)
 
