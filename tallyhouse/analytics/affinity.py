@@ -32,7 +32,7 @@ def _shares(scores: DataFrame, lists: DataFrame, node: str, neighbour: str) -> D
     return join_hot(lists, scores, node).select(F.explode("neighbours").alias(neighbour), share)
 
 
-def product_affinity(spark: SparkSession, source: Source, category: str = "Garden", steps: int = 15) -> DataFrame:
+def product_affinity(spark: SparkSession, source: Source, category: str, steps: int = 15) -> DataFrame:
     """Score every ordered product by its closeness to one category through chains of shared orders.
 
     Scores flow from products to orders and back, so the work is linear in the order lines: products

@@ -21,4 +21,5 @@ def similar_product_names(spark: SparkSession, source: Source, threshold: float
     pieces = F.array_distinct(F.regexp_extract_all(tidy, F.lit("(?s)(?=(...))."), 1))
     tokens = F.transform(pieces, lambda piece: F.xxhash64(piece))
     names = computed_once(spread(open_store(spark, source)["product"], "id"), tokens=tokens).select("id", "tokens")
-    return similar_sets(names, Fraction(threshold).limit_denominator(1000)).toDF("product_a", "product_b", "similarity")
+    nine_decimals = Fraction(int(Fraction(str(threshold)) * 10**9), 10**9)
+    return similar_sets(names, nine_decimals).toDF("product_a", "product_b", "similarity")

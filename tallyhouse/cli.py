@@ -7,6 +7,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ JOB_PACKAGES = ("jobs", "analytics", "models", "streaming")
 
 # How to read the parameters whose default does not reveal it.
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "source": {"nargs": "+", "required": True, "help": "exports or job outputs; the first with a table supplies it"},
+    "source": {"nargs": "+", "help": "exports or job outputs; the first with a table supplies it"},
     "inbox": {"help": "folder in which Parquet files of the log arrive; without it, the source's own log is replayed"},
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "tables": {"nargs": "+"},
@@ -30,15 +31,23 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take a session first and return a DataFrame, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(function).parameters), None) == "spark"
+        if inspect.signature(function).return_annotation is DataFrame
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job packages that take a session first, by name."""
+    """The jobs of all job packages."""
     jobs = {}
     for package in (importlib.import_module(f"tallyhouse.{name}") for name in JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_session = next(iter(inspect.signature(function).parameters), None) == "spark"
-                if takes_session and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
@@ -66,7 +75,7 @@ def _take_database(arguments: dict[str, Any]) -> Database:
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """A parser whose commands and help texts come from the jobs themselves."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one of the store's Spark jobs.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -77,15 +86,17 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
                 _add_database_options(command)
             elif parameter.name not in ("spark", "target"):
                 default = parameter.default
-                plain = {} if default is None else {"type": type(default), "help": f"default: {default}"}
-                flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS.get(parameter.name, plain))
+                required = default is parameter.empty
+                plain = {} if required or default is None else {"type": type(default), "help": f"default: {default}"}
+                flag, options = f"--{parameter.name.replace('_', '-')}", _OPTIONS.get(parameter.name, plain)
+                options = plain if parameter.annotation is str else options
+                command.add_argument(flag, required=required, default=argparse.SUPPRESS, **options)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run a job. One that has no outputs of its own has its result published under its name."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     arguments = vars(build_parser(jobs).parse_args(argv))
     name, target = arguments.pop("job"), arguments.pop("target")
     if "url" in arguments:

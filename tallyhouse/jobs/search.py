@@ -14,9 +14,6 @@ from tallyhouse.sources.store import Source, Store, open_store
 
 Searches = Sequence[tuple[str, str]]
 
-# (name, category) terms that cover the four search modes, wildcards, escapes and accents.
-EXAMPLE_SEARCHES = (("", ""), ("", "tea"), ("ECLAIR", ""), ("t_a", "range"), (r"100\%", ""), ("", "decor"))
-
 
 def _numbered(find: Callable[[Store, str, str], DataFrame], store: Store, searches: Searches) -> DataFrame:
     return union_all(
@@ -25,9 +22,7 @@ def _numbered(find: Callable[[Store, str, str], DataFrame], store: Store, search
     )
 
 
-def search_products(
-    spark: SparkSession, source: Source, target: Target = None, searches: Searches = EXAMPLE_SEARCHES
-) -> DataFrame:
+def search_products(spark: SparkSession, source: Source, searches: Searches, target: Target = None) -> DataFrame:
     """Publish the products that each (name, category) search finds, with all their categories."""
     store = open_store(spark, source)
     found = search.products_with_categories(store, _numbered(search.find_products, store, searches))
@@ -35,7 +30,7 @@ def search_products(
     return saved.withColumn("categories", F.array_join("categories", "|"))
 
 
-def search_categories(spark: SparkSession, source: Source, searches: Searches = EXAMPLE_SEARCHES) -> DataFrame:
+def search_categories(spark: SparkSession, source: Source, searches: Searches) -> DataFrame:
     """The categories that each (name, category) search finds."""
     return _numbered(search.find_categories, open_store(spark, source), searches).select("search_no", "id", "name")
 

@@ -24,7 +24,7 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
 def _within(differences: Column, tokens: Column, threshold: Fraction) -> Column:
     """Whether two sets with `tokens` between them can differ in that many and still reach the threshold."""
     allowed = (1 - threshold) / (1 + threshold)
-    return differences * allowed.denominator <= tokens * allowed.numerator
+    return differences.cast("bigint") * allowed.denominator <= tokens.cast("bigint") * allowed.numerator
 
 
 def _buckets(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
@@ -37,7 +37,8 @@ def _buckets(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFram
     the second shared token, then the third, as far as different matching sets must have that many.
     """
     token_count = F.size("tokens")
-    spare = F.call_function("div", token_count * (1 - threshold).numerator, F.lit((1 - threshold).denominator))
+    slack = 1 - threshold
+    spare = F.call_function("div", token_count.cast("bigint") * slack.numerator, F.lit(slack.denominator))
     depths = max(1, int(threshold / (1 - threshold)))
 
     crowded, settled = sets.withColumns({"bucket": F.lit(0), "at": F.lit(0)}), []
@@ -105,7 +106,7 @@ def similar_sets(items: DataFrame, threshold: Fraction, bucket_size: int = BUCKE
     either = F.size("a_tokens") + F.size("b_tokens") - shared
     alike = (
         computed_once(compared, shared=F.size(F.array_intersect("a_tokens", "b_tokens")))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .where(shared.cast("bigint") * threshold.denominator >= either.cast("bigint") * threshold.numerator)
         .select("a", "b", (shared / either).alias("similarity"))
     )
     ids = members.drop("size")
