@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.frames import union_all
 from tallyhouse.sources.filesystem import Location
 
-# Columns of a folder of changes: the release that wrote a row, and whether the row is a deletion.
-RELEASE = "_release"
+# Columns of a folder of changes: the table's version that wrote a row, and whether the row is a deletion.
+VERSION = "_version"
 REMOVED = "_removed"
 
 
@@ -23,7 +23,7 @@ class SourceChangedError(RuntimeError):
 class Dataset:
     """A table as a list of folders.
 
-    `changes` are folders whose rows replace or delete those with the same `key`, the latest release
+    `changes` are folders whose rows replace or delete those with the same `key`, the latest `version`
     winning. With `partition`, every path is one `column=value` folder. `pins` has the fingerprints of
     the paths that belong to someone else's export.
     """
@@ -34,6 +34,7 @@ class Dataset:
     key: Sequence[str] = ()
     changes: Sequence[str] = ()
     partition: str | None = None
+    version: int = 0
     pins: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -49,10 +50,10 @@ class Dataset:
 
     def read_changes(self, spark: SparkSession) -> DataFrame:
         """The latest change of every key."""
-        changes = spark.read.schema(f"{self.schema}, {REMOVED} boolean, {RELEASE} bigint").parquet(*self.changes)
+        changes = spark.read.schema(f"{self.schema}, {REMOVED} boolean, {VERSION} bigint").parquet(*self.changes)
         if len(self.changes) == 1:
             return changes
-        latest = F.max_by(F.struct(*changes.drop(*self.key).columns), RELEASE)
+        latest = F.max_by(F.struct(*changes.drop(*self.key).columns), VERSION)
         return changes.groupBy(*self.key).agg(latest.alias("_latest")).select(*self.key, "_latest.*")
 
     def _read_paths(self, spark: SparkSession) -> DataFrame:

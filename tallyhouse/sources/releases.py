@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.frames import run_together, union_all
 from tallyhouse.plans.key_ranges import sorted_by
 from tallyhouse.plans.scratch import scratch_path
-from tallyhouse.sources.datasets import RELEASE, REMOVED, Dataset
+from tallyhouse.sources.datasets import REMOVED, VERSION, Dataset
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.schemas import STATE_TABLES
 from tallyhouse.sources.store import Store, latest_release, manifest_of, open_published
@@ -193,8 +193,9 @@ class Release:
         if removed is not None:
             gone = removed.select(*key).distinct().join(rows, list(key), "left_anti")
             changes = union_all([changes, gone.withColumn(REMOVED, F.lit(True))])
-        path = self._save(name, changes.withColumn(RELEASE, F.lit(self._number).cast("bigint")))
-        return dataclasses.replace(table, key=list(key), changes=[*table.changes, path])
+        version = table.version + 1  # Not the release's number: a table may pass from one target to the next.
+        path = self._save(name, changes.withColumn(VERSION, F.lit(version).cast("bigint")))
+        return dataclasses.replace(table, key=list(key), changes=[*table.changes, path], version=version)
 
     def _write_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str] | None) -> Dataset:
         path = self._save(name, rows, partition=column)
