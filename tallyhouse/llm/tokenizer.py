@@ -1,7 +1,7 @@
 """Tokenizers that give their library's ids, but encode each distinct pre-token only once per worker.
 
-A pre-token is here a word with the white space before it. The usual tokenizers merge nothing across
-such a boundary, so the ids of a text are the ids of its pre-tokens in a row.
+A pre-token is here a word with the white space before it, or the punctuation after it. The usual tokenizers
+merge nothing across such a boundary, so the ids of a text are the ids of its pre-tokens in a row.
 """
 
 import json
@@ -22,9 +22,9 @@ import tokenizers
 from tallyhouse.llm.piece_table import PieceTable, piece_keys
 from tallyhouse.llm.spans import Spans, prefix_sums, ranges, text_bytes
 
-# A worker's cache is emptied when it reaches either limit, at about 80 MB.
-CACHE_PIECES = 2**20
-CACHE_IDS = 2**23
+# A worker's cache is emptied when it reaches either limit, at about 120 MB.
+CACHE_PIECES = 2_000_000
+CACHE_IDS = 10_000_000
 # How many pre-tokens go through the cache, and through the library, in one step.
 LOOKUP_STEP = 2**16
 ENCODE_STEP = 2**10
@@ -67,14 +67,14 @@ class Tokenizer(ABC):
 
     @cached_property
     def _is_cuttable(self) -> bool:
-        pieces, _ = _cut_before_spaces(self._prepared(pa.array(_PROBES)))
-        ids, _ = self._encode_pieces(pieces.strings().to_pylist())
+        pieces, _ = _cut(self._prepared(pa.array(_PROBES)))
+        ids = np.concatenate([self._encode_pieces([piece])[0] for piece in pieces.strings().to_pylist()])
         return self._respects_cuts() and ids.tolist() == [*chain.from_iterable(map(self.encode_whole, _PROBES))]
 
     def pre_tokens(self, texts: pa.Array) -> tuple[Spans, np.ndarray]:
         """The pre-tokens of non-null texts, and each text's bounds among them."""
         if self._is_cuttable:
-            return _cut_before_spaces(self._prepared(texts))
+            return _cut(self._prepared(texts))
         return Spans.of(texts), np.arange(len(texts) + 1)
 
     def count(self, pieces: Spans) -> np.ndarray:
@@ -153,7 +153,10 @@ class JsonTokenizer(Tokenizer):
     def _respects_cuts(self) -> bool:
         settings = json.loads(self._model)
         reaching = [token for token in settings["added_tokens"] if token["rstrip"] or _has_cut(token["content"])]
-        return settings["pre_tokenizer"] is not None and not reaching
+        if reaching or settings["pre_tokenizer"] is None:
+            return False
+        splits = self.library.pre_tokenizer.pre_tokenize_str(_PROBES[1])
+        return not any(_has_cut(_PROBES[1][start:end]) for _, (start, end) in splits)
 
 
 class SentencePieceTokenizer(Tokenizer):
@@ -201,17 +204,19 @@ def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _has_cut(text: str) -> bool:
-    return re.search(r"\S[ \n]", text) is not None
+    return re.search(r"\S[ \n]|[A-Za-z][.,]", text) is not None
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[Spans, np.ndarray]:
-    """Cut where a space or line feed starts a run of white space."""
+def _cut(texts: pa.Array) -> tuple[Spans, np.ndarray]:
+    """Cut where a space or line feed starts a run of white space, and between a letter and a full stop or comma."""
     data, bounds = text_bytes(texts)
     is_cut = (data == 0x20) | (data == 0x0A)
     is_cut[1:] &= data[:-1] > 0x20
     # White space beyond ASCII and sentencepiece's space mark begin with the byte C2, or E1 to E3.
     is_cut[2:] &= data[:-2] != 0xC2
     is_cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    follows_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:] |= follows_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Spans(data, cuts[:-1], np.diff(cuts)), np.searchsorted(cuts, bounds)
