@@ -49,7 +49,7 @@ TOPIC_KEYWORDS = {
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
@@ -65,18 +65,17 @@ def token_files(
     folder = target or scratch_path(spark)
     tokenizer = load_tokenizer(TRAINING_VOCABULARY, tokenizers)
     write_token_files(read_table(spark, source, "documents"), folder, tokenizer, END_ID)
-    return _with_checksum(read_token_files(spark, folder))
+    return _with_checksum(read_token_files(spark, folder)).drop("ids")
 
 
-def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Every piece of the documents with its checksum and its place in a training sequence."""
-    pieces = cut_pieces(docs, load_tokenizer(TRAINING_VOCABULARY, tokenizers), END_ID, CONTEXT_TOKENS)
-    return pack_pieces(_with_checksum(pieces), CONTEXT_TOKENS)
+def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The documents as pieces that fit the context, with their token ids and checksums."""
+    return _with_checksum(cut_pieces(docs, load_tokenizer(TRAINING_VOCABULARY, tokenizers), END_ID, CONTEXT_TOKENS))
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into as few training sequences as possible, and report where each piece goes."""
-    return packing_plan(read_table(spark, source, "documents"), tokenizers)
+    return pack_pieces(training_pieces(read_table(spark, source, "documents"), tokenizers).drop("ids"), CONTEXT_TOKENS)
 
 
 def export_chats(turns: DataFrame, target: str | None = None, tokenizers: str | None = None) -> DataFrame:

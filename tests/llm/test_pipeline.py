@@ -32,6 +32,8 @@ def test_each_stage_filters_the_one_before_and_a_second_run_resumes(spark, sampl
     assert len({doc[1] for doc in unique}) == len(unique) > 0.85 * len(harmless)
     assert set(pieces.doc_id) == {doc[0] for doc in mixed}
     assert pieces.groupby("sequence_id").length.sum().max() <= 4096
+    assert (pieces.ids.map(len) == 4 * pieces.length).all()
+    assert ((pieces.offset == 0) | (pieces.offset == (pieces.offset + pieces.length).shift())).all()
 
 
 @pytest.mark.parametrize("stage", dict(STAGES).values(), ids=dict(STAGES))
