@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import build_session
 from tallyhouse.llm.frames import read_table, rows_where
-from tallyhouse.llm.jobs import packing_plan, toxicity_model, training_mix
+from tallyhouse.llm.jobs import CONTEXT_TOKENS, toxicity_model, training_mix, training_pieces
+from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.quality import fit_references, judge_quality
 from tallyhouse.llm.text_duplicates import drop_near_duplicates
 from tallyhouse.llm.toxicity import score_toxicity
@@ -43,8 +44,9 @@ def keep_balanced_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null or empty text is only its end id."""
-    return packing_plan(docs)
+    """Every piece of every row with its token ids, sequence by sequence. A null or empty text is only its end id."""
+    placed = pack_pieces(training_pieces(docs), CONTEXT_TOKENS)
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [
