@@ -11,6 +11,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from tallyhouse.llm.spans import GOLDEN, lower_case_words, prefix_sums, ranges, run_numbers, scramble, window_hashes
@@ -37,6 +38,14 @@ class WeightedSets:
         """Per set, the sum of a value per element."""
         return np.add.reduceat(values, self.bounds[:-1])
 
+    def shared_weights(self, parties: np.ndarray) -> np.ndarray:
+        """Per set, the weight of its elements that a set of another party has too: a limit on any such overlap."""
+        which, distinct = pd.factorize(self.elements)
+        holders, some_holder = parties[run_numbers(self.bounds)], np.empty(len(distinct), parties.dtype)
+        some_holder[which] = holders
+        is_shared = np.bincount(which, holders != some_holder[which]) > 0
+        return self.totals(self.weights * is_shared[which])
+
 
 def shingle_sets(texts: pa.Array, words: int) -> WeightedSets:
     """The runs of so many lower-case words in each text; a shorter or empty text is one shingle.

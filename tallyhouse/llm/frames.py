@@ -38,14 +38,20 @@ def rows_where(frame: DataFrame, judge: Callable[[DataFrame], DataFrame], verdic
 
 
 def text_or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The column as text that Python can decode: null is empty, and broken UTF-8 becomes replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Write the small side of a join, and have it broadcast if it measures `BROADCAST_BYTES` at most.
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have one side of a join broadcast if it has `BROADCAST_BYTES` at most.
 
     A larger one is joined by a shuffle, in which adaptive execution splits the hot keys of the other side.
     """
-    apply_defaults(frame.sparkSession, JOB_SETTINGS)
+    apply_defaults(table.sparkSession, JOB_SETTINGS)
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Write and measure the small side of a join, and `broadcast_if_small`."""
     table, size = materialize_measured(frame, F.sum(F.octet_length(F.to_json(F.struct(*frame.columns))) + 32))
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return broadcast_if_small(table, size or 0)

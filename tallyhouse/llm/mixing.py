@@ -43,8 +43,7 @@ def word_count(text: str) -> Column:
 
 def keyword_topic(text: str, keywords: Mapping[str, Sequence[str]], otherwise: str) -> Column:
     """The first topic of which the text contains a keyword."""
-    content = text_or_empty(text)
-    found = [F.when(reduce(or_, map(content.contains, words)), topic) for topic, words in keywords.items()]
+    found = [F.when(reduce(or_, map(F.col(text).contains, words)), topic) for topic, words in keywords.items()]
     return F.coalesce(*found, F.lit(otherwise))
 
 

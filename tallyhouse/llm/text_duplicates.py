@@ -4,121 +4,38 @@
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Each node is compared with a bounded block of its largest buckets. That joins a group of near copies
    of any size at linear cost.
-4. Buckets that still hold several classes are compared in full, but only across classes, in bounded tiles.
+4. In crowded buckets, texts are set aside that have too much of their own to match any other class. That
+   clears the buckets of a common passage at linear cost.
+5. Buckets that still hold several classes are compared in full, but only across classes, in bounded tiles.
 
-So every pair that shares a bucket is either compared or already in one class, and no pair ever becomes a row.
+So every pair that shares a bucket is compared, already in one class, or provably apart. No pair becomes a row.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.classes import merge_roots, with_classes
-from tallyhouse.llm.dart_minhash import dart_signatures, shingle_sets
-from tallyhouse.llm.frames import lookup_table, spare_name, text_or_empty
-from tallyhouse.llm.spans import prefix_sums, ranges, run_numbers
-from tallyhouse.llm.workers import with_text_measures
+from tallyhouse.llm.classes import with_classes
+from tallyhouse.llm.frames import broadcast_if_small, lookup_table, spare_name, text_or_empty
+from tallyhouse.llm.text_matcher import SHARDED_SETS, Matcher, weigh_shard
+from tallyhouse.llm.workers import text_chunks, with_text_measures
 from tallyhouse.plans.frames import join_hot, spread
 from tallyhouse.plans.graphs import connected_components
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, materialize_measured
 
 # A text loads a block with this much besides its bytes, which also limits the number of texts in a block.
 TEXT_LOAD = 2048
+# The room that one digest takes in a broadcast table.
+DIGEST_BYTES = 64
 
 _TILE = ["bucket", "low", "high"]
 
 
-@dataclass(frozen=True)
-class Matcher:
-    """Which texts are near duplicates, and how they are found.
-
-    With the defaults, a pair exactly at the threshold is missed about once in 10,000 times, and one at 0.85 about
-    once in 4 million. A pair below the threshold is never linked.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_size: int = 6
-    block_load: int = 2 * 2**20
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.bands <= 256):
-            raise ValueError("The threshold must be above 0 and up to 1, and there may be 1 to 256 bands.")
-
-    @property
-    def coordinates(self) -> int:
-        return self.bands * self.band_size
-
-    def sign(self, texts: pa.Array) -> dict:
-        signatures = dart_signatures(shingle_sets(texts, self.shingle_words), self.coordinates)
-        return {"signature": [row.tobytes() for row in signatures]}
-
-    def buckets(self) -> Column:
-        """A key per band of `signature`, with the band's number in its lowest byte."""
-        values = [F.substring("signature", band * self.band_size + 1, self.band_size) for band in range(self.bands)]
-        return F.array(*[F.shiftleft(F.xxhash64(value), 8) + band for band, value in enumerate(values)])
-
-    def _plausible(self, tile: pa.Table) -> np.ndarray:
-        """Which pairs of the tile's rows are its task, and agree in enough coordinates to deserve an exact check."""
-        signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
-        blocks, components = tile["block"].to_numpy(), tile["component"].to_numpy()
-        low, high, earlier_bands = (tile[name][0].as_py() for name in ("low", "high", "earlier_bands"))
-        deviation = math.sqrt(self.coordinates * self.threshold * (1 - self.threshold))
-        enough = self.coordinates * self.threshold - 4.3 * deviation
-
-        plausible = np.zeros((len(tile), len(tile)), bool)
-        for row in np.flatnonzero(blocks == low):
-            others = np.flatnonzero((blocks == high) & (components != components[row]) & ~plausible[row])
-            others = others[others > row] if low == high else others
-            agree = signatures[others] == signatures[row]
-            close = np.count_nonzero(agree, axis=1) >= enough
-            if close.any():
-                in_bands = agree[close].reshape(-1, self.bands, self.band_size).all(axis=2)
-                others = others[close][~in_bands[:, :earlier_bands].any(axis=1)]
-                plausible[row, others] = plausible[others, row] = True
-        return plausible
-
-    def screen(self, tile: pa.Table) -> pa.Table:
-        """The rows of a tile whose texts are needed."""
-        return tile.filter(self._plausible(tile).any(axis=1))
-
-    def link(self, tile: pa.Table) -> pa.Table:
-        """Enough `(a, b)` links between the tile's components to join all those that hold a similar pair."""
-        plausible, sets = self._plausible(tile), shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
-        components, member_of = np.unique(tile["component"].to_numpy(), return_inverse=True)
-        shingles, distinct = pd.factorize(sets.elements)
-        totals, sizes = sets.totals(sets.weights), np.diff(sets.bounds)
-
-        # Two components can overlap only in shingles that are private to neither.
-        holders, some_holder = member_of[run_numbers(sets.bounds)], np.empty(len(distinct), np.int64)
-        some_holder[shingles] = holders
-        is_shared = np.bincount(shingles, holders != some_holder[shingles]) > 0
-        shared = sets.totals(sets.weights * is_shared[shingles])
-
-        roots, own_weights = np.arange(len(components)), np.zeros(len(distinct))
-        for row in range(len(tile)):
-            needed = (totals[row] + totals) * self.threshold / (1 + self.threshold) - 1e-9
-            is_open = plausible[row] & (roots[member_of] != roots[member_of[row]])
-            others = np.flatnonzero((is_open & (np.minimum(shared[row], shared) >= needed))[row:]) + row
-            if len(others) == 0:
-                continue
-            own, theirs = slice(*sets.bounds[row : row + 2]), ranges(sets.bounds[others], sizes[others])
-            own_weights[shingles[own]] = sets.weights[own]
-            common = np.minimum(own_weights[shingles[theirs]], sets.weights[theirs])
-            own_weights[shingles[own]] = 0
-            similar = others[np.add.reduceat(common, prefix_sums(sizes[others])[:-1]) >= needed[others]]
-            merge_roots(roots, np.full(len(similar), member_of[row]), member_of[similar])
-        return pa.table({"a": components, "b": components[roots]}).filter(roots != np.arange(len(roots)))
-
-
 def _digest(text: str) -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(text), 256), 1, 32))
 
@@ -165,6 +82,46 @@ def _remaining_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
+def _with_texts(rows: DataFrame, count: int, texts: DataFrame) -> DataFrame:
+    """Add the `text` of each `digest` to a table of `count` rows."""
+    wanted = broadcast_if_small(rows.select("digest"), count * DIGEST_BYTES)
+    return rows.join(texts.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "digest")
+
+
+def _without_loners(members: DataFrame, nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+    """The members, less those of crowded buckets that can match no text of another component there.
+
+    A text of weight w that shares s with all other components together reaches the threshold t only with a
+    partner that weighs at most s (1 + t) / t - w, and no partner may weigh less than t w.
+    """
+    crowded = members.where(F.col("bucket_load") > matcher.block_load)
+    parties = crowded.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
+    suspects = join_hot(crowded, parties.where("is_mixed"), "bucket").select("node", "component").distinct()
+    suspects, (count, load) = materialize_measured(
+        suspects.join(nodes.select("node", "digest", "load"), "node"), F.array(F.count("*"), F.sum("load"))
+    )
+    if count == 0:
+        return members
+
+    shards = math.ceil(load / (4 * matcher.block_load))
+    sharded = _with_texts(suspects, count, texts).mapInArrow(
+        lambda batches: (matcher.shard(chunk, shards) for chunk in text_chunks(batches)),
+        from_arrow_schema(SHARDED_SETS),
+    )
+    heaviest_partner = F.sum("shared") * (1 + 1e-9 + 1 / matcher.threshold) - F.sum("weight")
+    limits = materialize(
+        sharded.groupBy("shard")
+        .applyInArrow(weigh_shard, "node bigint, weight double, shared double")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("weight"), heaviest_partner.alias("limit"))
+        .coalesce(shards)
+    )
+    hopeful = crowded.join(limits.where(F.col("limit") >= matcher.threshold * F.col("weight")), "node")
+    lightest = hopeful.groupBy("bucket").agg(F.min("weight").alias("lightest"))
+    matchable = join_hot(hopeful, lightest, "bucket").where(F.col("limit") >= F.col("lightest"))
+    return members.where(F.col("bucket_load") <= matcher.block_load).union(matchable.select(members.columns))
+
+
 def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
     return spread(rows, *_TILE).groupBy(*_TILE).applyInArrow(lambda tile: work(tile), schema)
 
@@ -173,18 +130,18 @@ def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, matcher: Matche
     """Screen the tiles by signature, then send them only the texts that they still need."""
     places = tiles.select(*_TILE, "earlier_bands", "block", "node", "component")
     signed = places.join(nodes.select("node", "digest", "signature"), "node")
-    screened = materialize(_per_tile(signed, matcher.screen, signed.schema))
-    wanted = lookup_table(screened.select("digest").distinct())
-    filled = screened.join(texts.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "digest")
-    return _per_tile(filled, matcher.link, "a bigint, b bigint")
+    screened, count = materialize_measured(_per_tile(signed, matcher.screen, signed.schema))
+    return _per_tile(_with_texts(screened, count, texts), matcher.link, "a bigint, b bigint")
 
 
 def _classes(docs: DataFrame, text: str, matcher: Matcher) -> DataFrame:
     """(digest, component, class_id) for the texts that have an exact or a near copy."""
     texts = docs.select("doc_id", _digest(text).alias("digest"), text_or_empty(text).alias("text"))
+    # Even the longest texts must meet a few others in their block, or step 3 would join none of them.
+    load = F.least(F.octet_length("text") + TEXT_LOAD, F.lit(matcher.block_load // 4))
     nodes = materialize(
         with_text_measures(texts, "text", matcher.sign, pa.schema({"signature": pa.binary()}))
-        .select("doc_id", "digest", "signature", (F.octet_length("text") + TEXT_LOAD).alias("load"))
+        .select("doc_id", "digest", "signature", load.alias("load"))
         .groupBy("digest", "signature", "load")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -196,7 +153,8 @@ def _classes(docs: DataFrame, text: str, matcher: Matcher) -> DataFrame:
     texts = texts.drop("doc_id")
     seeded = materialize(connected_components(_links(_seeding_tiles(members, matcher), nodes, texts, matcher)))
     members = materialize(members.join(seeded, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    links = seeded.toDF("a", "b").union(_links(_remaining_tiles(members, matcher), nodes, texts, matcher))
+    remaining = _remaining_tiles(_without_loners(members, nodes, texts, matcher), matcher)
+    links = seeded.toDF("a", "b").union(_links(remaining, nodes, texts, matcher))
     return with_classes(nodes, links).select("digest", "component", "class_id")
 
 

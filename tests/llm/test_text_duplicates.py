@@ -14,7 +14,8 @@ from tallyhouse.llm import text_duplicates
 from tallyhouse.llm.dart_minhash import WeightedSets, dart_signatures, shingle_sets
 from tallyhouse.llm.jobs import near_duplicates
 from tallyhouse.llm.spans import scramble
-from tallyhouse.llm.text_duplicates import Matcher, drop_near_duplicates, mark_near_duplicates
+from tallyhouse.llm.text_duplicates import drop_near_duplicates, mark_near_duplicates
+from tallyhouse.llm.text_matcher import Matcher
 from tests.llm.support import DOCS, frame, prose, smallest_reachable
 from tests.support.tables import rows
 
@@ -86,6 +87,14 @@ def test_the_full_comparison_finds_whatever_the_first_round_leaves(spark, monkey
     assert rows(marked, "doc_id", "class_id", "kept") == brute_force(docs)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    tiles, remaining = [], text_duplicates._remaining_tiles
+    monkeypatch.setattr(text_duplicates, "_remaining_tiles", lambda *given: tiles.append(remaining(*given)) or tiles[0])
+    docs = [(seed, f"{prose(0, 200)} {prose(seed, 40)}") for seed in range(1, 600)]
+    assert mark_near_duplicates(frame(spark, DOCS, docs), Matcher(block_load=100_000)).where("kept").count() == 599
+    assert tiles[0].where("low != high").isEmpty()
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     words, long_text = [f"w{number}" for number in range(104)], prose(1, 200_000)
     docs = [

@@ -42,3 +42,9 @@ def test_the_first_tier_is_bounded_and_answers_for_frequent_words(spark):
     assert tier.table.size == 12
     marked = FrequentLengths(tier.table, tier.lengths * 0 + 100)
     assert marked.count(pa.array(["ba the de"]), tokenizer).tolist() == [201]
+
+
+def test_broken_utf8_counts_as_replacement_characters(spark):
+    tokenizer = load_tokenizer("piece_bpe_32k.model")
+    counted = count_tokens(spark.sql("SELECT string(X'61FF') AS text"), tokenizer)  # Corrupted for the test.
+    assert rows(counted, "n_tokens") == [(len(tokenizer.encode_whole("a\ufffd")),)]
