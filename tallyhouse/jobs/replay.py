@@ -19,6 +19,7 @@ from tallyhouse.plans.frames import not_among, run_together, union_all
 from tallyhouse.plans.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.catalog_files import catalog_feed
 from tallyhouse.sources.releases import Release, Target
+from tallyhouse.sources.schemas import STATE_TABLES
 from tallyhouse.sources.store import Source, Store, open_published, open_store
 
 # Each log, with the column that says when its entries happened, and the one that tells them apart.
@@ -155,7 +156,7 @@ def store_log_replay(
     target = target or scratch_path(spark)
     state = open_published(spark, target)
     if "applied_through" not in state.notes:
-        state = Release(spark, target).copy_state(logs).publish(applied_through=None)
+        state = Release(spark, target).copy_state(logs, own=STATE_TABLES).publish(applied_through=None)
     owner_wallet = intake.payee(state, owner_wallet)
 
     if state.notes["applied_through"] is not None:

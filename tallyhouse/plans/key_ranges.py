@@ -30,7 +30,7 @@ def near_keys(batch: DataFrame, key: str) -> Column:
     """A filter of at most `MAX_RANGES` tight ranges that lets all of the batch's keys pass, and perhaps others."""
     cells = (
         batch.where(F.isnotnull(key))
-        .select(key, F.explode(F.lit(list(_IGNORED_BITS))).alias("bits"))
+        .select(F.col(key).cast("bigint"), F.explode(F.lit(list(_IGNORED_BITS))).alias("bits"))
         .groupBy("bits", F.call_function("shiftright", F.col(key), F.col("bits")))
         .agg(F.min(key).alias("low"), F.max(key).alias("high"))
         .orderBy(F.desc("bits"))

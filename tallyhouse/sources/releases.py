@@ -61,11 +61,16 @@ class Release:
         self._notes = dict(self.previous.notes)
         self._writes: dict[str, Callable[[], Dataset]] = {}
 
-    def copy_state(self, store: Store) -> "Release":
-        """Start from the store's tables rather than the target's, so that a rerun repeats no change."""
+    def copy_state(self, store: Store, own: Collection[str] = ()) -> "Release":
+        """Start from the store's tables rather than the target's, so that a rerun repeats no change.
+
+        The `own` tables are copied out of an export in any case, for jobs that go on after it is refreshed.
+        """
         if self._target.uri in store.folders:
             raise ValueError("The target must differ from the source, or a rerun would apply the input twice.")
-        self._tables |= {name: self._secured(table) for name, table in store.tables.items() if name in STATE_TABLES}
+        copy_all = self._spark.conf.get(COPY_SOURCES, "false").lower() == "true"
+        for name in sorted(STATE_TABLES.keys() & store.tables.keys()):
+            self._tables[name] = self._secured(store.tables[name], copy_all or name in own)
         self._notes["last_ids"] = store.notes.get("last_ids", {})
         return self
 
@@ -124,12 +129,12 @@ class Release:
         manifest_of(self._target, self._number).create_text(json.dumps(manifest, indent=1))
         return dataclasses.replace(self.previous, tables=tables, notes=notes)
 
-    def _secured(self, table: Dataset | DataFrame) -> Dataset | DataFrame:
+    def _secured(self, table: Dataset | DataFrame, copy: bool) -> Dataset | DataFrame:
         """The table in a form that a refreshed export cannot alter unnoticed. A frame is copied when published."""
         if isinstance(table, DataFrame):
             return table
         exported = [path for path in table.paths if path.endswith(".parquet")]
-        if exported and self._spark.conf.get(COPY_SOURCES, "false").lower() == "true":
+        if exported and copy:
             return table.read(self._spark)
         pins = {path: table.pins.get(path) or Location(self._spark, path).fingerprint() for path in exported}
         return dataclasses.replace(table, pins=pins)

@@ -34,7 +34,8 @@ class CatalogLoadStream(StreamJob):
 
     def prepare(self, release: Release) -> None:
         last_ids = {name: self.store.last_id(name) for name in ("product", "productcategory")}
-        release.copy_state(self.store).note(catalog_size=self.store["product"].count())
+        release.copy_state(self.store, own=("product", "category", "productcategory"))
+        release.note(catalog_size=self.store["product"].count())
         release.note_last_ids(**last_ids)
         release.replace("product_names", sorted_by(_by_name_hash(self.store["product"].drop("price")), "name_hash"))
 

@@ -40,7 +40,8 @@ class OrderIntakeStream(StreamJob):
 
     def prepare(self, release: Release) -> None:
         last_ids = {it: self.store.last_id(it) if it in self.store else 0 for it in ("store_order", "productinorder")}
-        release.copy_state(self.store).note(owner_wallet=intake.payee(self.store, self.owner_wallet))
+        release.copy_state(self.store, own=self.tables)
+        release.note(owner_wallet=intake.payee(self.store, self.owner_wallet))
         release.note_last_ids(**last_ids)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class UserDirectoryStream(StreamJob):
     def prepare(self, release: Release) -> None:
         stored = users.stored_users(self.store).withColumn("request_id", F.lit(None).cast("bigint"))
         links = _by_email(self.store["userrole"].join(stored, "user_id"), "user_id", "id")
-        release.copy_state(self.store).note_last_ids(**users.last_user_ids(self.store))
+        release.copy_state(self.store, own=("app_user", "userrole")).note_last_ids(**users.last_user_ids(self.store))
         release.replace("members", sorted_by(_by_email(stored, *_MEMBER), "email_hash"))
         release.replace("member_links", sorted_by(links, "email_hash"))
 

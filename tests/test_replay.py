@@ -1,13 +1,15 @@
 """Replaying all logs in one time order."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.jobs import reports
 from tallyhouse.jobs.replay import store_log_replay
 from tallyhouse.sources.releases import Release
 from tallyhouse.sources.store import open_store
-from tests.support.shop import BO, COURIER, OWNER, event, order, request, sign_up, upload
-from tests.support.tables import rows
+from tests.support.shop import BO, COURIER, OWNER, SHOP, event, order, request, sign_up, upload
+from tests.support.tables import rows, write_export
 
 
 def test_each_entry_sees_only_what_happened_before_it(spark, shop, target):
@@ -74,9 +76,10 @@ def test_without_log_entries_the_reports_are_still_published(spark, shop, target
 
 
 def test_an_entry_that_arrives_after_its_period_is_applied_once_and_marked(spark, shop, target):
-    store_log_replay(spark, shop(api_request=[order(10, (1, 1))]), target)
-    grown = shop(api_request=[order(10, (1, 1)), order(8, (2, 1), logged=12)])
+    export = shop(api_request=[order(10, (1, 1))])
+    store_log_replay(spark, export, target)
+    write_export(Path(export), **SHOP, api_request=[order(10, (1, 1)), order(8, (2, 1), logged=12)])
     for _ in range(2):
-        journal = store_log_replay(spark, grown, target)
+        journal = store_log_replay(spark, export, target)
     assert rows(journal, "entry_id", "order_id", "late") == [(8, 5, True), (10, 4, False)]
     assert rows(open_store(spark, target)["store_order"], "id", "amount")[3:] == [(4, 2.5), (5, 3.0)]
