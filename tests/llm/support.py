@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "  Two   spaces,\ttabs\r\nand \n line ends \n",
-    "naïve e\u0301 \u0301 Straße ΣΑΣ İ 你好 世界 🎁 \u00a0  x\u3000 y\u2028\nz \u2581 \u2581\u2581q \x00 \x0b\x0c\x1f \x85 a",
+    "naïve e\u0301 \u0301 Straße ΣΑΣ İ 你好 世界 🎁 \u00a0  x\u3000 y\u2028\nz \u2581 \u2581\u2581q \x00\x0b\x0c\x1f \x85 a",
     "<|endoftext|> <s></s><unk> it's 12345<|startoftext|>",
     "x" * 23 + " " + "x" * 24 + " " + "x" * 22 + " " + "x" * 25 + " " + "y" * 3000,
 ]
