@@ -45,7 +45,8 @@ class Store:
 
     def last_id(self, name: str) -> int:
         """The largest id that a table has given out, also to rows deleted since; 0 if there is none."""
-        known = [self[name].agg(F.max("id")).first()[0], self.notes.get("last_ids", {}).get(name)]
+        highest = self[name].select("id").orderBy(F.desc("id")).first()
+        known = [highest and highest.id, self.notes.get("last_ids", {}).get(name)]
         return max((value for value in known if value is not None), default=0)
 
 
