@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.spans import prefix_sums, ranges
 from tallyhouse.llm.tokenizer import JsonTokenizer
-from tallyhouse.llm.workers import chunk_slices, ship_package
+from tallyhouse.llm.workers import chunk_slices, prepare_workers
 from tallyhouse.plans.frames import among, not_among
 from tallyhouse.plans.ordered import with_running_sums
 from tallyhouse.plans.scratch import materialize_measured
@@ -146,7 +146,7 @@ def format_chats(rows: DataFrame, template: ChatTemplate, part_bytes: int = 2**2
     Null turns come last, and rows with equal turns all count, ordered by role and text. Rows with a null
     `conv_id` form one conversation. An empty table stays empty. Other columns are ignored.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(template)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +191,7 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     `turns_sha256` covers role, line feed, text and line feed of every turn; `loss_sha256` and `loss_chars` the
     text under the mask. A hash is sequential, so the parts of a large conversation stream through it in order.
     """
-    ship_package(formatted.sparkSession)
+    prepare_workers(formatted.sparkSession)
     shared = formatted.sparkSession.sparkContext.broadcast(template)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

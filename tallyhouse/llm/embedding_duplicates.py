@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.classes import merge_roots, with_classes
 from tallyhouse.llm.frames import spare_name
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.plans.frames import join_hot, spread
 from tallyhouse.plans.scratch import materialize
 
@@ -122,7 +122,7 @@ def link_embeddings(rows: DataFrame, threshold: float, block_vectors: int = 2048
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold must be a cosine.")
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     is_usable = F.isnotnull("label") & is_finite & F.exists("embedding", lambda x: x != 0)
     content = F.struct("label", F.col("embedding").alias("vector"))

@@ -19,7 +19,7 @@ from tallyhouse.llm.frames import spare_name, text_or_empty
 from tallyhouse.llm.spans import ranges
 from tallyhouse.llm.token_files import ids_as_binary
 from tallyhouse.llm.tokenizer import Tokenizer
-from tallyhouse.llm.workers import ship_package, text_chunks
+from tallyhouse.llm.workers import prepare_workers, text_chunks
 from tallyhouse.plans.scratch import materialize_measured
 
 _PIECES = pa.schema(
@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int
     `ids` holds little-endian unsigned 32-bit integers. A null text is empty and gives a piece with only
     the end id. Rows with a null or repeated `doc_id` are documents like any other. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ def pack_pieces(
     A null length takes no room, and one that is negative or beyond `capacity` is refused. An empty table
     stays empty. Other columns are kept, unless they have the name of a result.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     key, length = spare_name(pieces, "item"), F.coalesce(F.col("length").cast("bigint"), F.lit(0))
     numbered, (n_items, misfits) = materialize_measured(
         pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()),

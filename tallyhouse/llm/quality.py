@@ -30,7 +30,7 @@ from tallyhouse.llm.spans import (
     text_bytes,
     window_hashes,
 )
-from tallyhouse.llm.workers import ship_package, text_chunks, with_text_measures
+from tallyhouse.llm.workers import prepare_workers, text_chunks, with_text_measures
 from tallyhouse.plans.scratch import materialize
 
 MIN_WORDS = 50
@@ -211,7 +211,7 @@ def fit_references(
     a common word must occur in half of them, so even a large group of junk cannot move a reference far. Words are
     summed per chunk before any shuffle, which may leave a common word's share too low by `NEGLIGIBLE_SHARE`.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     label = F.col(lang).cast("string")
     sizes = docs.groupBy(label.alias("lang")).count().where(F.col("count") >= min_documents).dropna()
     names = [row["lang"] for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]

@@ -16,7 +16,7 @@ from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.piece_table import KEY_BYTES, PieceTable, piece_keys
 from tallyhouse.llm.spans import Spans, run_totals
 from tallyhouse.llm.tokenizer import Tokenizer
-from tallyhouse.llm.workers import byte_sizes, ship_package, text_chunks, with_text_measures
+from tallyhouse.llm.workers import byte_sizes, prepare_workers, text_chunks, with_text_measures
 
 COUNTS = pa.schema({"n_bytes": pa.int64(), "n_tokens": pa.int64()})
 _TALLY = pa.schema({"values": pa.large_string(), "counts": pa.int64()})
@@ -58,7 +58,7 @@ def frequent_lengths(
 
     The choice of entries decides only which tier answers for a pre-token, never a count.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _TALLY.empty_table()

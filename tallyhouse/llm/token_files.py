@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.token_shards import ShardReader, ShardWriter
 from tallyhouse.llm.tokenizer import Tokenizer
-from tallyhouse.llm.workers import ship_package, text_chunks
+from tallyhouse.llm.workers import prepare_workers, text_chunks
 from tallyhouse.plans.frames import spread
 from tallyhouse.plans.ordered import with_running_sums
 from tallyhouse.plans.scratch import materialize
@@ -58,7 +58,7 @@ def write_token_files(
     if (target / MANIFEST).exists():
         raise FileExistsError(f"{target.uri} already holds a corpus.")
     target.make_folder()
-    ship_package(spark)
+    prepare_workers(spark)
     shared, uri = spark.sparkContext.broadcast(tokenizer), target.uri
     width = max(tokenizer.size - 1, end_id, 1).bit_length()
 
@@ -88,7 +88,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` holds little-endian unsigned 32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     uri = Location(spark, folder).uri
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

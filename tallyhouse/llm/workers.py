@@ -18,17 +18,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.frames import text_or_empty, with_fields
 from tallyhouse.plans.scratch import shared_folder
+from tallyhouse.session import JOB_SETTINGS, apply_defaults
 from tallyhouse.sources.filesystem import TemporaryFolder
 
 CHUNK_BYTES = 2**20
 # Every row counts this much besides its text, which limits a chunk of tiny texts to 2,048 rows.
 ROW_BYTES = 512
+# Spark's default batches of 64 MB are held several times over on their way to Python, outside the Java heap.
+WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches of Python workers small, and make this library importable on them."""
+    apply_defaults(spark, JOB_SETTINGS | WORKER_SETTINGS)
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():  # An archive came through --py-files already.
         return
@@ -65,7 +69,7 @@ def with_text_measures(
     frame: DataFrame, text: str, measure: Callable[[pa.Array], dict], schema: pa.Schema
 ) -> DataFrame:
     """Add the columns of `schema`, which `measure` computes from a chunk of texts. Only the texts go to Python."""
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
 
     @F.arrow_udf(from_arrow_schema(schema))
     def measures(texts: pa.Array) -> pa.Array:
