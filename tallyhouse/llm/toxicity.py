@@ -14,6 +14,8 @@ Two choices make the small signal visible, as toxic documents are mostly ordinar
 """
 
 import math
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
@@ -24,10 +26,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.spans import Spans, per_text, plain_words, prefix_sums, ranges, run_numbers, run_totals, scramble
-from tallyhouse.llm.workers import byte_sizes, chunk_slices, with_text_measures
+from tallyhouse.llm.workers import byte_sizes, chunk_slices, prepare_workers, with_text_measures
 from tallyhouse.plans.frames import union_all
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
@@ -219,15 +222,14 @@ def train_toxicity(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) ->
     return ToxicityModel(sightings.train(np.ones(len(texts), bool)), thresholds, weights)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_documents: int = 4000, sample_bytes: int = 8 * 2**20
-) -> ToxicityModel:
-    """Learn from the documents that `labels` (doc_id, toxic) marks with 0 or 1.
+def training_sample(
+    docs: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int
+) -> tuple[DataFrame, float]:
+    """Labelled rows of (toxic, lot, text), and the share of all labelled documents that is toxic.
 
-    The training sample has, per class, at most `sample_documents` whole texts of `sample_bytes` in all,
-    chosen by a hash of the id. A text that would take over a tenth of these bytes is left out of it.
-    Null ids and labels teach nothing, and an id that has both labels counts as toxic. Without examples
-    of both classes only the share of toxic texts is learned; without any, no text is predicted toxic.
+    The sample has, per class, at most `sample_documents` whole texts of `sample_bytes` in all, chosen by
+    `lot`, a hash of the id. A text that would take over a tenth of these bytes is left out of it. Null ids
+    and labels teach nothing, and an id that has both labels counts as toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known, (total, toxic) = materialize_measured(
@@ -243,8 +245,26 @@ def fit_toxicity(
     used = F.sum("size").over(Window.partitionBy("toxic").orderBy("lot"))
     fitting = candidates.select("toxic", "lot", size.alias("size")).withColumn("used", used)
     sample = candidates.join(F.broadcast(fitting.where(F.col("used") <= sample_bytes)), ["toxic", "lot"], "left_semi")
-    table = sample.toArrow().sort_by("lot")
-    return train_toxicity(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, toxic / max(total, 1))
+    return sample, toxic / max(total, 1)
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_documents: int = 4000, sample_bytes: int = 8 * 2**20
+) -> ToxicityModel:
+    """Learn from the documents that `labels` (doc_id, toxic) marks with 0 or 1, in one task on a `training_sample`.
+
+    Without examples of both classes only the share of toxic texts is learned; without any, no text is toxic.
+    """
+    prepare_workers(docs.sparkSession)
+    sample, toxic_share = training_sample(docs, labels, sample_documents, sample_bytes)
+    schema = to_arrow_schema(sample.schema)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema).sort_by("lot")
+        model = train_toxicity(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, toxic_share)
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    return pickle.loads(sample.repartition(1).mapInArrow(train, "model binary").collect()[0].model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -7,9 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.llm import toxicity
 from tallyhouse.llm.jobs import toxicity_scores
-from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity, training_sample
 from tests.llm.support import DOCS, frame, prose
 from tests.support.tables import rows
 
@@ -66,9 +65,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert rows(score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, labels))), "predicted") == [(0,)] * 8
 
 
-def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train_toxicity", lambda *given: given)
+def test_the_training_sample_keeps_its_bounds(spark):
     docs = frame(spark, DOCS, [(number, "x" * (10 if number % 4 else 100)) for number in range(400)])
     labels = frame(spark, LABELS, [(number, int(number % 4 == 0)) for number in range(400)])
-    _, is_toxic, share = fit_toxicity(docs, labels, sample_documents=30, sample_bytes=1000)
-    assert (is_toxic.sum(), (~is_toxic).sum(), share) == (10, 30, 0.25)
+    sample, share = training_sample(docs, labels, sample_documents=30, sample_bytes=1000)
+    assert rows(sample.groupBy("toxic").count()) == [(0, 30), (1, 10)] and share == 0.25
