@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.frames import spare_name, text_or_empty
+from tallyhouse.llm.frames import broadcast_if_small, spare_name, text_or_empty
 from tallyhouse.llm.spans import ranges
 from tallyhouse.llm.token_files import ids_as_binary
 from tallyhouse.llm.tokenizer import Tokenizer
 from tallyhouse.llm.workers import prepare_workers, text_chunks
 from tallyhouse.plans.scratch import materialize_measured
 
+# The room that one piece's place takes in a broadcast table.
+PLACE_BYTES = 80
+
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -103,7 +106,7 @@ def pack_pieces(
     """
     prepare_workers(pieces.sparkSession)
     key, length = spare_name(pieces, "item"), F.coalesce(F.col("length").cast("bigint"), F.lit(0))
-    numbered, (n_items, misfits) = materialize_measured(
+    numbered, (n_pieces, misfits) = materialize_measured(
         pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()),
         F.array(F.count("*"), F.count_if(~length.between(0, capacity))),
     )
@@ -112,7 +115,7 @@ def pack_pieces(
 
     is_open_bin = (F.col("item") == F.col("bin")) & (F.col("fill") < nearly_full * capacity)
     items = numbered.select(F.col(key).alias("item"), length.alias("length"))
-    groups, rounds = max(math.ceil(n_items / group_items), 1), []
+    groups, rounds = max(math.ceil(n_pieces / group_items), 1), []
     while True:
         packed, n_items = materialize_measured(_pack_groups(items, groups, capacity), F.count_if(is_open_bin))
         rounds.append(packed.drop("fill"))
@@ -127,7 +130,8 @@ def pack_pieces(
         places = lower.join(places.toDF("bin", "merged_into", "shift"), "bin", "left").select(
             "item", F.coalesce("merged_into", "bin"), F.col("offset") + F.coalesce("shift", F.lit(0))
         )
-    return numbered.join(places.toDF(key, "sequence_id", "offset"), key).drop(key)
+    places = broadcast_if_small(places.toDF(key, "sequence_id", "offset"), n_pieces * PLACE_BYTES)
+    return numbered.join(places, key).drop(key)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
