@@ -15,7 +15,6 @@ Two choices make the small signal visible, as toxic documents are mostly ordinar
 
 import math
 import pickle
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
@@ -26,7 +25,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.spans import Spans, per_text, plain_words, prefix_sums, ranges, run_numbers, run_totals, scramble
@@ -257,14 +255,16 @@ def fit_toxicity(
     """
     prepare_workers(docs.sparkSession)
     sample, toxic_share = training_sample(docs, labels, sample_documents, sample_bytes)
-    schema = to_arrow_schema(sample.schema)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema).sort_by("lot")
+    def train(table: pa.Table) -> pa.Table:
+        table = table.sort_by("lot")
         model = train_toxicity(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, toxic_share)
-        yield pa.record_batch({"model": [pickle.dumps(model)]})
+        return pa.table({"model": [pickle.dumps(model)]})
 
-    return pickle.loads(sample.repartition(1).mapInArrow(train, "model binary").collect()[0].model)
+    trained = sample.groupBy().applyInArrow(train, "model binary").collect()
+    if not trained:
+        return train_toxicity(pa.array([], pa.string()), np.zeros(0, bool), toxic_share)
+    return pickle.loads(trained[0].model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
