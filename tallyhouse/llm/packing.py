@@ -23,7 +23,7 @@ from tallyhouse.llm.workers import prepare_workers, text_chunks
 from tallyhouse.plans.scratch import materialize_measured
 
 # The room that one piece's place takes in a broadcast table.
-PLACE_BYTES = 80
+PLACE_BYTES = 128
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
