@@ -12,7 +12,7 @@ from tallyhouse.functions.text import fold
 from tallyhouse.operators import views
 from tallyhouse.plans.frames import join_hot, run_together, union_all
 from tallyhouse.plans.pattern_join import length_join, pattern_join
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, scan_together
 from tallyhouse.sources.store import Store
 
 _TERMS = ["name", "category", "suffix"]
@@ -64,13 +64,14 @@ def _matches(asked: DataFrame, products: DataFrame, store: Store) -> tuple[DataF
         filed = found.withColumn("category_id", F.explode("counts_in"))
         return filed.groupBy("is_product", key, "category_id").agg(*_summary("product"))
 
-    by_letters = counted(pattern_join(patterns, texts, ["is_product"]), F.col("pattern"))
-    by_length = (
-        length_join(patterns, counted(texts, F.length("text").alias("length")), ["is_product"])
-        .groupBy("is_product", "pattern", "category_id")
-        .agg(*_merged_summary())
-    )
-    found = materialize(by_letters.unionByName(by_length))
+    def by_letters() -> DataFrame:
+        return materialize(counted(pattern_join(patterns, texts, ["is_product"]), F.col("pattern")))
+
+    def by_length() -> DataFrame:
+        fitting = length_join(patterns, counted(texts, F.length("text").alias("length")), ["is_product"])
+        return materialize(fitting.groupBy("is_product", "pattern", "category_id").agg(*_merged_summary()))
+
+    found = scan_together(run_together(store.spark, [by_letters, by_length]))
     by_name = found.where("is_product").drop("is_product").withColumnRenamed("pattern", "name")
     return by_name, found.where(~F.col("is_product")).select("pattern", "category_id")
 
