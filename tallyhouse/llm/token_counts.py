@@ -4,22 +4,28 @@ The first tier is a broadcast table with the lengths of frequent pre-tokens. The
 cache, which has the tokenizer encode what the table lacks. No pre-token is ever shuffled.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.piece_table import KEY_BYTES, PieceTable, piece_keys
 from tallyhouse.llm.spans import Spans, run_totals
 from tallyhouse.llm.tokenizer import Tokenizer
 from tallyhouse.llm.workers import byte_sizes, prepare_workers, text_chunks, with_text_measures
+from tallyhouse.plans.scratch import materialize_measured
+
+# How many summaries of frequent pre-tokens one task merges.
+FAN_IN = 64
 
 COUNTS = pa.schema({"n_bytes": pa.int64(), "n_tokens": pa.int64()})
-_TALLY = pa.schema({"values": pa.large_string(), "counts": pa.int64()})
+_TALLY = pa.schema({"values": pa.string(), "counts": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -51,29 +57,39 @@ def _most_frequent(tally: pa.Table, entries: int) -> pa.Table:
     return summed.take(pc.array_sort_indices(summed["counts"].combine_chunks(), order="descending")[:entries])
 
 
+def _summary(tallies: Iterable[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
+    """Add up tallies in bounded memory: whenever too many pre-tokens are held, the rarest make room."""
+    held = _TALLY.empty_table()
+    for tally in tallies:
+        held = pa.concat_tables([held, pa.table(tally).cast(_TALLY)])
+        if held.num_rows > 2 * entries:
+            held = _most_frequent(held, entries)
+    yield from _most_frequent(held, entries).to_batches()
+
+
 def frequent_lengths(
-    docs: DataFrame, tokenizer: Tokenizer, text: str = "text", entries: int = 250_000, sample_documents: int = 4096
+    docs: DataFrame, tokenizer: Tokenizer, text: str = "text", entries: int = 250_000
 ) -> FrequentLengths:
-    """Build the first tier from about `sample_documents` rows, drawn from the whole table.
+    """Build the first tier from all texts.
 
-    The choice of entries decides only which tier answers for a pre-token, never a count.
+    Each task sums up its texts in at most `entries` pre-tokens, and these summaries are merged up a tree,
+    without a shuffle. The choice of entries decides only which tier answers for a pre-token, never a count.
     """
     prepare_workers(docs.sparkSession)
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _TALLY.empty_table()
-        for chunk in text_chunks(batches):
-            pieces, _ = tokenizer.pre_tokens(chunk["text"])
-            counted = pieces[pieces.lengths < KEY_BYTES].strings().value_counts()
-            tally = pa.concat_tables([tally, pa.Table.from_struct_array(counted)])
-            if tally.num_rows > 2 * entries:
-                tally = _most_frequent(tally, entries)
-        yield from pa.table({"piece": _most_frequent(tally, entries)["values"].cast(pa.string())}).to_batches()
-
-    share = min(1.0, sample_documents / max(docs.count(), 1))
-    sample = docs.select(text_or_empty(text).alias("text")).sample(share, seed=0).repartition(1)
-    chosen = sample.mapInArrow(frequent, "piece string").toArrow()["piece"]
-    return FrequentLengths.of(chosen.combine_chunks(), tokenizer)
+    shared, schema = docs.sparkSession.sparkContext.broadcast(tokenizer), from_arrow_schema(_TALLY)
+
+    def tally(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        pieces, _ = shared.value.pre_tokens(chunk["text"])
+        return pa.RecordBatch.from_struct_array(pieces[pieces.lengths < KEY_BYTES].strings().value_counts())
+
+    texts = docs.select(text_or_empty(text).alias("text"))
+    summaries, count = materialize_measured(
+        texts.mapInArrow(lambda batches: _summary(map(tally, text_chunks(batches)), entries), schema)
+    )
+    while count > entries:
+        merging = summaries.coalesce(math.ceil(count / (FAN_IN * entries)))
+        summaries, count = materialize_measured(merging.mapInArrow(lambda batches: _summary(batches, entries), schema))
+    return FrequentLengths.of(summaries.select("values").toArrow()["values"].combine_chunks(), tokenizer)
 
 
 def count_tokens(

@@ -44,6 +44,16 @@ def test_the_first_tier_is_bounded_and_answers_for_frequent_words(spark):
     assert marked.count(pa.array(["ba the de"]), tokenizer).tolist() == [201]
 
 
+def test_the_first_tier_learns_from_every_document_through_several_merges(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.token_counts.FAN_IN", 2)
+    tokenizer = load_tokenizer("piece_bpe_32k.model")
+    texts = [f"w{number}" for number in range(50_000)]
+    texts[::10_000] = [f"{word} " * 500 for word in ("one", "two", "three", "four", "five")]
+    tier = frequent_lengths(frame(spark, DOCS, list(enumerate(texts))).repartition(8), tokenizer, entries=5)
+    marked = FrequentLengths(tier.table, tier.lengths * 0 + 100)
+    assert marked.count(pa.array(["one two three four five"]), tokenizer).tolist() == [500]
+
+
 def test_broken_utf8_counts_as_replacement_characters(spark):
     tokenizer = load_tokenizer("piece_bpe_32k.model")
     counted = count_tokens(spark.sql("SELECT string(X'61FF') AS text"), tokenizer)  # Corrupted for the test.
