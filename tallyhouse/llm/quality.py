@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.spans import (
@@ -37,8 +38,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = "#*$%&|<>"
-# A chunk of text does not report the words that have less than this share of a language's words in it.
-NEGLIGIBLE_SHARE = 2e-4
+# A common word has at least this share of its language's words.
+COMMON_SHARE = 1e-3
 
 BASE = pa.schema(
     dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], pa.int64())
@@ -58,6 +59,7 @@ _KIND_OF_CATEGORY = {
 }
 # What a tally counts, besides the character classes.
 _WORD, _ALL_WORDS = -1, -2
+_TALLY = pa.schema(dict.fromkeys(["language", "what", "value", "count", "texts"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -169,8 +171,11 @@ def js_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence - noise, 0, 1))
 
 
-def _tally(texts: pa.Array, chars: np.ndarray) -> Iterator[tuple]:
-    """Columns of (what, value, count, texts): texts by their per-mille share of each `Kind`, and words by hash."""
+def _tally(texts: pa.Array, chars: np.ndarray, nominees: np.ndarray | None) -> Iterator[tuple]:
+    """Columns of (what, value, count, texts): texts by their per-mille share of each `Kind`, and words by hash.
+
+    The words are the `nominees` if given, and otherwise those with half the `COMMON_SHARE` in these texts.
+    """
     per_mille = np.rint(1000 * chars / chars.sum(axis=1, keepdims=True)).astype(np.int64)
     for kind in Kind:
         shares, counts = np.unique(per_mille[:, kind], return_counts=True)
@@ -179,21 +184,42 @@ def _tally(texts: pa.Array, chars: np.ndarray) -> Iterator[tuple]:
     words, bounds = plain_words(texts)
     which, hashes = pd.factorize(words.hashes().view(np.int64))
     counts = np.bincount(which)
-    frequent = counts >= NEGLIGIBLE_SHARE * len(words)
-    sightings = pd.unique((which * len(texts) + run_numbers(bounds))[frequent[which]]) // len(texts)
-    yield _WORD, hashes[frequent], counts[frequent], np.bincount(sightings, minlength=len(hashes))[frequent]
+    listed = counts >= COMMON_SHARE / 2 * len(words) if nominees is None else pd.Index(hashes).isin(nominees)
+    sightings = pd.unique((which * len(texts) + run_numbers(bounds))[listed[which]]) // len(texts)
+    yield _WORD, hashes[listed], counts[listed], np.bincount(sightings, minlength=len(hashes))[listed]
     yield _ALL_WORDS, [0], [len(words)], [len(texts)]
 
 
-def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        base, chars = _measure(chunk["text"])
-        languages, passes = chunk["language"].to_numpy(), ~base["base_failed"]
-        for language in np.unique(languages[passes]):
-            chosen = passes & (languages == language)
-            tallies = _tally(chunk["text"].filter(chosen), chars[chosen])
-            columns = np.hstack([np.broadcast_arrays(language, *tally) for tally in tallies])
-            yield pa.record_batch(list(columns), names=["language", "what", "value", "count", "texts"])
+def _tallies(texts: DataFrame, nominees: np.ndarray | None = None) -> DataFrame:
+    """`_TALLY` of the (language, text) rows that pass the base rules, with each language's totals beside it."""
+    shared = texts.sparkSession.sparkContext.broadcast(nominees)
+
+    def per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            base, chars = _measure(chunk["text"])
+            languages, passes = chunk["language"].to_numpy(), ~base["base_failed"]
+            for language in np.unique(languages[passes]):
+                chosen = passes & (languages == language)
+                tallies = _tally(chunk["text"].filter(chosen), chars[chosen], shared.value)
+                columns = np.hstack([np.broadcast_arrays(language, *tally) for tally in tallies])
+                yield pa.record_batch(list(columns), schema=_TALLY)
+
+    summed = materialize(
+        texts.mapInArrow(per_chunk, from_arrow_schema(_TALLY))
+        .groupBy("language", "what", "value")
+        .agg(F.sum("count").alias("count"), F.sum("texts").alias("texts"))
+    )
+    totals = summed.where(F.col("what") == _ALL_WORDS).select("language", "count", "texts")
+    return summed.join(F.broadcast(totals.toDF("language", "all_words", "all_texts")), "language")
+
+
+def _nominees(texts: DataFrame) -> np.ndarray:
+    """The hashes of all words that may have the `COMMON_SHARE`: at most 2 / `COMMON_SHARE` per language.
+
+    The chunks that do not list a word hold less than half that share of it, so the others hold the other half.
+    """
+    is_nominee = (F.col("what") == _WORD) & (F.col("count") >= COMMON_SHARE / 2 * F.col("all_words"))
+    return _tallies(texts).where(is_nominee).select("value").toArrow()["value"].to_numpy()
 
 
 def fit_references(
@@ -208,26 +234,23 @@ def fit_references(
 
     The `max_languages` most frequent languages with `min_documents` or more each get a reference. All other
     documents, those with a null language too, share one. Character shares are medians over documents, and
-    a common word must occur in half of them, so even a large group of junk cannot move a reference far. Words are
-    summed per chunk before any shuffle, which may leave a common word's share too low by `NEGLIGIBLE_SHARE`.
+    a common word must occur in half of them, so even a large group of junk cannot move a reference far.
+
+    One pass nominates words and a second counts them exactly. So rare words are never shuffled, and the
+    references do not depend on how the documents are partitioned.
     """
     prepare_workers(docs.sparkSession)
     label = F.col(lang).cast("string")
     sizes = docs.groupBy(label.alias("lang")).count().where(F.col("count") >= min_documents).dropna()
     names = [row["lang"] for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
     number = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), label), F.lit(0))
-    tallies = materialize(
-        docs.select(number.alias("language"), text_or_empty(text).alias("text"))
-        .mapInArrow(_tallies, "language bigint, what bigint, value bigint, count bigint, texts bigint")
-        .groupBy("language", "what", "value")
-        .agg(F.sum("count").alias("count"), F.sum("texts").alias("texts"))
-    )
+    texts = docs.select(number.alias("language"), text_or_empty(text).alias("text"))
+    tallies = _tallies(texts, _nominees(texts))
     median = F.percentile("value", 0.5, F.col("count")).alias("count")
     chars = tallies.where(F.col("what") >= 0).groupBy("language", "what").agg(F.lit(0).alias("value"), median)
     rank = F.row_number().over(Window.partitionBy("language", "what").orderBy(F.desc("count"), "value"))
-    all_texts = tallies.where(F.col("what") == _ALL_WORDS).select("language", F.col("texts").alias("all_texts"))
-    widespread = tallies.join(F.broadcast(all_texts), "language").where(2 * F.col("texts") >= F.col("all_texts"))
-    words = widespread.where(F.col("what") < 0).withColumn("rank", rank).where(F.col("rank") <= common_words)
+    is_common = (F.col("count") >= COMMON_SHARE * F.col("all_words")) & (2 * F.col("texts") >= F.col("all_texts"))
+    words = tallies.where((F.col("what") < 0) & is_common).withColumn("rank", rank).where(F.col("rank") <= common_words)
     summary = chars.unionByName(words.select(chars.columns)).toArrow().to_pandas().sort_values(["what", "value"])
     return [_reference([None, *names][language], rows) for language, rows in summary.groupby("language")]
 

@@ -57,6 +57,17 @@ def test_junk_goes_and_clean_text_stays_even_if_a_third_of_the_corpus_is_junk(sc
     assert all((row.word_distance is None) == (row.n_words < 60) for row in judged)
 
 
+def test_word_shares_are_exact_however_the_documents_are_partitioned(spark):
+    texts = [f"{prose(seed, 60)} seldom " + "seldom " * 30 for seed in range(10)]
+    texts += [f"{prose(seed, 20_000)} seldom" for seed in (10, 11)]
+    counts = Counter(re.findall(r"\w+", " ".join(texts).lower()))
+    expected = sorted(count / counts.total() for _, count in counts.most_common(13))
+    docs = frame(spark, "text string, lang string", [(text, "xx") for text in texts])
+    for partitions in (1, 12):
+        [reference] = fit_references(docs.coalesce(1).repartition(partitions))
+        assert sorted(reference.word_shares[:-1]) == expected
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     docs = frame(spark, f"{DOCS}, lang string", [(1, prose(1, 50), "xx"), (2, "short", "xx")])
     references = fit_references(docs.limit(0))
