@@ -1,17 +1,19 @@
 """Exact near-duplicate classes of embeddings, screened with int8 products.
 
 The distinct vectors of a label are dealt into blocks of bounded size, and every two blocks meet in one
-tile. A tile multiplies int8 codes, and recomputes in double precision only the pairs that the
-quantisation error could lift to the threshold. It hands on a link count and one link per vector, never
-the pairs.
+tile. A tile gets only int8 codes at first, and finds the pairs that the quantisation error could lift to
+the threshold. Only their vectors are then sent to it, and compared in double precision. It hands on a
+link count and one link per vector, never the pairs.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.classes import merge_roots, with_classes
 from tallyhouse.llm.frames import spare_name
@@ -22,6 +24,8 @@ from tallyhouse.plans.scratch import materialize
 # The most numbers in a block of vectors, and in any array that a tile computes.
 BLOCK_VALUES = 2**20
 
+_TILE = ["label", "width", "low", "high"]
+
 EMBEDDING_DUPLICATES_SQL = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector
@@ -62,6 +66,16 @@ class Quantised:
         errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
         return cls(codes, scales.astype(np.float32), errors.astype(np.float32))
 
+    @classmethod
+    def from_records(cls, records: list[bytes]) -> "Quantised":
+        rows = np.frombuffer(b"".join(records), np.int8).reshape(len(records), -1)
+        return cls(rows[:, 8:], *rows[:, :8].copy().view("<f4").T)
+
+    def records(self) -> list[bytes]:
+        """Each vector as its scale, its error and a byte per component."""
+        heads = np.column_stack([self.scales, self.errors]).astype("<f4", order="C").view(np.int8)
+        return [row.tobytes() for row in np.hstack([heads, self.codes])]
+
     def __getitem__(self, rows: slice) -> "Quantised":
         return Quantised(self.codes[rows], self.scales[rows], self.errors[rows])
 
@@ -79,25 +93,51 @@ class Quantised:
         return ceilings
 
 
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """(node, n_links, root) for the vectors that have links between the tile's two blocks, or within its only one."""
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    vectors = tile["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(nodes), -1)
+def _with_norms(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of equal length as rows of doubles, and their norms."""
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by a power of two changes no cosine, and keeps the squares of extreme components finite.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    norms = np.linalg.norm(vectors, axis=1)
-    quantised = Quantised.of(vectors / norms[:, None])
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return rows, np.linalg.norm(rows, axis=1)
 
+
+def _quantise(vectors: pa.Array) -> pa.Array:
+    """The `Quantised.records` of vectors of any lengths."""
+    widths, records = vectors.value_lengths().to_numpy(), np.empty(len(vectors), object)
+    for width in np.unique(widths):
+        rows, norms = _with_norms(vectors.filter(widths == width))
+        records[widths == width] = np.array(Quantised.of(rows / norms[:, None]).records(), object)
+    return pa.array(records, pa.binary())
+
+
+def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
+    """Strip by strip, the pairs of rows that may link between the tile's two blocks, or within its only one."""
+    quantised, blocks = Quantised.from_records(tile["record"].to_pylist()), tile["block"].to_numpy()
     low_end = np.searchsorted(blocks, tile["low"][0].as_py(), "right")
     high_start = np.searchsorted(blocks, tile["high"][0].as_py())
-    strip, pairs_at_once = max(BLOCK_VALUES // len(nodes), 1), max(BLOCK_VALUES // vectors.shape[1], 1)
-    n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    strip = max(BLOCK_VALUES // len(tile), 1)
     for top in range(0, low_end, strip):
         first = max(top, high_start)
         ceilings = quantised[top : min(top + strip, low_end)].cosine_ceilings(quantised[first:])
         possible = np.argwhere(ceilings >= threshold) + (top, first)
-        possible = possible[possible[:, 0] < possible[:, 1]]
+        yield possible[possible[:, 0] < possible[:, 1]]
+
+
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The rows of a tile whose full vectors are needed."""
+    needed = np.zeros(len(tile), bool)
+    for possible in _possible_pairs(tile, threshold):
+        needed[possible] = True
+    return tile.filter(needed)
+
+
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """(node, n_links, root) for the vectors that have links in the tile."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    vectors, norms = _with_norms(tile["vector"].combine_chunks())
+    pairs_at_once = max(BLOCK_VALUES // vectors.shape[1], 1)
+    n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for possible in _possible_pairs(tile, threshold):
         for at in range(0, len(possible), pairs_at_once):
             left, right = possible[at : at + pairs_at_once].T
             linked = np.einsum("ij,ij->i", vectors[left], vectors[right]) / (norms[left] * norms[right]) >= threshold
@@ -108,6 +148,28 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
 
+def _links(nodes: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """(node, n_links, root) from every tile in which a node has links."""
+
+    def per_tile(rows: DataFrame, work: Callable[[pa.Table, float], pa.Table], schema: StructType | str) -> DataFrame:
+        tiles = spread(rows, *_TILE).groupBy(*_TILE)
+        in_order = [("block", "ascending"), ("node", "ascending")]
+        return materialize(tiles.applyInArrow(lambda tile: work(tile.sort_by(in_order), threshold), schema))
+
+    coded = nodes.select("node", "record", "content.label", "width")
+    per_block = F.least(F.lit(block_vectors), F.ceil(BLOCK_VALUES / F.col("width")))
+    sizes = coded.groupBy("label", "width").agg(F.ceil(F.count("*") / per_block).alias("blocks"))
+    tiled = (
+        join_hot(coded, sizes, ["label", "width"])
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("blocks", "other")
+    )
+    needed = per_tile(tiled, _screen_tile, tiled.schema).join(nodes.select("node", "copies", "content.vector"), "node")
+    return per_tile(needed, _link_tile, "node bigint, n_links bigint, root bigint")
+
+
 def link_embeddings(rows: DataFrame, threshold: float, block_vectors: int = 2048) -> DataFrame:
     """Link rows of (vec_id, embedding, label) that have equal labels and a cosine of `threshold` or more.
 
@@ -130,25 +192,10 @@ def link_embeddings(rows: DataFrame, threshold: float, block_vectors: int = 2048
         rows.where(is_usable)
         .groupBy(content.alias("content"))
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns({"record": F.arrow_udf(_quantise, "binary")("content.vector"), "width": F.size("content.vector")})
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    vectors = nodes.select("node", "copies", "content.*", F.size("content.vector").alias("width"))
-    per_block = F.least(F.lit(block_vectors), F.ceil(BLOCK_VALUES / F.col("width")))
-    sizes = vectors.groupBy("label", "width").agg(F.ceil(F.count("*") / per_block).alias("blocks"))
-    tiled = (
-        join_hot(vectors, sizes, ["label", "width"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
-    tile = ["label", "width", "low", "high"]
-    found = materialize(
-        spread(tiled, *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda table: _link_tile(table, threshold), "node bigint, n_links bigint, root bigint")
-    )
+    found = _links(nodes, threshold, block_vectors)
 
     key, holder = spare_name(rows, "content"), spare_name(rows, "class")
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")

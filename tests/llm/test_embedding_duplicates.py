@@ -28,7 +28,9 @@ def at_cosine(cosine):
 def test_the_ceiling_holds_for_any_vectors(width):
     vectors = np.random.default_rng(width).standard_cauchy((200, width))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    quantised = Quantised.of(units)
+    records = Quantised.of(units).records()
+    assert {len(record) for record in records} == {width + 8}
+    quantised = Quantised.from_records(records)
     slack = quantised.cosine_ceilings(quantised) - units @ units.T
     assert quantised.codes.dtype == np.int8 and 0 <= slack.min() and slack.mean() < 0.15
 
