@@ -7,7 +7,7 @@ exposes menus and keyword lists.
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache
@@ -15,7 +15,8 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -73,7 +74,10 @@ class Limits:
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """A language's usual shares of each `Kind` of character, and of its common words followed by all others."""
+    """A language's usual shares of each `Kind` of character, and of its common words followed by all others.
+
+    Without a `lang`, it is the pool of the documents whose language is null or has no reference.
+    """
 
     lang: str | None
     char_shares: np.ndarray
@@ -174,7 +178,7 @@ def js_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 def _tally(texts: pa.Array, chars: np.ndarray, nominees: np.ndarray | None) -> Iterator[tuple]:
     """Columns of (what, value, count, texts): texts by their per-mille share of each `Kind`, and words by hash.
 
-    The words are the `nominees` if given, and otherwise those with half the `COMMON_SHARE` in these texts.
+    The words are the sorted `nominees` if given, and otherwise those with half the `COMMON_SHARE` in these texts.
     """
     per_mille = np.rint(1000 * chars / chars.sum(axis=1, keepdims=True)).astype(np.int64)
     for kind in Kind:
@@ -184,7 +188,10 @@ def _tally(texts: pa.Array, chars: np.ndarray, nominees: np.ndarray | None) -> I
     words, bounds = plain_words(texts)
     which, hashes = pd.factorize(words.hashes().view(np.int64))
     counts = np.bincount(which)
-    listed = counts >= COMMON_SHARE / 2 * len(words) if nominees is None else pd.Index(hashes).isin(nominees)
+    if nominees is None:
+        listed = counts >= COMMON_SHARE / 2 * len(words)
+    else:
+        listed = nominees.searchsorted(hashes, "right") > nominees.searchsorted(hashes)
     sightings = pd.unique((which * len(texts) + run_numbers(bounds))[listed[which]]) // len(texts)
     yield _WORD, hashes[listed], counts[listed], np.bincount(sightings, minlength=len(hashes))[listed]
     yield _ALL_WORDS, [0], [len(words)], [len(texts)]
@@ -214,12 +221,16 @@ def _tallies(texts: DataFrame, nominees: np.ndarray | None = None) -> DataFrame:
 
 
 def _nominees(texts: DataFrame) -> np.ndarray:
-    """The hashes of all words that may have the `COMMON_SHARE`: at most 2 / `COMMON_SHARE` per language.
+    """The sorted hashes of all words that may have the `COMMON_SHARE`: at most 2 / `COMMON_SHARE` per language.
 
     The chunks that do not list a word hold less than half that share of it, so the others hold the other half.
     """
     is_nominee = (F.col("what") == _WORD) & (F.col("count") >= COMMON_SHARE / 2 * F.col("all_words"))
-    return _tallies(texts).where(is_nominee).select("value").toArrow()["value"].to_numpy()
+    return np.unique(_tallies(texts).where(is_nominee).select("value").toArrow()["value"].to_numpy())
+
+
+def _label(lang: str) -> Column:
+    return F.make_valid_utf8(F.col(lang).cast("string"))
 
 
 def fit_references(
@@ -228,11 +239,10 @@ def fit_references(
     lang: str = "lang",
     common_words: int = 16,
     min_documents: int = 10,
-    max_languages: int = 200,
 ) -> list[LanguageReference]:
     """Learn what each language looks like from all documents that pass the base rules.
 
-    The `max_languages` most frequent languages with `min_documents` or more each get a reference. All other
+    Every language with `min_documents` or more gets a reference, however many languages there are. All other
     documents, those with a null language too, share one. Character shares are medians over documents, and
     a common word must occur in half of them, so even a large group of junk cannot move a reference far.
 
@@ -240,11 +250,11 @@ def fit_references(
     references do not depend on how the documents are partitioned.
     """
     prepare_workers(docs.sparkSession)
-    label = F.col(lang).cast("string")
-    sizes = docs.groupBy(label.alias("lang")).count().where(F.col("count") >= min_documents).dropna()
-    names = [row["lang"] for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
-    number = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), label), F.lit(0))
-    texts = docs.select(number.alias("language"), text_or_empty(text).alias("text"))
+    labelled = docs.select(_label(lang).alias("lang"), text_or_empty(text).alias("text"))
+    sizes = labelled.groupBy("lang").count().where(F.col("count") >= min_documents).dropna()
+    names = sizes.toArrow().sort_by([("count", "descending"), ("lang", "ascending")])["lang"]
+    numbers = docs.sparkSession.createDataFrame(pa.table({"lang": names, "language": np.arange(len(names)) + 1}))
+    texts = labelled.join(F.broadcast(numbers), "lang", "left").select("language", "text").fillna({"language": 0})
     tallies = _tallies(texts, _nominees(texts))
     median = F.percentile("value", 0.5, F.col("count")).alias("count")
     chars = tallies.where(F.col("what") >= 0).groupBy("language", "what").agg(F.lit(0).alias("value"), median)
@@ -252,7 +262,8 @@ def fit_references(
     is_common = (F.col("count") >= COMMON_SHARE * F.col("all_words")) & (2 * F.col("texts") >= F.col("all_texts"))
     words = tallies.where((F.col("what") < 0) & is_common).withColumn("rank", rank).where(F.col("rank") <= common_words)
     summary = chars.unionByName(words.select(chars.columns)).toArrow().to_pandas().sort_values(["what", "value"])
-    return [_reference([None, *names][language], rows) for language, rows in summary.groupby("language")]
+    langs = [None, *names.to_pylist()]
+    return [_reference(langs[language], rows) for language, rows in summary.groupby("language")]
 
 
 def _reference(lang: str | None, summary: pd.DataFrame) -> LanguageReference:
@@ -262,47 +273,89 @@ def _reference(lang: str | None, summary: pd.DataFrame) -> LanguageReference:
     return LanguageReference(lang, chars / max(chars.sum(), 1), hashes, np.append(common, max(1 - common.sum(), 0)))
 
 
-def _distances(texts: pa.Array, chars: np.ndarray, references: list[LanguageReference], limits: Limits) -> np.ndarray:
-    """Distances by histogram (characters, words), reference and text; NaN where the text is too short to tell."""
+def _judges_all(reference: LanguageReference, limits: Limits) -> bool:
+    """Whether a reference is one language's, with enough common words to fail a long text that has none of them."""
+    no_common_words = np.append(np.zeros(len(reference.word_hashes)), 1e9)[None]
+    return reference.lang is not None and js_distance(no_common_words, reference.word_shares)[0] > limits.distance
+
+
+def _word_histograms(words: Spans, bounds: np.ndarray, references: list[LanguageReference]) -> Iterator[np.ndarray]:
+    """For one reference at a time, how often each text has each of its common words, and then all others."""
+    vocabulary = np.unique(np.concatenate([reference.word_hashes for reference in references]))
+    entries = pd.Index(vocabulary).get_indexer(words.hashes())
+    lengths, found = np.diff(bounds), entries >= 0
+    cells, counts = np.unique(entries[found] * len(lengths) + run_numbers(bounds)[found], return_counts=True)
+    starts = cells.searchsorted(np.arange(len(vocabulary) + 1) * len(lengths))
+    for reference in references:
+        wanted = vocabulary.searchsorted(reference.word_hashes)
+        sizes = starts[wanted + 1] - starts[wanted]
+        filled = ranges(starts[wanted], sizes)
+        common = np.zeros((len(lengths), len(wanted)), np.int64)
+        common[cells[filled] % len(lengths), np.arange(len(wanted)).repeat(sizes)] = counts[filled]
+        yield np.column_stack([common, lengths - common.sum(axis=1)])
+
+
+def _closest(
+    texts: pa.Array,
+    chars: np.ndarray,
+    references: list[LanguageReference],
+    judged: Iterable[np.ndarray],
+    limits: Limits,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the number of the closest reference that judges it, and the distances (characters, words) from it.
+
+    `judged` has the rows that each reference judges. A distance is NaN if none does, or the text is too short to tell.
+    """
     words, bounds = plain_words(texts)
-    vocabulary = pd.Index(np.unique(np.concatenate([reference.word_hashes for reference in references])))
-    counts = _histograms(bounds, vocabulary.get_indexer(words.hashes()) + 1, len(vocabulary) + 1)[:, 1:]
-    distances = np.empty((2, len(references), len(texts)))
-    for number, reference in enumerate(references):
-        common = counts[:, vocabulary.get_indexer(reference.word_hashes)]
-        with_others = np.column_stack([common, np.diff(bounds) - common.sum(axis=1)])
-        distances[0, number] = js_distance(chars, reference.char_shares)
-        distances[1, number] = js_distance(with_others, reference.word_shares)
-    distances[0, :, chars.sum(axis=1) < limits.min_chars] = np.nan
-    distances[1, :, np.diff(bounds) < limits.min_words] = np.nan
-    return distances
+    too_short = np.array([chars.sum(axis=1) < limits.min_chars, np.diff(bounds) < limits.min_words])
+    closest, least = np.zeros(len(texts), np.int64), np.full(len(texts), np.inf)
+    distances = np.full((2, len(texts)), np.nan)
+    histograms = _word_histograms(words, bounds, references)
+    for number, (reference, rows, counts) in enumerate(zip(references, judged, histograms)):
+        both = [js_distance(chars[rows], reference.char_shares), js_distance(counts[rows], reference.word_shares)]
+        trusted = np.where(too_short[:, rows], np.nan, both)
+        combined = np.hypot(*np.nan_to_num(trusted))
+        is_closer = combined < least[rows]
+        closer = rows[is_closer]
+        closest[closer], least[closer], distances[:, closer] = number, combined[is_closer], trusted[:, is_closer]
+    return closest, distances
 
 
 def judge_quality(
-    docs: DataFrame, references: list[LanguageReference], limits: Limits = Limits(), text: str = "text"
+    docs: DataFrame,
+    references: list[LanguageReference],
+    limits: Limits = Limits(),
+    text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
     """Add the base measures, the distances from the closest language, and `kept`.
 
     A text is kept if it passes the base rules and its distances from any one language are within the
-    limit, so a wrong or null language label costs no document. A histogram that is too short to trust
-    has a null distance and passes; so do both if there are no references. Of equally close languages the
-    first counts. A null or empty text fails the base rules. Every row is judged on its own, repeated ones
-    too, and an empty table stays empty. Other columns are kept, unless they have the name of a result.
+    limit, even if its label is wrong or null. But the pool, and a language with too few common words to
+    expose a keyword list, judge only the documents that belong to them by `lang`, or junk would pass everywhere.
+
+    A histogram that is too short to trust has a null distance and passes; so do both if no reference judges
+    the text. Of equally close languages the first counts. A null or empty text fails the base rules. Every
+    row is judged on its own, repeated ones too, and an empty table stays empty. Other columns are kept,
+    unless they have the name of a result.
     """
+    names = [reference.lang for reference in references]
+    pool = names.index(None) if None in names else -1
+    judges_all = [_judges_all(reference, limits) for reference in references]
 
-    def verdicts(texts: pa.Array) -> dict:
+    def verdicts(texts: pa.Array, labels: pa.Array) -> dict:
         base, chars = _measure(texts)
         if not references:
             return base | dict.fromkeys(_DIVERGENCE, [None] * len(texts)) | {"kept": ~base["base_failed"]}
-        distances = _distances(texts, chars, references, limits)
-        combined = np.hypot(*np.nan_to_num(distances))
-        closest, rows = combined.argmin(axis=0), np.arange(len(texts))
-        languages = pa.array([reference.lang for reference in references], pa.string())
+        languages = pa.array(names, pa.string())
+        own = pc.index_in(labels, languages).fill_null(pool).to_numpy()
+        judged = (np.flatnonzero((own == number) | everyone) for number, everyone in enumerate(judges_all))
+        closest, distances = _closest(texts, chars, references, judged, limits)
         return base | {
-            "closest_lang": languages.take(pa.array(closest, mask=np.isnan(distances[:, 0]).all(axis=0))),
-            "char_distance": pa.array(distances[0, closest, rows], from_pandas=True),
-            "word_distance": pa.array(distances[1, closest, rows], from_pandas=True),
-            "kept": ~base["base_failed"] & (combined[closest, rows] <= limits.distance),
+            "closest_lang": languages.take(pa.array(closest, mask=np.isnan(distances).all(axis=0))),
+            "char_distance": pa.array(distances[0], from_pandas=True),
+            "word_distance": pa.array(distances[1], from_pandas=True),
+            "kept": ~base["base_failed"] & (np.hypot(*np.nan_to_num(distances)) <= limits.distance),
         }
 
-    return with_text_measures(docs, text, verdicts, VERDICTS)
+    return with_text_measures(docs, text, verdicts, VERDICTS, _label(lang))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -66,15 +66,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_text_measures(
-    frame: DataFrame, text: str, measure: Callable[[pa.Array], dict], schema: pa.Schema
+    frame: DataFrame, text: str, measure: Callable[..., dict], schema: pa.Schema, *beside: Column
 ) -> DataFrame:
-    """Add the columns of `schema`, which `measure` computes from a chunk of texts. Only the texts go to Python."""
+    """Add the columns of `schema`, which `measure` computes from a chunk of texts.
+
+    Only the texts go to Python, and any columns `beside` them, which `measure` gets as further arguments.
+    """
     prepare_workers(frame.sparkSession)
 
     @F.arrow_udf(from_arrow_schema(schema))
-    def measures(texts: pa.Array) -> pa.Array:
-        chunks = [pa.record_batch(measure(texts[rows]), schema=schema) for rows in chunk_slices(byte_sizes(texts))]
+    def measures(*columns: pa.Array) -> pa.Array:
+        slices = chunk_slices(byte_sizes(columns[0]))
+        chunks = [pa.record_batch(measure(*(column[rows] for column in columns)), schema=schema) for rows in slices]
         return pa.concat_batches(chunks).to_struct_array()
 
     # The optimizer would copy a deterministic function into every filter on its result, and run it twice.
-    return with_fields(frame, measures.asNondeterministic()(text_or_empty(text)), schema.names)
+    return with_fields(frame, measures.asNondeterministic()(text_or_empty(text), *beside), schema.names)

@@ -28,6 +28,16 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def foreign_prose(seed, language):
+    """Prose in an invented language that shares no word with any other."""
+    ending = "q" + "".join(chr(ord("a") + int(digit)) for digit in f"{language:03d}")
+    return re.sub(r"\w+", rf"\g<0>{ending}", prose(seed, 200))
+
+
+def keyword_list(seed):
+    return " ".join(word for word in prose(seed, 400).split() if len(word) > 3)
+
+
 def test_the_distance_runs_from_0_to_1_and_forgives_small_samples():
     counts = np.array([[5e8, 5e8, 0], [0, 0, 1e9], [1e9, 0, 0], [3, 2, 0]])
     assert js_distance(counts, np.array([0.5, 0.5, 0])) == pytest.approx([0, 1, 0.5579, 0], abs=1e-4)
@@ -57,6 +67,33 @@ def test_junk_goes_and_clean_text_stays_even_if_a_third_of_the_corpus_is_junk(sc
     assert all((row.word_distance is None) == (row.n_words < 60) for row in judged)
 
 
+@pytest.mark.parametrize("shared_word", ["", " ok"])
+@pytest.mark.parametrize("labels", [["r0", "r1", "r2", "r3"], [None] * 4, ["r0", "r1", None, None], ["und"] * 4])
+def test_keyword_lists_go_and_prose_stays_beside_a_mix_of_small_languages(spark, labels, shared_word):
+    clean = [(prose(seed, 200), "xx") for seed in range(30)] + [(prose(30, 200), None)]
+    clean += [(foreign_prose(seed, at) + shared_word, lang) for at, lang in enumerate(labels) for seed in range(5)]
+    labelled = [(*doc, True) for doc in clean] + [(keyword_list(seed), "xx", False) for seed in range(5)]
+    docs = frame(spark, "text string, lang string, is_clean boolean", labelled)
+    judged = judge_quality(docs, fit_references(docs)).collect()
+    assert not any(row.base_failed for row in judged)
+    assert Counter((row.is_clean, row.kept) for row in judged) == {(True, True): 51, (False, False): 5}
+
+
+def test_every_language_with_enough_documents_has_its_own_reference(spark):
+    texts = [(foreign_prose(seed, language), f"l{language}") for language in range(230) for seed in range(10)]
+    docs = frame(spark, "text string, lang string", texts)
+    references = fit_references(docs)
+    assert {reference.lang for reference in references} == {lang for _, lang in texts}
+    assert all(row.kept and row.closest_lang == row.lang for row in judge_quality(docs, references).collect())
+
+
+def test_a_text_that_no_reference_judges_meets_only_the_base_rules(spark):
+    mixed = frame(spark, "text string, lang string", [(foreign_prose(1, language), "und") for language in range(10)])
+    docs = frame(spark, f"{DOCS}, lang string", [(1, prose(1, 200), "xx"), (2, "short", None)])
+    judged = judge_quality(docs, fit_references(mixed))
+    assert rows(judged, "doc_id", "closest_lang", "kept") == [(1, None, True), (2, None, False)]
+
+
 def test_word_shares_are_exact_however_the_documents_are_partitioned(spark):
     texts = [f"{prose(seed, 60)} seldom " + "seldom " * 30 for seed in range(10)]
     texts += [f"{prose(seed, 20_000)} seldom" for seed in (10, 11)]
