@@ -1,6 +1,7 @@
 """An exact join of sets by Jaccard similarity."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,36 @@ from tallyhouse.plans.pairs import tiled_pairs
 from tallyhouse.plans.scratch import materialize, materialize_measured
 
 # A bucket with more leading sets than this is divided further before its sets are compared.
-BUCKET_SIZE = 256
+# Up to there, a scan of its packed words is cheap, and spares the rows that dividing it would shuffle.
+BUCKET_SIZE = 32_768
 
+# Tokens are counted in so many slots, however many different ones there are.
+COUNT_SLOTS = 65_536
 
-def _by_rarity(sets: DataFrame) -> DataFrame:
-    """The sets with their tokens in one common order, rarest first."""
-    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
-    counted = join_hot(tokens, tokens.groupBy("token").count(), "token")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return counted.groupBy("set_id").agg(rarest_first.alias("tokens"))
+# The columns that hold a set's parities, 64 bits each.
+_WORDS = ("word0", "word1", "word2", "word3")
+
+
+def _rarest_first(items: DataFrame) -> Column:
+    """The `tokens` in one common order, those that are rare among the items first.
+
+    Any common order finds all pairs, so tokens may share a count. That keeps the counts small enough
+    to be looked up in place, instead of shuffling every token of every set to its count and back.
+    """
+
+    def slot(token: Column | str) -> Column:
+        return F.pmod(F.hash(token), F.lit(COUNT_SLOTS))
+
+    counted = dict(items.select(F.explode("tokens").alias("token")).groupBy(slot("token")).count().collect())
+    listed = ",".join(str(counted.get(number, 0)) for number in range(COUNT_SLOTS))
+    counts = F.split(F.lit(listed), ",").cast("array<bigint>")
+    return F.sort_array(F.transform("tokens", lambda it: F.struct(counts[slot(it)], it.alias("token"))))["token"]
+
+
+def _parities(word: int) -> Column:
+    """One of the `_WORDS`. Each token flips one bit of one of them."""
+    own = F.filter("tokens", lambda token: F.pmod(F.hash(token), F.lit(len(_WORDS))) == word)
+    return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, token: bits.bitwiseXOR(hashed_bit(token)))
 
 
 def _within(differences: Column, tokens: Column, threshold: Fraction) -> Column:
@@ -27,18 +49,22 @@ def _within(differences: Column, tokens: Column, threshold: Fraction) -> Column:
     return differences.cast("bigint") * allowed.denominator <= tokens.cast("bigint") * allowed.numerator
 
 
+def _part(count: Column, share: Fraction) -> Column:
+    return F.call_function("div", count.cast("bigint") * share.numerator, F.lit(share.denominator))
+
+
 def _buckets(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
-    """(bucket, set_id, leads, size), such that any two matching sets share a bucket in which one of them leads.
+    """The sets once per `bucket`, such that any two matching sets share a bucket in which the smaller `leads`.
 
     A set of n tokens shares at least threshold * n with any match, so at most `spare` of its tokens
     are not shared, and its k-th shared token lies within its first spare + k. Sets go into one bucket
     per possible first shared token (prefix filtering; Xiao, Wang, Lin and Yu, 2008). A set leads where
-    it has skipped no more than its half of what a pair may differ in. A crowded bucket is divided by
+    it has `skipped` no more than its half of what a pair may differ in. A crowded bucket is divided by
     the second shared token, then the third, as far as different matching sets must have that many.
+    A bucket's sets fill so many `tiles` of `bucket_size`.
     """
     token_count = F.size("tokens")
-    slack = 1 - threshold
-    spare = F.call_function("div", token_count.cast("bigint") * slack.numerator, F.lit(slack.denominator))
+    spare = _part(token_count, 1 - threshold)
     depths = max(1, int(threshold / (1 - threshold)))
 
     crowded, settled = sets.withColumns({"bucket": F.lit(0), "at": F.lit(0)}), []
@@ -47,40 +73,57 @@ def _buckets(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFram
             crowded.withColumn("at", F.explode(F.sequence(F.col("at") + 1, spare.cast("int") + depth)))
             .where(F.col("at") <= token_count)
             .withColumn("bucket", F.xxhash64("bucket", F.element_at("tokens", F.col("at"))))
-            .select("bucket", "set_id", "at", _within(F.col("at") - depth, token_count, threshold).alias("leads"))
+            .withColumn("skipped", F.col("at") - depth)
+            .withColumn("leads", _within(F.col("skipped"), token_count, threshold))
         )
         counts = divided.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("leads").alias("leaders"))
-        useful = counts.where((F.col("size") > 1) & (F.col("leaders") > 0))
-        buckets, most_leaders = materialize_measured(join_hot(divided, useful, "bucket"), F.max("leaders"))
+        large, most_leaders = materialize_measured(counts.where(F.col("size") > bucket_size), F.max("leaders"))
+        # Each of these rows stands for more than a whole tile of sets.
+        buckets = divided.join(F.broadcast(large), "bucket", "left").fillna(1, ["size", "leaders"])
         if depth == depths or (most_leaders or 0) <= bucket_size:
             break
         settled.append(buckets.where(F.col("leaders") <= bucket_size))
-        crowded = buckets.where(F.col("leaders") > bucket_size).join(sets, "set_id")
-    return union_all([*settled, buckets])
+        crowded = materialize(buckets.where(F.col("leaders") > bucket_size).select(*crowded.columns))
+    led = union_all([*settled, buckets]).where(F.col("leaders") > 0)
+    return led.select(*sets.columns, "bucket", "skipped", "leads", F.ceil(F.col("size") / bucket_size).alias("tiles"))
 
 
 def _candidates(sets: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
     """Pairs (a, b) of different sets, with repeats, that include all pairs at or above the threshold.
 
-    Each token flips one of 64 bits, so two sets differ in at least as many tokens as bits. That rules
-    out nearly all of a bucket's false pairs inside the join, before any of them becomes a row.
+    A tile's sets are packed into one array per size and number of skipped tokens, and a leading set runs
+    along those that leave room for a match. Two sets differ in at least as many tokens as bits of their
+    parities, also with all words folded into one. That rules out nearly all false pairs within the task.
     """
-    parities = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda bits, token: bits.bitwiseXOR(hashed_bit(token)))
-    outline = F.struct("set_id", F.size("tokens").alias("tokens"), parities.alias("parities"))
-    members = _buckets(sets, threshold, bucket_size).join(sets.select("set_id", outline.alias("set")), "set_id")
-
-    # A large bucket is salted: each set gets one salt, and the leading sets visit all of them.
-    salts = F.ceil(F.col("size") / bucket_size)
-    salted = members.select("bucket", F.pmod(F.xxhash64("set_id"), salts).alias("salt"), F.col("set").alias("x"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    visitors = members.where("leads").select("bucket", every_salt, F.col("set").alias("y"))
-
-    differences = F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities")))
+    members = _buckets(sets, threshold, bucket_size).withColumn("tokens", F.size("tokens"))
+    outline = ["tokens", "skipped", "set_id", *_WORDS]
+    folded = reduce(lambda bits, word: bits.bitwiseXOR(word), map(F.col, _WORDS)).alias("folded")
+
+    # Each set lies in one tile of its bucket, and the leading sets visit all of them.
+    own_tile = F.pmod(F.xxhash64("set_id"), F.col("tiles")).alias("tile")
+    packed = (
+        spread(members.select("bucket", own_tile, *outline), "bucket", "tile")
+        .groupBy("bucket", "tile", F.col("tokens").alias("other_tokens"), F.col("skipped").alias("other_skipped"))
+        .agg(F.collect_list(F.struct("set_id", *_WORDS, folded)).alias("others"))
+        .withColumn("others_folded", F.col("others.folded"))
+    )
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    visitors = spread(members.where("leads").select("bucket", every_tile, *outline), "bucket", "tile")
+
+    both = F.col("tokens") + F.col("other_tokens")
+    most_shared = F.least(F.col("tokens") - F.col("skipped"), F.col("other_tokens") - F.col("other_skipped"))
+    close = (
+        visitors.join(packed.hint("merge"), ["bucket", "tile"])
+        .where((F.col("tokens") <= F.col("other_tokens")) & _within(both - 2 * most_shared, both, threshold))
+        .select("*", folded, _part(both, (1 - threshold) / (1 + threshold)).alias("most_differences"))
+        .select("*", F.posexplode("others_folded").alias("place", "other_folded"))
+        .where(F.bit_count(F.col("folded").bitwiseXOR(F.col("other_folded"))) <= F.col("most_differences"))
+    )
+    differences = sum(F.bit_count(F.col(word).bitwiseXOR(F.col("other")[word])) for word in _WORDS)
     return (
-        spread(salted, "bucket", "salt")
-        .join(visitors, ["bucket", "salt"])
-        .where(_within(differences, F.col("x.tokens") + F.col("y.tokens"), threshold))
-        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+        computed_once(close, other=F.col("others")[F.col("place")])
+        .where(differences <= F.col("most_differences"))
+        .select(F.least("set_id", "other.set_id").alias("a"), F.greatest("set_id", "other.set_id").alias("b"))
         .where(F.col("a") < F.col("b"))
     )
 
@@ -92,12 +135,17 @@ def similar_sets(items: DataFrame, threshold: Fraction, bucket_size: int = BUCKE
     the same set are compared as one.
     """
     items = materialize(items.where(F.size("tokens") > 0).withColumn("tokens", F.sort_array("tokens")))
-    distinct = items.groupBy("tokens").agg(F.min("id").alias("set_id"), F.count("*").alias("size"))
-    sets = materialize(_by_rarity(distinct))
-    members = materialize(join_hot(items, distinct, "tokens").select("set_id", "id", "size"))
+    distinct = materialize(
+        items.groupBy("tokens")
+        .agg(F.min("id").alias("set_id"), F.count("*").alias("size"))
+        .withColumns({"tokens": _rarest_first(items)} | {name: _parities(word) for word, name in enumerate(_WORDS)})
+    )
+    sets, is_copied = distinct.select("set_id", "tokens"), F.col("size") > 1
+    copied = distinct.where(is_copied).select("set_id", "size", F.sort_array("tokens").alias("tokens"))
+    copies = materialize(items.join(copied, "tokens").select("set_id", "id", "size"))
 
     compared = (
-        _candidates(sets, threshold, bucket_size)
+        _candidates(distinct.drop("size"), threshold, bucket_size)
         .distinct()
         .join(sets.toDF("a", "a_tokens"), "a")
         .join(sets.toDF("b", "b_tokens"), "b")
@@ -109,11 +157,11 @@ def similar_sets(items: DataFrame, threshold: Fraction, bucket_size: int = BUCKE
         .where(shared.cast("bigint") * threshold.denominator >= either.cast("bigint") * threshold.numerator)
         .select("a", "b", (shared / either).alias("similarity"))
     )
-    ids = members.drop("size")
+    ids = copies.drop("size").union(distinct.where(~is_copied).select("set_id", F.col("set_id").alias("id")))
     between_sets = (
         alike.join(ids.toDF("a", "x"), "a")
         .join(ids.toDF("b", "y"), "b")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity")
     )
-    within_sets = tiled_pairs(members.where(F.col("size") > 1).toDF("group", "member", "size"))
+    within_sets = tiled_pairs(copies.toDF("group", "member", "size"))
     return between_sets.unionByName(within_sets.withColumn("similarity", F.lit(1.0)))

@@ -155,6 +155,28 @@ def test_sets_that_only_share_a_long_common_part_are_not_paired_up(spark):
     assert rows(similar_sets(items.union(twin), Fraction(4, 5))) == [(-1, 7, 39 / 40)]
 
 
+def rows_shuffled(plan) -> int:
+    """The rows that the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
+def test_sets_from_a_small_vocabulary_are_shuffled_in_proportion_to_their_number(frame):
+    def rows_per_set(count):
+        random = Random(6)
+        sets = [random.sample(range(200), 20) for _ in range(count)]
+        items = frame("id bigint, tokens array<bigint>", enumerate([*sets, sets[7][1:]]))
+        pairs = similar_sets(items, Fraction(4, 5))
+        assert pairs.collect() == [(7, count, 19 / 20)]
+        return rows_shuffled(pairs._jdf.queryExecution().executedPlan()) / count
+
+    assert rows_per_set(10_000) <= 1.1 * rows_per_set(1_000)
+
+
 def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
     session = spark.newSession()
     small_limits = {
