@@ -7,6 +7,7 @@ from tallyhouse.functions.aggregates import total
 from tallyhouse.operators import views
 from tallyhouse.plans.frames import join_hot
 from tallyhouse.plans.ordered import with_position
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.store import Store
 
 
@@ -16,9 +17,19 @@ def units_by_product(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(sold.alias("sold"), waiting.alias("waiting"))
 
 
-def product_units(store: Store) -> DataFrame:
-    """`units_by_product` over the lines of all known orders."""
-    return units_by_product(views.order_lines(store))
+def summed_lines(store: Store) -> DataFrame:
+    """(product_id, status, quantity): the lines of all known orders, joined and summed once for several reports."""
+    lines = views.order_lines(store)
+    return materialize(lines.groupBy("product_id", "status").agg(total("quantity").alias("quantity")))
+
+
+def _lines(store: Store, summed: DataFrame | None) -> DataFrame:
+    return views.order_lines(store) if summed is None else summed
+
+
+def product_units(store: Store, summed: DataFrame | None = None) -> DataFrame:
+    """`units_by_product` over the lines of all known orders, which may be given as `summed_lines`."""
+    return units_by_product(_lines(store, summed))
 
 
 def by_product_name(store: Store, per_product: DataFrame) -> DataFrame:
@@ -32,9 +43,9 @@ def in_demand(report: DataFrame) -> DataFrame:
     return report.where((F.col("sold") > 0) | (F.col("waiting") > 0))
 
 
-def product_statistics(store: Store) -> DataFrame:
+def product_statistics(store: Store, summed: DataFrame | None = None) -> DataFrame:
     """(name, sold, waiting) for every product name that has units sold or waiting."""
-    return in_demand(by_product_name(store, product_units(store)))
+    return in_demand(by_product_name(store, product_units(store, summed)))
 
 
 def units_by_category(store: Store, lines: DataFrame) -> DataFrame:
@@ -51,9 +62,9 @@ def units_by_category(store: Store, lines: DataFrame) -> DataFrame:
     )
 
 
-def delivered_by_category(store: Store) -> DataFrame:
-    """`units_by_category` over the lines of delivered orders."""
-    return units_by_category(store, views.order_lines(store).where(views.is_complete()))
+def delivered_by_category(store: Store, summed: DataFrame | None = None) -> DataFrame:
+    """`units_by_category` over the lines of delivered orders, which may be among given `summed_lines`."""
+    return units_by_category(store, _lines(store, summed).where(views.is_complete()))
 
 
 def undelivered_categories(store: Store) -> DataFrame:
@@ -62,9 +73,9 @@ def undelivered_categories(store: Store) -> DataFrame:
     return unreached.select("name", F.lit(0).cast("bigint").alias("delivered"))
 
 
-def category_totals(store: Store) -> DataFrame:
+def category_totals(store: Store, summed: DataFrame | None = None) -> DataFrame:
     """(name, delivered): `delivered_by_category` and `undelivered_categories` in one pass over the lines."""
-    reached = delivered_by_category(store).withColumnRenamed("category_id", "shown_id")
+    reached = delivered_by_category(store, summed).withColumnRenamed("category_id", "shown_id")
     return (
         join_hot(views.categories(store), reached, "name", "left")
         .where(F.col("shown_id").isNull() | (F.col("shown_id") == F.col("category_id")))
@@ -77,6 +88,6 @@ def rank_categories(totals: DataFrame) -> DataFrame:
     return with_position(totals, [F.desc("delivered"), "name"], "position")
 
 
-def category_statistics(store: Store) -> DataFrame:
+def category_statistics(store: Store, summed: DataFrame | None = None) -> DataFrame:
     """(position, name, delivered): all categories, ranked by delivered units."""
-    return rank_categories(category_totals(store)).select("position", "name", "delivered")
+    return rank_categories(category_totals(store, summed)).select("position", "name", "delivered")

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.jobs import catalog
 from tallyhouse.jobs.catalog import catalog_load, merge_duplicate_categories
+from tallyhouse.operators.catalog_load import BLOCK_LINES
 from tallyhouse.sources.catalog_files import read_catalog_feed
 from tallyhouse.sources.store import open_store
 from tests.support.shop import SHOP, upload
@@ -108,3 +109,12 @@ def test_merging_categories_twice_changes_nothing(spark, shop, tmp_path):
     merge_duplicate_categories(spark, once, twice)
     for table in ("category", "productcategory"):
         assert rows(open_store(spark, twice)[table]) == rows(open_store(spark, once)[table])
+
+
+def test_files_of_several_blocks_are_numbered_without_gaps(scattered, shop):
+    names = [f"Item {number}" for number in range(3 * BLOCK_LINES)]
+    early, late = ("\n".join(f"Drinks|Kitchen,{name},1" for name in part) for part in (names[:-9], names[-9:]))
+    export = shop(catalog_upload=[upload(1, late, minute=5), upload(2, early), upload(3, early)])
+    assert rows(catalog.load_products(scattered, export), "id", "name") == list(enumerate(names, 6))
+    links = rows(catalog.link_categories(scattered, export), "id", "product_id")
+    assert links == [(8 + number, 6 + number // 2) for number in range(2 * len(names))]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.cli import all_jobs
 from tallyhouse.operators import ledger, reports
 from tallyhouse.sources.store import open_store
+from tests.support.shop import BO, event, order
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|Window .*\n.*Sort .*\n.*SinglePartition"
 
@@ -50,3 +51,23 @@ def test_no_step_pairs_all_rows_or_sorts_them_in_one_task(scattered, awkward, mo
     monkeypatch.setattr(DataFrameWriter, "__init__", record)
     plans.append(plan_of(all_jobs()[name](scattered, awkward)))
     assert len(plans) > 1 and not re.search(UNSCALABLE, "\n".join(plans))
+
+
+def test_a_replay_joins_the_order_lines_and_the_whole_escrows_once(spark, shop, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    joins, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        if "Join" in plan_of(frame):
+            joins.append(scanned_columns(frame))
+        start_writing(writer, frame)
+
+    def joins_reading(*tables: str) -> int:
+        return sum(all(any(table in columns for columns in scans) for table in tables) for scans in joins)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    export = shop(api_request=[order(1, (1, 2))], order_event=[event(2, "pay", 4, BO, 99)])
+    all_jobs()["store_log_replay"](session, export)
+    assert joins_reading("quantity:int,product_id:bigint,order_id:bigint") == 1
+    assert joins_reading("owner_wallet:string", "pickup:struct") == 1

@@ -220,3 +220,8 @@ def test_a_batch_reads_as_much_of_a_long_history_as_of_a_short_one(spark):
         return scan.metrics().apply("numOutputRows").value()
 
     assert max(rows_read(200_000), rows_read(2_000_000)) <= 60_000
+
+
+def test_a_claimant_cut_by_a_slice_keeps_its_items_from_the_slice_before(frame):
+    claims = frame("claimant int, item int", [(0, 9), (1, 9), (2, 1), (2, 2), (3, 1), (4, 2)])
+    assert rows(refused_claimants(claims, slice_claims=3).distinct()) == [(1,), (3,), (4,)]
